@@ -1,0 +1,38 @@
+"""Helpers for lists of named conditions and for turning one row into several."""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def any_null(names: Iterable[str]) -> Column:
+    return any_of(F.isnull(name) for name in names)
+
+
+def first_true(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds; null if none does."""
+    (name, holds), *others = conditions.items()
+    label = F.when(holds, name)
+    for name, holds in others:
+        label = label.when(holds, name)
+    return label
+
+
+def record(**fields: Any) -> Column:
+    """A struct of named columns and literal values."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def one_row_each(records: Iterable[Column]) -> Column:
+    """A generator that gives one row per struct, with the struct's fields as columns."""
+    return F.inline(F.array(*records))
