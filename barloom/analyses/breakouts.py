@@ -14,21 +14,25 @@ from barloom.functions.rules import any_of, one_row_each, record
 from barloom.functions.sessions import in_window
 from barloom.operators.windows import Market, history
 from barloom.schemas import DAY_KEY, INSTANT, INSTRUMENT
-from barloom.specs import FULL_DAY, ON, RTH, IntradayWindow, MissingPolicy
+from barloom.specs import FULL_DAY, ON, RTH, IntradayWindow
 
 
 @dataclass(frozen=True)
 class PriceRange:
-    """The high and low of a window, on the same trading date or on the instrument's previous one."""
+    """The high and low of a window, on the same trading date or on the instrument's previous one.
+
+    It counts only if at most the share ``tolerance`` of its bars is missing.
+    """
 
     window: IntradayWindow
+    tolerance: float
     prior_day: bool = False
 
 
-OVERNIGHT_RANGE = {"ON": PriceRange(ON)}
-STANDARD_RANGES = OVERNIGHT_RANGE | {
-    "PRIOR_RTH": PriceRange(RTH, prior_day=True),
-    "PRIOR_FULL_DAY": PriceRange(FULL_DAY, prior_day=True),
+STANDARD_RANGES = {
+    "ON": PriceRange(ON, 0.2),
+    "PRIOR_RTH": PriceRange(RTH, 0.1, prior_day=True),
+    "PRIOR_FULL_DAY": PriceRange(FULL_DAY, 0.2, prior_day=True),
 }
 
 _DIRECTIONS = ("up", "down")
@@ -62,7 +66,7 @@ class _Side:
 
 
 def traced_breakouts(
-    market: Market, ranges: Mapping[str, PriceRange], policy: MissingPolicy, x: IntradayWindow = RTH
+    market: Market, ranges: Mapping[str, PriceRange], x_tolerance: float, x: IntradayWindow = RTH
 ) -> DataFrame:
     """One row per evaluated day, range and direction. ``breach_ts_utc`` and the rest are null if the level held.
 
@@ -90,7 +94,7 @@ def traced_breakouts(
     return (
         market.bars_1m.where(in_window(x))
         .select(*DAY_KEY, INSTANT, "high", "low")
-        .join(_levels(market, ranges, sides, policy, x), DAY_KEY)
+        .join(_levels(market, ranges, sides, x_tolerance, x), DAY_KEY)
         .withColumns({side.name("breach"): first_bar(side.beyond) for side in sides})
         .withColumns({side.name("retrace"): first_bar(side.back & (instant > side["breach"])) for side in sides})
         .groupBy(DAY_KEY)
@@ -101,13 +105,13 @@ def traced_breakouts(
 
 
 def breakout_summary(
-    market: Market, ranges: Mapping[str, PriceRange], policy: MissingPolicy, x: IntradayWindow = RTH
+    market: Market, ranges: Mapping[str, PriceRange], x_tolerance: float, x: IntradayWindow = RTH
 ) -> DataFrame:
     """Per instrument with bars, range and direction: how often it breaks out, how far, and how soon it retraces."""
     key = [INSTRUMENT, "reference_range", "direction"]
     breakouts, retraces = F.count("breach_ts_utc"), F.count("retrace_ts_utc")
     totals = (
-        traced_breakouts(market, ranges, policy, x)
+        traced_breakouts(market, ranges, x_tolerance, x)
         .groupBy(key)
         .agg(
             F.count("*").alias("days_evaluated"),
@@ -129,20 +133,20 @@ def breakout_summary(
 
 
 def _levels(
-    market: Market, ranges: Mapping[str, PriceRange], sides: list[_Side], policy: MissingPolicy, x: IntradayWindow
+    market: Market, ranges: Mapping[str, PriceRange], sides: list[_Side], x_tolerance: float, x: IntradayWindow
 ) -> DataFrame:
     """The level of every side per day; null where X or the range lacks too many bars."""
     days = market.daily({"x": x} | {f"y{place}": each.window for place, each in enumerate(ranges.values())})
 
     def level(side: _Side) -> Column:
         prefix, price_range = f"y{side.place}", ranges[side.range_name]
-        usable = exclusion_reason(Coverage.of(prefix, price_range.window, policy.y_tolerance)).isNull()
+        usable = exclusion_reason(Coverage.of(prefix, price_range.window, price_range.tolerance)).isNull()
         price = F.when(usable, F.col(f"{prefix}_high" if side.direction == "up" else f"{prefix}_low"))
         return (F.lag(price).over(history()) if price_range.prior_day else price).alias(side.name("level"))
 
     return (
         days.select(*DAY_KEY, "x_bar_count", *map(level, sides))
-        .where(exclusion_reason(Coverage.of("x", x, policy.x_tolerance)).isNull())
+        .where(exclusion_reason(Coverage.of("x", x, x_tolerance)).isNull())
         .where(any_of(side["level"].isNotNull() for side in sides))
         .drop("x_bar_count")
     )

@@ -25,6 +25,8 @@ class Coverage:
     @classmethod
     def of(cls, prefix: str, window: IntradayWindow, tolerance: float) -> Coverage:
         """The coverage of a fixed window whose bars are counted in column ``<prefix>_bar_count``."""
+        if not 0 <= tolerance <= 1:
+            raise ValueError(f"a tolerance is a share from 0 to 1, not {tolerance}")
         return cls(F.col(f"{prefix}_bar_count"), F.lit(window.minutes).cast("bigint"), F.lit(float(tolerance)))
 
     @property

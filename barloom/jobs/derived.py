@@ -49,27 +49,34 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     ``ranges`` has ``instrument_id``, the inclusive trading dates ``td_min`` and ``td_max``, and ``import_id``. A
     rebuilt bucket is stamped with the greatest import whose range covers it. Whole days are replaced, never single
     keys, because a backfilled first minute changes a bucket's key. With ``pending``, the bars are taken as they will
-    be once that is written.
+    be once that is written. ``ranges`` is read twice, so it should be cheap.
     """
     table = store.bars_30m
+    spans, shards = table.extent(ranges, table.month_of("td_min"), "td_min", "td_max")
+    if not spans:
+        return RebuildCounts(0, 0)
+    bars = store.bars_1m.scan_dates(spans, shards)
+    if pending:
+        bars = pending.applied_to(bars)
+    stored_days = table.scan_dates(spans, shards).select(DAY_KEY)
+    ranges = ranges.select(INSTRUMENT, "td_min", "td_max", "import_id")
     with Workspace(store.spark) as workspace:
-        ranges = workspace.keep(ranges.select(INSTRUMENT, "td_min", "td_max", "import_id"))
-        spans, shards = table.extent(ranges, table.month_of("td_min"), "td_min", "td_max")
-        if not spans:
-            return RebuildCounts(0, 0)
-        bars, stored = store.bars_1m.scan_dates(spans, shards), table.scan_dates(spans, shards)
-        if pending:
-            bars = pending.applied_to(bars)
         days = workspace.keep(
-            days_in_ranges(ranges, bars.select(DAY_KEY).union(stored.select(DAY_KEY)), INSTRUMENT, DATE, "td_min", "td_max")
+            days_in_ranges(ranges, bars.select(DAY_KEY).union(stored_days), INSTRUMENT, DATE, "td_min", "td_max")
             .groupBy(DAY_KEY)
             .agg(F.max("import_id").alias("derived_from_import_id"))
         )
         fresh = workspace.keep(
             half_hour_bars(bars.join(days, DAY_KEY, "left_semi")).drop("derived_from_import_id").join(days, DAY_KEY)
         )
-        counts = RebuildCounts(stored.join(days, DAY_KEY, "left_semi").count(), fresh.count())
-        table.replace_rows(days.agg(F.collect_set(table.partition_of())).first()[0], days.select(DAY_KEY), fresh)
+        changes = stored_days.join(days, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, "false AS new").union(
+            fresh.selectExpr(*DAY_KEY, "true AS new")
+        )
+        deleted, inserted, partitions = changes.agg(
+            F.count_if(~F.col("new")), F.count_if("new"), F.collect_set(table.partition_of())
+        ).first()
+        table.replace_rows(partitions, days.select(DAY_KEY), fresh)
+    counts = RebuildCounts(deleted, inserted)
     log.info("rebuilt 30-minute bars: %s", counts)
     return counts
 

@@ -107,7 +107,8 @@ def _write(store: Store, upsert: Upsert, valid: DataFrame, rebuild_30m: bool, vi
     """Derived tables first and the bars last, so that a repeated run still sees which dates the bars had before."""
     rebuilt = None
     if rebuild_30m:
-        rebuilt = rebuild_half_hours(store, _ranges_per_run(valid, upsert), upsert)
+        with Workspace(store.spark) as workspace:
+            rebuilt = rebuild_half_hours(store, workspace.keep(_ranges_per_run(valid, upsert)), upsert)
     else:
         store.mark_half_hours(current=False)
     for view in views:

@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analyses import breakouts, range_break
-from barloom.analyses.breakouts import OVERNIGHT_RANGE, STANDARD_RANGES, PriceRange
+from barloom.analyses.breakouts import STANDARD_RANGES, PriceRange
 from barloom.analyses.range_break import EXTREMES, NAMED_POLICIES, OUTCOMES, ROLLING, TOLERANCE_STEPS
 from barloom.schemas import DATE, DAY_KEY, INSTRUMENT
 from barloom.sources.tables import Tables
-from barloom.specs import EVERYTHING, OVERNIGHT_BREAK, TOLERANT, BreakStudy, Direction, MissingPolicy, Scope
+from barloom.specs import EVERYTHING, ON, OVERNIGHT_BREAK, TOLERANT, BreakStudy, Direction, MissingPolicy, Scope
 
 
 def range_break_daily(
@@ -83,7 +83,8 @@ def breakout_retrace(
     spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, policy: MissingPolicy = TOLERANT
 ) -> DataFrame:
     """Each day's first breakout of the overnight high or low: how far it ran and when price came back."""
-    traced = breakouts.traced_breakouts(Tables(spark, data_dir).market(scope), OVERNIGHT_RANGE, policy)
+    night = {"ON": PriceRange(ON, policy.y_tolerance)}
+    traced = breakouts.traced_breakouts(Tables(spark, data_dir).market(scope), night, policy.x_tolerance)
     return traced.dropna(subset=["breach_ts_utc"]).drop("reference_range")
 
 
@@ -93,10 +94,10 @@ def breakout_retrace_summary(
     *,
     scope: Scope = EVERYTHING,
     ranges: Mapping[str, PriceRange] = STANDARD_RANGES,
-    policy: MissingPolicy = TOLERANT,
+    x_tolerance: float = 0.1,
 ) -> DataFrame:
     """Breakouts and retraces per instrument against the overnight, prior regular and prior full-day ranges."""
-    return breakouts.breakout_summary(Tables(spark, data_dir).market(scope), ranges, policy)
+    return breakouts.breakout_summary(Tables(spark, data_dir).market(scope), ranges, x_tolerance)
 
 
 def _with_symbol(tables: Tables, rows: DataFrame) -> DataFrame:

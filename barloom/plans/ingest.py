@@ -67,5 +67,5 @@ def repeat_source_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_rows(tables: Tables) -> DataFrame:
-    lines = tables["import_lines"]
-    return vendor_csv.parsed_rows(lines, keep(vendor_csv.file_layouts(tables["import_files"], lines)))
+    layouts = keep(vendor_csv.file_layouts(tables["import_files"], tables["import_lines"]))
+    return vendor_csv.parsed_rows(tables.spread("import_lines", "file_id", "line_no"), layouts)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,9 +12,15 @@ class Location:
     """A path, seen through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self.path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._name = spark, path
+
+    @cached_property
+    def path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._name)
+
+    @cached_property
+    def file_system(self) -> JavaObject:
+        return self.path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self.file_system.exists(self.path)

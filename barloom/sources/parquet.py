@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.numeric import as_column, floor_div
 from barloom.schemas import DATE, INSTRUMENT, INT, schema
 from barloom.sources.files import Location
 
@@ -37,11 +36,12 @@ class Table:
         self, spark: SparkSession, path: str, columns: StructType, bookkeeping: StructType = _NO_COLUMNS
     ) -> None:
         self.spark, self.path, self.columns = spark, path, columns
+        self._location = Location(spark, path)
         self._optional = set(bookkeeping.fieldNames())
         self._stored = StructType([*columns, *bookkeeping])
 
     def exists(self) -> bool:
-        return Location(self.spark, self.path).exists()
+        return self._location.exists()
 
     def create(self) -> None:
         """Writes the schema without rows, unless the table exists."""
@@ -54,7 +54,7 @@ class Table:
         return self.spark.read.schema(self._stored).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.scan().select(self.columns.fieldNames())
+        return self.scan().selectExpr(self.columns.fieldNames())
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -96,7 +96,7 @@ class Log(Table):
         return self.scan().withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
     def read(self) -> DataFrame:
-        return self.current().select(self.columns.fieldNames())
+        return self.current().selectExpr(self.columns.fieldNames())
 
 
 class DatedTable(Table):
@@ -121,16 +121,15 @@ class DatedTable(Table):
         self._scanned = StructType([*self._stored, *schema(trading_month=INT, shard=INT)])
 
     @staticmethod
-    def month_of(date: Column | str = DATE) -> Column:
-        month = floor_div(date, 100)
-        real = month.between(FIRST_MONTH, LAST_MONTH) & (month % 100).between(1, 12)
-        return F.when(real, month).otherwise(ODD_MONTH).cast("int")
+    def month_of(date: str = DATE) -> Column:
+        real = f"{date} div 100 BETWEEN {FIRST_MONTH} AND {LAST_MONTH} AND {date} div 100 % 100 BETWEEN 1 AND 12"
+        return F.expr(f"int(if({real}, {date} div 100, {ODD_MONTH}))")
 
-    def shard_of(self, instrument: Column | str = INSTRUMENT) -> Column:
-        return F.pmod(F.xxhash64(as_column(instrument).cast("bigint")), F.lit(self._shards)).cast("int")
+    def shard_of(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(bigint({INSTRUMENT})), {self._shards}))")
 
-    def partition_of(self, date: Column | str = DATE) -> Column:
-        """The number of the partition that holds a row's instrument on ``date``."""
+    def partition_of(self, date: str = DATE) -> Column:
+        """The number of the partition that holds a row's instrument on the date in column ``date``."""
         return self.month_of(date) * MAX_SHARDS + self.shard_of()
 
     def create(self) -> None:
@@ -142,7 +141,7 @@ class DatedTable(Table):
         folders = [self.path] if self.exists() else []
         if folders and months is not None:
             wanted = {f"{MONTH}={month}" for month in months}
-            folders = [f"{self.path}/{name}" for name in Location(self.spark, self.path).child_names() if name in wanted]
+            folders = [f"{self.path}/{name}" for name in self._location.child_names() if name in wanted]
         if not folders:
             return self._no_rows(self._scanned)
         return self.spark.read.schema(self._scanned).option("basePath", self.path).parquet(*folders)
@@ -180,9 +179,10 @@ class DatedTable(Table):
         Spark swaps a partition in only after all tasks have succeeded, and only if it has rows. A partition that
         still holds its old files afterwards has therefore lost its last row, and is replaced by an empty one.
         """
-        old_files = set(self.scan_partitions(partitions).inputFiles())
+        months = {partition // MAX_SHARDS for partition in partitions}
+        old_files = set(self.scan(months).inputFiles())
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        untouched = old_files.intersection(self.scan_partitions(partitions).inputFiles())
+        untouched = old_files and old_files.intersection(self.scan(months).inputFiles())
         for partition in {_partition_of_file(name) for name in untouched}.intersection(partitions):
             self._no_rows(self._stored).write.mode("overwrite").parquet(self._folder(partition))
 

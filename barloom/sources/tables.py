@@ -30,6 +30,8 @@ SCHEMAS = {
     "market_calendar": schemas.MARKET_CALENDAR,
 }
 
+_SPLIT_BYTES = 128 * 2**20
+
 
 class Tables:
     """The tables of one folder, which is only ever read. A store's folder may hold plain tables too."""
@@ -42,6 +44,11 @@ class Tables:
             return self._store.core_tables[name].read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def spread(self, name: str, *key: str) -> DataFrame:
+        """A table for work that is costly per row, shuffled by ``key`` only if it has too few splits for all cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return self[name].repartition(cores, *key) if self._size(name) < cores * _SPLIT_BYTES else self[name]
+
     def market(self, scope: Scope = EVERYTHING) -> Market:
         """The bars within ``scope``, at every resolution that the folder holds."""
         ids, shards = self._look_up(scope)
@@ -61,10 +68,9 @@ class Tables:
 
         return Market(narrowed("bars_1m"), narrowed("bars_30m") if self._has_half_hours() else None)
 
-    def new_store(self, location: str | None = None) -> Store:
-        """The store at ``location``, or one in scratch space, sharded to suit the size of these bars."""
-        size = Location(self.spark, self._path("bars_1m")).size_in_bytes()
-        return Store(self.spark, location or Workspace(self.spark).folder, shards_for(size))
+    def new_store(self, location: str | None = None, sized_for: str = "bars_1m") -> Store:
+        """The store at ``location``, or one in scratch space, sharded to suit the size of one of these tables."""
+        return Store(self.spark, location or Workspace(self.spark).folder, shards_for(self._size(sized_for)))
 
     def working_copy(self, location: str | None = None) -> Store:
         """A store that holds this folder's instruments, imports and 1-minute bars, for jobs that change them."""
@@ -79,6 +85,9 @@ class Tables:
             return self._store.path(name)
         return f"{self.folder}/{name}.parquet"
 
+    def _size(self, name: str) -> int:
+        return Location(self.spark, self._path(name)).size_in_bytes()
+
     def _has_half_hours(self) -> bool:
         if self._store:
             return self._store.half_hours_are_current()

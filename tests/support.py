@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barloom.sources.tables import SCHEMAS
 
@@ -62,3 +65,26 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
         )
 
     return counted(left) == counted(right.select(left.columns))
+
+
+def in_parallel[T, R](work: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
+    """Runs small Spark jobs side by side, since each spends most of its time on one core, being planned."""
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        return list(pool.map(work, inputs))
+
+
+def assert_matches_sql(spark: SparkSession, plan: Callable[..., DataFrame], statement: str, folders: Sequence[str]) -> None:
+    found = in_parallel(lambda folder: differences(plan(spark, folder).toArrow(), run_sql(statement, folder)), folders)
+    assert not any(found), "\n".join(f"{folder}: {problem}" for folder, problem in zip(folders, found) if problem)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
