@@ -38,7 +38,8 @@ def volume_shapes(market: Market) -> DataFrame:
 def shape_clusters(shapes: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Sorts the days into ``clusters`` types by k-means, and gives each day's distance from its type's mean shape."""
     shapes = keep(shapes)
-    if shapes.isEmpty():
+    if shapes.select("shape").distinct().limit(2).count() < 2:
+        # Spark's k-means fails unless it can place at least two centres.
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))

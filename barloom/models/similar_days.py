@@ -73,7 +73,7 @@ def nearest_earlier(paths: DataFrame, matches: int = 5, slack: float = 0.2, cell
         own = days["cell"].to_numpy()
         to_pivots = _squared_distances(_matrix(days), pivots.value)
         apart = np.sqrt(_squared_distances(pivots.value[own], pivots.value))
-        # The plane halfway between two pivots lies (far² - near²) / (2 · apart) away from a point.
+        # The plane halfway between two pivots lies (far^2 - near^2) / (2 * apart) away from a point.
         beyond_own = to_pivots - to_pivots[np.arange(len(days)), own][:, None]
         reach = days["reach"].to_numpy()[:, None] / (1 + slack)
         promising = ~(beyond_own >= 2 * apart * reach) & (first_dates < days[DATE].to_numpy()[:, None])
