@@ -1,5 +1,9 @@
 """Import, store and analyse intraday market bars on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from barloom.specs import (
     FIRST_HOUR,
     FULL_DAY,
@@ -29,3 +33,6 @@ __all__ = [
     "OrderRule",
     "Scope",
 ]
+
+# The few Python functions that run inside tasks travel with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,8 @@ def floor_to(value: Column | str, step: int) -> Column:
 
 def floor_div(value: Column | str, step: int) -> Column:
     """Exact integer division toward minus infinity, as a bigint."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    value = as_column(value)
+    return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("int")
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

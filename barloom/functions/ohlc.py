@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from barloom.schemas import INSTANT
 
 
-def combined_bar(inside: Column | None = None, first: str = INSTANT, last: str = INSTANT) -> dict[str, Column]:
-    """Open, high, low, close, volume and trades of the rows where ``inside`` holds; null without such rows.
+def combined_bar(inside: str | None = None, first: str = INSTANT, last: str = INSTANT) -> dict[str, Column]:
+    """Open, high, low, close, volume and trades of the rows whose column ``inside`` is true; null without such rows.
 
     ``first`` and ``last`` name the columns that order the rows for the open and for the close. All buffers are of
     fixed width, so Spark combines the rows in a hash aggregate before the shuffle.
     """
+    aggregates = {
+        "open": f"min_by(open, {first})",
+        "high": "max(high)",
+        "low": "min(low)",
+        "close": f"max_by(close, {last})",
+        "volume": "sum(volume)",
+        "trades_count": "sum(trades_count)",
+    }
+    return {name: over_rows(aggregate, inside) for name, aggregate in aggregates.items()}
 
-    def value(name: str) -> Column | str:
-        return name if inside is None else F.when(inside, F.col(name))
 
-    return {
-        "open": F.min_by("open", value(first)),
-        "high": F.max(value("high")),
-        "low": F.min(value("low")),
-        "close": F.max_by("close", value(last)),
-        "volume": F.sum(value("volume")),
-        "trades_count": F.sum(value("trades_count")),
-    }
+def over_rows(aggregate: str, inside: str | None) -> Column:
+    """An aggregate that skips the rows whose column ``inside`` is not true. Only SQL has a syntax for this."""
+    return F.expr(f"{aggregate} FILTER (WHERE {inside})" if inside else aggregate)
 
 
 def named(columns: dict[str, Column], prefix: str = "") -> list[Column]:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barloom.functions.ohlc import combined_bar, named
 from barloom.functions.sessions import in_window, session_minutes, session_of
 from barloom.jobs.upsert import Upsert
+from barloom.operators.joins import days_in_ranges
 from barloom.operators.resample import half_hour_bars, interval_bars
-from barloom.operators.sequences import days_in_ranges
 from barloom.schemas import BARS_N_MINUTES, DATE, DAY_KEY, INSTRUMENT, SESSION_METRICS
 from barloom.sources.parquet import DatedTable
 from barloom.sources.scratch import Workspace
@@ -61,8 +61,9 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     stored_days = table.scan_dates(spans, shards).select(DAY_KEY)
     ranges = ranges.select(INSTRUMENT, "td_min", "td_max", "import_id")
     with Workspace(store.spark) as workspace:
+        any_days = bars.select(DAY_KEY).union(stored_days)
         days = workspace.keep(
-            days_in_ranges(ranges, bars.select(DAY_KEY).union(stored_days), INSTRUMENT, DATE, "td_min", "td_max")
+            days_in_ranges(ranges, any_days, INSTRUMENT, DATE, "td_min", "td_max", workspace.keep)
             .groupBy(DAY_KEY)
             .agg(F.max("import_id").alias("derived_from_import_id"))
         )

@@ -14,6 +14,7 @@ from barloom.jobs.derived import DailyView, RebuildCounts, rebuild_half_hours
 from barloom.jobs.registry import close_runs
 from barloom.jobs.upsert import MergeCounts, Upsert
 from barloom.operators.audit import backlog_outcomes
+from barloom.operators.joins import near_batch
 from barloom.operators.merge import (
     LINEAGE,
     in_run_order,
@@ -53,7 +54,7 @@ def merge_batch(
     ``views`` over the days that change.
     """
     overwrites = MergePolicy(policy) is MergePolicy.OVERWRITE
-    checked = with_reject_reason(staged, store.instruments.read(), store.imports.read(), require_envelope=require_envelope)
+    checked = with_reject_reason(staged, store.instruments.read(), store.imports.originals(), require_envelope=require_envelope)
     valid = set_aside_invalid(store, checked)
     with Workspace(store.spark) as workspace:
         upsert = Upsert(store.bars_1m, staged, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
@@ -73,7 +74,7 @@ def merge_backlog(
     The runs are then closed in the audit. Returns the final bar of every key that a batch holds, with its ``outcome``:
     inserted, replaced or kept.
     """
-    imports = store.imports.read()
+    imports = store.imports.originals()
     checked = with_reject_reason(staged, store.instruments.read(), imports, require_lineage=True)
     valid = set_aside_invalid(store, checked)
     winners = winning_versions(in_run_order(valid, imports), "stage_id")
@@ -90,10 +91,10 @@ def audit_backlog(
     store: Store, staged: DataFrame, instruments: DataFrame, bars_before: DataFrame, clock: Callable[[], float] = time.time
 ) -> None:
     """Closes the runs behind staged batches as ``merge_backlog`` would, given the bars before it. Writes no bars."""
-    imports = store.imports.read()
+    imports = store.imports.originals()
     checked = with_reject_reason(staged, instruments, imports, require_lineage=True)
     keys = winning_versions(in_run_order(valid_rows(checked), imports), "stage_id")
-    inserted = inserted_per_run(keys.join(bars_before, BAR_KEY, "left_anti"))
+    inserted = inserted_per_run(keys.join(near_batch(bars_before, staged), BAR_KEY, "left_anti"))
     close_runs(store, backlog_outcomes(checked, imports, inserted), int(clock()))
 
 

@@ -83,7 +83,7 @@ def correlated_groups(
         .join(partial.groupBy(INSTRUMENT).agg(F.sum("links").alias("links")), INSTRUMENT, "left")
         .selectExpr(INSTRUMENT, f"coalesce(root, {INSTRUMENT}) AS group_id", "coalesce(links, 0) AS link_count")
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    sizes = keep(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select(INSTRUMENT, "group_id", "group_size", "link_count")
 
 

@@ -120,7 +120,8 @@ def _search(visits: DataFrame, candidates: DataFrame, matches: int, size: int) -
             distance=np.linalg.norm(np.stack(days["path"])[day] - np.stack(page["path"])[match], axis=1),
         )
 
-    layout = parts(visits, "blocks").join(parts(candidates, "pages"), "cell")
+    # One row per cell, so at most MAX_PIVOTS.
+    layout = F.broadcast(parts(visits, "blocks").join(parts(candidates, "pages"), "cell"))
     visitors = visits.join(layout, "cell").withColumns({"visiting": F.lit(True), "block": one_of("blocks")})
     hosts = candidates.join(layout, "cell").withColumns({"visiting": F.lit(False), "page": one_of("pages")})
     return (

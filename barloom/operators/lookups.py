@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import clamp, floor_div
+from barloom.functions.numeric import floor_div
 from barloom.functions.sessions import between_minutes, is_minute_of_day, minutes_after
 from barloom.functions.trading_time import DAY_SECONDS
+from barloom.operators.joins import days_in_ranges, fanned_out
 from barloom.operators.resample import half_hour_bars
-from barloom.operators.sequences import days_in_ranges, numbered
+from barloom.operators.sequences import numbered
 from barloom.operators.windows import Market
 from barloom.schemas import BAR_KEY, BARS_30M, DATE, DAY_KEY, INSTANT, INSTRUMENT, MINUTE, VALUES
 from barloom.sources.scratch import keep
 
-_FAR = 2**62
-
 
 def bars_by_instant(charts: DataFrame, bars: DataFrame) -> DataFrame:
     """Each chart's 1-minute bars from ``from_utc`` to ``to_utc``, numbered in time order."""
     bars = bars.select(*BAR_KEY, *VALUES, floor_div(INSTANT, DAY_SECONDS).alias("utc_day"))
     ranges = charts.where("from_utc <= to_utc").select("chart_id", INSTRUMENT, "from_utc", "to_utc")
-    first, last = (floor_div(clamp(F.col(name), -_FAR, _FAR), DAY_SECONDS) for name in ("from_utc", "to_utc"))
+    first, last = (floor_div(name, DAY_SECONDS) for name in ("from_utc", "to_utc"))
     wanted = keep(days_in_ranges(ranges, bars, INSTRUMENT, "utc_day", first, last))
-    found = bars.join(wanted, [INSTRUMENT, "utc_day"]).where(f"{INSTANT} BETWEEN from_utc AND to_utc")
+    found = fanned_out(bars, wanted, [INSTRUMENT, "utc_day"], "chart_id").where(f"{INSTANT} BETWEEN from_utc AND to_utc")
     return numbered(found, "chart_id", INSTANT, DAY_SECONDS, "bar_no").select("chart_id", "bar_no", *BAR_KEY, *VALUES)
 
 
@@ -52,7 +51,7 @@ def window_slices(requests: DataFrame, bars: DataFrame) -> DataFrame:
         )
     )
     return (
-        bars.join(wanted, DAY_KEY)
+        fanned_out(bars, wanted, DAY_KEY, "request_id")
         .where(between_minutes("x_start", "x_end"))
         .select("request_id", *BAR_KEY, DATE, MINUTE, *VALUES, minutes_after("x_start").alias("minute_in_window"))
     )

@@ -130,11 +130,11 @@ def envelope_breaches(bars: DataFrame) -> DataFrame:
 def calendar_mismatches(table_name: str, bars: DataFrame) -> DataFrame:
     """The bars whose date or minute contradicts their instant, or that start off the full minute."""
     stated = [*BAR_KEY, DATE, MINUTE]
-    checkable = F.col(INSTANT).between(0, _START_OF_9999 - 1)
     return (
         bars.dropna(subset=stated)
-        .where(checkable)
-        .withColumn("clock", clock_in(F.when(checkable, F.col(INSTANT))))
+        .where(F.col(INSTANT).between(0, _START_OF_9999 - 1))
+        # A generator keeps Spark from copying the costly conversion into every term of the filter below.
+        .withColumn("clock", F.explode(F.array(clock_in(INSTANT))))
         .select(
             F.lit(table_name).alias("table_name"),
             *stated,

@@ -64,15 +64,3 @@ def with_rising_ids(rows: DataFrame, order: Sequence[str], name: str, above: Col
     Like those of a database sequence, they may have gaps: they are consecutive only within a sorted partition.
     """
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id() + above + 1)
-
-
-def days_in_ranges(ranges: DataFrame, rows: DataFrame, key: str, day: str, first: Column | str, last: Column | str) -> DataFrame:
-    """Repeats each range once for every value of ``day`` from ``first`` to ``last`` that its key has in ``rows``.
-
-    This turns a range join into an equi-join on (key, day), which spreads a hot key over its days and never compares
-    a range with the bars outside it. A key's list of days is bounded by the calendar, and an open-ended range costs
-    no more than the days that exist.
-    """
-    known = rows.select(key, day).distinct().groupBy(key).agg(F.collect_list(day).alias("known_days"))
-    covered = F.filter("known_days", lambda value: value.between(as_column(first), as_column(last)))
-    return ranges.join(known, key).withColumn(day, F.explode(covered)).drop("known_days")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.coverage import Coverage, exclusion_reason
-from barloom.functions.ohlc import combined_bar, named
+from barloom.functions.ohlc import combined_bar, named, over_rows
 from barloom.functions.sessions import in_window, period_in
 from barloom.operators.resample import BUCKET_MINUTE, buckets, half_hour_bars, with_session_labels
 from barloom.schemas import DATE, DAY_KEY, INSTANT, INSTRUMENT, MINUTE, VALUES
@@ -60,10 +61,13 @@ class Market:
         windows side by side, and keeps days on which a window is empty. Spark drops the columns nobody selects.
         ``further`` aggregates ride along.
         """
-        bars = self.at(self.resolution(windows.values()))
-        measures = {window: window_measures(in_window(window)) for window in set(windows.values())}
-        return bars.groupBy(DAY_KEY).agg(
-            *(column for name, window in windows.items() for column in named(measures[window], f"{name}_")), *further
+        flags = {window: f"within_{window.start}_{window.end}" for window in windows.values()}
+        measures = [named(window_measures(flags[window]), f"{name}_") for name, window in windows.items()]
+        return (
+            self.at(self.resolution(flags))
+            .withColumns({flag: in_window(window) for window, flag in flags.items()})
+            .groupBy(DAY_KEY)
+            .agg(*chain(*measures), *further)
         )
 
     def periods(self, window: IntradayWindow) -> DataFrame:
@@ -72,17 +76,13 @@ class Market:
         return bars.groupBy(*DAY_KEY, period_in(window).alias("period_index")).agg(*named(window_measures()))
 
 
-def window_measures(inside: Column | None = None) -> dict[str, Column]:
-    """Aggregates over the rows of ``Market.at`` where ``inside`` holds."""
-
-    def value(name: str) -> Column | str:
-        return name if inside is None else F.when(inside, F.col(name))
-
+def window_measures(inside: str | None = None) -> dict[str, Column]:
+    """Aggregates that combine rows of ``Market.at``, where column ``inside`` is true, into one row of that shape."""
     return {
         **combined_bar(inside, "first_utc", "last_utc"),
-        "bar_count": F.coalesce(F.sum(value("bar_count")), F.lit(0)),
-        "first_utc": F.min(value("first_utc")),
-        "last_utc": F.max(value("last_utc")),
+        "bar_count": F.coalesce(over_rows("sum(bar_count)", inside), F.lit(0)),
+        "first_utc": over_rows("min(first_utc)", inside),
+        "last_utc": over_rows("max(last_utc)", inside),
     }
 
 

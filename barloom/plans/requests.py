@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def fetch_bars_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart with a range of instants, its instrument's 1-minute bars, numbered in time order."""
     tables = Tables(spark, data_dir)
-    return lookups.bars_by_instant(tables["chart_requests"], tables["bars_1m"])
+    return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), tables["bars_1m"])
 
 
 def fetch_bars_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def fetch_bars_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_window_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars behind each requested analysis: its instrument, its dates and its X window."""
     tables = Tables(spark, data_dir)
-    return lookups.window_slices(tables["analysis_requests"], tables["bars_1m"])
+    return lookups.window_slices(tables.spread("analysis_requests", "request_id"), tables["bars_1m"])
 
 
 def check_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def rolling_breach_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_requests(tables: Tables) -> DataFrame:
     """Logs how many requests have each of the six error codes, and returns the others."""
-    checked = keep(requests.checked_requests(tables["analysis_requests"]))
+    checked = keep(requests.checked_requests(tables.spread("analysis_requests", "request_id")))
     if invalid := dict(checked.dropna(subset=["error_code"]).groupBy("error_code").count().collect()):
         log.warning("passing over invalid requests, which check_analysis_requests lists: %s", invalid)
     return checked.where("error_code IS NULL")

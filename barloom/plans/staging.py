@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import merge
+from barloom.operators.joins import near_batch
 from barloom.schemas import BAR_KEY
 from barloom.sources.tables import Tables
 
@@ -17,7 +18,7 @@ def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many valid staged rows a merge would insert and update, per instrument and policy."""
     tables = Tables(spark, data_dir)
-    return merge.expected_counts(_valid_rows(tables), tables["bars_1m"])
+    return merge.expected_counts(_valid_rows(tables), _stored_nearby(tables))
 
 
 def new_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +34,17 @@ def matched_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that an overwrite would really change, with old and new values."""
     tables = Tables(spark, data_dir)
-    return merge.corrections(merge.winning_rows(_valid_rows(tables)), tables["bars_1m"])
+    return merge.corrections(merge.winning_rows(_valid_rows(tables)), _stored_nearby(tables))
 
 
 def _valid_rows(tables: Tables) -> DataFrame:
     return merge.valid_rows(merge.with_reject_reason(tables["staged_bars"], tables["instruments"], tables["imports"]))
 
 
+def _stored_nearby(tables: Tables) -> DataFrame:
+    return near_batch(tables["bars_1m"], tables["staged_bars"])
+
+
 def _keys(tables: Tables, how: str) -> DataFrame:
     winners = merge.winning_rows(_valid_rows(tables))
-    return winners.join(tables["bars_1m"], BAR_KEY, how).select(*BAR_KEY, "stage_id", "row_count")
+    return winners.join(_stored_nearby(tables), BAR_KEY, how).select(*BAR_KEY, "stage_id", "row_count")

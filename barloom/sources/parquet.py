@@ -90,6 +90,10 @@ class Log(Table):
         super().__init__(spark, path, columns, StructType([*bookkeeping, *schema(revision=INT)]))
         self._key = key
 
+    def originals(self) -> DataFrame:
+        """The rows as first written, without a revision. For what revisions never change, this saves a shuffle."""
+        return self.scan().where("revision IS NULL")
+
     def current(self) -> DataFrame:
         """The latest row of each key, with its bookkeeping columns."""
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc_nulls_last("revision"))

@@ -2,6 +2,8 @@
 
 Results that are used more than once are written there as Parquet. That cuts their lineage in a way that survives
 the loss of executors, and it tells Spark their true size, so that they are broadcast only while they are small.
+The same is done with an aggregate that is joined back to rows with a hot key: Spark splits a skewed join only when
+both sides come straight from a shuffle.
 """
 
 from __future__ import annotations

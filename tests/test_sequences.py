@@ -6,9 +6,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+from barloom.operators import joins
 from barloom.operators.components import lowest_connected
-from barloom.operators.sequences import days_in_ranges, numbered, step_histogram, with_rising_ids
-from tests.builders import frame
+from barloom.operators.joins import days_in_ranges, fanned_out, near_batch
+from barloom.operators.sequences import numbered, step_histogram, with_rising_ids
+from tests.builders import bar, frame
 from tests.support import rows_of, settings
 
 
@@ -48,6 +50,21 @@ def test_ranges_expand_to_the_days_that_exist(spark):
     ]
 
 
+def test_every_request_for_a_popular_day_gets_each_bar_once(spark):
+    requests = [(request, 1 if request < 700 else 2) for request in range(703)]
+    bars = frame(spark, "day int, minute int", [(day, minute) for day in (1, 2, 3) for minute in range(3)])
+    joined = fanned_out(bars, frame(spark, "request int, day int", requests), ["day"], "request")
+    assert rows_of(joined, "request", "day", "minute") == [(*request, minute) for request in requests for minute in range(3)]
+
+
+def test_a_batch_narrows_the_store_only_while_its_days_are_few(spark, monkeypatch):
+    stored = frame(spark, "bars_1m", [bar(60), bar(86_400), bar(60, instrument_id=2)])
+    batch = frame(spark, "bars_1m", [bar(120)])
+    assert rows_of(near_batch(stored, batch), "instrument_id", "ts_start_utc") == [(1, 60)]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_DAYS", 0)
+    assert near_batch(stored, batch).count() == 3
+
+
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(3).sample(range(100, 160), 60)
     links = [*pairwise(chain), *((9, leaf) for leaf in range(2, 20)), (50, 50)]
