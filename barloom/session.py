@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress to about six bytes each, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Listing a wave of small files would otherwise take one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # An import or a stream repeats a few hundred generated classes per batch; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes planning several times slower.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_SPLIT_BYTES = 128 * 2**20
 
 
 class Location:
@@ -48,3 +50,10 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+
+
+def spread(rows: DataFrame, path: str, *key: str) -> DataFrame:
+    """Readies rows read from ``path`` for costly work: shuffles them by ``key`` only if their splits are too few for all cores."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if Location(spark, path).size_in_bytes() < cores * _SPLIT_BYTES else rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom import schemas
 from barloom.operators.windows import Market
 from barloom.schemas import DATE, INSTRUMENT
-from barloom.sources.files import Location
+from barloom.sources.files import Location, spread
 from barloom.sources.parquet import is_one_of
 from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store, shards_for
@@ -30,7 +30,6 @@ SCHEMAS = {
     "market_calendar": schemas.MARKET_CALENDAR,
 }
 
-_SPLIT_BYTES = 128 * 2**20
 
 
 class Tables:
@@ -45,9 +44,8 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def spread(self, name: str, *key: str) -> DataFrame:
-        """A table for work that is costly per row, shuffled by ``key`` only if it has too few splits for all cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return self[name].repartition(cores, *key) if self._size(name) < cores * _SPLIT_BYTES else self[name]
+        """A table for work that is costly per row, on all cores even if it is small."""
+        return spread(self[name], self._path(name), *key)
 
     def market(self, scope: Scope = EVERYTHING) -> Market:
         """The bars within ``scope``, at every resolution that the folder holds."""
@@ -70,7 +68,8 @@ class Tables:
 
     def new_store(self, location: str | None = None, sized_for: str = "bars_1m") -> Store:
         """The store at ``location``, or one in scratch space, sharded to suit the size of one of these tables."""
-        return Store(self.spark, location or Workspace(self.spark).folder, shards_for(self._size(sized_for)))
+        size = Location(self.spark, self._path(sized_for)).size_in_bytes()
+        return Store(self.spark, location or Workspace(self.spark).folder, shards_for(size))
 
     def working_copy(self, location: str | None = None) -> Store:
         """A store that holds this folder's instruments, imports and 1-minute bars, for jobs that change them."""
@@ -85,9 +84,6 @@ class Tables:
             return self._store.path(name)
         return f"{self.folder}/{name}.parquet"
 
-    def _size(self, name: str) -> int:
-        return Location(self.spark, self._path(name)).size_in_bytes()
-
     def _has_half_hours(self) -> bool:
         if self._store:
             return self._store.half_hours_are_current()
