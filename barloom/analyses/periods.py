@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import percent
-from barloom.functions.sessions import in_window, period_in, tpo_label
 from barloom.functions.coverage import Coverage
+from barloom.functions.numeric import percent
+from barloom.functions.sessions import in_window, period_in, regular_letter
 from barloom.operators.windows import Market
 from barloom.schemas import DATE, DAY_KEY, INSTANT, INSTRUMENT
 from barloom.specs import PERIOD_MINUTES, RTH
@@ -61,7 +61,7 @@ def extreme_periods(bars: DataFrame, tolerance: float) -> DataFrame:
         days.withColumn("period_index", F.explode(F.sequence(F.lit(0), F.lit(RTH.periods - 1))))
         .groupBy(INSTRUMENT, "period_index")
         .agg(
-            tpo_label(F.lit("RTH"), "period_index").alias("tpo"),
+            regular_letter("period_index").alias("tpo"),
             *(made_here(extreme).alias(f"{extreme}_count") for extreme in ("high", "low")),
             *(percent(made_here(extreme), F.count("*")).alias(f"{extreme}_pct") for extreme in ("high", "low")),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numeric import is_finite
 from barloom.functions.rules import record
-from barloom.functions.sessions import in_window, period_in, tpo_label
+from barloom.functions.sessions import in_window, period_in, regular_letter
 from barloom.schemas import DAY_KEY
 from barloom.specs import RTH
 
@@ -31,7 +31,7 @@ def price_bands(bars: DataFrame, levels_per_point: int = LEVELS_PER_POINT) -> Da
             (F.floor(F.max("high") * levels_per_point) + 1).alias("end"),
         )
     )
-    span = F.struct(tpo_label(F.lit("RTH"), "period").alias("letter"), "low", "end")
+    span = F.struct(regular_letter("period").alias("letter"), "low", "end")
 
     def band(low: Column, end: Column) -> Column:
         touching = F.filter("spans", lambda each: (each["low"] <= low) & (low < each["end"]))
@@ -98,7 +98,7 @@ def value_areas(bars: DataFrame, area_percent: int = 70, levels_per_point: int =
         .withColumns(
             {
                 "peak": (F.array_position("counts", F.array_max("counts")) - 1).cast("int"),
-                "total_tpos": F.aggregate("bands", zero, lambda sum, band: sum + band["width"] * F.length(band["letters"])),
+                "total_tpos": F.aggregate("bands", zero, lambda total, band: total + band["width"] * F.length(band["letters"])),
             }
         )
         .withColumns(

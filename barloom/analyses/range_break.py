@@ -45,7 +45,7 @@ def with_outcomes(days: DataFrame, direction: Column, min_break_size: Column) ->
         large_enough = min_break_size.isNull() | (upper - lower >= min_break_size)
         columns[f"broke_{side}"] = F.when(included, (upper > lower) & large_enough)
         columns[f"break_{side}_size"] = F.when(included, F.greatest(upper - lower, F.lit(0.0)))
-    breached = F.coalesce(*(F.when(direction == way.value, F.col(f"broke_{way}")) for way in Direction))
+    breached = F.coalesce(*(F.when(direction.isin(way.value), F.col(f"broke_{way}")) for way in Direction))
     return (
         days.withColumns(columns)
         .selectExpr("*", "broke_up OR broke_down AS broke_either", "broke_up AND broke_down AS broke_both")

@@ -7,40 +7,37 @@ from pyspark.sql import functions as F
 
 from barloom.analyses.range_break import ROLLING, break_counts, with_outcomes
 from barloom.functions.coverage import Coverage, excluded_counts
-from barloom.functions.numeric import floor_to, percent
-from barloom.functions.ohlc import named
+from barloom.functions.numeric import percent
 from barloom.functions.rules import any_null, any_of, first_true, one_row_each, record
-from barloom.functions.sessions import between_minutes, is_minute_of_day, minutes_after, window_minutes
+from barloom.functions.sessions import between_minutes, is_minute_of_day, window_minutes
+from barloom.operators.day_windows import measured_windows
 from barloom.operators.joins import days_in_ranges
-from barloom.operators.windows import HALF_HOUR, ONE_MINUTE, Market, window_measures, with_verdict
-from barloom.schemas import ANALYSIS_REQUESTS, DATE, DAY_KEY, INSTRUMENT, MINUTE, PRICES
+from barloom.operators.windows import HALF_HOUR, ONE_MINUTE, Market, with_verdict
+from barloom.schemas import ANALYSIS_REQUESTS, DATE, DAY_KEY, INSTRUMENT, PRICES
 from barloom.sources.scratch import keep
-from barloom.specs import DAY_MINUTES, PERIOD_MINUTES, Direction, OrderRule
+from barloom.specs import PERIOD_MINUTES, Direction, OrderRule
 
 ROLES = ("x", "y")
 PAIR_COLUMNS = [f"{role}_{name}" for role in ROLES for name in (*PRICES, "bar_count")]
 
-_WINDOW_KEY = [*DAY_KEY, "resolution", "start", "end"]
-_PART_KEY = [*DAY_KEY, "resolution", "half_hour", "part_start", "part_end"]
-
 
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Adds the ``error_code`` of each invalid request, and the window lengths and resolution of each valid one."""
-    column, strict = F.col, F.col("policy_mode") == "STRICT"
-    ordered = column("order_rule") == OrderRule.Y_ENDS_BEFORE_X_START.value
+    strict = F.col("policy_mode") == "STRICT"
+    ordered = F.col("order_rule") == OrderRule.Y_ENDS_BEFORE_X_START.value
     errors = {
         "MISSING_VALUE": any_null(name for name in ANALYSIS_REQUESTS.fieldNames() if name != "min_break_size"),
         "BAD_WINDOW": any_of(~is_minute_of_day(f"{role}_{bound}") for role in ROLES for bound in ("start", "end")),
-        "BAD_POLICY": ~column("policy_mode").isin("STRICT", "ALLOW_MISSING_UP_TO")
-        | any_of(~column(f"{role}_tol").between(0, F.when(strict, 0).otherwise(1)) for role in ROLES),
-        "BAD_OPTION": ~column("direction").isin([way.value for way in Direction])
-        | ~(ordered | (column("order_rule") == OrderRule.ANY.value))
+        "BAD_POLICY": ~F.col("policy_mode").isin("STRICT", "ALLOW_MISSING_UP_TO")
+        | any_of(~F.col(f"{role}_tol").between(0, F.when(strict, 0).otherwise(1)) for role in ROLES),
+        "BAD_OPTION": ~F.col("direction").isin([way.value for way in Direction])
+        | ~(ordered | (F.col("order_rule") == OrderRule.ANY.value))
         | F.expr("rolling_length_days < 1 OR start_date > end_date"),
         "OVERLAP": ordered & (between_minutes("x_start", "x_end", "y_start") | between_minutes("y_start", "y_end", "x_start")),
         "BAD_ORDER": ordered & F.expr("y_end >= x_start OR x_start > x_end"),
     }
     valid = F.isnull("error_code")
-    off_half_hour = any_of(column(f"{role}_{part}") % PERIOD_MINUTES != 0 for role in ROLES for part in ("start", "minutes"))
+    off_half_hour = any_of(F.col(f"{role}_{part}") % PERIOD_MINUTES != 0 for role in ROLES for part in ("start", "minutes"))
     return (
         requests.withColumn("error_code", first_true(errors))
         .withColumns({f"{role}_minutes": F.when(valid, window_minutes(f"{role}_start", f"{role}_end")) for role in ROLES})
@@ -56,8 +53,7 @@ def paired_windows(valid: DataFrame, market: Market) -> DataFrame:
     """
     request_days = keep(days_in_ranges(valid, market.bars_1m, INSTRUMENT, DATE, "start_date", "end_date"))
     bounds = one_row_each(record(start=F.col(f"{role}_start"), end=F.col(f"{role}_end")) for role in ROLES)
-    wanted = keep(request_days.select(*DAY_KEY, "resolution", bounds).distinct())
-    measured = keep(_measured(wanted, market))
+    measured = keep(measured_windows(request_days.select(*DAY_KEY, "resolution", bounds), market))
     pairs = request_days
     for role in ROLES:
         own = [f"{name} AS {role}_{name}" for name in ("start", "end", *PRICES, "bar_count")]
@@ -69,46 +65,6 @@ def paired_windows(valid: DataFrame, market: Market) -> DataFrame:
     )
 
 
-def _measured(windows: DataFrame, market: Market) -> DataFrame:
-    """The measures of the windows that hold bars.
-
-    Windows are cut at the half hours into parts, most of which they share. A bar meets only the distinct parts of its
-    own half hour, however many windows its day has.
-    """
-    half_hour, last = F.col("half_hour"), F.col("start") + minutes_after("start", "end")
-    parts = windows.withColumn(
-        "half_hour", F.explode(F.sequence(floor_to("start", PERIOD_MINUTES), last, F.lit(PERIOD_MINUTES)))
-    ).withColumns(
-        {
-            "part_start": F.greatest("start", half_hour) % DAY_MINUTES,
-            "part_end": F.least(last, half_hour + PERIOD_MINUTES - 1) % DAY_MINUTES,
-            "half_hour": half_hour % DAY_MINUTES,
-        }
-    )
-
-    def bars_at(resolution: str) -> DataFrame:
-        days = windows.where(F.col("resolution") == resolution)
-        if resolution == HALF_HOUR and market.bars_30m is None:
-            bars = Market(market.bars_1m.join(days, DAY_KEY, "left_semi")).with_half_hours().at(resolution)
-        else:
-            bars = market.at(resolution).join(days, DAY_KEY, "left_semi")
-        return bars.withColumns({"resolution": F.lit(resolution), "half_hour": floor_to(MINUTE, PERIOD_MINUTES)})
-
-    # Spark would take the parts for as small as the windows, and broadcast them, so their joins name a strategy.
-    measures = named(window_measures())
-    return (
-        bars_at(HALF_HOUR)
-        .unionByName(bars_at(ONE_MINUTE))
-        .join(parts.select(_PART_KEY).distinct().hint("merge"), [*DAY_KEY, "resolution", "half_hour"])
-        .where(f"{MINUTE} BETWEEN part_start AND part_end")
-        .groupBy(_PART_KEY)
-        .agg(*measures)
-        .join(parts.hint("merge"), _PART_KEY)
-        .groupBy(_WINDOW_KEY)
-        .agg(*measures)
-    )
-
-
 def request_breaks(valid: DataFrame, market: Market) -> DataFrame:
     """``paired_windows`` with the break columns, by each request's own direction and minimum size."""
     return with_outcomes(paired_windows(valid, market), F.col("direction"), F.col("min_break_size"))

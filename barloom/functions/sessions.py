@@ -61,8 +61,13 @@ def period_index(minute: Column | str = MINUTE) -> Column:
     return F.coalesce(*(F.when(in_window(window, minute), period_in(window, minute)) for window in SESSIONS.values()))
 
 
+def regular_letter(period: Column | str) -> Column:
+    """The letter of a half hour of regular hours: A to O."""
+    return F.char(as_column(period) + ord("A"))
+
+
 def tpo_label(session: Column | str, period: Column | str) -> Column:
     """The letters of a half hour: a-z and on with aa overnight, capitals in regular hours."""
     labels = [prefix + letter for prefix in ("", "a") for letter in ascii_lowercase][: ON.periods]
-    label = F.get(F.split(F.lit(" ".join(labels)), " "), period)
-    return F.when(as_column(session) == "ON", label).when(as_column(session) == "RTH", F.upper(label))
+    overnight = F.get(F.split(F.lit(" ".join(labels)), " "), period)
+    return F.when(as_column(session) == "ON", overnight).when(as_column(session) == "RTH", regular_letter(period))

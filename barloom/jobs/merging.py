@@ -100,7 +100,7 @@ def audit_backlog(
 
 def set_aside_invalid(store: Store, checked: DataFrame) -> DataFrame:
     """Stores the rejected rows with their reason, and returns the others."""
-    store.rejected_bars.append(checked.where("reject_reason IS NOT NULL"))
+    store.rejected_bars.append(checked.where("reject_reason IS NOT NULL").hint("rebalance"))
     return valid_rows(checked)
 
 

@@ -3,7 +3,8 @@
 The paths are divided into cells, each holding those nearest to one pivot path. A day first searches its own cell,
 which tells how far away its matches are at most. It then searches only the cells whose border is nearer than that
 distance divided by ``1 + slack``. No candidate is dropped for any other reason, so every match is at most
-``1 + slack`` times as far away as the true match of its rank, and a slack of 0 makes the search exact.
+``1 + slack`` times as far away as the true match of its rank, and a slack of 0 makes the search exact. That
+is the worst case: on random walks the default slack gives matches well under one percent farther than the true ones.
 
 A crowded cell is cut into pages, and the days that search it into blocks, so that every task is of bounded size.
 """
@@ -12,9 +13,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from barloom.schemas import DATE, DAY_KEY, INSTRUMENT
 from barloom.sources.scratch import keep
 from barloom.specs import ON
 
+SLACK = 2.0
 CELL_SIZE = 1024
 # At 31 doubles each, the pivots that every executor receives come to at most 16 MB.
 MAX_PIVOTS = 65_536
@@ -47,46 +51,52 @@ def overnight_paths(market: Market) -> DataFrame:
     )
 
 
-def nearest_earlier(paths: DataFrame, matches: int = 5, slack: float = 0.2, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_earlier(paths: DataFrame, matches: int = 5, slack: float = SLACK, cell_size: int = CELL_SIZE) -> DataFrame:
     """Each day's ``matches`` nearest days, of any instrument, with an earlier trading date."""
     paths = keep(paths)
-    wanted_pivots = min(math.ceil(paths.count() / cell_size), MAX_PIVOTS)
-    if wanted_pivots <= 1:
-        placed = paths.withColumn("cell", F.lit(0))
-        return _ranked(_search(placed, placed, matches, cell_size), matches)
-
-    chosen = paths.select("path").distinct().orderBy(F.xxhash64("path")).take(wanted_pivots)
-    pivots = paths.sparkSession.sparkContext.broadcast(_finite(np.array([row["path"] for row in chosen])))
-
-    def own_cell(days: pd.DataFrame) -> pd.DataFrame:
-        return days.assign(cell=_squared_distances(_matrix(days), pivots.value).argmin(axis=1))
-
-    placed = keep(_in_slices(paths, own_cell, len(chosen)))
+    pivots = paths.sparkSession.sparkContext.broadcast(_pivots(paths, cell_size))
+    placed = keep(_in_slices(paths, pivots, _own_cell))
     candidates = keep(_without_surplus_copies(placed, matches))
-    near = keep(_ranked(_search(placed, candidates, matches, cell_size), matches))
+    near = _ranked(_search(placed, candidates, matches, cell_size), matches)
+    if len(pivots.value) == 1:
+        return near
 
-    first_dates = np.full(len(chosen), np.inf)
+    near = keep(near)
+    first_dates = np.full(len(pivots.value), np.inf)
     for cell, date in candidates.groupBy("cell").agg(F.min(DATE)).collect():
         first_dates[cell] = date
-
-    def other_cells(days: pd.DataFrame) -> pd.DataFrame:
-        own = days["cell"].to_numpy()
-        to_pivots = _squared_distances(_matrix(days), pivots.value)
-        apart = np.sqrt(_squared_distances(pivots.value[own], pivots.value))
-        # The plane halfway between two pivots lies (far^2 - near^2) / (2 * apart) away from a point.
-        beyond_own = to_pivots - to_pivots[np.arange(len(days)), own][:, None]
-        reach = days["reach"].to_numpy()[:, None] / (1 + slack)
-        promising = ~(beyond_own >= 2 * apart * reach) & (first_dates < days[DATE].to_numpy()[:, None])
-        promising[np.arange(len(days)), own] = False
-        day, cell = np.nonzero(promising)
-        return days.iloc[day].drop(columns="reach").assign(cell=cell)
-
     reaches = near.where(F.col("match_rank") == matches).select(*DAY_KEY, F.col("distance").alias("reach"))
     unsettled = placed.join(reaches, DAY_KEY, "left").where("reach IS NULL OR reach > 0")
-    visits = keep(_in_slices(unsettled, other_cells, len(chosen)))
+    visits = keep(_in_slices(unsettled, pivots, partial(_other_cells, first_dates=first_dates, slack=slack)))
     return _ranked(near.drop("match_rank").unionByName(_search(visits, candidates, matches, cell_size)), matches)
 
 
+def _pivots(paths: DataFrame, cell_size: int) -> np.ndarray:
+    """Distinct paths, picked by their hash. So cells are small where paths are dense, and reruns pick the same."""
+    wanted = min(math.ceil(paths.count() / cell_size), MAX_PIVOTS)
+    if wanted <= 1:
+        return np.zeros((1, ON.periods))
+    chosen = paths.select("path").distinct().orderBy(F.xxhash64("path")).take(wanted)
+    return _finite(np.array([row["path"] for row in chosen]))
+
+
+def _own_cell(days: pd.DataFrame, pivots: np.ndarray) -> pd.DataFrame:
+    return days.assign(cell=_squared_distances(_matrix(days), pivots).argmin(axis=1))
+
+
+def _other_cells(days: pd.DataFrame, pivots: np.ndarray, first_dates: np.ndarray, slack: float) -> pd.DataFrame:
+    """Each day once for every other cell that has earlier days and is within its reach, which may be unknown."""
+    own = np.arange(len(days)), days["cell"].to_numpy()
+    to_pivots = _squared_distances(_matrix(days), pivots)
+    apart = np.sqrt(_squared_distances(pivots[own[1]], pivots))
+    reach = days["reach"].to_numpy()[:, None] / (1 + slack)
+    # The plane halfway between two pivots lies (far^2 - near^2) / (2 * apart) away from a point.
+    out_of_reach = to_pivots - to_pivots[own][:, None] >= 2 * apart * reach
+    out_of_reach[own] = True
+    day, cell = np.nonzero(~out_of_reach & (first_dates < days[DATE].to_numpy()[:, None]))
+    return days.iloc[day].drop(columns="reach").assign(cell=cell)
+
+
 def _without_surplus_copies(placed: DataFrame, matches: int) -> DataFrame:
     """Of days with the very same path, the earliest ``matches`` serve every search as well as all of them would."""
     place = F.row_number().over(Window.partitionBy("path").orderBy(DATE, INSTRUMENT))
@@ -143,13 +153,14 @@ def _ranked(found: DataFrame, matches: int) -> DataFrame:
     )
 
 
-def _in_slices(days: DataFrame, place: Callable[[pd.DataFrame], pd.DataFrame], pivots: int) -> DataFrame:
+def _in_slices(days: DataFrame, pivots: Broadcast, place: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]) -> DataFrame:
     """Applies ``place`` to as many days at a time as keeps their distances to all pivots small in memory."""
-    step = _DISTANCES_AT_ONCE // pivots
+    step = _DISTANCES_AT_ONCE // len(pivots.value)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from (place(batch.iloc[start : start + step]) for start in range(0, len(batch), step))
+            for start in range(0, len(batch), step):
+                yield place(batch.iloc[start : start + step], pivots.value)
 
     return days.mapInPandas(run, _PLACED_SCHEMA)
 

@@ -57,7 +57,7 @@ def breach_rate_interval(
 
 
 def similar_overnight_days(
-    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, matches: int = 5, slack: float = 0.2
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, matches: int = 5, slack: float = similar_days.SLACK
 ) -> DataFrame:
     """For each day, the earlier days of any instrument whose overnight path looked most alike."""
     paths = similar_days.overnight_paths(Tables(spark, data_dir).market(scope))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analyses import requests
 from barloom.operators import lookups
-from barloom.schemas import DATE
+from barloom.schemas import BAR_KEY, BARS_30M, DATE, VALUES
 from barloom.sources.scratch import keep
 from barloom.sources.tables import Tables
 
@@ -18,7 +18,14 @@ log = logging.getLogger(__name__)
 def fetch_bars_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart with a range of instants, its instrument's 1-minute bars, numbered in time order."""
     tables = Tables(spark, data_dir)
-    return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), tables["bars_1m"])
+    return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), tables["bars_1m"].select(*BAR_KEY, *VALUES))
+
+
+def fetch_half_hours_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each chart with a range of instants, the 30-minute bars that start within it, numbered in time order."""
+    tables = Tables(spark, data_dir)
+    half_hours = tables.market().half_hours().select(BARS_30M.fieldNames()).drop("derived_from_import_id")
+    return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), half_hours, "bucket_start_utc")
 
 
 def fetch_bars_by_period(spark: SparkSession, data_dir: str) -> DataFrame:

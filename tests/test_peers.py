@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from barloom.models.peers import closest_peers, correlated_groups
-from barloom.models.similar_days import nearest_earlier
+from barloom.models.similar_days import SLACK, nearest_earlier
 from barloom.plans.models import similar_overnight_days
 from tests.builders import frame
 from tests.support import in_parallel, rows_of
@@ -89,9 +89,13 @@ def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(spark):
     paths |= {(key, 20240101 + key % 20): np.zeros(31) for key in range(300, 450)}
     paths[500, 20240101] = np.full(31, math.nan)
     given = frame(spark, f"{DAY}, path array<double>", [(*day, path.tolist()) for day, path in paths.items()])
-    slacks = [0, 0.2]
-    for slack, found in zip(slacks, in_parallel(lambda slack: rows_of(nearest_earlier(given, slack=slack, cell_size=24)), slacks)):
+    slacks = [0, 0.2, SLACK]
+    results = in_parallel(lambda slack: rows_of(nearest_earlier(given, slack=slack, cell_size=24)), slacks)
+    for slack, found in zip(slacks, results):
         assert_within(found, paths, 1 + slack)
+    exact, default = (pd.DataFrame(found).groupby([0, 1])[5].sum() for found in (results[0], results[-1]))
+    assert (default <= 1.2 * exact).mean() >= 0.99
+    assert default.sum() <= 1.01 * exact.sum()
 
 
 def test_similar_days_from_bars(spark, data_root, odd_dir, empty_dir):
