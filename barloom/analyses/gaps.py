@@ -21,6 +21,7 @@ from barloom.specs import BreakStudy, GapStudy
 
 GAP_COLUMNS = ["prev_close", "next_open", "gap_size", "gap_direction", "filled_in_rth", "filled_in_first_hour"]
 
+_FILL_EXTENT = ["fill_high", "fill_low", "fill_first_utc", "fill_last_utc"]
 _BANDS_PER_RANGE = 4
 _LAST_BAND = 8
 
@@ -163,9 +164,7 @@ def eventual_fills(market: Market, study: GapStudy) -> DataFrame:
         .withColumn("day_no", F.row_number().over(history()))
         .withColumn("gaps_so_far", F.count_if(F.col("gap_size") != 0).over(history()))
         .where("gaps_so_far > 0 AND fill_bar_count > 0")
-        .select(
-            *DAY_KEY, "day_no", "prev_close", "gap_size", "gap_direction", "fill_high", "fill_low", "fill_first_utc", "fill_last_utc"
-        )
+        .select(*DAY_KEY, "day_no", "prev_close", "gap_size", "gap_direction", *_FILL_EXTENT)
     )
     gaps = days.where("gap_direction IN ('up', 'down')").select(*DAY_KEY, "prev_close", "gap_size")
     fill_days = days.groupBy(INSTRUMENT).applyInPandas(

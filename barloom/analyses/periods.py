@@ -73,7 +73,9 @@ def relative_activity(half_hours: DataFrame, baseline_length: int) -> DataFrame:
     if baseline_length < 1:
         raise ValueError(f"the baseline needs at least one occasion, not {baseline_length}")
     baseline = (
-        Window.partitionBy(INSTRUMENT, "session", "period_index").orderBy("bucket_start_utc").rowsBetween(-baseline_length, -1)
+        Window.partitionBy(INSTRUMENT, "session", "period_index")
+        .orderBy("bucket_start_utc")
+        .rowsBetween(-baseline_length, -1)
     )
     return (
         half_hours.where("session IS NOT NULL AND is_complete = 1")

@@ -22,7 +22,7 @@ _LEVELS_PER_CHUNK = 4096
 
 
 def price_bands(bars: DataFrame, levels_per_point: int = LEVELS_PER_POINT) -> DataFrame:
-    """Per day, ``bands`` from the lowest to the highest touched level: each one's ``low``, ``width`` and ``letters``."""
+    """Per day, ``bands`` from the lowest to the highest touched level, with ``low``, ``width`` and ``letters``."""
     periods = (
         bars.where(in_window(RTH) & is_finite("high") & is_finite("low"))
         .groupBy(*DAY_KEY, period_in(RTH).alias("period"))
@@ -53,7 +53,9 @@ def profile_levels(bars: DataFrame, levels_per_point: int = LEVELS_PER_POINT) ->
         .select(*DAY_KEY, F.inline("bands"))
         .where("letters != ''")
         .withColumn("chunk", F.expr(f"explode(sequence(low, low + width - 1, {_LEVELS_PER_CHUNK}))"))
-        .withColumn("price_level", F.expr(f"explode(sequence(chunk, least(chunk + {_LEVELS_PER_CHUNK}, low + width) - 1))"))
+        .withColumn(
+            "price_level", F.expr(f"explode(sequence(chunk, least(chunk + {_LEVELS_PER_CHUNK}, low + width) - 1))")
+        )
         .select(
             *DAY_KEY,
             "price_level",
@@ -65,7 +67,7 @@ def profile_levels(bars: DataFrame, levels_per_point: int = LEVELS_PER_POINT) ->
 
 
 def value_areas(bars: DataFrame, area_percent: int = 70, levels_per_point: int = LEVELS_PER_POINT) -> DataFrame:
-    """Each day's most visited level (the lowest on ties) and the area around it that holds ``area_percent`` of its TPOs.
+    """Each day's most visited level (the lowest on ties) and the area around it with ``area_percent`` of its TPOs.
 
     The area grows toward the busier neighbouring level, upward on ties. The side that wins keeps winning to the end of
     its band, so the area takes a whole band per step.
@@ -84,7 +86,11 @@ def value_areas(bars: DataFrame, area_percent: int = 70, levels_per_point: int =
         def toward(side: str, edge: str, sign: int) -> Column:
             width = F.get("bands", area[side])["width"]
             levels = F.least(width, ceil_div(lacking, F.nullif(count[side], F.lit(0))))
-            moved = {side: area[side] + sign, edge: area[edge] + levels * sign, "tpos": area["tpos"] + levels * count[side]}
+            moved = {
+                side: area[side] + sign,
+                edge: area[edge] + levels * sign,
+                "tpos": area["tpos"] + levels * count[side],
+            }
             return record(**{name: moved.get(name, area[name]) for name in start})
 
         upward = count["above"] >= count["below"]
@@ -98,11 +104,16 @@ def value_areas(bars: DataFrame, area_percent: int = 70, levels_per_point: int =
         .withColumns(
             {
                 "peak": (F.array_position("counts", F.array_max("counts")) - 1).cast("int"),
-                "total_tpos": F.aggregate("bands", zero, lambda total, band: total + band["width"] * F.length(band["letters"])),
+                "total_tpos": F.aggregate(
+                    "bands", zero, lambda total, band: total + band["width"] * F.length(band["letters"])
+                ),
             }
         )
         .withColumns(
-            {"poc_level": F.get("bands", peak)["low"], "needed_tpos": ceil_div(F.col("total_tpos") * area_percent, F.lit(100))}
+            {
+                "poc_level": F.get("bands", peak)["low"],
+                "needed_tpos": ceil_div(F.col("total_tpos") * area_percent, F.lit(100)),
+            }
         )
         .withColumn("area", F.aggregate("counts", record(**start), grow))
         .selectExpr(

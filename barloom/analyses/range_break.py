@@ -30,7 +30,9 @@ def daily_breaks(market: Market, study: BreakStudy) -> DataFrame:
 def with_breaks(days: DataFrame, study: BreakStudy) -> DataFrame:
     """``daily_breaks`` for day rows that already hold the study's windows."""
     x, y = Coverage.of("x", study.x, study.policy.x_tolerance), Coverage.of("y", study.y, study.policy.y_tolerance)
-    return with_outcomes(with_verdict(days, x, y), F.lit(str(study.direction)), F.lit(study.min_break_size).cast("double"))
+    return with_outcomes(
+        with_verdict(days, x, y), F.lit(str(study.direction)), F.lit(study.min_break_size).cast("double")
+    )
 
 
 def with_outcomes(days: DataFrame, direction: Column, min_break_size: Column) -> DataFrame:

@@ -33,14 +33,19 @@ def checked_requests(requests: DataFrame) -> DataFrame:
         "BAD_OPTION": ~F.col("direction").isin([way.value for way in Direction])
         | ~(ordered | (F.col("order_rule") == OrderRule.ANY.value))
         | F.expr("rolling_length_days < 1 OR start_date > end_date"),
-        "OVERLAP": ordered & (between_minutes("x_start", "x_end", "y_start") | between_minutes("y_start", "y_end", "x_start")),
+        "OVERLAP": ordered
+        & (between_minutes("x_start", "x_end", "y_start") | between_minutes("y_start", "y_end", "x_start")),
         "BAD_ORDER": ordered & F.expr("y_end >= x_start OR x_start > x_end"),
     }
     valid = F.isnull("error_code")
-    off_half_hour = any_of(F.col(f"{role}_{part}") % PERIOD_MINUTES != 0 for role in ROLES for part in ("start", "minutes"))
+    off_half_hour = any_of(
+        F.col(f"{role}_{part}") % PERIOD_MINUTES != 0 for role in ROLES for part in ("start", "minutes")
+    )
     return (
         requests.withColumn("error_code", first_true(errors))
-        .withColumns({f"{role}_minutes": F.when(valid, window_minutes(f"{role}_start", f"{role}_end")) for role in ROLES})
+        .withColumns(
+            {f"{role}_minutes": F.when(valid, window_minutes(f"{role}_start", f"{role}_end")) for role in ROLES}
+        )
         .withColumn("resolution", first_true({ONE_MINUTE: valid & off_half_hour, HALF_HOUR: valid}))
     )
 

@@ -15,18 +15,23 @@ _POINTS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def period_percentiles(bars: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Percentiles of 1-minute range, volume and trades per instrument and half hour, off by ``1 / accuracy`` in rank."""
+    """Percentiles of bar range, volume and trades per instrument and half hour, within ``1 / accuracy`` in rank."""
     metrics = {"range": F.col("high") - F.col("low")} | {name: F.col(name).cast("double") for name in COUNTS}
     sketched = (
         bars.where(in_window(FULL_DAY))
         .groupBy(INSTRUMENT, floor_to(MINUTE, PERIOD_MINUTES).alias(MINUTE))
         .agg(
             F.count("*").alias("bar_count"),
-            *(F.percentile_approx(value, list(_POINTS.values()), accuracy).alias(name) for name, value in metrics.items()),
+            *(
+                F.percentile_approx(value, list(_POINTS.values()), accuracy).alias(name)
+                for name, value in metrics.items()
+            ),
         )
     )
     rows = one_row_each(
-        record(metric=name, bar_count=F.col("bar_count"), **{point: F.col(name)[at] for at, point in enumerate(_POINTS)})
+        record(
+            metric=name, bar_count=F.col("bar_count"), **{point: F.col(name)[at] for at, point in enumerate(_POINTS)}
+        )
         for name in metrics
     )
     return sketched.select(INSTRUMENT, session_of().alias("session"), period_index().alias("period_index"), rows)
@@ -41,10 +46,16 @@ def distinct_counts(bars: DataFrame, precision: int = 14) -> DataFrame:
     months = (
         bars.dropna(subset=[*BAR_KEY, DATE])
         .groupBy(floor_div(DATE, 100).alias("month"))
-        .agg(F.count("*").alias("row_count"), *(F.hll_sketch_agg(key, precision).alias(name) for name, key in keys.items()))
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.hll_sketch_agg(key, precision).alias(name) for name, key in keys.items()),
+        )
     )
     return (
         months.withColumn("scope", F.explode(F.array(F.col("month").cast("string"), F.lit("ALL"))))
         .groupBy("scope")
-        .agg(F.sum("row_count").alias("row_count"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys),
+        )
     )

@@ -87,7 +87,9 @@ def metrics_per_window(market: Market, windows: Mapping[int, IntradayWindow]) ->
         )
         return market.daily({f"w{place}": window for place, window in enumerate(shared)}).select(*DAY_KEY, rows)
 
-    passes = [one_pass(resolution, shared) for resolution in runs for shared in batched(runs[resolution], _WINDOWS_PER_PASS)]
+    passes = [
+        one_pass(resolution, shared) for resolution in runs for shared in batched(runs[resolution], _WINDOWS_PER_PASS)
+    ]
     return reduce(DataFrame.union, passes).select("window_id", *DAY_KEY, "resolution", *PRICES, *METRICS, "bar_count")
 
 

@@ -54,7 +54,9 @@ def merge_batch(
     ``views`` over the days that change.
     """
     overwrites = MergePolicy(policy) is MergePolicy.OVERWRITE
-    checked = with_reject_reason(staged, store.instruments.read(), store.imports.originals(), require_envelope=require_envelope)
+    checked = with_reject_reason(
+        staged, store.instruments.read(), store.imports.originals(), require_envelope=require_envelope
+    )
     valid = set_aside_invalid(store, checked)
     with Workspace(store.spark) as workspace:
         upsert = Upsert(store.bars_1m, staged, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
@@ -80,7 +82,8 @@ def merge_backlog(
     winners = winning_versions(in_run_order(valid, imports), "stage_id")
     upsert = Upsert(store.bars_1m, staged, winners, F.col("overwrites"), Workspace(store.spark))
     _write(store, upsert, valid, rebuild_30m, views)
-    close_runs(store, backlog_outcomes(checked, imports, inserted_per_run(upsert.rows.where("NOT was_stored"))), int(clock()))
+    inserted = inserted_per_run(upsert.rows.where("NOT was_stored"))
+    close_runs(store, backlog_outcomes(checked, imports, inserted), int(clock()))
 
     outcome = F.when(~F.col("was_stored"), "inserted").when(F.col("replaces"), "replaced").otherwise("kept")
     outcomes = upsert.rows.select(*BAR_KEY, outcome.alias("outcome"))
@@ -88,7 +91,11 @@ def merge_backlog(
 
 
 def audit_backlog(
-    store: Store, staged: DataFrame, instruments: DataFrame, bars_before: DataFrame, clock: Callable[[], float] = time.time
+    store: Store,
+    staged: DataFrame,
+    instruments: DataFrame,
+    bars_before: DataFrame,
+    clock: Callable[[], float] = time.time,
 ) -> None:
     """Closes the runs behind staged batches as ``merge_backlog`` would, given the bars before it. Writes no bars."""
     imports = store.imports.originals()
@@ -104,7 +111,9 @@ def set_aside_invalid(store: Store, checked: DataFrame) -> DataFrame:
     return valid_rows(checked)
 
 
-def _write(store: Store, upsert: Upsert, valid: DataFrame, rebuild_30m: bool, views: Sequence[DailyView]) -> MergeReport:
+def _write(
+    store: Store, upsert: Upsert, valid: DataFrame, rebuild_30m: bool, views: Sequence[DailyView]
+) -> MergeReport:
     """Derived tables first and the bars last, so that a repeated run still sees which dates the bars had before."""
     rebuilt = None
     if rebuild_30m:

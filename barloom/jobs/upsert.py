@@ -37,7 +37,9 @@ class Upsert:
     Afterwards ``rows`` are the winners with ``stored_date``, ``was_stored`` and ``replaces``.
     """
 
-    def __init__(self, table: DatedTable, keys: DataFrame, winners: DataFrame, replaces: Column, workspace: Workspace) -> None:
+    def __init__(
+        self, table: DatedTable, keys: DataFrame, winners: DataFrame, replaces: Column, workspace: Workspace
+    ) -> None:
         self._table = table
         self.rows = workspace.keep(
             winners.join(self._stored_versions(keys), BAR_KEY, "left")
@@ -60,7 +62,9 @@ class Upsert:
 
     def touched_days(self) -> DataFrame:
         """The instrument-days that gain, change or lose a bar. A correction can move a bar to another date."""
-        return self._changes.selectExpr(INSTRUMENT, f"explode(array({DATE}, stored_date)) AS {DATE}").dropna().distinct()
+        return (
+            self._changes.selectExpr(INSTRUMENT, f"explode(array({DATE}, stored_date)) AS {DATE}").dropna().distinct()
+        )
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """Some stored bars as they will be after ``write``, together with all bars that it adds."""

@@ -37,7 +37,9 @@ def long_run_states(breaks: DataFrame) -> DataFrame:
             for b in states
         ),
     )
-    minors = [[[f"({int(a == b)} - p_{a}_{b})" for b in states if b != out] for a in states if a != out] for out in states]
+    minors = [
+        [[f"({int(a == b)} - p_{a}_{b})" for b in states if b != out] for a in states if a != out] for out in states
+    ]
     weights = chances.where("days >= 2").selectExpr(
         "*", *(f"{_determinant(minor)} AS weight_{state}" for state, minor in enumerate(minors))
     )
@@ -86,12 +88,13 @@ def rate_intervals(breaks: DataFrame, confidence: float = 0.95) -> DataFrame:
 
 
 def _share_quantile(draws: Column, chance: Column, level: float) -> Column:
-    """The least share of successes whose cumulative chance reaches ``level``. Logarithms keep the terms from vanishing."""
+    """The least share of successes whose cumulative chance reaches ``level``. Logarithms prevent underflow."""
 
     def add(state: Column, successes: Column) -> Column:
         reached = state["reached"] + F.exp(state["log_term"])
+        next_over_this = F.try_divide((draws - successes) * chance, (successes + 1) * (1 - chance))
         return record(
-            log_term=state["log_term"] + F.log(F.try_divide((draws - successes) * chance, (successes + 1) * (1 - chance))),
+            log_term=state["log_term"] + F.log(next_over_this),
             reached=reached,
             short=state["short"] + (reached < level).cast("int"),
         )

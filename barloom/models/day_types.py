@@ -21,7 +21,9 @@ CALM, TURBULENT = "calm", "turbulent"
 
 def volume_shapes(market: Market) -> DataFrame:
     """For each complete regular session with volume: its ``shape``, the 15 half hours' shares, and the busiest one."""
-    volumes = [F.sum(F.when(F.col("period_index") == period, F.col("volume")).otherwise(0)) for period in range(RTH.periods)]
+    volumes = [
+        F.sum(F.when(F.col("period_index") == period, F.col("volume")).otherwise(0)) for period in range(RTH.periods)
+    ]
     return (
         market.periods(RTH)
         .groupBy(DAY_KEY)
@@ -43,7 +45,11 @@ def shape_clusters(shapes: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
         assigned = shapes.withColumn("cluster_id", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-5, predictionCol="cluster_id").fit(points).transform(points)
+        assigned = (
+            KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-5, predictionCol="cluster_id")
+            .fit(points)
+            .transform(points)
+        )
     means = assigned.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.col("shape")[period]) for period in range(RTH.periods))).alias("mean_shape")
     )
@@ -55,7 +61,9 @@ def shape_clusters(shapes: DataFrame, clusters: int = 4, seed: int = 0) -> DataF
     )
 
 
-def daily_regimes(bars: DataFrame, smoothing_days: int = 5, min_days: int = 10, min_contrast: float = 1.25) -> DataFrame:
+def daily_regimes(
+    bars: DataFrame, smoothing_days: int = 5, min_days: int = 10, min_contrast: float = 1.25
+) -> DataFrame:
     """Labels each day with a nearly complete regular session as calm or turbulent, beside its break and gap outcomes.
 
     A day's volatility is its mean 1-minute bar range, whose logarithm is averaged over ``smoothing_days`` around it, so
@@ -65,7 +73,9 @@ def daily_regimes(bars: DataFrame, smoothing_days: int = 5, min_days: int = 10,
     """
     days = gaps_and_breaks(Market(bars), OPENING_GAP, OVERNIGHT_BREAK, mean_bar_range(RTH).alias("bar_range"))
     rated = days.where(
-        Coverage.of("x", RTH, OVERNIGHT_BREAK.policy.x_tolerance).is_complete & (F.col("bar_range") > 0) & is_finite("bar_range")
+        Coverage.of("x", RTH, OVERNIGHT_BREAK.policy.x_tolerance).is_complete
+        & (F.col("bar_range") > 0)
+        & is_finite("bar_range")
     )
     nearby = history().rowsBetween(-(smoothing_days // 2), smoothing_days // 2)
     whole = Window.partitionBy(INSTRUMENT)

@@ -134,7 +134,7 @@ def _score(coefficients: Vector, intercept: float) -> Column:
 
 
 def _classified(days: DataFrame, shown: list[str], features: Mapping[str, Column]) -> DataFrame:
-    """The test examples with the ``probability`` of the last ``shown`` column, and its training share as ``baseline``."""
+    """The test examples with the ``probability`` of the last ``shown`` column and its training share, ``baseline``."""
     training, test = _split(days, shown, features)
     labelled = _labelled(training, F.col(shown[-1]))
     share = labelled.agg(F.avg("label")).first()[0]

@@ -88,7 +88,7 @@ def correlated_groups(
 
 
 def _correlations(left: Tile, right: Tile, min_common_days: int) -> np.ndarray:
-    """Pearson's correlation of each pair over the dates that both have; NaN where it is undefined or they are too few."""
+    """Pearson's correlation of each pair over its shared dates; NaN where it is undefined or they are too few."""
     days = pair_sums(left.present, right.present)
     x_known, y_known = (tile.present & np.isfinite(tile.values) for tile in (left, right))
     x, y = np.where(x_known, left.values, 0), np.where(y_known, right.values, 0)

@@ -40,12 +40,16 @@ _MATCH_SCHEMA = f"{_DAY_SCHEMA}, match_instrument_id bigint, match_trading_date
 
 
 def overnight_paths(market: Market) -> DataFrame:
-    """Per day with a bar in every overnight half hour: those 31 closes, less the night's open, over the night's range."""
+    """Per day with a bar in every overnight half hour: its 31 closes, less its open, over its range."""
     closes = F.sort_array(F.collect_list(F.struct("period_index", "close")))["close"]
     return (
         market.periods(ON)
         .groupBy(DAY_KEY)
-        .agg(closes.alias("closes"), F.min_by("open", "first_utc").alias("open"), (F.max("high") - F.min("low")).alias("range"))
+        .agg(
+            closes.alias("closes"),
+            F.min_by("open", "first_utc").alias("open"),
+            (F.max("high") - F.min("low")).alias("range"),
+        )
         .where((F.size("closes") == ON.periods) & (F.col("range") > 0) & is_finite("range"))
         .selectExpr(*DAY_KEY, "transform(closes, close -> (close - open) / range) AS path")
     )
@@ -145,7 +149,9 @@ def _search(visits: DataFrame, candidates: DataFrame, matches: int, size: int) -
 
 
 def _ranked(found: DataFrame, matches: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(DAY_KEY).orderBy("distance", "match_trading_date", "match_instrument_id"))
+    rank = F.row_number().over(
+        Window.partitionBy(DAY_KEY).orderBy("distance", "match_trading_date", "match_instrument_id")
+    )
     return (
         found.withColumn("match_rank", rank)
         .where(F.col("match_rank") <= matches)
@@ -153,7 +159,9 @@ def _ranked(found: DataFrame, matches: int) -> DataFrame:
     )
 
 
-def _in_slices(days: DataFrame, pivots: Broadcast, place: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]) -> DataFrame:
+def _in_slices(
+    days: DataFrame, pivots: Broadcast, place: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
+) -> DataFrame:
     """Applies ``place`` to as many days at a time as keeps their distances to all pivots small in memory."""
     step = _DISTANCES_AT_ONCE // len(pivots.value)
 

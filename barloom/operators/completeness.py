@@ -60,7 +60,9 @@ def half_hour_completeness(half_hours: DataFrame) -> DataFrame:
         days.withColumn(BUCKET_MINUTE, every_half_hour)
         .join(present, [INSTRUMENT, BUCKET_MINUTE], "left")
         .fillna(0)
-        .selectExpr(INSTRUMENT, BUCKET_MINUTE, "complete_buckets", "partial_buckets", "days - present_days AS absent_days")
+        .selectExpr(
+            INSTRUMENT, BUCKET_MINUTE, "complete_buckets", "partial_buckets", "days - present_days AS absent_days"
+        )
         .withColumn("complete_share", F.expr("complete_buckets / (complete_buckets + partial_buckets + absent_days)"))
     )
 
@@ -107,7 +109,7 @@ def closures(calendar: DataFrame) -> DataFrame:
         .groupBy(DATE)
         .agg(
             F.when(F.bool_or(holiday), "holiday").otherwise("early_close").alias("day_kind"),
-            F.when(F.bool_or(holiday), 0).otherwise(until_close).alias("open_minutes"),
+            F.when(F.bool_or(holiday), 0).otherwise(until_close).cast("bigint").alias("open_minutes"),
         )
     )
 
@@ -130,7 +132,7 @@ def session_coverage_by_calendar(bars: DataFrame, calendar: DataFrame, tolerance
         record(
             session=name,
             day_kind=F.col("day_kind"),
-            expected_bar_count=clamp(F.col("open_minutes") - TRADING_DAY.offset(window.start), 0, window.minutes).cast("bigint"),
+            expected_bar_count=clamp(F.col("open_minutes") - TRADING_DAY.offset(window.start), 0, window.minutes),
             observed_bar_count=F.col(f"{name}_open"),
             bars_while_closed=F.col(f"{name}_closed"),
         )

@@ -54,7 +54,7 @@ def _parts(windows: DataFrame) -> DataFrame:
 
 
 def _pieces(windows: DataFrame, market: Market) -> DataFrame:
-    """The bars of the windows' days. Before the shuffle, all minutes of a half hour that no window cuts are combined."""
+    """The bars of the windows' days. Half hours that no window cuts are combined before the shuffle."""
     cuts = " | ".join(
         f"if(({edge}) % {PERIOD_MINUTES} = 0, 0L, shiftleft(1L, int(({edge}) div {PERIOD_MINUTES})))"
         for edge in ("start", "`end` + 1")

@@ -17,12 +17,13 @@ from barloom.sources.scratch import keep
 
 
 def bars_by_instant(charts: DataFrame, bars: DataFrame, instant: str = INSTANT) -> DataFrame:
-    """Each chart's bars, of any length, whose ``instant`` lies from ``from_utc`` to ``to_utc``, numbered in time order."""
+    """Each chart's bars whose ``instant`` lies from ``from_utc`` to ``to_utc``, numbered in time order."""
     by_day = bars.withColumn("utc_day", floor_div(instant, DAY_SECONDS))
     ranges = charts.where("from_utc <= to_utc").select("chart_id", INSTRUMENT, "from_utc", "to_utc")
     first, last = (floor_div(name, DAY_SECONDS) for name in ("from_utc", "to_utc"))
     wanted = keep(days_in_ranges(ranges, by_day, INSTRUMENT, "utc_day", first, last))
-    found = fanned_out(by_day, wanted, [INSTRUMENT, "utc_day"], "chart_id").where(f"{instant} BETWEEN from_utc AND to_utc")
+    same_day = fanned_out(by_day, wanted, [INSTRUMENT, "utc_day"], "chart_id")
+    found = same_day.where(f"{instant} BETWEEN from_utc AND to_utc")
     return numbered(found, "chart_id", instant, DAY_SECONDS, "bar_no").select("chart_id", "bar_no", *bars.columns)
 
 

@@ -50,7 +50,10 @@ def with_reject_reason(
         rules["required_columns"] |= F.isnull(LINEAGE)
     if require_envelope:
         rules["ohlc_envelope"] = outside_envelope("open") | outside_envelope("close")
-    registries = {"known_instrument": (INSTRUMENT, instruments, INSTRUMENT), "known_import": (LINEAGE, imports, "import_id")}
+    registries = {
+        "known_instrument": (INSTRUMENT, instruments, INSTRUMENT),
+        "known_import": (LINEAGE, imports, "import_id"),
+    }
     for rule, (column, registry, registry_id) in registries.items():
         if registry is not None:
             rows = rows.join(registry.select(F.col(registry_id).alias(rule)), F.col(column) == F.col(rule), "left")
@@ -116,7 +119,10 @@ def deduplicated(staged: DataFrame) -> DataFrame:
     group, calendar = [LINEAGE, *BAR_KEY], [DATE, MINUTE]
 
     def first_row() -> list[Column]:
-        return [F.min("stage_id").alias("stage_id"), *(F.min_by(name, "stage_id").alias(name) for name in calendar + VALUES)]
+        return [
+            F.min("stage_id").alias("stage_id"),
+            *(F.min_by(name, "stage_id").alias(name) for name in calendar + VALUES),
+        ]
 
     versions = (
         staged.dropna(subset=BAR_KEY)

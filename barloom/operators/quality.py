@@ -55,7 +55,9 @@ def stored_bucket_violations() -> dict[str, Column]:
 
 def violation_counts(table_name: str, rows: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
     """One row per rule, from a single pass over the table."""
-    counts = rows.agg(F.count("*").alias("rows"), *(F.count_if(broken).alias(rule) for rule, broken in violations.items()))
+    counts = rows.agg(
+        F.count("*").alias("rows"), *(F.count_if(broken).alias(rule) for rule, broken in violations.items())
+    )
     return counts.select(
         one_row_each(
             record(table_name=table_name, rule=rule, rows_checked=F.col("rows"), violations=F.col(rule))

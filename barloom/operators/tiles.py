@@ -54,11 +54,16 @@ def compare_series(
     schema: str,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Runs ``compare`` once on each pair of overlapping tiles. A tile paired with itself is passed as the same object."""
+    """Runs ``compare`` once on each pair of overlapping tiles. A tile paired with itself is passed twice."""
     points = F.sort_array(F.collect_list(F.struct(DATE, value.cast("double").alias("value"))))
     series = (
         days.groupBy(INSTRUMENT)
-        .agg(points[DATE].alias("dates"), points["value"].alias("values"), F.min(DATE).alias("first"), F.max(DATE).alias("last"))
+        .agg(
+            points[DATE].alias("dates"),
+            points["value"].alias("values"),
+            F.min(DATE).alias("first"),
+            F.max(DATE).alias("last"),
+        )
         .where(F.size("dates") >= min_days)
     )
     placed = with_rising_ids(series, ["first", "last", INSTRUMENT], "place", above=-1)

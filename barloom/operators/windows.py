@@ -51,7 +51,12 @@ class Market:
             bars, minute, first, count = self.bars_30m, BUCKET_MINUTE, "bucket_start_utc", "bar_count_1m"
             last = "last_bar_utc" if "last_bar_utc" in bars.columns else first
         return bars.selectExpr(
-            *DAY_KEY, f"{minute} AS {MINUTE}", f"{first} AS first_utc", f"{last} AS last_utc", f"{count} AS bar_count", *VALUES
+            *DAY_KEY,
+            f"{minute} AS {MINUTE}",
+            f"{first} AS first_utc",
+            f"{last} AS last_utc",
+            f"{count} AS bar_count",
+            *VALUES,
         )
 
     def daily(self, windows: Mapping[str, IntradayWindow], *further: Column) -> DataFrame:

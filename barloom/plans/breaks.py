@@ -39,7 +39,12 @@ def range_break_summary(
 
 
 def rolling_breach_rate(
-    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: BreakStudy = OVERNIGHT_BREAK, length: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = EVERYTHING,
+    study: BreakStudy = OVERNIGHT_BREAK,
+    length: int = 20,
 ) -> DataFrame:
     """Per symbol and date, the share of the last ``length`` trading days with a breach in the study's direction."""
     tables = Tables(spark, data_dir)
@@ -48,7 +53,12 @@ def rolling_breach_rate(
 
 
 def rolling_breach_cross_symbol(
-    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: BreakStudy = OVERNIGHT_BREAK, length: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = EVERYTHING,
+    study: BreakStudy = OVERNIGHT_BREAK,
+    length: int = 20,
 ) -> DataFrame:
     """The average and the dispersion of the symbols' rolling breach rates on each trading date."""
     days = range_break.daily_breaks(Tables(spark, data_dir).market(scope), study)

@@ -14,14 +14,21 @@ from barloom.sources.tables import Tables
 from barloom.specs import EVERYTHING, OPENING_GAP, OVERNIGHT_BREAK, BreakStudy, GapStudy, Scope
 
 
-def gap_fill_daily(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP) -> DataFrame:
+def gap_fill_daily(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
+) -> DataFrame:
     """Each opening gap, and whether it filled in regular hours and in their first hour."""
     pairs = gaps.daily_gaps(Tables(spark, data_dir).market(scope), study)
     return pairs.select(*DAY_KEY, "prev_trading_date", *gaps.GAP_COLUMNS, "included", "exclusion_reason")
 
 
 def gap_fill_summary(
-    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP, by_reason: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = EVERYTHING,
+    study: GapStudy = OPENING_GAP,
+    by_reason: bool = False,
 ) -> DataFrame:
     """Per instrument, how often gaps open up, down or flat, how large they are and how often they fill.
 
@@ -39,17 +46,23 @@ def gap_exclusion_reasons(
     return excluded.groupBy(INSTRUMENT, "exclusion_reason").agg(F.count("*").alias("excluded_pairs"))
 
 
-def gap_fill_by_size(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP) -> DataFrame:
+def gap_fill_by_size(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
+) -> DataFrame:
     """How the chance of a fill falls with the gap's size relative to the earlier day's range."""
     return gaps.fills_by_size(gaps.daily_gaps(Tables(spark, data_dir).market(scope), study))
 
 
-def gap_stats_1m(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP) -> DataFrame:
+def gap_stats_1m(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
+) -> DataFrame:
     """The minute at which each gap filled on its own day, and the largest move away before that."""
     return gaps.intraday_fills(Tables(spark, data_dir).market(scope), study)
 
 
-def gap_days_to_fill(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP) -> DataFrame:
+def gap_days_to_fill(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
+) -> DataFrame:
     """Every gap followed through all later history to the minute it fills; nulls if it is still open."""
     return gaps.eventual_fills(Tables(spark, data_dir).market(scope), study)
 

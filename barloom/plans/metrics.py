@@ -41,7 +41,9 @@ def window_metrics_summary(
     return window_metrics.metric_summary(daily, [INSTRUMENT], percentiles)
 
 
-def session_daily(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, policy: MissingPolicy = STRICT) -> DataFrame:
+def session_daily(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, policy: MissingPolicy = STRICT
+) -> DataFrame:
     """Daily metrics and completeness of the overnight, regular and full-day sessions."""
     return window_metrics.daily_metrics(Tables(spark, data_dir).market(scope), STANDARD_SESSIONS, policy)
 

@@ -57,7 +57,12 @@ def breach_rate_interval(
 
 
 def similar_overnight_days(
-    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, matches: int = 5, slack: float = similar_days.SLACK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = EVERYTHING,
+    matches: int = 5,
+    slack: float = similar_days.SLACK,
 ) -> DataFrame:
     """For each day, the earlier days of any instrument whose overnight path looked most alike."""
     paths = similar_days.overnight_paths(Tables(spark, data_dir).market(scope))
@@ -79,7 +84,9 @@ def rth_range_forecast(spark: SparkSession, data_dir: str, *, scope: Scope = EVE
     return forecasts.range_forecasts(Tables(spark, data_dir).market(scope).bars_1m)
 
 
-def day_shape_clusters(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, clusters: int = 4) -> DataFrame:
+def day_shape_clusters(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, clusters: int = 4
+) -> DataFrame:
     """Trading days sorted into types by how their volume spreads over the half hours of regular hours."""
     return day_types.shape_clusters(day_types.volume_shapes(Tables(spark, data_dir).market(scope)), clusters)
 

@@ -23,7 +23,9 @@ def period_breach_matrix(spark: SparkSession, data_dir: str, *, scope: Scope = E
     return periods.breach_matrix(Tables(spark, data_dir).market(scope))
 
 
-def extreme_period_counts(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, tolerance: float = 0.1) -> DataFrame:
+def extreme_period_counts(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, tolerance: float = 0.1
+) -> DataFrame:
     """In which half hour of regular hours each instrument makes its high and its low of the day."""
     return periods.extreme_periods(Tables(spark, data_dir).market(scope).bars_1m, tolerance)
 

@@ -108,7 +108,9 @@ def missing_trading_days(spark: SparkSession, data_dir: str, *, scope: Scope = E
     return completeness.absent_weekdays(tables.market(scope).bars_1m, tables["market_calendar"])
 
 
-def calendar_coverage(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, tolerance: float = 0.1) -> DataFrame:
+def calendar_coverage(
+    spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, tolerance: float = 0.1
+) -> DataFrame:
     """Session completeness that allows for holidays and early closes, so that short days do not look like holes."""
     tables = Tables(spark, data_dir)
     return completeness.session_coverage_by_calendar(tables.market(scope).bars_1m, tables["market_calendar"], tolerance)

@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 def fetch_bars_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart with a range of instants, its instrument's 1-minute bars, numbered in time order."""
     tables = Tables(spark, data_dir)
-    return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), tables["bars_1m"].select(*BAR_KEY, *VALUES))
+    return lookups.bars_by_instant(
+        tables.spread("chart_requests", "chart_id"), tables["bars_1m"].select(*BAR_KEY, *VALUES)
+    )
 
 
 def fetch_half_hours_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:

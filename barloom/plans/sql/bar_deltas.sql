@@ -8,6 +8,7 @@ WITH steps AS (
         = count(*) OVER (PARTITION BY instrument_id) // 2 AS in_the_middle
     FROM steps
 )
-SELECT instrument_id, delta_seconds, count(*) AS step_count, min(ts_start_utc) AS first_from_utc, bool_or(in_the_middle) AS is_median
+SELECT instrument_id, delta_seconds, count(*) AS step_count, min(ts_start_utc) AS first_from_utc,
+    bool_or(in_the_middle) AS is_median
 FROM placed
 GROUP BY ALL

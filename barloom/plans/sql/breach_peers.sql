@@ -9,7 +9,8 @@ WITH days AS (
     HAVING count(*) >= 5
 )
 SELECT instrument_id,
-    (row_number() OVER (PARTITION BY instrument_id ORDER BY agreement DESC, common_days DESC, peer_id))::INT AS peer_rank,
+    (row_number() OVER (PARTITION BY instrument_id ORDER BY agreement DESC, common_days DESC, peer_id))::INT
+        AS peer_rank,
     peer_id, common_days, agreeing_days, agreement
 FROM pairs
 QUALIFY peer_rank <= 3

@@ -1,6 +1,7 @@
 WITH sides AS (
     SELECT *, unnest(['up', 'down']) AS direction
-    FROM (SELECT instrument_id, unnest(['ON', 'PRIOR_RTH', 'PRIOR_FULL_DAY']) AS reference_range FROM bars_1m GROUP BY instrument_id)
+    FROM (SELECT instrument_id,
+        unnest(['ON', 'PRIOR_RTH', 'PRIOR_FULL_DAY']) AS reference_range FROM bars_1m GROUP BY instrument_id)
 )
 SELECT instrument_id, reference_range, direction, count(level) AS days_evaluated, count(breach_ts_utc) AS breakouts,
     count(retrace_ts_utc) AS retraces, 100 * retraces / nullif(breakouts, 0) AS retrace_pct,

@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT instrument_id, count(DISTINCT trading_date_ct_int) AS days, unnest(range(0, 1440, 30))::INT AS bucket_ct_minute_of_day
+    SELECT instrument_id, count(DISTINCT trading_date_ct_int) AS days,
+        unnest(range(0, 1440, 30))::INT AS bucket_ct_minute_of_day
     FROM bars_1m
     GROUP BY instrument_id
 )

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT file_id, ts_start_utc, ts_start_utc - lag(ts_start_utc) OVER (PARTITION BY file_id ORDER BY ts_start_utc) AS step
+    SELECT file_id, ts_start_utc,
+        ts_start_utc - lag(ts_start_utc) OVER (PARTITION BY file_id ORDER BY ts_start_utc) AS step
     FROM (SELECT DISTINCT file_id, ts_start_utc FROM {{parsed_rows}} WHERE is_bar)
 )
 SELECT file_id, count(ts_start_utc) AS distinct_instants,

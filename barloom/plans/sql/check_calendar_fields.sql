@@ -1,5 +1,6 @@
 WITH bars AS (
-    SELECT 'staged_bars' AS table_name, * FROM staged_bars UNION ALL BY NAME SELECT 'bars_1m' AS table_name, * FROM bars_1m
+    SELECT 'staged_bars' AS table_name, * FROM staged_bars UNION ALL BY NAME SELECT 'bars_1m' AS table_name,
+        * FROM bars_1m
 ), timed AS MATERIALIZED (
     SELECT *, timezone('America/Chicago', to_timestamp(ts_start_utc)) AS chicago
     FROM bars

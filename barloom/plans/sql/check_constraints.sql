@@ -13,7 +13,8 @@ FROM (VALUES ('staged_bars'), ('bars_1m')) AS tables (table_name) LEFT JOIN bars
 GROUP BY table_name
 UNION ALL
 SELECT 'imports', unnest(['merge_policy_known', 'status_known']), count(*),
-    unnest([count(*) FILTER (merge_policy NOT IN ('skip', 'overwrite')), count(*) FILTER (status NOT IN ('success', 'failed'))])
+    unnest([count(*) FILTER (merge_policy NOT IN ('skip', 'overwrite')),
+        count(*) FILTER (status NOT IN ('success', 'failed'))])
 FROM imports
 UNION ALL
 SELECT 'bars_30m', unnest(['bar_count_range', 'minute_range']), count(*),

@@ -6,7 +6,8 @@ FROM (
              WHEN merge_policy NOT IN ('skip', 'overwrite') THEN 'BAD_POLICY' END AS error_code
     FROM (
         SELECT file_id, file_name,
-            coalesce(input_timezone, 'America/Chicago') AS input_timezone, coalesce(merge_policy, 'skip') AS merge_policy
+            coalesce(input_timezone, 'America/Chicago') AS input_timezone,
+            coalesce(merge_policy, 'skip') AS merge_policy
         FROM import_files
     )
 )

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT instrument_id, symbol, min(trading_date_ct_int) AS first_trading_date, max(trading_date_ct_int) AS last_trading_date,
+    SELECT instrument_id, symbol, min(trading_date_ct_int) AS first_trading_date,
+        max(trading_date_ct_int) AS last_trading_date,
         count(DISTINCT trading_date_ct_int) AS day_count, coalesce(sum(bar_count_1m), 0)::BIGINT AS bar_count,
         count(bucket_start_utc) AS bucket_count, avg(is_complete) AS complete_bucket_share
     FROM instruments LEFT JOIN {{bars_30m}} USING (instrument_id)

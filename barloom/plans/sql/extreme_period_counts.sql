@@ -5,7 +5,8 @@ WITH days AS (
     GROUP BY instrument_id, trading_date_ct_int
     HAVING count(*) >= 405
 )
-SELECT instrument_id, period_index, chr(65 + period_index) AS tpo, count(*) FILTER (high_period = period_index) AS high_count,
+SELECT instrument_id, period_index, chr(65 + period_index) AS tpo,
+    count(*) FILTER (high_period = period_index) AS high_count,
     count(*) FILTER (low_period = period_index) AS low_count, 100 * high_count / count(*) AS high_pct,
     100 * low_count / count(*) AS low_pct
 FROM days

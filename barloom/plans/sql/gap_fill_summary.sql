@@ -1,5 +1,6 @@
 SELECT instrument_id, count(gap_size) AS total_pairs_evaluated, count(exclusion_reason) AS excluded_pairs,
-    count(*) FILTER (filled_in_rth) AS fill_rth_count, 100 * fill_rth_count / nullif(count(gap_size), 0) AS fill_rth_pct,
+    count(*) FILTER (filled_in_rth) AS fill_rth_count,
+    100 * fill_rth_count / nullif(count(gap_size), 0) AS fill_rth_pct,
     count(*) FILTER (filled_in_first_hour) AS fill_first_hour_count,
     100 * fill_first_hour_count / nullif(count(gap_size), 0) AS fill_first_hour_pct,
     count(*) FILTER (gap_size > 0) AS gap_up_count, 100 * gap_up_count / nullif(count(gap_size), 0) AS gap_up_pct,

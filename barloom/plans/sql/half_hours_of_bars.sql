@@ -1,8 +1,10 @@
 -- The 30-minute bars of a relation named bars.
 WITH grouped AS (
     SELECT instrument_id, min(ts_start_utc) AS bucket_start_utc, trading_date_ct_int,
-        ct_minute_of_day // 30 * 30 AS minute, first(open ORDER BY ts_start_utc) AS open, max(high) AS high, min(low) AS low,
-        last(close ORDER BY ts_start_utc) AS close, sum(volume)::BIGINT AS volume, sum(trades_count)::BIGINT AS trades_count,
+        ct_minute_of_day // 30 * 30 AS minute, first(open ORDER BY ts_start_utc) AS open, max(high) AS high,
+        min(low) AS low,
+        last(close ORDER BY ts_start_utc) AS close, sum(volume)::BIGINT AS volume,
+        sum(trades_count)::BIGINT AS trades_count,
         count(*)::INT AS bar_count_1m
     FROM bars
     GROUP BY instrument_id, trading_date_ct_int, minute, floor(ts_start_utc / 60) - ct_minute_of_day % 30

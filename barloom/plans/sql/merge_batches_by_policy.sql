@@ -2,7 +2,8 @@
 WITH versions AS (
     SELECT s.* EXCLUDE (stage_id, staged_at_utc, sound, valid), merge_policy,
         dense_rank() OVER (PARTITION BY s.instrument_id, ts_start_utc ORDER BY started_at_utc, import_id) AS turn,
-        EXISTS (FROM bars_1m b WHERE b.instrument_id = s.instrument_id AND b.ts_start_utc = s.ts_start_utc) AS was_stored
+        EXISTS (FROM bars_1m b WHERE b.instrument_id = s.instrument_id AND b.ts_start_utc = s.ts_start_utc)
+            AS was_stored
     FROM {{checked_staged_bars}} s JOIN imports ON source_import_id = import_id
     WHERE valid
     QUALIFY row_number() OVER (PARTITION BY import_id, s.instrument_id, ts_start_utc ORDER BY stage_id) = 1
@@ -15,4 +16,5 @@ WITH versions AS (
 FROM written
 UNION ALL BY NAME
 SELECT *, 'kept' AS outcome
-FROM bars_1m SEMI JOIN versions USING (instrument_id, ts_start_utc) ANTI JOIN written USING (instrument_id, ts_start_utc)
+FROM bars_1m SEMI JOIN versions USING (instrument_id, ts_start_utc) ANTI JOIN written USING (instrument_id,
+    ts_start_utc)

@@ -5,7 +5,8 @@ WITH matched AS (
 )
 SELECT instrument_id, merge_policy, count(*) FILTER (NOT stored) AS inserted,
     count(*) FILTER (stored AND merge_policy = 'overwrite') AS updated,
-    count(DISTINCT ts_start_utc) FILTER (NOT stored) AS new_keys, count(DISTINCT ts_start_utc) FILTER (stored) AS matched_keys,
+    count(DISTINCT ts_start_utc) FILTER (NOT stored) AS new_keys,
+    count(DISTINCT ts_start_utc) FILTER (stored) AS matched_keys,
     count(*) - count(DISTINCT ts_start_utc) AS repeated_rows
 FROM matched
 GROUP BY instrument_id, merge_policy

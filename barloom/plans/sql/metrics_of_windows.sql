@@ -4,7 +4,8 @@ WITH days AS (
 ), wanted AS (
     SELECT *, unnest((SELECT list(windows) FROM windows), recursive := true) FROM days
 )
-SELECT window_key, w.instrument_id, w.trading_date_ct_int, first(b.open ORDER BY ts_start_utc) AS open, max(b.high) AS high,
+SELECT window_key, w.instrument_id, w.trading_date_ct_int, first(b.open ORDER BY ts_start_utc) AS open,
+    max(b.high) AS high,
     min(b.low) AS low, last(b.close ORDER BY ts_start_utc) AS close, max(b.high) - min(b.low) AS range,
     sum(b.volume)::BIGINT AS volume, sum(b.trades_count)::BIGINT AS trades_count, count(ts_start_utc) AS bar_count,
     (last_minute - first_minute + if(first_minute > last_minute, 1441, 1))::BIGINT AS expected_bar_count

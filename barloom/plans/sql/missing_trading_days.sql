@@ -5,7 +5,8 @@ WITH days AS (
     WHERE year(day) BETWEEN 1 AND 9999
 ), weekdays AS (
     SELECT instrument_id, strftime(day, '%Y%m%d')::INT AS trading_date_ct_int
-    FROM (SELECT instrument_id, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM days GROUP BY instrument_id)
+    FROM (SELECT instrument_id,
+        unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM days GROUP BY instrument_id)
     WHERE isodow(day) <= 5
 )
 SELECT *,

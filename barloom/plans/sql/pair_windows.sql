@@ -1,7 +1,9 @@
 WITH bars AS (
     SELECT *,
-        if(x_start > x_end, ct_minute_of_day >= x_start OR ct_minute_of_day <= x_end, ct_minute_of_day BETWEEN x_start AND x_end) AS x,
-        if(y_start > y_end, ct_minute_of_day >= y_start OR ct_minute_of_day <= y_end, ct_minute_of_day BETWEEN y_start AND y_end) AS y
+        if(x_start > x_end, ct_minute_of_day >= x_start OR ct_minute_of_day <= x_end,
+            ct_minute_of_day BETWEEN x_start AND x_end) AS x,
+        if(y_start > y_end, ct_minute_of_day >= y_start OR ct_minute_of_day <= y_end,
+            ct_minute_of_day BETWEEN y_start AND y_end) AS y
     FROM analysis_requests JOIN {{check_analysis_requests}} USING (request_id) JOIN bars_1m USING (instrument_id)
     WHERE error_code IS NULL AND trading_date_ct_int BETWEEN start_date AND end_date
 ), days AS (

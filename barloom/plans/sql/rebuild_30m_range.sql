@@ -9,5 +9,6 @@ ranges AS (
 )
 SELECT *,
     (SELECT max(source_import_id) FROM ranges r
-     WHERE r.instrument_id = h.instrument_id AND h.trading_date_ct_int BETWEEN td_min AND td_max) AS derived_from_import_id
+     WHERE r.instrument_id = h.instrument_id AND h.trading_date_ct_int BETWEEN td_min AND td_max)
+         AS derived_from_import_id
 FROM {{half_hours_of_bars}} h

@@ -11,7 +11,8 @@ WITH days AS (
         unnest([y_high, prior_x_high, prior_high]) AS top, unnest([y_low, prior_x_low, prior_low]) AS bottom
     FROM days
 ), levels AS (
-    SELECT instrument_id, trading_date_ct_int, reference_range, unnest(['up', 'down']) AS direction, unnest([top, bottom]) AS level
+    SELECT instrument_id, trading_date_ct_int, reference_range, unnest(['up', 'down']) AS direction,
+        unnest([top, bottom]) AS level
     FROM ranges
     WHERE enough AND x_bars >= 405
 ), breached AS (
@@ -19,13 +20,15 @@ WITH days AS (
         OVER (PARTITION BY instrument_id, trading_date_ct_int, reference_range, direction) AS breach_ts_utc
     FROM levels JOIN {{regular_bars}} USING (instrument_id, trading_date_ct_int)
 ), retraced AS (
-    SELECT *, min(ts_start_utc) FILTER (ts_start_utc > breach_ts_utc AND if(direction = 'up', low <= level, high >= level))
+    SELECT *, min(ts_start_utc) FILTER (ts_start_utc > breach_ts_utc
+        AND if(direction = 'up', low <= level, high >= level))
         OVER (PARTITION BY instrument_id, trading_date_ct_int, reference_range, direction) AS retrace_ts_utc
     FROM breached
 )
 SELECT instrument_id, trading_date_ct_int, reference_range, direction, level, breach_ts_utc, retrace_ts_utc,
     (retrace_ts_utc - breach_ts_utc) / 60 AS minutes_to_retrace,
     max(if(direction = 'up', high - level, level - low))
-        FILTER (ts_start_utc >= breach_ts_utc AND (retrace_ts_utc IS NULL OR ts_start_utc < retrace_ts_utc)) AS max_extension
+        FILTER (ts_start_utc >= breach_ts_utc AND (retrace_ts_utc IS NULL OR ts_start_utc < retrace_ts_utc))
+            AS max_extension
 FROM retraced
 GROUP BY ALL

@@ -23,5 +23,6 @@ SELECT *,
     nullif(concat_ws(', ',
         if(timestamp_pos IS NULL, 'datetime/timestamp', NULL), if(open_pos IS NULL, 'open', NULL),
         if(high_pos IS NULL, 'high', NULL), if(low_pos IS NULL, 'low', NULL), if(close_pos IS NULL, 'close/last', NULL),
-        if(volume_pos IS NULL, 'volume', NULL), if(trades_count_pos IS NULL, 'trades_count', NULL)), '') AS missing_fields
+        if(volume_pos IS NULL, 'volume', NULL), if(trades_count_pos IS NULL, 'trades_count', NULL)), '')
+            AS missing_fields
 FROM positions

@@ -53,7 +53,7 @@ class Location:
 
 
 def spread(rows: DataFrame, path: str, *key: str) -> DataFrame:
-    """Readies rows read from ``path`` for costly work: shuffles them by ``key`` only if their splits are too few for all cores."""
+    """Readies rows for costly work: shuffles them by ``key`` only if ``path`` has too few splits for all cores."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores, *key) if Location(spark, path).size_in_bytes() < cores * _SPLIT_BYTES else rows

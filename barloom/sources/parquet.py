@@ -85,7 +85,12 @@ class Log(Table):
     """A table that is only ever appended to. Reading gives each key's row with the highest ``revision``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str], bookkeeping: StructType = _NO_COLUMNS
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: StructType,
+        key: Sequence[str],
+        bookkeeping: StructType = _NO_COLUMNS,
     ) -> None:
         super().__init__(spark, path, columns, StructType([*bookkeeping, *schema(revision=INT)]))
         self._key = key
@@ -150,7 +155,9 @@ class DatedTable(Table):
             return self._no_rows(self._scanned)
         return self.spark.read.schema(self._scanned).option("basePath", self.path).parquet(*folders)
 
-    def scan_dates(self, spans: Iterable[tuple[int | None, int | None]], shards: Collection[int] | None = None) -> DataFrame:
+    def scan_dates(
+        self, spans: Iterable[tuple[int | None, int | None]], shards: Collection[int] | None = None
+    ) -> DataFrame:
         """The partitions of ``shards`` that can hold any of these inclusive, possibly open, spans of trading dates."""
         months = {ODD_MONTH}
         for first, last in spans:
@@ -161,7 +168,7 @@ class DatedTable(Table):
         return rows if shards is None else rows.where(is_one_of(SHARD, shards))
 
     def extent(self, rows: DataFrame, group: Column, low: str, high: str) -> tuple[list[tuple[int, int]], set[int]]:
-        """Where ``rows`` lie: a span from ``low`` to ``high`` per value of ``group``, which must have few, and the shards."""
+        """A span from ``low`` to ``high`` for each of the few values of ``group``, and the shards of all ``rows``."""
         found = (
             rows.dropna(subset=[INSTRUMENT, low, high])
             .groupBy(group)

@@ -62,7 +62,9 @@ def merge_live_rows(
     are invalid unless ``check_ids`` is off.
     """
     latest = MergePolicy(policy) is MergePolicy.OVERWRITE
-    replaces = F.expr("stored_stage_id IS NULL OR stage_id > stored_stage_id" if latest else "stage_id < stored_stage_id")
+    replaces = F.expr(
+        "stored_stage_id IS NULL OR stage_id > stored_stage_id" if latest else "stage_id < stored_stage_id"
+    )
     registries = (store.instruments.read(), store.imports.originals()) if check_ids else ()
     valid = set_aside_invalid(store, with_reject_reason(rows, *registries))
     if all(view.table.path != store.bars_30m.path for view in views):

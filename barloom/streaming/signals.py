@@ -52,7 +52,9 @@ def break_alerts(bars: DataFrame) -> DataFrame:
         )
         for direction, (level, beyond, distance) in sides.items()
     )
-    return bars.where(in_window(RTH)).join(nights, DAY_KEY).groupBy(DAY_KEY).agg(alerts).dropna(subset=["breach_ts_utc"])
+    return (
+        bars.where(in_window(RTH)).join(nights, DAY_KEY).groupBy(DAY_KEY).agg(alerts).dropna(subset=["breach_ts_utc"])
+    )
 
 
 def live_gaps(bars: DataFrame, closes: DataFrame) -> DataFrame:

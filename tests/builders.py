@@ -46,7 +46,9 @@ def minute_bars(start: int | str, count: int, price: float = 100.0, **changes: o
 
 
 def staged(bars: Iterable[dict], first_id: int = 1) -> list[dict]:
-    return [{"stage_id": place, "staged_at_utc": 1_750_000_000 + place} | row for place, row in enumerate(bars, first_id)]
+    return [
+        {"stage_id": place, "staged_at_utc": 1_750_000_000 + place} | row for place, row in enumerate(bars, first_id)
+    ]
 
 
 def instrument(instrument_id: int, symbol: str | None = None) -> tuple:
@@ -64,7 +66,10 @@ def run(import_id: int, **changes: object) -> dict:
 def csv_lines(start: str, count: int, price: float = 100.0, step_minutes: int = 1) -> list[str]:
     """Records for ``HEADER`` whose price rises by one point each."""
     times = (datetime.fromisoformat(start) + timedelta(minutes=place * step_minutes) for place in range(count))
-    return [f"{time:%Y-%m-%d %H:%M},{price + n},{price + n + 1},{price + n - 1},{price + n + 0.5},1,1" for n, time in enumerate(times)]
+    return [
+        f"{time:%Y-%m-%d %H:%M},{price + n},{price + n + 1},{price + n - 1},{price + n + 0.5},1,1"
+        for n, time in enumerate(times)
+    ]
 
 
 def numbered_lines(files: Mapping[int, Sequence[str]]) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""A small market with every kind of odd row that the tables allow. All of it, the broken text too, is made up for the tests."""
+"""A small market with every kind of odd row that the tables allow. All of it is made up for the tests."""
 
 from __future__ import annotations
 
@@ -19,7 +19,14 @@ def odd_tables() -> dict[str, list]:
     return {
         "instruments": [*map(instrument, range(1, 7)), instrument(7, "sym1"), instrument(8, "SYM1 ")],
         "imports": [
-            run(1, status="success", ts_min_utc=0, ts_max_utc=chicago("2024-10-30 12:00"), row_count_inserted=2**31 - 1, row_count_updated=9),
+            run(
+                1,
+                status="success",
+                ts_min_utc=0,
+                ts_max_utc=chicago("2024-10-30 12:00"),
+                row_count_inserted=2**31 - 1,
+                row_count_updated=9,
+            ),
             run(2, merge_policy="overwrite", started_at_utc=1_700_000_500),
             run(3, started_at_utc=1_600_000_000, source_hash=first_content),
             run(4, merge_policy="overwrite", instrument_id=2),
@@ -28,10 +35,14 @@ def odd_tables() -> dict[str, list]:
         ],
         "bars_1m": bars,
         "staged_bars": _staged(chance, bars),
-        "import_files": [(file_id, *arguments[:-1], 1_750_000_000 - file_id // 3) for file_id, arguments in files.items()],
+        "import_files": [
+            (file_id, *arguments[:-1], 1_750_000_000 - file_id // 3) for file_id, arguments in files.items()
+        ],
         "import_lines": [
             line
-            for line in numbered_lines({file_id: arguments[-1] for file_id, arguments in files.items()} | {99: [HEADER]})
+            for line in numbered_lines(
+                {file_id: arguments[-1] for file_id, arguments in files.items()} | {99: [HEADER]}
+            )
             if line[:2] not in {(2, 4), (2, 5), (14, 1)}
         ],
         "analysis_requests": _requests(chance),
@@ -44,18 +55,33 @@ def odd_tables() -> dict[str, list]:
             (6, 5, -(2**40), 2**40, 20241030, None, 0),
             (7, 2, 0, None, 20241029, None, 3),
         ],
-        "window_specs": [(1, "ON", 1020, 509), (2, None, 0, 1439), (3, "one", 61, 61), (4, "roll", 930, 1049), (5, "ON", 1020, 509),
-                         (6, "wrap", 1385, 94), (-7, "bad", -1, 5), (8, "open", None, 5), (-9, "all", 1, 0)],
+        "window_specs": [
+            (1, "ON", 1020, 509),
+            (2, None, 0, 1439),
+            (3, "one", 61, 61),
+            (4, "roll", 930, 1049),
+            (5, "ON", 1020, 509),
+            (6, "wrap", 1385, 94),
+            (-7, "bad", -1, 5),
+            (8, "open", None, 5),
+            (-9, "all", 1, 0),
+        ],
         "market_calendar": [
-            (20241029, "early_close", 700, None), (20241029, "early_close", 650, None), (20241030, "early_close", None, None),
-            (20241031, "early_close", 2**31 - 1, None), (20241101, "early_close", -5, None), (20241104, "early_close", 300, None),
+            (20241029, "early_close", 700, None),
+            (20241029, "early_close", 650, None),
+            (20241030, "early_close", None, None),
+            (20241031, "early_close", 2**31 - 1, None),
+            (20241101, "early_close", -5, None),
+            (20241104, "early_close", 300, None),
             (20241105, "holiday", None, None), (20241105, "early_close", 700, None), (20241106, "Holiday", None, None),
             (None, "holiday", None, None), (20241107, None, 600, None),
         ],
     }
 
 
-def _walk(chance: random.Random, instrument_id: int, start: int, minutes: int, price: float, drift: float) -> list[dict]:
+def _walk(
+    chance: random.Random, instrument_id: int, start: int, minutes: int, price: float, drift: float
+) -> list[dict]:
     bars = []
     for place in range(minutes):
         close = price + round(chance.gauss(drift, 1)) / 4
@@ -75,10 +101,19 @@ def _bars(chance: random.Random) -> list[dict]:
         minutes = (chicago(f"{date(2024, 10, 28) + timedelta(day)} 17:00") - evening) // 60
         for instrument_id, level in ((1, 100), (2, 0), (3, -30)):
             walk = _walk(chance, instrument_id, evening, minutes, level + chance.randrange(-8, 8), drift)
-            missing = chance.choice([0, 0, 0, 0.02, 0.02, 0.15 if instrument_id == 3 else 0, 1 if instrument_id == 3 else 0])
+            missing = chance.choice(
+                [0, 0, 0, 0.02, 0.02, 0.15 if instrument_id == 3 else 0, 1 if instrument_id == 3 else 0]
+            )
             bars += [row for row in walk if chance.random() >= missing]
     third = [row for row in bars if row["instrument_id"] == 3]
-    flaws = [{"high": math.nan}, {"high": math.inf}, {"low": -math.inf}, {"open": math.nan}, {"close": 999.0}, {"high": 20.0}]
+    flaws = [
+        {"high": math.nan},
+        {"high": math.inf},
+        {"low": -math.inf},
+        {"open": math.nan},
+        {"close": 999.0},
+        {"high": 20.0},
+    ]
     for row, flaw in zip(chance.sample(third, len(flaws)), flaws):
         row.update(flaw)
     return [
@@ -96,11 +131,23 @@ def _bars(chance: random.Random) -> list[dict]:
 
 
 def _staged(chance: random.Random, bars: list[dict]) -> list[dict]:
-    fresh = _walk(chance, 1, chicago("2024-12-01 17:00"), 1400, 100, 0.05) + _walk(chance, 6, chicago("2024-12-02 08:00"), 90, 5, 0)
+    fresh = _walk(chance, 1, chicago("2024-12-01 17:00"), 1400, 100, 0.05) + _walk(
+        chance, 6, chicago("2024-12-02 08:00"), 90, 5, 0
+    )
     rows = fresh + chance.sample(bars, 200)
     flaws = [
-        {"high": 500.0}, {"close": -1.0}, {"volume": 77}, {"high": math.nan}, {"low": math.nan}, {"open": None}, {"volume": -1},
-        {"trades_count": -1}, {"ct_minute_of_day": 1440}, {"instrument_id": 404}, {"instrument_id": None}, {"ts_start_utc": None},
+        {"high": 500.0},
+        {"close": -1.0},
+        {"volume": 77},
+        {"high": math.nan},
+        {"low": math.nan},
+        {"open": None},
+        {"volume": -1},
+        {"trades_count": -1},
+        {"ct_minute_of_day": 1440},
+        {"instrument_id": 404},
+        {"instrument_id": None},
+        {"ts_start_utc": None},
         {"trading_date_ct_int": 20250115}, {"trading_date_ct_int": 99}, {"ct_minute_of_day": 3}, {"high": -999.0}, {},
     ]
     rows += [row | chance.choice(flaws) for row in chance.choices(rows, k=400)]
@@ -118,16 +165,45 @@ def _files() -> dict[int, tuple]:
     messy = [
         f'"Note, if any",{NO_BREAK_SPACE}Time\t,C,O,H,L,V,VOL,"# OF TRADES",vol',
         *(f'"a ""b"", c",11/3/2024 1:{minute}, 2 ,"1",3e0,+.5,x,y,\t7.9,-0.5' for minute in range(30)),
-        *("", "   ", ",", "short", HEADER, ",1730620800,1,1,1,1,,,1,1,extra", ",20241103  2:5:07,1.,1,1,1,,,1,3000000000"),
-        *(f",2024-11-04 09:00,{number},1,1,1,,,1,1" for number in ("nan", "inf", "1d", "0x1p3", "1_0", '"1,234.50"', "1e999", ".")),
-        *(f",2024-11-04 09:00,1,1,{high},1,,,{trades},{volume}" for high, trades, volume in ((0, 1, 1), (1, -1, 1), (0, -1, -1), (1, 1, "1e19"))),
-        *(f",{time},1,1,1,1,,,1,1" for time in ("2024-02-30 09:00", "2024-11-04T09:00", "2024-11-04", "2024-11-04 24:00", "253402300800")),
+        *(
+            "",
+            "   ",
+            ",",
+            "short",
+            HEADER,
+            ",1730620800,1,1,1,1,,,1,1,extra",
+            ",20241103  2:5:07,1.,1,1,1,,,1,3000000000",
+        ),
+        *(
+            f",2024-11-04 09:00,{number},1,1,1,,,1,1"
+            for number in ("nan", "inf", "1d", "0x1p3", "1_0", '"1,234.50"', "1e999", ".")
+        ),
+        *(
+            f",2024-11-04 09:00,1,1,{high},1,,,{trades},{volume}"
+            for high, trades, volume in ((0, 1, 1), (1, -1, 1), (0, -1, -1), (1, 1, "1e19"))
+        ),
+        *(
+            f",{time},1,1,1,1,,,1,1"
+            for time in ("2024-02-30 09:00", "2024-11-04T09:00", "2024-11-04", "2024-11-04 24:00", "253402300800")
+        ),
     ]
     return {
         1: ("a.csv", "SYM1", None, None, plain),
-        2: ("a.csv", "SYM1", "America/New_York", "overwrite", [HEADER, *csv_lines("2024-10-28 09:55", 20, 7)[::-1], "1730124001,1,2,0,1,5,5"]),
+        2: (
+            "a.csv",
+            "SYM1",
+            "America/New_York",
+            "overwrite",
+            [HEADER, *csv_lines("2024-10-28 09:55", 20, 7)[::-1], "1730124001,1,2,0,1,5,5"],
+        ),
         3: ("b.CSV", "NEW", None, "overwrite", messy),
-        4: ("c.csv", "NEW", "UTC", "skip", [HEADER, *csv_lines("2024-11-03 06:20", 30), *csv_lines("2024-11-03 06:45", 3, 1)]),
+        4: (
+            "c.csv",
+            "NEW",
+            "UTC",
+            "skip",
+            [HEADER, *csv_lines("2024-11-03 06:20", 30), *csv_lines("2024-11-03 06:45", 3, 1)],
+        ),
         5: ("d.csv", "sym1", None, None, plain),
         6: ("e.txt", "REFUSED", None, None, plain),
         7: (".csv", "SYM1", None, None, plain),
@@ -146,12 +222,33 @@ def _files() -> dict[int, tuple]:
 
 
 def _requests(chance: random.Random) -> list[dict]:
-    windows = [(510, 959), (1020, 509), (510, 569), (570, 959), (515, 700), (1385, 94), (60, 119), (960, 1019), (61, 61)]
+    windows = [
+        (510, 959),
+        (1020, 509),
+        (510, 569),
+        (570, 959),
+        (515, 700),
+        (1385, 94),
+        (60, 119),
+        (960, 1019),
+        (61, 61),
+    ]
     flaws = [
-        {"x_start": -1}, {"y_end": 1440}, {"x_tol": math.nan}, {"y_tol": 1.5}, {"policy_mode": "strict"}, {"direction": "UP"},
-        {"order_rule": None}, {"rolling_length_days": 0}, {"start_date": 20250101}, {"instrument_id": None}, {"x_end": None},
+        {"x_start": -1},
+        {"y_end": 1440},
+        {"x_tol": math.nan},
+        {"y_tol": 1.5},
+        {"policy_mode": "strict"},
+        {"direction": "UP"},
+        {"order_rule": None},
+        {"rolling_length_days": 0},
+        {"start_date": 20250101},
+        {"instrument_id": None},
+        {"x_end": None},
         {"instrument_id": 404}, {"start_date": -(2**31), "end_date": 2**31 - 1}, {"rolling_length_days": 2**31 - 1},
-        {"policy_mode": "STRICT"}, {"policy_mode": "STRICT", "x_tol": 0.0, "y_tol": 0.0}, {"x_start": 2**31 - 1, "x_end": -(2**31)},
+        {"policy_mode": "STRICT"},
+        {"policy_mode": "STRICT", "x_tol": 0.0, "y_tol": 0.0},
+        {"x_start": 2**31 - 1, "x_end": -(2**31)},
     ]
     requests = []
     for request_id, flaw in enumerate(flaws + [{}] * 50):
@@ -168,5 +265,7 @@ def _requests(chance: random.Random) -> list[dict]:
             "y_tol": [0.3, 1.0],
             "rolling_length_days": [1, 3, 5],
         }
-        requests.append({"request_id": request_id} | bounds | {name: chance.choice(each) for name, each in choices.items()} | flaw)
+        requests.append(
+            {"request_id": request_id} | bounds | {name: chance.choice(each) for name, each in choices.items()} | flaw
+        )
     return requests

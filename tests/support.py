@@ -30,13 +30,17 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
 
 def differences(actual: pa.Table, expected: pa.Table) -> str | None:
     """What differs between two results in any row order, if anything. Doubles may differ in their last digits."""
-    shapes = [[(field.name, str(field.type).removeprefix("large_")) for field in table.schema] for table in (actual, expected)]
+    shapes = [
+        [(field.name, str(field.type).removeprefix("large_")) for field in table.schema] for table in (actual, expected)
+    ]
     if shapes[0] != shapes[1]:
         return f"columns {shapes[0]} instead of {shapes[1]}"
     if actual.num_rows != expected.num_rows:
         return f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, expected))
+    actual, expected = (
+        table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, expected)
+    )
     for field in exact_first:
         left, right = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
@@ -61,7 +65,8 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 
     def counted(frame: DataFrame) -> Counter:
         return Counter(
-            tuple("NaN" if isinstance(value, float) and math.isnan(value) else value for value in row) for row in frame.collect()
+            tuple("NaN" if isinstance(value, float) and math.isnan(value) else value for value in row)
+            for row in frame.collect()
         )
 
     return counted(left) == counted(right.select(left.columns))
@@ -73,7 +78,9 @@ def in_parallel[T, R](work: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
         return list(pool.map(work, inputs))
 
 
-def assert_matches_sql(spark: SparkSession, plan: Callable[..., DataFrame], statement: str, folders: Sequence[str]) -> None:
+def assert_matches_sql(
+    spark: SparkSession, plan: Callable[..., DataFrame], statement: str, folders: Sequence[str]
+) -> None:
     found = in_parallel(lambda folder: differences(plan(spark, folder).toArrow(), run_sql(statement, folder)), folders)
     assert not any(found), "\n".join(f"{folder}: {problem}" for folder, problem in zip(folders, found) if problem)
 

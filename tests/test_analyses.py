@@ -27,7 +27,11 @@ WEEK = [
 @pytest.fixture(scope="module")
 def week(tmp_path_factory):
     bars = minute_bars("2025-01-06 08:30", 450, instrument_id=2)
-    for day, ((night_high, night_low, night_bars), (opened, high, low, closed), (hour_high, hour_low)) in enumerate(WEEK, 6):
+    for day, (
+        (night_high, night_low, night_bars),
+        (opened, high, low, closed),
+        (hour_high, hour_low),
+    ) in enumerate(WEEK, 6):
         night = minute_bars(f"2025-01-{day - 1:02} 17:00", night_bars, night_low, high=night_high)
         regular = minute_bars(f"2025-01-{day:02} 08:30", 450, opened)
         regular[10] |= {"high": hour_high, "low": hour_low}
@@ -42,8 +46,21 @@ ONE = Scope(["SYM1"])
 
 
 def test_a_touch_is_no_break_and_an_incomplete_day_has_no_outcome(spark, week):
-    days = rows_of(breaks.range_break_daily(spark, week, scope=ONE), DATE, "broke_up", "broke_down", "break_up_size", "break_down_size")
-    assert [day[1:] for day in days] == [(True, False, 2, 0), (False, True, 0, 2), (True, True, 1, 2), (False, False, 0, 0), (None,) * 4]
+    days = rows_of(
+        breaks.range_break_daily(spark, week, scope=ONE),
+        DATE,
+        "broke_up",
+        "broke_down",
+        "break_up_size",
+        "break_down_size",
+    )
+    assert [day[1:] for day in days] == [
+        (True, False, 2, 0),
+        (False, True, 0, 2),
+        (True, True, 1, 2),
+        (False, False, 0, 0),
+        (None,) * 4,
+    ]
 
 
 def test_break_summary(spark, week):
@@ -63,7 +80,9 @@ def test_excluded_days_take_a_place_in_the_rolling_frame(spark, week):
 
 def test_direction_minimum_size_and_policy_change_what_counts(spark, week):
     study = BreakStudy(direction="up", min_break_size=2, policy=MissingPolicy(1, 1))
-    days = rows_of(breaks.range_break_daily(spark, week, study=study), "instrument_id", DATE, "breached", "exclusion_reason")
+    days = rows_of(
+        breaks.range_break_daily(spark, week, study=study), "instrument_id", DATE, "breached", "exclusion_reason"
+    )
     assert [day[2] for day in days] == [True, False, False, False, True, None]
     assert days[-1][3] == "NO_DATA"
 
@@ -75,21 +94,39 @@ def test_other_windows(spark, week):
 
 
 def test_gaps_and_their_fills(spark, week):
-    pairs = rows_of(gaps.gap_fill_daily(spark, week), DATE, "gap_size", "gap_direction", "filled_in_rth", "filled_in_first_hour")
-    assert [pair[1:] for pair in pairs] == [(2, "up", True, False), (-2, "down", True, True), (0, "flat", True, True), (4, "up", False, False)]
+    pairs = rows_of(
+        gaps.gap_fill_daily(spark, week), DATE, "gap_size", "gap_direction", "filled_in_rth", "filled_in_first_hour"
+    )
+    assert [pair[1:] for pair in pairs] == [
+        (2, "up", True, False),
+        (-2, "down", True, True),
+        (0, "flat", True, True),
+        (4, "up", False, False),
+    ]
     timed = rows_of(gaps.gap_stats_1m(spark, week), DATE, "minutes_to_fill", "max_move_away")
     assert timed == [(20250107, 200, 2), (20250108, 10, 0), (20250110, None, 3)]
 
 
 def test_gap_summary_by_reason_with_an_overnight_open(spark, week):
     summary = gaps.gap_fill_summary(spark, week, scope=ONE, study=GapStudy(open_window=ON), by_reason=True)
-    columns = ["total_pairs_evaluated", "excluded_missing", "excluded_no_data", "gap_down_count", "gap_down_min", "gap_down_avg"]
+    columns = [
+        "total_pairs_evaluated",
+        "excluded_missing",
+        "excluded_no_data",
+        "gap_down_count",
+        "gap_down_min",
+        "gap_down_avg",
+    ]
     assert rows_of(summary, *columns) == [(3, 1, 0, 3, -3, -2)]
 
 
 def test_percentiles_interpolate_over_included_days(spark, week):
-    summary = metrics.session_summary(spark, week, scope=ONE, percentiles=[0, 90]).where("session = 'ON' AND metric = 'range'")
-    assert rows_of(summary, "included_days", "excluded_days", "mean", "median", "p0", "p90") == [(4, 1, 6, 5, 4, pytest.approx(8.5))]
+    summary = metrics.session_summary(spark, week, scope=ONE, percentiles=[0, 90]).where(
+        "session = 'ON' AND metric = 'range'"
+    )
+    assert rows_of(summary, "included_days", "excluded_days", "mean", "median", "p0", "p90") == [
+        (4, 1, 6, 5, 4, pytest.approx(8.5))
+    ]
 
 
 @pytest.mark.parametrize(

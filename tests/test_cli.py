@@ -26,7 +26,9 @@ def test_from_a_file_to_a_report(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["row_count_inserted"] == 60
 
     assert main(["maintain", store]) == 0
-    assert main(["report", store, "window_metrics_daily", "--symbols", "ES", "--start", "20250101", "--output", output]) == 0
+    assert main(
+        ["report", store, "window_metrics_daily", "--symbols", "ES", "--start", "20250101", "--output", output]
+    ) == 0
     assert rows_of(spark.read.parquet(output), "open", "close", "bar_count", "is_complete") == [(100, 159.5, 60, True)]
 
 

@@ -16,14 +16,24 @@ from pyspark.sql import functions as F
 from barloom.functions.coverage import Coverage, exclusion_reason
 from barloom.functions.csv_text import WHITE_SPACE, parse_clock, parse_epoch, parse_number, split_cells, whole_count
 from barloom.functions.numeric import floor_div
-from barloom.functions.trading_time import calendar_date, clock_in, instant_of, minute_of_day, trading_date, usable_zone, zone_names
+from barloom.functions.trading_time import (
+    calendar_date,
+    clock_in,
+    instant_of,
+    minute_of_day,
+    trading_date,
+    usable_zone,
+    zone_names,
+)
 from tests.builders import calendar_fields, chicago, frame
 
 
 @pytest.fixture
 def evaluate(spark):
     def results(expression, values, kind="string"):
-        return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()]
+        return [
+            row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(expression).collect()
+        ]
 
     return results
 
@@ -38,10 +48,14 @@ def test_cells_survive_a_round_trip_through_csv(evaluate):
         alphabet = chance.choice(["ab1 ", 'a1 ,"', 'a,"\t\N{NO-BREAK SPACE}\N{EM SPACE}\N{EM DASH}'])
         records.append(["".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in range(chance.randint(2, 5))])
         text = io.StringIO()
-        csv.writer(text, lineterminator="", quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(records[-1])
+        csv.writer(
+            text, lineterminator="", quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        ).writerow(records[-1])
         lines.append(text.getvalue())
     found = evaluate(split_cells("value"), lines)
-    assert [[cell.strip(" ") for cell in cells] for cells in found] == [[cell.strip(WHITE_SPACE) for cell in cells] for cells in records]
+    assert [[cell.strip(" ") for cell in cells] for cells in found] == [
+        [cell.strip(WHITE_SPACE) for cell in cells] for cells in records
+    ]
 
 
 def test_a_quote_counts_only_at_the_start_of_a_cell(evaluate):
@@ -50,30 +64,77 @@ def test_a_quote_counts_only_at_the_start_of_a_cell(evaluate):
 
 def test_very_long_lines_are_split_whole(evaluate):
     lines = ['"x",' * 100_000 + "end", '"' + 'a""' * 100_000 + '",end']
-    assert evaluate(F.struct(F.size(split_cells("value")), F.element_at(split_cells("value"), -1)), lines) == [(100_001, "end"), (2, "end")]
+    assert evaluate(F.struct(F.size(split_cells("value")), F.element_at(split_cells("value"), -1)), lines) == [
+        (100_001, "end"),
+        (2, "end"),
+    ]
 
 
 def test_only_plain_decimals_are_numbers(evaluate):
     chance = random.Random(2)
     texts = ["".join(chance.choices("0123456789..+-eExpdf_ /\x01", k=chance.randint(1, 5))) for _ in range(20_000)]
-    texts += ["nan", "NaN", "inf", "-Infinity", "1d", "1F", "0x1p3", "0X1P3", "1_000", "1,234.50", "\N{ARABIC-INDIC DIGIT ONE}1", "1e999"]
+    texts += [
+        "nan",
+        "NaN",
+        "inf",
+        "-Infinity",
+        "1d",
+        "1F",
+        "0x1p3",
+        "0X1P3",
+        "1_000",
+        "1,234.50",
+        "\N{ARABIC-INDIC DIGIT ONE}1",
+        "1e999",
+    ]
     plain = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
     assert evaluate(parse_number("value"), texts) == [float(text) if plain.fullmatch(text) else None for text in texts]
 
 
 def test_counts_are_cut_toward_zero_and_fit_64_bits(evaluate):
     numbers = [100.0, 10.9, -0.5, -1.0, 3e9, -(2.0**63), 2.0**63, math.inf, math.nan]
-    assert evaluate(whole_count("value"), numbers, "double") == [100, 10, 0, -1, 3_000_000_000, -(2**63), None, None, None]
+    assert evaluate(whole_count("value"), numbers, "double") == [
+        100,
+        10,
+        0,
+        -1,
+        3_000_000_000,
+        -(2**63),
+        None,
+        None,
+        None,
+    ]
 
 
 def test_all_time_layouts_name_the_same_reading(evaluate):
-    texts = ["2025-01-02 08:30", "2025-1-2  8:30:0", "1/2/2025 8:30", "01/02/2025\t08:30:00", "20250102 08:30", "20250102 8:30:00"]
+    texts = [
+        "2025-01-02 08:30",
+        "2025-1-2  8:30:0",
+        "1/2/2025 8:30",
+        "01/02/2025\t08:30:00",
+        "20250102 08:30",
+        "20250102 8:30:00",
+    ]
     assert set(evaluate(parse_clock("value"), texts)) == {clock("2025-01-02 08:30")}
 
 
 def test_other_times_are_not_recognised(evaluate):
-    texts = ["2025-01-02T08:30:00", "2025-01-02", "2025-02-30 08:30", "2025-01-02 24:00", "2025-01-02 08:30:60", "0000-01-02 08:30"]
-    texts += ["2025-01-02 08:30:00.5", "2025-01-02 08:30+01:00", "25-01-02 08:30", "2025012 08:30", "13/1/2025 8:30", "1735828200"]
+    texts = [
+        "2025-01-02T08:30:00",
+        "2025-01-02",
+        "2025-02-30 08:30",
+        "2025-01-02 24:00",
+        "2025-01-02 08:30:60",
+        "0000-01-02 08:30",
+    ]
+    texts += [
+        "2025-01-02 08:30:00.5",
+        "2025-01-02 08:30+01:00",
+        "25-01-02 08:30",
+        "2025012 08:30",
+        "13/1/2025 8:30",
+        "1735828200",
+    ]
     assert set(evaluate(parse_clock("value"), texts)) == {None}
 
 
@@ -84,7 +145,12 @@ def test_digits_alone_are_epoch_seconds_through_year_9999(evaluate):
 
 def test_the_trading_date_rolls_at_five_even_into_a_weekend(evaluate):
     times = ["2025-01-02 16:59", "2025-01-02 17:00", "2025-01-03 17:00", "2024-12-31 23:59"]
-    assert evaluate(trading_date(clock_in("value")), map(chicago, times), "bigint") == [20250102, 20250103, 20250104, 20250101]
+    assert evaluate(trading_date(clock_in("value")), map(chicago, times), "bigint") == [
+        20250102,
+        20250103,
+        20250104,
+        20250101,
+    ]
 
 
 def test_calendar_fields_agree_with_zoneinfo(evaluate):
@@ -105,11 +171,15 @@ def test_a_repeated_reading_is_its_first_instant_and_a_skipped_one_does_not_come
 
 def test_exactly_the_iana_names_are_zones(evaluate):
     assert None not in evaluate(clock_in(F.lit(0), usable_zone(F.col("value"))), zone_names())
-    assert set(evaluate(usable_zone(F.col("value")), ["Not/AZone", "+02:00", "", "utc", "UTC ", "CST", "localtime"])) == {None}
+    assert set(
+        evaluate(usable_zone(F.col("value")), ["Not/AZone", "+02:00", "", "utc", "UTC ", "CST", "localtime"])
+    ) == {None}
 
 
 def test_only_real_dates_are_dates(evaluate):
-    found = evaluate(calendar_date("value").cast("string"), [20240229, 20230229, 20241301, 99, -20240101, 2**31 - 1], "int")
+    found = evaluate(
+        calendar_date("value").cast("string"), [20240229, 20230229, 20241301, 99, -20240101, 2**31 - 1], "int"
+    )
     assert found == ["2024-02-29", None, None, None, None, None]
 
 

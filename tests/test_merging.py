@@ -70,7 +70,9 @@ def test_only_partitions_with_a_replaced_bar_are_rewritten(store):
 
 def test_a_backfilled_first_minute_moves_the_bucket(store):
     fill(store, [*minute_bars(OPEN + 300, 25), bar("2025-01-03 08:30")])
-    assert merge(store, minute_bars(OPEN, 5, source_import_id=1), "skip").bars_30m == RebuildCounts(deleted=1, inserted=1)
+    assert merge(
+        store, minute_bars(OPEN, 5, source_import_id=1), "skip"
+    ).bars_30m == RebuildCounts(deleted=1, inserted=1)
     assert rows_of(store.bars_30m.read(), "bucket_start_utc", "is_complete", "derived_from_import_id") == [
         (OPEN, 1, 1),
         (chicago("2025-01-03 08:30"), 0, None),
@@ -94,9 +96,14 @@ def test_a_bar_that_changes_its_date_leaves_nothing_behind_even_after_a_stop(sto
 
 
 def test_a_rebuild_stamps_the_greatest_covering_import(spark, store):
-    fill(store, [bar(f"2025-01-0{day} 08:30", instrument_id=instrument_id) for day in (2, 3, 6) for instrument_id in (1, 2)])
+    fill(
+        store,
+        [bar(f"2025-01-0{day} 08:30", instrument_id=instrument_id) for day in (2, 3, 6) for instrument_id in (1, 2)],
+    )
     ranges = [(1, 20250102, 20250103, 7), (1, 20250103, 20250105, 9), (3, 0, 99_999_999, 11)]
-    counts = rebuild_half_hours(store, frame(spark, "instrument_id bigint, td_min int, td_max int, import_id bigint", ranges))
+    counts = rebuild_half_hours(
+        store, frame(spark, "instrument_id bigint, td_min int, td_max int, import_id bigint", ranges)
+    )
     assert counts == RebuildCounts(2, 2)
     stamps = rows_of(store.bars_30m.read(), "instrument_id", "trading_date_ct_int", "derived_from_import_id")
     assert [row[2] for row in stamps] == [7, 9, None, None, None, None]
@@ -105,12 +112,22 @@ def test_a_rebuild_stamps_the_greatest_covering_import(spark, store):
 def test_a_backlog_applies_in_run_order_closes_its_runs_and_can_be_repeated(spark, store):
     fill(store, [bar(OPEN, 0.0), bar(OPEN + 60, 0.0)])
     batches = {1: [0, 60, 120, 180], 2: [60, 180, 180], 3: [120]}
-    rows = [bar(OPEN + late, float(run_id), source_import_id=run_id) for run_id, lates in batches.items() for late in lates]
+    rows = [
+        bar(OPEN + late, float(run_id), source_import_id=run_id) for run_id, lates in batches.items() for late in lates
+    ]
     backlog = frame(spark, "staged_bars", staged(rows))
 
     outcomes = rows_of(merge_backlog(store, backlog, clock=lambda: 77), "ct_minute_of_day", "close", "outcome")
     assert outcomes == [(510, 0, "kept"), (511, 2, "replaced"), (512, 3, "inserted"), (513, 2, "inserted")]
-    audit = ["import_id", "status", "finished_at_utc", "row_count_read", "row_count_inserted", "row_count_updated", "ts_min_utc"]
+    audit = [
+        "import_id",
+        "status",
+        "finished_at_utc",
+        "row_count_read",
+        "row_count_inserted",
+        "row_count_updated",
+        "ts_min_utc",
+    ]
     assert rows_of(store.imports.read(), *audit) == [
         (1, "success", 77, 4, 1, 0, OPEN),
         (2, "success", 77, 3, 0, 3, OPEN + 60),

@@ -8,7 +8,6 @@ from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +25,9 @@ FORECASTS = [models.breach_probability_model, models.gap_fill_model, models.rth_
 def breaks_of(spark, states):
     """Included days from each instrument's list of states: 0 none, 1 up only, 2 down only, 3 both."""
     rows = [(key, day, state in (1, 3), state >= 2) for key, days in states.items() for day, state in enumerate(days)]
-    return frame(spark, "instrument_id bigint, trading_date_ct_int int, broke_up boolean, broke_down boolean", rows).selectExpr(
+    return frame(
+        spark, "instrument_id bigint, trading_date_ct_int int, broke_up boolean, broke_down boolean", rows
+    ).selectExpr(
         "*", "broke_up OR broke_down AS broke_either", "broke_up AND broke_down AS broke_both", "true AS included"
     )
 
@@ -57,7 +58,9 @@ def test_intervals_are_the_exact_quantiles_of_resampling(spark):
         breaking = {"up": (1, 3), "down": (2, 3), "either": (1, 2, 3), "both": (3,)}[direction]
         hits = sum(state in breaking for state in states[key])
         ways = list(accumulate(math.comb(days, k) * hits**k * (days - hits) ** (days - k) for k in range(days + 1)))
-        quantiles = [sum(total < level * ways[-1] for total in ways) / days for level in (Fraction(1, 40), Fraction(39, 40))]
+        quantiles = [
+            sum(total < level * ways[-1] for total in ways) / days for level in (Fraction(1, 40), Fraction(39, 40))
+        ]
         assert (days, rate, low, high) == (key, hits / days, *quantiles)
 
 
@@ -78,8 +81,8 @@ def test_period_percentiles_occur_and_are_close_in_rank(spark, data_root, odd_di
 
 def test_distinct_counts_are_close(spark, data_root, odd_dir):
     exact = """
-        SELECT coalesce(floor(trading_date_ct_int / 100)::BIGINT::VARCHAR, 'ALL'), count(*), count(DISTINCT instrument_id),
-            count(DISTINCT (instrument_id, ts_start_utc))
+        SELECT coalesce(floor(trading_date_ct_int / 100)::BIGINT::VARCHAR, 'ALL'), count(*),
+            count(DISTINCT instrument_id), count(DISTINCT (instrument_id, ts_start_utc))
         FROM (FROM bars_1m UNION ALL BY NAME FROM staged_bars)
         WHERE instrument_id + ts_start_utc + trading_date_ct_int IS NOT NULL
         GROUP BY ROLLUP (floor(trading_date_ct_int / 100))
@@ -87,7 +90,8 @@ def test_distinct_counts_are_close(spark, data_root, odd_dir):
     for folder in (str(data_root / "sf0.01"), odd_dir):
         counts = sorted(tuple(row.values()) for row in run_sql(exact, folder).to_pylist())
         assert rows_of(quality.approx_distinct_bars(spark, folder)) == [
-            (scope, rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct)) for scope, rows, *distinct in counts
+            (scope, rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))
+            for scope, rows, *distinct in counts
         ]
 
 
@@ -101,11 +105,15 @@ def test_forecasts_beat_their_baselines_on_held_out_dates(spark, data_root):
         known = run_sql(examples, folder).to_pandas()
         dates = sorted(set(known[DAY[1]]))
         held_out = known[DAY[1]] >= dates[-math.ceil(len(dates) / 5)]
-        assert sorted(scored[[*DAY, label]].to_numpy().tolist()) == sorted(known[held_out][[*DAY, label]].to_numpy().tolist())
+        assert sorted(scored[[*DAY, label]].to_numpy().tolist()) == sorted(
+            known[held_out][[*DAY, label]].to_numpy().tolist()
+        )
         assert scored["baseline"].to_numpy() == pytest.approx(known[~held_out][label].mean())
         errors = {name: ((scored[name] - scored[label]) ** 2).mean() for name in ("probability", "baseline")}
         assert errors["probability"] <= 0.92 * errors["baseline"]
-    errors = {name: np.log(ranges[name] / ranges["rth_range"]).abs().mean() for name in ("predicted_range", "prev_range")}
+    errors = {
+        name: np.log(ranges[name] / ranges["rth_range"]).abs().mean() for name in ("predicted_range", "prev_range")
+    }
     assert errors["predicted_range"] <= 0.97 * errors["prev_range"]
 
 
@@ -113,8 +121,14 @@ def test_forecasts_cannot_see_the_session_that_they_forecast(spark, odd_dir):
     bars = Tables(spark, odd_dir)["bars_1m"]
     last_session = "trading_date_ct_int = 20241110 AND ct_minute_of_day BETWEEN 510 AND 1019"
     shifts = {"high": 50, "low": -50, "close": 9}
-    changed = bars.withColumns({name: F.expr(f"{name} + if({last_session}, {shift}, 0)") for name, shift in shifts.items()})
-    runs = [(model, given) for model in (forecasts.breach_probabilities, forecasts.gap_fill_probabilities, forecasts.range_forecasts) for given in (bars, changed)]
+    changed = bars.withColumns(
+        {name: F.expr(f"{name} + if({last_session}, {shift}, 0)") for name, shift in shifts.items()}
+    )
+    runs = [
+        (model, given)
+        for model in (forecasts.breach_probabilities, forecasts.gap_fill_probabilities, forecasts.range_forecasts)
+        for given in (bars, changed)
+    ]
     results = in_parallel(lambda each: rows_of(each[0](each[1])), runs)
     for before, after in zip(results[::2], results[1::2]):
         assert before != after
@@ -123,13 +137,23 @@ def test_forecasts_cannot_see_the_session_that_they_forecast(spark, odd_dir):
 
 
 def test_without_training_examples_forecasts_fall_back(spark):
-    bars = frame(spark, "bars_1m", minute_bars("2025-01-02 08:30", 450, high=103.0) + minute_bars("2025-01-02 17:00", 1380, 101.0, high=102.0))
+    bars = frame(
+        spark,
+        "bars_1m",
+        minute_bars("2025-01-02 08:30", 450, high=103.0) + minute_bars("2025-01-02 17:00", 1380, 101.0, high=102.0),
+    )
     assert rows_of(forecasts.breach_probabilities(bars), "baseline", "probability") == [(0.5, 0.5)]
     assert rows_of(forecasts.range_forecasts(bars), "rth_range", "predicted_range") == [(1, 3)]
 
 
 def test_models_of_no_bars_have_no_rows(spark, empty_dir):
-    plans = [*FORECASTS, models.day_shape_clusters, models.volatility_regimes, models.break_state_long_run, models.breach_rate_interval]
+    plans = [
+        *FORECASTS,
+        models.day_shape_clusters,
+        models.volatility_regimes,
+        models.break_state_long_run,
+        models.breach_rate_interval,
+    ]
     assert not any(in_parallel(lambda plan: plan(spark, empty_dir).collect(), plans))
 
 
@@ -143,7 +167,9 @@ def test_day_types_are_tight_and_days_lie_nearest_their_own(spark, data_root):
     assert days["peak_period"].to_list() == shapes.idxmax(axis=1).to_list()
 
     means = shapes.groupby(days["cluster_id"].to_numpy()).mean()
-    assert days["distance"].to_numpy() == pytest.approx(np.linalg.norm(shapes - means.loc[days["cluster_id"]].to_numpy(), axis=1))
+    assert days["distance"].to_numpy() == pytest.approx(
+        np.linalg.norm(shapes - means.loc[days["cluster_id"]].to_numpy(), axis=1)
+    )
     assert (days["distance"] ** 2).sum() <= 0.6 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
     nearest = np.linalg.norm(shapes.to_numpy()[:, None] - means.to_numpy(), axis=2).min(axis=1)
     assert np.isclose(nearest, days["distance"]).mean() >= 0.95
@@ -162,7 +188,12 @@ def test_a_planted_turbulent_stretch_is_found_and_steady_or_short_histories_are_
         row
         for key, days in widths.items()
         for day, width in enumerate(days)
-        for row in minute_bars(f"{date(2025, 1, 1) + timedelta(day)} 08:30", 405, instrument_id=key, high=100 + width * chance.uniform(0.9, 1.1))
+        for row in minute_bars(
+            f"{date(2025, 1, 1) + timedelta(day)} 08:30",
+            405,
+            instrument_id=key,
+            high=100 + width * chance.uniform(0.9, 1.1),
+        )
     ]
     summary = day_types.regime_summary(day_types.daily_regimes(frame(spark, "bars_1m", bars)))
     assert rows_of(summary, "instrument_id", "regime", "day_count", "stretch_count") == [
@@ -176,6 +207,10 @@ def test_a_planted_turbulent_stretch_is_found_and_steady_or_short_histories_are_
 def test_regime_rates_add_up_to_those_of_the_whole_history(spark, odd_dir):
     regimes = models.volatility_regimes(spark, odd_dir).where("instrument_id = 1").toPandas()
     breaks = run_sql(statement("range_break_daily"), odd_dir).to_pandas().query("instrument_id == 1 and included")
-    gaps = run_sql(statement("gap_fill_daily"), odd_dir).to_pandas().query("instrument_id == 1 and included and gap_size != 0")
+    gaps = (
+        run_sql(statement("gap_fill_daily"), odd_dir)
+        .to_pandas()
+        .query("instrument_id == 1 and included and gap_size != 0")
+    )
     assert regimes.eval("break_rate * break_days_evaluated").sum() == pytest.approx(breaks["broke_either"].sum())
     assert regimes.eval("gap_fill_rate * gaps_evaluated").sum() == pytest.approx(gaps["filled_in_rth"].sum())

@@ -22,18 +22,30 @@ def lifetimes(chance, instruments):
     """Overlapping stretches of dates over several years, some too short to compare."""
     dates = [year * 10_000 + 100 + day for year in range(2020, 2024) for day in range(1, 16)]
     starts = chance.integers(0, 35, instruments)
-    return {key: [date for date in dates[start : start + chance.integers(1, 40)] if chance.random() < 0.9] for key, start in enumerate(starts)}
+    return {
+        key: [date for date in dates[start : start + chance.integers(1, 40)] if chance.random() < 0.9]
+        for key, start in enumerate(starts)
+    }
 
 
 def test_peers_are_exact_across_tiles(spark):
     chance = np.random.default_rng(1)
-    outcomes = {key: {date: tuple(map(bool, chance.integers(0, 2, 2))) for date in dates} for key, dates in lifetimes(chance, 40).items()}
+    outcomes = {
+        key: {date: tuple(map(bool, chance.integers(0, 2, 2))) for date in dates}
+        for key, dates in lifetimes(chance, 40).items()
+    }
     outcomes |= dict.fromkeys(range(100, 120), max(outcomes.values(), key=len))
     expected = []
     for key, own in sorted(outcomes.items()):
-        shared = {peer: [own[date] == other[date] for date in own.keys() & other.keys()] for peer, other in outcomes.items() if peer != key}
+        shared = {
+            peer: [own[date] == other[date] for date in own.keys() & other.keys()]
+            for peer, other in outcomes.items()
+            if peer != key
+        }
         ranked = sorted((-sum(days) / len(days), -len(days), peer) for peer, days in shared.items() if len(days) >= 5)
-        expected += [(key, rank, peer, -common, -agreement) for rank, (agreement, common, peer) in enumerate(ranked[:3], 1)]
+        expected += [
+            (key, rank, peer, -common, -agreement) for rank, (agreement, common, peer) in enumerate(ranked[:3], 1)
+        ]
     rows = [(key, date, *flags, True) for key, days in outcomes.items() for date, flags in days.items()]
     breaks = frame(spark, f"{DAY}, broke_up boolean, broke_down boolean, included boolean", rows)
     assert rows_of(closest_peers(breaks, tile_size=7).drop("agreeing_days")) == expected
@@ -45,7 +57,11 @@ def test_groups_are_exact_across_tiles(spark):
     dates = sorted({date for span in spans.values() for date in span})
     factors = {date: chance.normal(size=2) for date in dates}
     # Each series turns a little further from the one before, so that only chains link the far ones.
-    moves = {key: {date: factors[date] @ (math.cos(key / 12), math.sin(key / 12)) for date in span} for key, span in spans.items() if span}
+    moves = {
+        key: {date: factors[date] @ (math.cos(key / 12), math.sin(key / 12)) for date in span}
+        for key, span in spans.items()
+        if span
+    }
     moves |= {key: dict.fromkeys(dates, 0.1) for key in (70, 71)}
     moves |= {key: {20100000 + key: 1e9} | dict.fromkeys(dates, 0.1) for key in (72, 73)}
     moves[74] = {20190101: -1e9} | {date: factors[date][0] for date in dates}
@@ -53,7 +69,10 @@ def test_groups_are_exact_across_tiles(spark):
 
     links = {key: set() for key in moves}
     for one, other in permutations(moves, 2):
-        a, b = ([series[date] for date in sorted(moves[one].keys() & moves[other].keys())] for series in (moves[one], moves[other]))
+        a, b = (
+            [series[date] for date in sorted(moves[one].keys() & moves[other].keys())]
+            for series in (moves[one], moves[other])
+        )
         if len(a) >= 10 and len(set(a)) > 1 and len(set(b)) > 1 and np.corrcoef(a, b)[0, 1] >= 0.8:
             links[one].add(other)
     expected = []
@@ -69,7 +88,7 @@ def test_groups_are_exact_across_tiles(spark):
 
 
 def assert_within(found, paths, factor):
-    """Every day has its five matches, or all there are, with true distances at most ``factor`` times the least possible."""
+    """Every day has five matches, or all there are, at true distances of at most ``factor`` times the least."""
     matches = {}
     for instrument, date, rank, *match, distance in found:
         matches.setdefault((instrument, date), []).append((rank, tuple(match), distance))
@@ -85,7 +104,10 @@ def assert_within(found, paths, factor):
 
 def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(spark):
     chance = np.random.default_rng(3)
-    paths = {(key, 20240100 + int(chance.choice([2, 2, key % 28 + 1]))): chance.normal(size=31).cumsum() / 8 for key in range(300)}
+    paths = {
+        (key, 20240100 + int(chance.choice([2, 2, key % 28 + 1]))): chance.normal(size=31).cumsum() / 8
+        for key in range(300)
+    }
     paths |= {(key, 20240101 + key % 20): np.zeros(31) for key in range(300, 450)}
     paths[500, 20240101] = np.full(31, math.nan)
     given = frame(spark, f"{DAY}, path array<double>", [(*day, path.tolist()) for day, path in paths.items()])
@@ -100,8 +122,14 @@ def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(spark):
 
 def test_similar_days_from_bars(spark, data_root, odd_dir, empty_dir):
     folders = [str(data_root / "sf0.01"), odd_dir, empty_dir]
-    for folder, found in zip(folders, in_parallel(lambda folder: rows_of(similar_overnight_days(spark, folder)), folders)):
-        bars = pd.read_parquet(f"{folder}/bars_1m.parquet").sort_values("ts_start_utc").query("not 510 <= ct_minute_of_day < 1020")
+    for folder, found in zip(
+        folders, in_parallel(lambda folder: rows_of(similar_overnight_days(spark, folder)), folders)
+    ):
+        bars = (
+            pd.read_parquet(f"{folder}/bars_1m.parquet")
+            .sort_values("ts_start_utc")
+            .query("not 510 <= ct_minute_of_day < 1020")
+        )
         paths = {}
         for day, night in bars.groupby(["instrument_id", "trading_date_ct_int"]):
             closes = night.groupby((night["ct_minute_of_day"] + 420) % 1440 // 30)["close"].last().to_numpy()

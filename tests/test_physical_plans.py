@@ -25,7 +25,12 @@ def physical(frame) -> str:
 
 @pytest.mark.parametrize(
     ("plan", "shuffles"),
-    [(metrics.session_daily, 1), (breaks.range_break_daily, 1), (gaps.gap_fill_summary, 2), (gaps.range_break_by_gap, 2)],
+    [
+        (metrics.session_daily, 1),
+        (breaks.range_break_daily, 1),
+        (gaps.gap_fill_summary, 2),
+        (gaps.range_break_by_gap, 2),
+    ],
 )
 def test_daily_analyses_scan_once_join_nothing_and_shuffle_only_day_rows(spark, odd_dir, plan, shuffles):
     text = physical(plan(spark, odd_dir))
@@ -37,7 +42,13 @@ def test_a_scope_and_the_needed_columns_reach_the_scan(spark, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         text = physical(breaks.range_break_daily(spark, odd_dir, scope=Scope(["SYM1", "SYM2"], 20241101)))
     assert "In(instrument_id, [1,2])" in text and "GreaterThanOrEqual(trading_date_ct_int,20241101)" in text
-    assert re.findall(r"(\w+):\w", text.rpartition("ReadSchema")[2]) == ["instrument_id", "trading_date_ct_int", "ct_minute_of_day", "high", "low"]
+    assert re.findall(r"(\w+):\w", text.rpartition("ReadSchema")[2]) == [
+        "instrument_id",
+        "trading_date_ct_int",
+        "ct_minute_of_day",
+        "high",
+        "low",
+    ]
 
 
 def test_no_plan_needs_a_cross_join_or_python_per_row(spark, odd_dir):
@@ -55,7 +66,9 @@ def test_no_plan_needs_a_cross_join_or_python_per_row(spark, odd_dir):
     ]
     with settings(spark, NO_BROADCASTS):
         texts = in_parallel(lambda plan: physical(plan(spark, odd_dir)), plans)
-    assert not [plan.__name__ for plan, text in zip(plans, texts) if re.search("Cartesian|NestedLoop|BatchEvalPython", text)]
+    assert not [
+        plan.__name__ for plan, text in zip(plans, texts) if re.search("Cartesian|NestedLoop|BatchEvalPython", text)
+    ]
 
 
 def test_copies_of_a_key_are_combined_before_the_shuffle(spark, odd_dir):

@@ -13,8 +13,21 @@ from tests.support import rows_of
 def test_full_and_partial_buckets(spark):
     rising = [bar(chicago("2025-01-02 08:30") + 60 * n, 100.0 + n, high=101.0 + n, close=100.5 + n) for n in range(40)]
     buckets = half_hour_bars(frame(spark, "bars_1m", reversed(rising)))
-    columns = ["bucket_ct_minute_of_day", "open", "high", "low", "close", "volume", "trades_count", "bar_count_1m", "is_complete"]
-    assert rows_of(buckets, *columns) == [(510, 100, 130, 100, 129.5, 300, 60, 30, 1), (540, 130, 140, 130, 139.5, 100, 20, 10, 0)]
+    columns = [
+        "bucket_ct_minute_of_day",
+        "open",
+        "high",
+        "low",
+        "close",
+        "volume",
+        "trades_count",
+        "bar_count_1m",
+        "is_complete",
+    ]
+    assert rows_of(buckets, *columns) == [
+        (510, 100, 130, 100, 129.5, 300, 60, 30, 1),
+        (540, 130, 140, 130, 139.5, 100, 20, 10, 0),
+    ]
 
 
 def test_labels_run_through_midnight_and_past_z(spark):
@@ -51,9 +64,13 @@ def test_intervals_must_divide_the_hour(spark, intervals):
 
 def test_a_misaligned_bucket_breaks_the_tables_rules(spark):
     buckets = half_hour_bars(frame(spark, "bars_1m", minute_bars("2025-01-02 08:30", 30)))
-    counts = violation_counts("bars_30m", buckets.withColumn("bucket_ct_minute_of_day", F.lit(1)), stored_bucket_violations())
+    counts = violation_counts(
+        "bars_30m", buckets.withColumn("bucket_ct_minute_of_day", F.lit(1)), stored_bucket_violations()
+    )
     assert rows_of(counts.where("violations > 0"), "rule") == [("minute_aligned",), ("session_matches_minute",)]
 
 
 def test_only_the_overfilled_bucket_of_the_odd_market_breaks_a_rule(spark, odd_dir):
-    assert rows_of(check_bars_30m(spark, odd_dir).where("violations > 0"), "rule", "violations") == [("bar_count_range", 1)]
+    assert rows_of(check_bars_30m(spark, odd_dir).where("violations > 0"), "rule", "violations") == [
+        ("bar_count_range", 1)
+    ]

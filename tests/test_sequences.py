@@ -16,7 +16,9 @@ from tests.support import rows_of, settings
 
 def test_steps_are_counted_across_days(spark):
     chance = random.Random(1)
-    instants = {key: [chance.randrange(-40, 40) * 21_600 for _ in range(count)] for key, count in ((1, 200), (2, 9), (3, 1))}
+    instants = {
+        key: [chance.randrange(-40, 40) * 21_600 for _ in range(count)] for key, count in ((1, 200), (2, 9), (3, 1))
+    }
     rows = [(key, instant) for key, values in instants.items() for instant in [*values, None]]
     expected = []
     for key, values in instants.items():
@@ -42,7 +44,11 @@ def test_ids_rise_in_order_over_many_partitions(spark):
 
 
 def test_ranges_expand_to_the_days_that_exist(spark):
-    ranges = frame(spark, "key int, first bigint, last bigint", [(1, -(2**63), 2**63 - 1), (1, 6, 8), (1, 9, 5), (2, 0, 9), (1, 9, None)])
+    ranges = frame(
+        spark,
+        "key int, first bigint, last bigint",
+        [(1, -(2**63), 2**63 - 1), (1, 6, 8), (1, 9, 5), (2, 0, 9), (1, 9, None)],
+    )
     days = frame(spark, "key int, day int", [(1, 5), (1, 5), (1, 8), (1, 2**30)])
     assert rows_of(days_in_ranges(ranges, days, "key", "day", "first", "last"), "first", "day") == [
         *((-(2**63), day) for day in (5, 8, 2**30)),
@@ -54,7 +60,9 @@ def test_every_request_for_a_popular_day_gets_each_bar_once(spark):
     requests = [(request, 1 if request < 700 else 2) for request in range(703)]
     bars = frame(spark, "day int, minute int", [(day, minute) for day in (1, 2, 3) for minute in range(3)])
     joined = fanned_out(bars, frame(spark, "request int, day int", requests), ["day"], "request")
-    assert rows_of(joined, "request", "day", "minute") == [(*request, minute) for request in requests for minute in range(3)]
+    assert rows_of(joined, "request", "day", "minute") == [
+        (*request, minute) for request in requests for minute in range(3)
+    ]
 
 
 def test_a_batch_narrows_the_store_only_while_its_days_are_few(spark, monkeypatch):

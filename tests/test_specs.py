@@ -14,7 +14,13 @@ def minutes_of(window: IntradayWindow) -> set[int]:
 
 @pytest.mark.parametrize(
     ("window", "minutes", "wraps"),
-    [(FIRST_HOUR, 60, False), (ON, 930, True), (FULL_DAY, 1380, True), (IntradayWindow(7, 7), 1, False), (IntradayWindow(1, 0), 1440, True)],
+    [
+        (FIRST_HOUR, 60, False),
+        (ON, 930, True),
+        (FULL_DAY, 1380, True),
+        (IntradayWindow(7, 7), 1, False),
+        (IntradayWindow(1, 0), 1440, True),
+    ],
 )
 def test_windows_include_both_bounds(window, minutes, wraps):
     assert (window.minutes, window.wraps) == (minutes, wraps)
@@ -34,7 +40,11 @@ def test_overlap_means_a_shared_minute():
 
 @pytest.mark.parametrize(
     ("y", "x", "problem"),
-    [((540, 600), (580, 650), "overlap"), ((600, 700), (510, 599), "wrong order"), ((1080, 1140), (510, 959), "wrong order")],
+    [
+        ((540, 600), (580, 650), "overlap"),
+        ((600, 700), (510, 599), "wrong order"),
+        ((1080, 1140), (510, 959), "wrong order"),
+    ],
 )
 def test_y_must_end_before_x_starts(y, x, problem):
     with pytest.raises(ValueError, match=problem):
@@ -59,7 +69,12 @@ def test_tolerances_are_shares(tolerance):
 
 @pytest.mark.parametrize(
     "make",
-    [lambda: BreakStudy(direction="UP"), lambda: BreakStudy(order_rule="any"), lambda: Scope("ES"), lambda: Scope(None, 2, 1)],
+    [
+        lambda: BreakStudy(direction="UP"),
+        lambda: BreakStudy(order_rule="any"),
+        lambda: Scope("ES"),
+        lambda: Scope(None, 2, 1),
+    ],
 )
 def test_other_bad_arguments_are_refused(make):
     with pytest.raises(ValueError):

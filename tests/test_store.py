@@ -30,7 +30,10 @@ def test_initialising_twice_keeps_every_value_once(spark, odd_dir, tmp_path):
     expected = [("bars_30m", field.name, field.dataType.simpleString(), 0) for field in SCHEMAS["bars_30m"]]
     for name in ("instruments", "imports", "bars_1m"):
         given = pq.read_table(f"{odd_dir}/{name}.parquet")
-        expected += [(name, field.name, field.dataType.simpleString(), len(given[field.name].drop_null())) for field in SCHEMAS[name]]
+        expected += [
+            (name, field.name, field.dataType.simpleString(), len(given[field.name].drop_null()))
+            for field in SCHEMAS[name]
+        ]
     assert rows_of(listing) == sorted(expected)
 
 
@@ -41,7 +44,10 @@ def test_a_store_keeps_its_own_shards(spark, store, tmp_path):
 
 
 def test_writing_the_30_minute_table_again_replaces_it(spark, odd_dir, empty_dir, tmp_path):
-    counts = [storage.bars_30m(spark, folder, store_location=str(tmp_path)).count() for folder in (odd_dir, odd_dir, empty_dir)]
+    counts = [
+        storage.bars_30m(spark, folder, store_location=str(tmp_path)).count()
+        for folder in (odd_dir, odd_dir, empty_dir)
+    ]
     assert counts[0] == counts[1] > counts[2] == 0
 
 
@@ -61,7 +67,9 @@ def test_the_registry_report_tells_new_symbols_from_old(spark, odd_dir):
 
 def test_compaction_packs_files_and_keeps_rows(spark, store):
     for minute in range(3):
-        store.bars_1m.append(frame(spark, "bars_1m", [bar(f"2025-01-02 08:3{minute}")]).withColumn("stage_id", F.lit(minute)))
+        store.bars_1m.append(
+            frame(spark, "bars_1m", [bar(f"2025-01-02 08:3{minute}")]).withColumn("stage_id", F.lit(minute))
+        )
     assert store.bars_1m.compact(max_files=2) == 1
     assert len(store.bars_1m.scan().inputFiles()) == 1
     assert rows_of(store.bars_1m.scan(), "ct_minute_of_day", "stage_id") == [(510, 0), (511, 1), (512, 2)]

@@ -24,10 +24,14 @@ def test_alerts_are_raised_revised_and_withdrawn_across_restarts(spark, store, t
 
     def alerts_after(first_id, *bars):
         frame(spark, "staged_bars", staged(bars, first_id)).write.mode("append").parquet(feed)
-        follow_feed(read_feed(spark, feed), store, "overwrite", str(tmp_path / "checkpoint"), views=[alerts]).awaitTermination()
+        follow_feed(
+            read_feed(spark, feed), store, "overwrite", str(tmp_path / "checkpoint"), views=[alerts]
+        ).awaitTermination()
         return rows_of(alerts.table.read(), "direction", "level", "breach_ts_utc", "break_size")
 
-    assert alerts_after(1, bar(OPEN - 60), bar(OPEN + 60, high=103.0), bar(OPEN, instrument_id=404)) == [("up", 100, OPEN + 60, 3)]
+    assert alerts_after(1, bar(OPEN - 60), bar(OPEN + 60, high=103.0), bar(OPEN, instrument_id=404)) == [
+        ("up", 100, OPEN + 60, 3)
+    ]
     assert alerts_after(10, bar(OPEN, high=101.0), bar(OPEN + 60)) == [("up", 100, OPEN, 1)]
     assert alerts_after(20, bar(OPEN - 60, high=101.0)) == []
     assert rows_of(store.rejected_bars.read(), "stage_id", "reject_reason") == [(3, "known_instrument")]
@@ -61,7 +65,9 @@ def test_a_late_first_minute_revises_the_gap_and_the_session(spark, store):
         rows = frame(spark, "staged_bars", staged([row], stage_id))
         merge_live_rows(store, rows, "skip", views=[gaps, sessions], check_ids=False)
         assert rows_of(gaps.table.read(), "prev_trading_date", "gap_size", "fill_ts_utc") == [(20250102, *gap)]
-    assert rows_of(sessions.table.read(), "session", "open", "close", "bar_count", "is_complete") == [("RTH", 99, 102, 2, False)]
+    assert rows_of(sessions.table.read(), "session", "open", "close", "bar_count", "is_complete") == [
+        ("RTH", 99, 102, 2, False)
+    ]
 
 
 def test_the_monitor_counts_a_replayed_batch_once(spark, odd_dir, tmp_path):
@@ -82,12 +88,18 @@ def test_a_bar_is_late_five_minutes_after_its_end(spark):
 def test_files_are_imported_once_as_they_arrive(spark, store, tmp_path):
     inbox = tmp_path / "in box"
     inbox.mkdir()
-    files = [(1, "a 1.csv", "ES", None, "overwrite", 1), (2, "bad.csv", "ES", None, None, 2), (3, "c.csv", "ES", None, "overwrite", 3)]
+    files = [
+        (1, "a 1.csv", "ES", None, "overwrite", 1),
+        (2, "bad.csv", "ES", None, None, 2),
+        (3, "c.csv", "ES", None, "overwrite", 3),
+    ]
 
     def arrive(contents):
         for name, lines in contents.items():
             (inbox / name).write_text("\n".join([HEADER, *lines]))
-        watch_inbox(Importer(store, str(inbox)), lambda: frame(spark, "import_files", files), str(tmp_path / "seen")).awaitTermination()
+        watch_inbox(
+            Importer(store, str(inbox)), lambda: frame(spark, "import_files", files), str(tmp_path / "seen")
+        ).awaitTermination()
         return rows_of(store.imports.read(), "import_id", "source_name", "status")
 
     assert arrive({"a 1.csv": csv_lines("2025-01-02 08:30", 2)}) == [(1, "a 1.csv", "success")]
@@ -95,4 +107,8 @@ def test_files_are_imported_once_as_they_arrive(spark, store, tmp_path):
         (2, "bad.csv", "failed"),
         (3, "c.csv", "success"),
     ]
-    assert rows_of(with_origin(store, store.bars_1m.read()), "ct_minute_of_day", "file_id") == [(510, 1), (511, 3), (512, 3)]
+    assert rows_of(with_origin(store, store.bars_1m.read()), "ct_minute_of_day", "file_id") == [
+        (510, 1),
+        (511, 3),
+        (512, 3),
+    ]
