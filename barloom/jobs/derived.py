@@ -52,7 +52,7 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     be once that is written. ``ranges`` is read twice, so it should be cheap.
     """
     table = store.bars_30m
-    spans, shards = table.extent(ranges, table.month_of("td_min"), "td_min", "td_max")
+    spans, shards = _extent(table, ranges)
     if not spans:
         return RebuildCounts(0, 0)
     bars = store.bars_1m.scan_dates(spans, shards)
@@ -82,6 +82,17 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     return counts
 
 
+def _extent(table: DatedTable, ranges: DataFrame) -> tuple[list[tuple[int, int]], set[int]]:
+    """Spans of dates that cover the ranges, at most one per month, and the shards of their instruments."""
+    months = (
+        ranges.dropna(subset=[INSTRUMENT, "td_min", "td_max"])
+        .groupBy(table.month_of("td_min"))
+        .agg(F.min("td_min"), F.max("td_max"), F.collect_set(table.shard_of()))
+        .collect()
+    )
+    return [(first, last) for _, first, last, _ in months], {shard for *_, shards in months for shard in shards}
+
+
 @dataclass(frozen=True)
 class DailyView:
     """A stored table whose rows for an instrument's trading date follow from that day's bars alone.
@@ -103,7 +114,7 @@ class DailyView:
         """
         days = pending.touched_days()
         rows = self.derive(pending.bars_afterwards().join(days, DAY_KEY, "left_semi"))
-        self.table.replace_rows(pending.partitions, days, rows.withColumn("refreshed", F.lit(True)))
+        self.table.replace_rows(pending.day_partitions, days, rows.withColumn("refreshed", F.lit(True)))
 
 
 def half_hour_view(store: Store) -> DailyView:

@@ -87,7 +87,7 @@ def merge_backlog(
 
     outcome = F.when(~F.col("was_stored"), "inserted").when(F.col("replaces"), "replaced").otherwise("kept")
     outcomes = upsert.rows.select(*BAR_KEY, outcome.alias("outcome"))
-    return store.bars_1m.read().join(outcomes, BAR_KEY).select(*BAR_COLUMNS, "outcome")
+    return store.bars_1m.scan_keys(outcomes).join(outcomes, BAR_KEY).select(*BAR_COLUMNS, "outcome")
 
 
 def audit_backlog(

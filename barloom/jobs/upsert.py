@@ -7,16 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import clamp, floor_div
-from barloom.functions.rules import any_of
-from barloom.functions.trading_time import DAY_SECONDS
-from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, INSTANT, INSTRUMENT
-from barloom.sources.parquet import SHARD, DatedTable, is_one_of
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, INSTRUMENT
+from barloom.sources.parquet import BarTable, is_one_of
 from barloom.sources.scratch import Workspace
 
-_YEAR_SECONDS = 365 * DAY_SECONDS
-_YEARS = 100
-
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -34,31 +28,38 @@ class Upsert:
     ``winners`` has one row per bar key, with its ``row_count``. ``keys`` holds at least their keys and should be cheap
     to read. ``replaces`` decides whether a winner displaces a stored bar, and may look at ``stored_stage_id``.
 
-    Afterwards ``rows`` are the winners with ``stored_date``, ``was_stored`` and ``replaces``.
+    Afterwards ``rows`` are the winners with ``stored_date``, ``was_stored`` and ``replaces``. ``moved_bars`` counts
+    those that change their date, and ``day_partitions`` are where derived tables keep the days that change.
     """
 
     def __init__(
-        self, table: DatedTable, keys: DataFrame, winners: DataFrame, replaces: Column, workspace: Workspace
+        self, table: BarTable, keys: DataFrame, winners: DataFrame, replaces: Column, workspace: Workspace
     ) -> None:
-        self._table = table
+        stored = table.scan_keys(keys).selectExpr(*BAR_KEY, f"{DATE} AS stored_date", "stage_id AS stored_stage_id")
         self.rows = workspace.keep(
-            winners.join(self._stored_versions(keys), BAR_KEY, "left")
+            winners.join(stored, BAR_KEY, "left")
             .withColumn("was_stored", F.isnotnull("stored_date"))
             .withColumn("replaces", F.col("was_stored") & F.coalesce(replaces, F.lit(False)))
         )
-        new, replacing = ~F.col("was_stored"), F.col("replaces")
-        *counts, self.moved_bars, written_to, replaced_in = self.rows.agg(
-            *(F.coalesce(F.sum(F.when(kind, F.col("row_count"))), F.lit(0)) for kind in (new, replacing)),
-            *(F.count_if(kind) for kind in (new, replacing)),
-            F.count_if(replacing & (F.col("stored_date") != F.col(DATE))),
-            F.collect_set(F.when(new | replacing, table.partition_of())),
-            F.collect_set(F.when(replacing, table.partition_of("stored_date"))),
+        self._table = table
+        self._changes = self.rows.where("replaces OR NOT was_stored")
+        self._replaced_keys = self.rows.where("replaces").select(BAR_KEY)
+        summary = self._changes.agg(
+            F.expr("coalesce(sum(row_count) FILTER (WHERE NOT replaces), 0) AS inserted"),
+            F.expr("coalesce(sum(row_count) FILTER (WHERE replaces), 0) AS updated"),
+            F.expr("count_if(NOT replaces) AS new_keys"),
+            F.expr("count_if(replaces) AS replaced_keys"),
+            F.expr(f"count_if(stored_date != {DATE}) AS moved"),
+            F.collect_set(table.partition_of()).alias("receiving"),
+            F.collect_set(table.day_partition_of()).alias("receiving_days"),
+            F.collect_set(F.when(F.col("replaces"), table.partition_of("stored_date"))).alias("losing"),
+            F.collect_set(F.when(F.col("replaces"), table.day_partition_of("stored_date"))).alias("losing_days"),
         ).first()
-        self.counts = MergeCounts(*counts)
-        self.partitions = {*written_to, *replaced_in}
-        self._rewritten = set(replaced_in)
-        self._changes = self.rows.where(new | replacing)
-        self._replaced_keys = self.rows.where(replacing).select(BAR_KEY)
+        self.counts = MergeCounts(summary.inserted, summary.updated, summary.new_keys, summary.replaced_keys)
+        self.moved_bars: int = summary.moved
+        self.day_partitions = {*summary.receiving_days, *summary.losing_days}
+        self._rewritten = set(summary.losing)
+        self._extended = set(summary.receiving) - self._rewritten
 
     def touched_days(self) -> DataFrame:
         """The instrument-days that gain, change or lose a bar. A correction can move a bar to another date."""
@@ -72,31 +73,13 @@ class Upsert:
         return kept.select(BAR_COLUMNS).union(self._changes.select(BAR_COLUMNS))
 
     def bars_afterwards(self) -> DataFrame:
-        """The touched partitions as they will be after ``write``."""
-        return self.applied_to(self._table.scan_partitions(self.partitions))
+        """Bars as they will be after ``write``: at least all those of the touched days."""
+        return self.applied_to(self._table.scan_days(self.day_partitions))
 
     def write(self) -> None:
         """Rewrites only the partitions in which a bar is replaced, and appends to the others."""
-        if not self._rewritten:
-            appended = self._changes
-        else:
-            placed = self._changes.withColumn("partition", self._table.partition_of())
-            rewritten = is_one_of("partition", self._rewritten)
-            self._table.replace_rows(self._rewritten, self._replaced_keys, placed.where(rewritten))
-            appended = placed.where(~rewritten)
-        if self.partitions - self._rewritten:
-            self._table.append(appended)
-
-    def _stored_versions(self, keys: DataFrame) -> DataFrame:
-        """Looks the keys up by shard and instant, since a stored bar's date need not be the one now sent for it.
-
-        One span of instants per year lets Parquet's statistics skip the files outside the batch's reach.
-        """
-        year = floor_div(clamp(F.col(INSTANT), 0, _YEARS * _YEAR_SECONDS), _YEAR_SECONDS)
-        spans, shards = self._table.extent(keys, year, INSTANT, INSTANT) if self._table.exists() else ([], [])
-        return (
-            self._table.scan()
-            .where(is_one_of(SHARD, shards) & any_of(F.col(INSTANT).between(*span) for span in spans))
-            .join(keys.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
-            .selectExpr(*BAR_KEY, f"{DATE} AS stored_date", "stage_id AS stored_stage_id")
-        )
+        placed = self._changes.withColumn("partition", self._table.partition_of())
+        rewritten = is_one_of("partition", self._rewritten)
+        self._table.replace_rows(self._rewritten, self._replaced_keys, placed.where(rewritten))
+        if self._extended:
+            self._table.append(placed.where(~rewritten))

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.schemas import DATE, INSTRUMENT, INT, schema
+from barloom.functions.numeric import clamp, floor_div
+from barloom.schemas import BAR_KEY, BARS_1M, BIGINT, DATE, INSTANT, INSTRUMENT, INT, schema
 from barloom.sources.files import Location
 
 MONTH, SHARD = "trading_month", "shard"
 MAX_SHARDS = 4096
 FIRST_MONTH, LAST_MONTH, ODD_MONTH = 190001, 219912, 0
 
+_MEAN_MONTH_SECONDS = 2_629_746
 _NO_COLUMNS = schema()
 _PARTITION_FOLDER = re.compile(rf"/{MONTH}=(\d+)/{SHARD}=(\d+)/[^/]+$")
 
@@ -129,8 +131,8 @@ class DatedTable(Table):
         self._shards, self._order = shards, order
         self._scanned = StructType([*self._stored, *schema(trading_month=INT, shard=INT)])
 
-    @staticmethod
-    def month_of(date: str = DATE) -> Column:
+    def month_of(self, date: str = DATE) -> Column:
+        """The month that a row is filed under, given the column of its date."""
         real = f"{date} div 100 BETWEEN {FIRST_MONTH} AND {LAST_MONTH} AND {date} div 100 % 100 BETWEEN 1 AND 12"
         return F.expr(f"int(if({real}, {date} div 100, {ODD_MONTH}))")
 
@@ -167,16 +169,6 @@ class DatedTable(Table):
         rows = self.scan(months)
         return rows if shards is None else rows.where(is_one_of(SHARD, shards))
 
-    def extent(self, rows: DataFrame, group: Column, low: str, high: str) -> tuple[list[tuple[int, int]], set[int]]:
-        """A span from ``low`` to ``high`` for each of the few values of ``group``, and the shards of all ``rows``."""
-        found = (
-            rows.dropna(subset=[INSTRUMENT, low, high])
-            .groupBy(group)
-            .agg(F.min(low).alias("low"), F.max(high).alias("high"), F.collect_set(self.shard_of()).alias("shards"))
-            .collect()
-        )
-        return [(row["low"], row["high"]) for row in found], {shard for row in found for shard in row["shards"]}
-
     def scan_partitions(self, partitions: Collection[int]) -> DataFrame:
         months = {partition // MAX_SHARDS for partition in partitions}
         return self.scan(months).where(is_one_of(f"{MONTH} * {MAX_SHARDS} + {SHARD}", partitions))
@@ -222,6 +214,50 @@ class DatedTable(Table):
         return f"{self.path}/{MONTH}={month}/{SHARD}={shard}"
 
 
+class BarTable(DatedTable):
+    """The 1-minute bars, which are looked up both by trading date and by key.
+
+    Nothing forces a bar's date to agree with its instant, so a key could be in any month. This table files a bar whose
+    date is more than a month off under the odd month. Either kind of lookup then needs only a few months, however long
+    the history is. A bar from the live feed also keeps its ``stage_id``, so that an older version cannot replace it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shards: int) -> None:
+        super().__init__(spark, path, BARS_1M, shards, BAR_KEY, schema(stage_id=BIGINT))
+
+    def month_of(self, date: str = DATE) -> Column:
+        stated = F.expr(f"{date} div 10000 * 12 + {date} div 100 % 100 - 1")
+        return F.when(F.abs(stated - _month_count_of_instant()) <= 1, super().month_of(date)).otherwise(ODD_MONTH)
+
+    def day_partition_of(self, date: str = DATE) -> Column:
+        """The partition that a bar's day has in the tables derived from this one."""
+        return super().month_of(date) * MAX_SHARDS + self.shard_of()
+
+    def scan_days(self, day_partitions: Collection[int]) -> DataFrame:
+        """The partitions that can hold bars of the days in ``day_partitions``."""
+        odd = {ODD_MONTH * MAX_SHARDS + partition % MAX_SHARDS for partition in day_partitions}
+        return self.scan_partitions(odd.union(day_partitions))
+
+    def scan_keys(self, keys: DataFrame) -> DataFrame:
+        """The stored bars that have one of these keys. Few keys are broadcast, and then no bar is shuffled."""
+        keys = keys.select(BAR_KEY).dropna()
+        month_count = clamp(_month_count_of_instant(), FIRST_MONTH // 100 * 12, LAST_MONTH // 100 * 12 + 12)
+        reach = keys.agg(F.collect_set(month_count * MAX_SHARDS + self.shard_of()), F.min(INSTANT), F.max(INSTANT))
+        places, first, last = reach.first() if self.exists() else ([], None, None)
+        partitions = set()
+        for place in places:
+            months, shard = divmod(place, MAX_SHARDS)
+            for year, month in (divmod(months + step, 12) for step in (-1, 0, 1)):
+                partitions.add((year * 100 + month + 1) * MAX_SHARDS + shard)
+        nearby = self.scan_days(partitions).where(F.col(INSTANT).between(first, last))
+        return nearby.join(keys.distinct(), BAR_KEY, "left_semi")
+
+
+def _month_count_of_instant() -> Column:
+    """The months from year 0 to a bar's instant. Months of mean length put each boundary within three days."""
+    return floor_div(INSTANT, _MEAN_MONTH_SECONDS) + 1970 * 12
+
+
 def _partition_of_file(name: str) -> int:
     month, shard = _PARTITION_FOLDER.search(name).groups()
     return int(month) * MAX_SHARDS + int(shard)

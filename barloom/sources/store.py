@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,12 +17,13 @@ from pyspark.sql.types import StructType
 from barloom import schemas
 from barloom.schemas import BAR_KEY, BIGINT, DAY_KEY, INSTRUMENT, schema
 from barloom.sources.files import Location
-from barloom.sources.parquet import MAX_SHARDS, DatedTable, Log, Table
+from barloom.sources.parquet import MAX_SHARDS, BarTable, DatedTable, Log, Table
 
 DEFAULT_SHARDS = 16
 
 _LAYOUT_FILE = "_layout.json"
 _HALF_HOURS_FILE = "_bars_30m_state"
+_CURRENT = "current"
 _BYTES_PER_SHARD = 128 * 2**30
 
 
@@ -34,14 +37,12 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str, shards: int = DEFAULT_SHARDS) -> None:
         self.spark, self.location = spark, location.rstrip("/")
+        self._half_hours_state = Location(spark, self.path(_HALF_HOURS_FILE))
         self.shards = self._settle_layout(shards)
 
         self.instruments = Table(spark, self.path("instruments"), schemas.INSTRUMENTS)
         self.imports = Log(spark, self.path("imports"), schemas.IMPORTS, ["import_id"], schema(file_id=BIGINT))
-        # A bar from the live feed remembers its place there, so that a replayed or overtaken row cannot replace it.
-        self.bars_1m = DatedTable(
-            spark, self.path("bars_1m"), schemas.BARS_1M, self.shards, BAR_KEY, schema(stage_id=BIGINT)
-        )
+        self.bars_1m = BarTable(spark, self.path("bars_1m"), self.shards)
         self.bars_30m = self.dated_table("bars_30m", schemas.BARS_30M, [INSTRUMENT, "bucket_start_utc"])
 
         self.file_outcomes = Table(spark, self.path("file_outcomes"), schemas.FILE_OUTCOMES)
@@ -84,11 +85,22 @@ class Store:
 
     def half_hours_are_current(self) -> bool:
         """Whether ``bars_30m`` covers all of ``bars_1m``. Analyses read it only then."""
-        state = Location(self.spark, self.path(_HALF_HOURS_FILE))
-        return state.exists() and state.read_text() == "current"
+        return self._half_hours_state.read_text() == _CURRENT
 
     def mark_half_hours(self, *, current: bool) -> None:
-        Location(self.spark, self.path(_HALF_HOURS_FILE)).write_text("current" if current else "behind")
+        self._half_hours_state.write_text(_CURRENT if current else "behind")
+
+    @contextmanager
+    def half_hours_catching_up(self, job: str) -> Iterator[None]:
+        """Marks ``bars_30m`` as behind until ``job`` has written bars and rebuilt it, be it after a restart."""
+        waiting = f"waiting for {job}"
+        ends_current = self._half_hours_state.read_text() in (_CURRENT, waiting)
+        if ends_current:
+            self._half_hours_state.write_text(waiting)
+        else:
+            self.mark_half_hours(current=False)
+        yield
+        self.mark_half_hours(current=ends_current)
 
     def _settle_layout(self, shards: int) -> int:
         layout = Location(self.spark, self.path(_LAYOUT_FILE))

@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.jobs.derived import DailyView
 from barloom.jobs.merging import set_aside_invalid
 from barloom.jobs.upsert import MergeCounts, Upsert
+from barloom.operators.joins import near_batch
 from barloom.operators.merge import winning_rows, with_reject_reason
-from barloom.schemas import STAGED_BARS
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, STAGED_BARS
 from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store
 from barloom.specs import MergePolicy
@@ -80,4 +81,11 @@ def merge_live_rows(
 
 def streamed_bars(store: Store) -> DataFrame:
     """The stored bars that came from the feed, with their ``stage_id``."""
-    return store.bars_1m.scan().dropna(subset=["stage_id"]).select(*store.bars_1m.columns.fieldNames(), "stage_id")
+    return store.bars_1m.scan().dropna(subset=["stage_id"]).select(*BAR_COLUMNS, "stage_id")
+
+
+def feed_changes(store: Store, bars_before: DataFrame) -> DataFrame:
+    """The stored bars that came from the feed, and whether each replaced one of ``bars_before`` (``was_stored``)."""
+    streamed = streamed_bars(store).drop("stage_id")
+    earlier = near_batch(bars_before, streamed).select(*BAR_KEY, F.lit(True).alias("was_stored"))
+    return streamed.join(earlier, BAR_KEY, "left").fillna({"was_stored": False})

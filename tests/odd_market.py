@@ -12,8 +12,8 @@ from tests.builders import HEADER, bar, chicago, csv_lines, instrument, minute_b
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 
-def odd_tables() -> dict[str, list]:
-    chance = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list]:
+    chance = random.Random(seed)
     bars, files = _bars(chance), _files()
     first_content = hashlib.sha256("".join(f"{line}\n" for line in files[1][-1]).encode()).hexdigest()
     return {

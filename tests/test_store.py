@@ -13,7 +13,7 @@ from barloom.plans import breaks, gaps, periods, quality, requests, storage
 from barloom.sources.scratch import Workspace, checkpoint_root
 from barloom.sources.store import Store
 from barloom.sources.tables import SCHEMAS, Tables
-from tests.builders import bar, frame, instrument
+from tests.builders import bar, chicago, frame, instrument
 from tests.support import in_parallel, rows_of, same_rows
 
 
@@ -65,6 +65,19 @@ def test_the_registry_report_tells_new_symbols_from_old(spark, odd_dir):
     assert rows_of(registry.where("NOT is_new"), "instrument_id", "previous_id") == [(n, n) for n in range(1, 9)]
 
 
+def test_keys_are_found_under_any_date_without_listing_distant_months(spark, store):
+    dates = [20250131, 20250201, 20241231, 20250315, 20190101, 99, -5]
+    bars = [bar(chicago("2025-01-31 16:00") + n, trading_date_ct_int=date) for n, date in enumerate(dates)]
+    month_ends = [bar(chicago(f"2024-{month:02}-01") + late) for month in (3, 4) for late in (-30_000, -60, 0)]
+    extremes = [bar(0, ts_start_utc=instant) for instant in (-(2**63), 2**63 - 1)]
+    store.bars_1m.append(frame(spark, "bars_1m", bars + month_ends + extremes))
+
+    found = store.bars_1m.scan_keys(frame(spark, "bars_1m", bars))
+    assert rows_of(found, "trading_date_ct_int") == [(date,) for date in sorted(dates)]
+    assert not [name for name in found.inputFiles() if "trading_month=20240" in name]
+    assert store.bars_1m.scan_keys(frame(spark, "bars_1m", month_ends + extremes)).count() == 8
+
+
 def test_compaction_packs_files_and_keeps_rows(spark, store):
     for minute in range(3):
         store.bars_1m.append(
