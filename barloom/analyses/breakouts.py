@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import any_of, one_row_each, record
 from barloom.functions.coverage import Coverage, exclusion_reason
 from barloom.functions.numeric import percent
-from barloom.functions.rules import any_of, one_row_each, record
 from barloom.functions.sessions import in_window
 from barloom.operators.windows import Market, history
 from barloom.schemas import DAY_KEY, INSTANT, INSTRUMENT

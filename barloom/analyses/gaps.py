@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.analyses.range_break import break_counts, with_breaks
+from barloom.functions.columns import first_true
 from barloom.functions.coverage import Coverage, excluded_counts
 from barloom.functions.numeric import count_and_percent, percent
-from barloom.functions.rules import first_true
 from barloom.functions.sessions import in_window
 from barloom.operators.windows import Market, history, with_verdict
 from barloom.schemas import DATE, DAY_KEY, INSTANT, INSTRUMENT

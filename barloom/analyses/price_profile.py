@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import record
 from barloom.functions.numeric import is_finite
-from barloom.functions.rules import record
 from barloom.functions.sessions import in_window, period_in, regular_letter
 from barloom.schemas import DAY_KEY
 from barloom.specs import RTH
@@ -47,12 +47,13 @@ def price_bands(bars: DataFrame, levels_per_point: int = LEVELS_PER_POINT) -> Da
 
 
 def profile_levels(bars: DataFrame, levels_per_point: int = LEVELS_PER_POINT) -> DataFrame:
-    """One row per day and touched level. Wide bands are listed in chunks, so no large array is ever built."""
+    """One row per day and touched level. Wide bands are cut into chunks, which are spread over all cores."""
     return (
         price_bands(bars, levels_per_point)
         .select(*DAY_KEY, F.inline("bands"))
         .where("letters != ''")
         .withColumn("chunk", F.expr(f"explode(sequence(low, low + width - 1, {_LEVELS_PER_CHUNK}))"))
+        .repartition(bars.sparkSession.sparkContext.defaultParallelism, *DAY_KEY, "chunk")
         .withColumn(
             "price_level", F.expr(f"explode(sequence(chunk, least(chunk + {_LEVELS_PER_CHUNK}, low + width) - 1))")
         )

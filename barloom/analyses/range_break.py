@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import first_true, one_row_each, record
 from barloom.functions.coverage import NO_DATA, TOO_MANY_MISSING, Coverage, leading_reason
 from barloom.functions.numeric import count_and_percent, percent
-from barloom.functions.rules import first_true, one_row_each, record
 from barloom.operators.windows import Market, history, with_verdict
 from barloom.schemas import DATE, DAY_KEY, INSTRUMENT
 from barloom.specs import STRICT, TOLERANT, BreakStudy, Direction, MissingPolicy

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.analyses.range_break import ROLLING, break_counts, with_outcomes
+from barloom.functions.columns import any_null, any_of, first_true, one_row_each, record
 from barloom.functions.coverage import Coverage, excluded_counts
 from barloom.functions.numeric import percent
-from barloom.functions.rules import any_null, any_of, first_true, one_row_each, record
 from barloom.functions.sessions import between_minutes, is_minute_of_day, window_minutes
 from barloom.operators.day_windows import measured_windows
 from barloom.operators.joins import days_in_ranges

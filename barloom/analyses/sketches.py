@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import one_row_each, record
 from barloom.functions.numeric import floor_div, floor_to
-from barloom.functions.rules import one_row_each, record
 from barloom.functions.sessions import in_window, period_index, session_of
 from barloom.schemas import BAR_KEY, COUNTS, DATE, INSTRUMENT, MINUTE
 from barloom.specs import FULL_DAY, PERIOD_MINUTES

@@ -9,8 +9,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import one_row_each, record
 from barloom.functions.coverage import TOO_MANY_MISSING, Coverage, exclusion_reason, leading_reason
-from barloom.functions.rules import one_row_each, record
 from barloom.functions.sessions import is_minute_of_day
 from barloom.operators.windows import Market
 from barloom.schemas import COUNTS, DAY_KEY, PRICES

@@ -1,4 +1,4 @@
-"""Helpers for lists of named conditions and for turning one row into several."""
+"""Helpers for named columns and conditions, and for turning one row into several."""
 
 from __future__ import annotations
 
@@ -28,6 +28,10 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
     return label
 
 
+def named(columns: Mapping[str, Column], prefix: str = "") -> list[Column]:
+    return [column.alias(prefix + name) for name, column in columns.items()]
+
+
 def record(**fields: Any) -> Column:
     """A struct of named columns and literal values."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

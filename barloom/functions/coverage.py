@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.rules import any_of, first_true
+from barloom.functions.columns import any_of, first_true
 from barloom.specs import IntradayWindow
 
 TOO_MANY_MISSING = "MISSING_EXCEEDS_TOLERANCE"

@@ -28,7 +28,3 @@ def combined_bar(inside: str | None = None, first: str = INSTANT, last: str = IN
 def over_rows(aggregate: str, inside: str | None) -> Column:
     """An aggregate that skips the rows whose column ``inside`` is not true. Only SQL has a syntax for this."""
     return F.expr(f"{aggregate} FILTER (WHERE {inside})" if inside else aggregate)
-
-
-def named(columns: dict[str, Column], prefix: str = "") -> list[Column]:
-    return [column.alias(prefix + name) for name, column in columns.items()]

@@ -7,8 +7,8 @@ from string import ascii_lowercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import first_true
 from barloom.functions.numeric import as_column, floor_div
-from barloom.functions.rules import first_true
 from barloom.schemas import MINUTE
 from barloom.specs import DAY_MINUTES, ON, PERIOD_MINUTES, RTH, SESSIONS, IntradayWindow
 

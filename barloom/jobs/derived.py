@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.ohlc import combined_bar, named
+from barloom.functions.columns import named
+from barloom.functions.ohlc import combined_bar
 from barloom.functions.sessions import in_window, session_minutes, session_of
 from barloom.jobs.upsert import Upsert
 from barloom.operators.joins import days_in_ranges

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.rules import one_row_each, record
+from barloom.functions.columns import one_row_each, record
 from barloom.operators.windows import history
 from barloom.schemas import INSTRUMENT
 from barloom.specs import Direction

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import one_row_each, record
 from barloom.functions.coverage import Coverage
 from barloom.functions.numeric import clamp
-from barloom.functions.rules import one_row_each, record
 from barloom.functions.sessions import in_window, minutes_after, session_start
 from barloom.functions.trading_time import calendar_date, date_number
 from barloom.operators.audit import last_runs

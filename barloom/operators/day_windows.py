@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import named
 from barloom.functions.numeric import floor_to
-from barloom.functions.ohlc import named
 from barloom.functions.sessions import minutes_after
 from barloom.operators.windows import HALF_HOUR, ONE_MINUTE, Market, window_measures
 from barloom.schemas import DAY_KEY, MINUTE

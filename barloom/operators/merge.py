@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.rules import any_null, first_true, one_row_each, record
+from barloom.functions.columns import any_null, first_true, one_row_each, record
 from barloom.functions.sessions import is_minute_of_day
 from barloom.operators.sequences import with_rising_ids
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_PAYLOAD, DATE, INSTRUMENT, MINUTE, VALUES

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.rules import any_null, one_row_each, record
+from barloom.functions.columns import any_null, one_row_each, record
 from barloom.functions.sessions import is_minute_of_day, session_of
 from barloom.functions.trading_time import clock_in, minute_of_day, trading_date
 from barloom.operators.merge import LINEAGE, outside_envelope

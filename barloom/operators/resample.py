@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import named
 from barloom.functions.numeric import floor_div
-from barloom.functions.ohlc import combined_bar, named
+from barloom.functions.ohlc import combined_bar
 from barloom.functions.sessions import period_index, session_of, tpo_label
 from barloom.schemas import BARS_30M, BARS_N_MINUTES, DAY_KEY, INSTANT, MINUTE
 from barloom.specs import PERIOD_MINUTES

@@ -9,8 +9,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barloom.functions.columns import named
 from barloom.functions.coverage import Coverage, exclusion_reason
-from barloom.functions.ohlc import combined_bar, named, over_rows
+from barloom.functions.ohlc import combined_bar, over_rows
 from barloom.functions.sessions import in_window, period_in
 from barloom.operators.resample import BUCKET_MINUTE, buckets, half_hour_bars, with_session_labels
 from barloom.schemas import DATE, DAY_KEY, INSTANT, INSTRUMENT, MINUTE, VALUES

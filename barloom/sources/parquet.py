@@ -174,7 +174,8 @@ class DatedTable(Table):
         return self.scan(months).where(is_one_of(f"{MONTH} * {MAX_SHARDS} + {SHARD}", partitions))
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Makes ``rows`` the whole table. If the job fails, the old rows are still there."""
+        self.replace_partitions(self._file_counts(), rows)
 
     def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
         """Makes ``rows`` the whole content of ``partitions``. They may be computed from those same partitions.
@@ -197,8 +198,7 @@ class DatedTable(Table):
 
     def compact(self, max_files: int = 16) -> int:
         """Rewrites the partitions that appends have split into more than ``max_files`` files; returns how many."""
-        files = Counter(map(_partition_of_file, self.scan().inputFiles()))
-        crowded = [partition for partition, count in files.items() if count > max_files]
+        crowded = [partition for partition, count in self._file_counts().items() if count > max_files]
         if crowded:
             self.replace_partitions(crowded, self.scan_partitions(crowded))
         return len(crowded)
@@ -209,6 +209,9 @@ class DatedTable(Table):
         ordered = placed.hint("rebalance", MONTH, SHARD).sortWithinPartitions(MONTH, SHARD, *self._order)
         return ordered.write.partitionBy(MONTH, SHARD)
 
+    def _file_counts(self) -> Counter[int]:
+        return Counter(map(_partition_of_file, self.scan().inputFiles()))
+
     def _folder(self, partition: int) -> str:
         month, shard = divmod(partition, MAX_SHARDS)
         return f"{self.path}/{MONTH}={month}/{SHARD}={shard}"

@@ -108,6 +108,10 @@ class Store:
             return json.loads(layout.read_text())["shards"]
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"a store has 1 to {MAX_SHARDS} shards, not {shards}")
+        # Jobs replace the contents of a store's tables, so a store must never adopt folders that are not its own.
+        folder = Location(self.spark, self.location)
+        if folder.exists() and any("." not in name and name != _HALF_HOURS_FILE for name in folder.child_names()):
+            raise ValueError(f"{self.location} is no store, and holds entries that could be taken for its tables")
         self.mark_half_hours(current=True)
         layout.write_text(json.dumps({"shards": shards}))
         return shards

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.functions.rules import one_row_each, record
+from barloom.functions.columns import one_row_each, record
 from barloom.functions.sessions import in_window
 from barloom.jobs.derived import DailyView
 from barloom.schemas import BREAK_ALERTS, DATE, DAY_KEY, INSTANT, INSTRUMENT, LIVE_GAPS

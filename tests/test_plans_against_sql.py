@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,6 +14,16 @@ from tests.support import assert_matches_sql
 PLANS = REPORTS | dict(inspect.getmembers(storage, inspect.isfunction))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir, empty_dir):
+    """The comparisons of this module's selected tests, a few of which run at a time."""
+    folders = [str(data_root / "sf0.01"), odd_dir, empty_dir]
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(assert_matches_sql, spark, PLANS[name], sql.statement(name), folders) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(name for name in PLANS if (sql.FOLDER / f"{name}.sql").exists()))
-def test_plan_matches_its_statement(spark, data_root, odd_dir, empty_dir, name):
-    assert_matches_sql(spark, PLANS[name], sql.statement(name), [str(data_root / "sf0.01"), odd_dir, empty_dir])
+def test_plan_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -43,6 +43,12 @@ def test_a_store_keeps_its_own_shards(spark, store, tmp_path):
         Store(spark, str(tmp_path / "other"), shards=0)
 
 
+def test_a_store_does_not_adopt_other_peoples_folders(spark, tmp_path):
+    (tmp_path / "bars_30m").mkdir()
+    with pytest.raises(ValueError, match="no store"):
+        Store(spark, str(tmp_path))
+
+
 def test_writing_the_30_minute_table_again_replaces_it(spark, odd_dir, empty_dir, tmp_path):
     counts = [
         storage.bars_30m(spark, folder, store_location=str(tmp_path)).count()
