@@ -13,7 +13,7 @@ from barloom.schemas import INSTANT, INSTRUMENT
 from barloom.sources.scratch import keep
 
 REQUESTS_PER_LANE = 128
-MAX_BROADCAST_DAYS = 2_000_000
+MAX_BROADCAST_DAYS = 1_000_000
 
 
 def days_in_ranges(

@@ -44,7 +44,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
                 {file_id: arguments[-1] for file_id, arguments in files.items()} | {99: [HEADER]}
             )
             if line[:2] not in {(2, 4), (2, 5), (14, 1)}
-        ],
+        ]
+        + [(2, 2**40, "far beyond the others")],
         "analysis_requests": _requests(chance),
         "chart_requests": [
             (1, 1, -(2**63), 2**63 - 1, None, None, None),
