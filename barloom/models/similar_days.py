@@ -142,6 +142,7 @@ def _search(visits: DataFrame, candidates: DataFrame, matches: int, size: int) -
         visitors.withColumn("page", each_of("pages"))
         .unionByName(hosts.withColumn("block", each_of("blocks")))
         .drop("blocks", "pages")
+        .repartition(visits.sparkSession.sparkContext.defaultParallelism, "cell", "block", "page")
         .groupBy("cell", "block", "page")
         .applyInPandas(compare, _MATCH_SCHEMA)
         .fillna(math.nan, ["distance"])

@@ -84,9 +84,11 @@ def compare_series(
         tiles = [Tile.of(members, dates) for _, members in group.groupby("tile")]
         return compare(tiles[0], tiles[-1])
 
+    # Spark sizes tasks by their bytes, which says little about this work, so the number of tasks is set here.
     return (
         tiled.select("tile", INSTRUMENT, "dates", "values")
         .join(pairings, "tile")
+        .repartition(days.sparkSession.sparkContext.defaultParallelism, "left_tile", "right_tile")
         .groupBy("left_tile", "right_tile")
         .applyInPandas(compare_group, schema)
     )
