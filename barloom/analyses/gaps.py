@@ -110,16 +110,20 @@ def fills_by_size(gaps: DataFrame) -> DataFrame:
 
 
 def gaps_and_breaks(market: Market, gap_study: GapStudy, break_study: BreakStudy, *further: Column) -> DataFrame:
-    """Both analyses from one scan. Each one's columns are null on the days that it excludes."""
+    """Both analyses from one scan. Each one's columns are null on the days that it excludes.
+
+    ``gap_included`` and ``break_included`` are their verdicts.
+    """
     days = market.daily(gap_study.windows | break_study.windows, *further)
-    return with_breaks(with_gaps(days, gap_study), break_study).drop("included", "exclusion_reason")
+    gaps = with_gaps(days, gap_study).withColumnRenamed("included", "gap_included")
+    return with_breaks(gaps, break_study).withColumnRenamed("included", "break_included").drop("exclusion_reason")
 
 
 def breaks_by_gap(market: Market, gap_study: GapStudy, break_study: BreakStudy) -> DataFrame:
     """How the range breaks after each kind of gap, on the days that both analyses include."""
     return (
         gaps_and_breaks(market, gap_study, break_study)
-        .dropna(subset=["gap_direction", "broke_either"])
+        .where("gap_included AND break_included")
         .groupBy(INSTRUMENT, "gap_direction", "filled_in_first_hour")
         .agg(
             F.count("*").alias("day_count"),

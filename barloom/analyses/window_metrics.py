@@ -21,8 +21,9 @@ PERCENTILES = (25, 75, 90)
 METRICS = ("range", *COUNTS)
 
 MAX_SAVED_WINDOWS = 10_000
-# More windows than this in one aggregate would exceed the width up to which Spark generates code for a stage.
+# More than these in one aggregate would exceed the width up to which Spark generates code for a stage.
 _WINDOWS_PER_PASS = 10
+_COUNTS_PER_PASS = 40
 
 
 def daily_metrics(market: Market, windows: Mapping[str, IntradayWindow], policy: MissingPolicy) -> DataFrame:
@@ -69,12 +70,15 @@ def saved_windows(window_specs: DataFrame) -> dict[int, IntradayWindow]:
     return {window_id: IntradayWindow(start, end) for window_id, start, end in sorted(rows)}
 
 
-def metrics_per_window(market: Market, windows: Mapping[int, IntradayWindow]) -> DataFrame:
+def metrics_per_window(
+    market: Market, windows: Mapping[int, IntradayWindow], per_pass: int = _WINDOWS_PER_PASS
+) -> DataFrame:
     """Daily metrics of many windows, each a run of its own with its own ``resolution``.
 
-    Equal windows are computed once, and windows of the same resolution share a scan.
+    Equal windows are computed once, and up to ``per_pass`` windows of the same resolution share a scan.
     """
-    market.resolution(windows.values())
+    if not windows:
+        raise ValueError("a run needs at least one window")
     runs: dict[str, dict[IntradayWindow, list[int]]] = {}
     for window_id, window in windows.items():
         runs.setdefault(market.resolution([window]), {}).setdefault(window, []).append(window_id)
@@ -87,9 +91,7 @@ def metrics_per_window(market: Market, windows: Mapping[int, IntradayWindow]) ->
         )
         return market.daily({f"w{place}": window for place, window in enumerate(shared)}).select(*DAY_KEY, rows)
 
-    passes = [
-        one_pass(resolution, shared) for resolution in runs for shared in batched(runs[resolution], _WINDOWS_PER_PASS)
-    ]
+    passes = [one_pass(resolution, shared) for resolution in runs for shared in batched(runs[resolution], per_pass)]
     return reduce(DataFrame.union, passes).select("window_id", *DAY_KEY, "resolution", *PRICES, *METRICS, "bar_count")
 
 
@@ -99,7 +101,7 @@ def coverage_per_window(market: Market, windows: Mapping[int, IntradayWindow], p
         return coverage_per_window(market, {0: FULL_DAY}, policy).limit(0)
     length = F.expr(f"map({', '.join(f'{window_id}L, {window.minutes}L' for window_id, window in windows.items())})")
     roles = one_row_each(record(role=role, tolerance_used=tolerance) for role, tolerance in policy.by_role.items())
-    counts = metrics_per_window(market, windows).select(
+    counts = metrics_per_window(market, windows, _COUNTS_PER_PASS).select(
         "window_id",
         *DAY_KEY,
         F.col("bar_count").alias("observed_bar_count"),

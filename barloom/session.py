@@ -10,7 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partition of a hot join key even where that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Bars compress to about six bytes each, so even a file of a few megabytes is worth several tasks.
+    # Bars compress to under ten bytes each, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # Listing a wave of small files would otherwise take one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",

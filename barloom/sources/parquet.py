@@ -207,7 +207,7 @@ class DatedTable(Table):
         # A rebalance, unlike a repartition, spreads a hot partition over many tasks and packs small ones together.
         placed = self._conformed(rows).withColumns({MONTH: self.month_of(), SHARD: self.shard_of()})
         ordered = placed.hint("rebalance", MONTH, SHARD).sortWithinPartitions(MONTH, SHARD, *self._order)
-        return ordered.write.partitionBy(MONTH, SHARD)
+        return ordered.write.partitionBy(MONTH, SHARD).option("compression", "zstd")
 
     def _file_counts(self) -> Counter[int]:
         return Counter(map(_partition_of_file, self.scan().inputFiles()))
