@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,18 +52,19 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def paired_windows(valid: DataFrame, market: Market) -> DataFrame:
-    """One row per valid request and trading date with bars: the request, its two windows and the verdict on them.
+def paired_windows(valid: DataFrame, market: Market, prices: Sequence[str] = PRICES) -> DataFrame:
+    """One row per valid request and trading date with bars: the request, its windows' ``prices`` and the verdict.
 
     Requests never meet bars directly, or a popular instrument would multiply its bars by its requests. They are reduced
     to the distinct windows wanted on each day, each of which is measured once, at the request's resolution.
     """
     request_days = keep(days_in_ranges(valid, market.bars_1m, INSTRUMENT, DATE, "start_date", "end_date"))
     bounds = one_row_each(record(start=F.col(f"{role}_start"), end=F.col(f"{role}_end")) for role in ROLES)
-    measured = keep(measured_windows(request_days.select(*DAY_KEY, "resolution", bounds), market))
+    wanted, columns = request_days.select(*DAY_KEY, "resolution", bounds), ["start", "end", *prices, "bar_count"]
+    measured = keep(measured_windows(wanted, market).select(*DAY_KEY, "resolution", *columns))
     pairs = request_days
     for role in ROLES:
-        own = [f"{name} AS {role}_{name}" for name in ("start", "end", *PRICES, "bar_count")]
+        own = [f"{name} AS {role}_{name}" for name in columns]
         key = [*DAY_KEY, "resolution", f"{role}_start", f"{role}_end"]
         pairs = pairs.join(measured.selectExpr(*DAY_KEY, "resolution", *own), key, "left")
     return with_verdict(
@@ -72,7 +75,7 @@ def paired_windows(valid: DataFrame, market: Market) -> DataFrame:
 
 def request_breaks(valid: DataFrame, market: Market) -> DataFrame:
     """``paired_windows`` with the break columns, by each request's own direction and minimum size."""
-    return with_outcomes(paired_windows(valid, market), F.col("direction"), F.col("min_break_size"))
+    return with_outcomes(paired_windows(valid, market, ["high", "low"]), F.col("direction"), F.col("min_break_size"))
 
 
 def request_summaries(valid: DataFrame, market: Market) -> DataFrame:

@@ -13,24 +13,29 @@ from barloom.functions.columns import one_row_each, record
 from barloom.functions.coverage import TOO_MANY_MISSING, Coverage, exclusion_reason, leading_reason
 from barloom.functions.sessions import is_minute_of_day
 from barloom.operators.windows import Market
-from barloom.schemas import COUNTS, DAY_KEY, PRICES
+from barloom.schemas import COUNTS, DAY_KEY, INSTRUMENT, PRICES
 from barloom.specs import FULL_DAY, SESSIONS, IntradayWindow, MissingPolicy
 
 STANDARD_SESSIONS = {**SESSIONS, "FULL_DAY": FULL_DAY}
 PERCENTILES = (25, 75, 90)
-METRICS = ("range", *COUNTS)
+SUMMARY_METRICS = ("range", *COUNTS)
+ALL_METRICS = (*PRICES, *SUMMARY_METRICS)
 
 MAX_SAVED_WINDOWS = 10_000
-# More than these in one aggregate would exceed the width up to which Spark generates code for a stage.
-_WINDOWS_PER_PASS = 10
-_COUNTS_PER_PASS = 40
+# More aggregates than this would exceed the width up to which Spark generates code for a stage.
+_AGGREGATES_PER_SCAN = 80
 
 
-def daily_metrics(market: Market, windows: Mapping[str, IntradayWindow], policy: MissingPolicy) -> DataFrame:
-    """One row per instrument, trading date and named window (``session``), all at one resolution."""
+def daily_metrics(
+    market: Market, windows: Mapping[str, IntradayWindow], policy: MissingPolicy, metrics: Sequence[str] = ALL_METRICS
+) -> DataFrame:
+    """One row per instrument, trading date and named window (``session``), all at one resolution.
+
+    Spark does not prune columns through the step from windows to rows, so asking for fewer ``metrics`` reads less.
+    """
     days = market.daily({f"w{place}": window for place, window in enumerate(windows.values())})
     rows = one_row_each(
-        record(session=name, **_metrics(f"w{place}"), expected_bar_count=F.lit(window.minutes).cast("bigint"))
+        record(session=name, **_metrics(place, metrics), expected_bar_count=_bigint(window.minutes))
         for place, (name, window) in enumerate(windows.items())
     )
     coverage = Coverage(F.col("bar_count"), F.col("expected_bar_count"), F.lit(policy.x_tolerance))
@@ -39,17 +44,22 @@ def daily_metrics(market: Market, windows: Mapping[str, IntradayWindow], policy:
     )
 
 
-def metric_summary(daily: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Mean, median and exact percentiles of range, volume and trades over the included days of ``daily_metrics``."""
+def metric_summary(
+    market: Market, windows: Mapping[str, IntradayWindow], policy: MissingPolicy, percentiles: Sequence[int]
+) -> DataFrame:
+    """Per instrument and named window: mean, median and exact percentiles of its included days' metrics."""
     if any(point not in range(101) for point in percentiles):
         raise ValueError(f"percentiles are whole numbers from 0 to 100: {percentiles}")
     included = F.isnull("exclusion_reason")
-    values = one_row_each(record(metric=name, value=F.when(included, F.col(name).cast("double"))) for name in METRICS)
+    values = one_row_each(
+        record(metric=name, value=F.when(included, F.col(name).cast("double"))) for name in SUMMARY_METRICS
+    )
     points = {"median": 50} | {f"p{point}": point for point in percentiles}
     quantiles = F.percentile("value", [point / 100 for point in points.values()])
     return (
-        daily.select(*keys, "exclusion_reason", values)
-        .groupBy(*keys, "metric")
+        daily_metrics(market, windows, policy, SUMMARY_METRICS)
+        .select(INSTRUMENT, "session", "exclusion_reason", values)
+        .groupBy(INSTRUMENT, "session", "metric")
         .agg(
             F.count("*").alias("days_in_range"),
             F.count_if(included).alias("included_days"),
@@ -70,60 +80,62 @@ def saved_windows(window_specs: DataFrame) -> dict[int, IntradayWindow]:
     return {window_id: IntradayWindow(start, end) for window_id, start, end in sorted(rows)}
 
 
-def metrics_per_window(
-    market: Market, windows: Mapping[int, IntradayWindow], per_pass: int = _WINDOWS_PER_PASS
-) -> DataFrame:
-    """Daily metrics of many windows, each a run of its own with its own ``resolution``.
-
-    Equal windows are computed once, and up to ``per_pass`` windows of the same resolution share a scan.
-    """
+def metrics_per_window(market: Market, windows: Mapping[int, IntradayWindow]) -> DataFrame:
+    """Daily metrics of many windows, each a run of its own with its own ``resolution``."""
     if not windows:
         raise ValueError("a run needs at least one window")
-    runs: dict[str, dict[IntradayWindow, list[int]]] = {}
-    for window_id, window in windows.items():
-        runs.setdefault(market.resolution([window]), {}).setdefault(window, []).append(window_id)
-
-    def one_pass(resolution: str, shared: Sequence[IntradayWindow]) -> DataFrame:
-        rows = one_row_each(
-            record(window_id=F.lit(window_id).cast("bigint"), resolution=resolution, **_metrics(f"w{place}"))
-            for place, window in enumerate(shared)
-            for window_id in runs[resolution][window]
-        )
-        return market.daily({f"w{place}": window for place, window in enumerate(shared)}).select(*DAY_KEY, rows)
-
-    passes = [one_pass(resolution, shared) for resolution in runs for shared in batched(runs[resolution], per_pass)]
-    return reduce(DataFrame.union, passes).select("window_id", *DAY_KEY, "resolution", *PRICES, *METRICS, "bar_count")
+    rows = _per_window(market, windows, ALL_METRICS)
+    return rows.select("window_id", *DAY_KEY, "resolution", *ALL_METRICS, "bar_count")
 
 
 def coverage_per_window(market: Market, windows: Mapping[int, IntradayWindow], policy: MissingPolicy) -> DataFrame:
     """The missing-data verdict on each window and day, once in the role of X and once in that of Y."""
     if not windows:
         return coverage_per_window(market, {0: FULL_DAY}, policy).limit(0)
-    length = F.expr(f"map({', '.join(f'{window_id}L, {window.minutes}L' for window_id, window in windows.items())})")
     roles = one_row_each(record(role=role, tolerance_used=tolerance) for role, tolerance in policy.by_role.items())
-    counts = metrics_per_window(market, windows, _COUNTS_PER_PASS).select(
-        "window_id",
-        *DAY_KEY,
-        F.col("bar_count").alias("observed_bar_count"),
-        length[F.col("window_id")].alias("expected_bar_count"),
-        roles,
-    )
-    coverage = Coverage(F.col("observed_bar_count"), F.col("expected_bar_count"), F.col("tolerance_used"))
-    return counts.select(
+    counts = _per_window(market, windows, metrics=()).select("*", roles)
+    coverage = Coverage(F.col("bar_count"), F.col("expected_bar_count"), F.col("tolerance_used"))
+    return counts.withColumn("is_complete", coverage.is_complete).select(
         "window_id",
         "role",
         *DAY_KEY,
-        "observed_bar_count",
+        coverage.observed.alias("observed_bar_count"),
         "expected_bar_count",
         coverage.missing.alias("missing_bar_count"),
         coverage.missing_ratio.alias("missing_ratio"),
         "tolerance_used",
-        coverage.is_complete.alias("is_complete"),
-        F.when(~coverage.is_complete, TOO_MANY_MISSING).alias("exclusion_reason"),
+        "is_complete",
+        F.when(~F.col("is_complete"), TOO_MANY_MISSING).alias("exclusion_reason"),
     )
 
 
-def _metrics(prefix: str) -> dict[str, Column]:
-    prices = {name: F.col(f"{prefix}_{name}") for name in PRICES}
-    counts = {name: F.col(f"{prefix}_{name}") for name in (*COUNTS, "bar_count")}
-    return {**prices, "range": prices["high"] - prices["low"], **counts}
+def _per_window(market: Market, windows: Mapping[int, IntradayWindow], metrics: Sequence[str]) -> DataFrame:
+    """A row per window and day. Equal windows are computed once, and those of one resolution share their scans."""
+    runs: dict[str, dict[IntradayWindow, list[int]]] = {}
+    for window_id, window in windows.items():
+        runs.setdefault(market.resolution([window]), {}).setdefault(window, []).append(window_id)
+
+    def one_scan(resolution: str, shared: Sequence[IntradayWindow]) -> DataFrame:
+        rows = one_row_each(
+            record(window_id=_bigint(window_id), **_metrics(place, metrics), expected_bar_count=_bigint(window.minutes))
+            for place, window in enumerate(shared)
+            for window_id in runs[resolution][window]
+        )
+        days = market.daily({f"w{place}": window for place, window in enumerate(shared)})
+        return days.select(*DAY_KEY, F.lit(resolution).alias("resolution"), rows)
+
+    per_scan = _AGGREGATES_PER_SCAN // (len(metrics) + 1)
+    scans = [one_scan(resolution, shared) for resolution in runs for shared in batched(runs[resolution], per_scan)]
+    return reduce(DataFrame.union, scans)
+
+
+def _metrics(place: int, names: Sequence[str]) -> dict[str, Column]:
+    """The named metrics and the bar count of one window of a day row."""
+    return {
+        name: F.expr(f"w{place}_high - w{place}_low" if name == "range" else f"w{place}_{name}")
+        for name in (*names, "bar_count")
+    }
+
+
+def _bigint(number: int) -> Column:
+    return F.lit(number).cast("bigint")

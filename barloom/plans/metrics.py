@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.analyses import window_metrics
 from barloom.analyses.window_metrics import PERCENTILES, STANDARD_SESSIONS
-from barloom.schemas import INSTRUMENT
 from barloom.sources.tables import Tables
 from barloom.specs import EVERYTHING, FIRST_HOUR, STRICT, TOLERANT, IntradayWindow, MissingPolicy, Scope
 
@@ -37,8 +36,8 @@ def window_metrics_summary(
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """The distribution of one window's daily range, volume and trades per instrument, with the days left out."""
-    daily = window_metrics_daily(spark, data_dir, scope=scope, window=window, policy=policy)
-    return window_metrics.metric_summary(daily, [INSTRUMENT], percentiles)
+    market = Tables(spark, data_dir).market(scope)
+    return window_metrics.metric_summary(market, {"X": window}, policy, percentiles).drop("session")
 
 
 def session_daily(
@@ -57,8 +56,8 @@ def session_summary(
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """The distribution of daily range, volume and trades per instrument and session, with the days left out."""
-    daily = session_daily(spark, data_dir, scope=scope, policy=policy)
-    return window_metrics.metric_summary(daily, [INSTRUMENT, "session"], percentiles).drop("days_in_range")
+    market = Tables(spark, data_dir).market(scope)
+    return window_metrics.metric_summary(market, STANDARD_SESSIONS, policy, percentiles).drop("days_in_range")
 
 
 def window_coverage(

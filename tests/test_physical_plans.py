@@ -38,17 +38,24 @@ def test_daily_analyses_scan_once_join_nothing_and_shuffle_only_day_rows(spark,
     assert re.search(r"HashAggregate.*partial_", text.rpartition("Exchange")[2])
 
 
-def test_a_scope_and_the_needed_columns_reach_the_scan(spark, odd_dir):
+def test_a_scope_reaches_the_scan(spark, odd_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         text = physical(breaks.range_break_daily(spark, odd_dir, scope=Scope(["SYM1", "SYM2"], 20241101)))
     assert "In(instrument_id, [1,2])" in text and "GreaterThanOrEqual(trading_date_ct_int,20241101)" in text
-    assert re.findall(r"(\w+):\w", text.rpartition("ReadSchema")[2]) == [
-        "instrument_id",
-        "trading_date_ct_int",
-        "ct_minute_of_day",
-        "high",
-        "low",
-    ]
+
+
+@pytest.mark.parametrize(
+    ("plan", "values"),
+    [
+        (breaks.range_break_daily, {"high", "low"}),
+        (breaks.exclusion_reasons, set()),
+        (metrics.window_coverage, set()),
+        (metrics.session_summary, {"high", "low", "volume", "trades_count"}),
+    ],
+)
+def test_only_the_needed_columns_are_read(spark, odd_dir, plan, values):
+    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", physical(plan(spark, odd_dir)))
+    assert set(re.findall(r"(\w+)#", columns)) == {"instrument_id", "trading_date_ct_int", "ct_minute_of_day", *values}
 
 
 def test_no_plan_needs_a_cross_join_or_python_per_row(spark, odd_dir):
