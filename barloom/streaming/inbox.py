@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.jobs.importing import Importer, with_optional_columns
+from barloom.jobs.importing import Importer, full_deliveries
 from barloom.sources.csv_files import with_delivery_path
 from barloom.streaming.feed import for_each_batch
 
@@ -34,6 +34,6 @@ def watch_inbox(
 
     def import_arrived(files: DataFrame, _: int) -> None:
         arrived = with_delivery_path(files, "uri", importer.inbox)
-        importer.run(with_optional_columns(read_deliveries()).join(arrived, "path", "left_semi"))
+        importer.run(full_deliveries(read_deliveries()).join(arrived, "path", "left_semi"))
 
     return for_each_batch(arrivals, import_arrived, checkpoint, every)
