@@ -19,6 +19,7 @@ MAX_SHARDS = 4096
 FIRST_MONTH, LAST_MONTH, ODD_MONTH = 190001, 219912, 0
 
 _MEAN_MONTH_SECONDS = 2_629_746
+_SMALL_FILE = 8 * 2**20
 _NO_COLUMNS = schema()
 _PARTITION_FOLDER = re.compile(rf"/{MONTH}=(\d+)/{SHARD}=(\d+)/[^/]+$")
 
@@ -197,8 +198,12 @@ class DatedTable(Table):
             self.replace_partitions(partitions, self._conformed(others).union(self._conformed(rows)))
 
     def compact(self, max_files: int = 16) -> int:
-        """Rewrites the partitions that appends have split into more than ``max_files`` files; returns how many."""
-        crowded = [partition for partition, count in self._file_counts().items() if count > max_files]
+        """Rewrites the partitions that have more than ``max_files`` files, of small mean size; returns how many."""
+        crowded = [
+            partition
+            for partition, files in self._file_counts().items()
+            if files > max_files and Location(self.spark, self._folder(partition)).size_in_bytes() < files * _SMALL_FILE
+        ]
         if crowded:
             self.replace_partitions(crowded, self.scan_partitions(crowded))
         return len(crowded)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -104,6 +105,13 @@ def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark
         assert kept.count() == 3
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.fixture(scope="module")
 def sample_dir(data_root):
     return str(data_root / "sf0.001")
