@@ -63,9 +63,8 @@ class Upsert:
 
     def touched_days(self) -> DataFrame:
         """The instrument-days that gain, change or lose a bar. A correction can move a bar to another date."""
-        return (
-            self._changes.selectExpr(INSTRUMENT, f"explode(array({DATE}, stored_date)) AS {DATE}").dropna().distinct()
-        )
+        new_and_old_date = F.explode(F.array(DATE, "stored_date")).alias(DATE)
+        return self._changes.select(INSTRUMENT, new_and_old_date).dropna().distinct()
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """Some stored bars as they will be after ``write``, together with all bars that it adds."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ DEFAULT_SHARDS = 16
 
 _LAYOUT_FILE = "_layout.json"
 _HALF_HOURS_FILE = "_bars_30m_state"
-_CURRENT = "current"
+_CURRENT, _BEHIND = "current", "behind"
 _BYTES_PER_SHARD = 128 * 2**30
 
 
@@ -47,7 +47,7 @@ class Store:
 
         self.file_outcomes = Table(spark, self.path("file_outcomes"), schemas.FILE_OUTCOMES)
         self.rejected_lines = Log(spark, self.path("rejected_lines"), schemas.REJECTED_LINES, ["file_id", "line_no"])
-        self.rejected_bars = Log(spark, self.path("rejected_bars"), schemas.REJECTED_BARS, ["stage_id"])
+        self.rejected_bars = Log(spark, self.path("rejected_bars"), schemas.REJECTED_BARS, schemas.REJECTED_BARS.names)
 
     @staticmethod
     def is_at(spark: SparkSession, location: str) -> bool:
@@ -65,7 +65,7 @@ class Store:
     def path(self, table_name: str) -> str:
         return f"{self.location}/{table_name}"
 
-    def dated_table(self, name: str, columns: StructType, order: list[str] = DAY_KEY) -> DatedTable:
+    def dated_table(self, name: str, columns: StructType, order: Sequence[str] = DAY_KEY) -> DatedTable:
         """A table of this store that is partitioned like its bars."""
         return DatedTable(self.spark, self.path(name), columns, self.shards, order)
 
@@ -88,17 +88,14 @@ class Store:
         return self._half_hours_state.read_text() == _CURRENT
 
     def mark_half_hours(self, *, current: bool) -> None:
-        self._half_hours_state.write_text(_CURRENT if current else "behind")
+        self._half_hours_state.write_text(_CURRENT if current else _BEHIND)
 
     @contextmanager
     def half_hours_catching_up(self, job: str) -> Iterator[None]:
         """Marks ``bars_30m`` as behind until ``job`` has written bars and rebuilt it, be it after a restart."""
         waiting = f"waiting for {job}"
         ends_current = self._half_hours_state.read_text() in (_CURRENT, waiting)
-        if ends_current:
-            self._half_hours_state.write_text(waiting)
-        else:
-            self.mark_half_hours(current=False)
+        self._half_hours_state.write_text(waiting if ends_current else _BEHIND)
         yield
         self.mark_half_hours(current=ends_current)
 

@@ -74,8 +74,11 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             (20241031, "early_close", 2**31 - 1, None),
             (20241101, "early_close", -5, None),
             (20241104, "early_close", 300, None),
-            (20241105, "holiday", None, None), (20241105, "early_close", 700, None), (20241106, "Holiday", None, None),
-            (None, "holiday", None, None), (20241107, None, 600, None),
+            (20241105, "holiday", None, None),
+            (20241105, "early_close", 700, None),
+            (20241106, "Holiday", None, None),
+            (None, "holiday", None, None),
+            (20241107, None, 600, None),
         ],
     }
 
@@ -132,9 +135,8 @@ def _bars(chance: random.Random) -> list[dict]:
 
 
 def _staged(chance: random.Random, bars: list[dict]) -> list[dict]:
-    fresh = _walk(chance, 1, chicago("2024-12-01 17:00"), 1400, 100, 0.05) + _walk(
-        chance, 6, chicago("2024-12-02 08:00"), 90, 5, 0
-    )
+    fresh = _walk(chance, 1, chicago("2024-12-01 17:00"), 1400, 100, 0.05)
+    fresh += _walk(chance, 6, chicago("2024-12-02 08:00"), 90, 5, 0)
     rows = fresh + chance.sample(bars, 200)
     flaws = [
         {"high": 500.0},
@@ -149,7 +151,11 @@ def _staged(chance: random.Random, bars: list[dict]) -> list[dict]:
         {"instrument_id": 404},
         {"instrument_id": None},
         {"ts_start_utc": None},
-        {"trading_date_ct_int": 20250115}, {"trading_date_ct_int": 99}, {"ct_minute_of_day": 3}, {"high": -999.0}, {},
+        {"trading_date_ct_int": 20250115},
+        {"trading_date_ct_int": 99},
+        {"ct_minute_of_day": 3},
+        {"high": -999.0},
+        {},
     ]
     rows += [row | chance.choice(flaws) for row in chance.choices(rows, k=400)]
     rows += [fresh[940] | {"volume": copy} for copy in range(900)]
@@ -166,15 +172,9 @@ def _files() -> dict[int, tuple]:
     messy = [
         f'"Note, if any",{NO_BREAK_SPACE}Time\t,C,O,H,L,V,VOL,"# OF TRADES",vol',
         *(f'"a ""b"", c",11/3/2024 1:{minute}, 2 ,"1",3e0,+.5,x,y,\t7.9,-0.5' for minute in range(30)),
-        *(
-            "",
-            "   ",
-            ",",
-            "short",
-            HEADER,
-            ",1730620800,1,1,1,1,,,1,1,extra",
-            ",20241103  2:5:07,1.,1,1,1,,,1,3000000000",
-        ),
+        *("", "   ", ",", "short", HEADER),
+        ",1730620800,1,1,1,1,,,1,1,extra",
+        ",20241103  2:5:07,1.,1,1,1,,,1,3000000000",
         *(
             f",2024-11-04 09:00,{number},1,1,1,,,1,1"
             for number in ("nan", "inf", "1d", "0x1p3", "1_0", '"1,234.50"', "1e999", ".")
@@ -246,7 +246,9 @@ def _requests(chance: random.Random) -> list[dict]:
         {"start_date": 20250101},
         {"instrument_id": None},
         {"x_end": None},
-        {"instrument_id": 404}, {"start_date": -(2**31), "end_date": 2**31 - 1}, {"rolling_length_days": 2**31 - 1},
+        {"instrument_id": 404},
+        {"start_date": -(2**31), "end_date": 2**31 - 1},
+        {"rolling_length_days": 2**31 - 1},
         {"policy_mode": "STRICT"},
         {"policy_mode": "STRICT", "x_tol": 0.0, "y_tol": 0.0},
         {"x_start": 2**31 - 1, "x_end": -(2**31)},

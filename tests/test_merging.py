@@ -3,8 +3,9 @@ from __future__ import annotations
 import pytest
 
 from barloom.jobs.derived import RebuildCounts, rebuild_half_hours, session_view
-from barloom.jobs.merging import merge_backlog, merge_batch
+from barloom.jobs.merging import merge_backlog, merge_batch, set_aside_invalid
 from barloom.jobs.upsert import MergeCounts, Upsert
+from barloom.operators.merge import with_reject_reason
 from barloom.operators.resample import half_hour_bars
 from tests.builders import bar, chicago, frame, instrument, minute_bars, run, staged
 from tests.support import rows_of, same_rows
@@ -59,6 +60,12 @@ def test_invalid_rows_are_set_aside_with_their_reason(store):
     assert rows_of(store.rejected_bars.read(), "stage_id", "reject_reason") == list(enumerate(flaws, 1))
 
 
+def test_rejects_of_different_batches_all_stay_and_a_repeated_batch_adds_none(spark, store):
+    for volume in (-1, -2, -2):
+        set_aside_invalid(store, with_reject_reason(frame(spark, "staged_bars", staged([bar(OPEN, volume=volume)]))))
+    assert rows_of(store.rejected_bars.read(), "stage_id", "volume") == [(1, -2), (1, -1)]
+
+
 def test_only_partitions_with_a_replaced_bar_are_rewritten(store):
     fill(store, [bar(f"2025-0{month}-03 08:30") for month in (1, 2, 3)])
     before = set(store.bars_1m.scan().inputFiles())
