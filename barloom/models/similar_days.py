@@ -1,42 +1,47 @@
 """For every day, the earlier days whose overnight price path looked most alike.
 
-The paths are divided into cells, each holding those nearest to one pivot path. A day first searches its own cell,
-which tells how far away its matches are at most. It then searches only the cells whose border is nearer than that
-distance divided by ``1 + slack``. No candidate is dropped for any other reason, so every match is at most
-``1 + slack`` times as far away as the true match of its rank, and a slack of 0 makes the search exact. That
-is the worst case: on random walks the default slack gives matches well under one percent farther than the true ones.
-
-A crowded cell is cut into pages, and the days that search it into blocks, so that every task is of bounded size.
+The paths are divided into cells, each holding those nearest to one pivot path, and the cells again, until they are
+small. A day first searches the closest cell that has enough earlier days, which tells how far away its matches are at
+most. It then searches the cells whose pivot is within that distance, or whose border is within that distance divided by
+``1 + slack``. No candidate is dropped for any other reason, so every match is at most ``1 + slack`` times as far away
+as the true match of its rank, and a slack of 0 makes the search exact. That is the worst case: on random walks the
+default slack gives matches under one percent farther than the true ones.
+
+Pivots are rows like any others. A crowded cell is cut into pages, and the days that visit it into blocks, so that every
+comparison is of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.functions.numeric import is_finite
 from barloom.operators.windows import Market
-from barloom.schemas import DATE, DAY_KEY, INSTRUMENT
+from barloom.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, INSTRUMENT, INT, schema
 from barloom.sources.scratch import keep
 from barloom.specs import ON
 
 SLACK = 2.0
 CELL_SIZE = 1024
-# At 31 doubles each, the pivots that every executor receives come to at most 16 MB.
-MAX_PIVOTS = 65_536
+FAN_OUT = 400
 
-_DISTANCES_AT_ONCE = 4_000_000
+# A cell's number is its parent's followed by three digits.
+_ROOT, _MAX_CHILDREN = 1, 999
 _FAR = 1e100
-_DAY_SCHEMA = f"{INSTRUMENT} bigint, {DATE} int"
-_PLACED_SCHEMA = f"{_DAY_SCHEMA}, path array<double>, cell int"
-_MATCH_SCHEMA = f"{_DAY_SCHEMA}, match_instrument_id bigint, match_trading_date int, distance double"
+_MATCHES = schema(
+    instrument_id=BIGINT, trading_date_ct_int=INT, match_instrument_id=BIGINT, match_trading_date=INT, distance=DOUBLE
+)
+
+# From the days in a cell, its children and their squared distances: which day goes on to which child.
+type _Choice = Callable[[pd.DataFrame, pd.DataFrame, np.ndarray], np.ndarray]
 
 
 def overnight_paths(market: Market) -> DataFrame:
@@ -55,133 +60,158 @@ def overnight_paths(market: Market) -> DataFrame:
     )
 
 
-def nearest_earlier(paths: DataFrame, matches: int = 5, slack: float = SLACK, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_earlier(
+    paths: DataFrame, matches: int = 5, slack: float = SLACK, cell_size: int = CELL_SIZE, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Each day's ``matches`` nearest days, of any instrument, with an earlier trading date."""
-    paths = keep(paths)
-    pivots = paths.sparkSession.sparkContext.broadcast(_pivots(paths, cell_size))
-    placed = keep(_in_slices(paths, pivots, _own_cell))
-    candidates = keep(_without_surplus_copies(placed, matches))
-    near = _ranked(_search(placed, candidates, matches, cell_size), matches)
-    if len(pivots.value) == 1:
+    days = keep(paths.withColumn("cell", F.lit(_ROOT).cast("bigint")))
+    # Of days with the very same path, the earliest few serve every search as well as all of them would.
+    candidates = keep(_first(days, matches, ["path"], [DATE, INSTRUMENT]).drop("place"))
+    candidates, levels = _divided(candidates, matches, cell_size, fan_out)
+
+    def search(visits: DataFrame) -> DataFrame:
+        found = _meet(visits, candidates, cell_size, partial(_best_on_page, matches=matches), _MATCHES)
+        return found.fillna(math.nan, ["distance"])
+
+    first_visits = _descend(days, levels, _surest_children)
+    near = _ranked(search(first_visits.withColumn("bound", F.lit(math.inf))), matches)
+    if not levels:
         return near
 
     near = keep(near)
-    first_dates = np.full(len(pivots.value), np.inf)
-    for cell, date in candidates.groupBy("cell").agg(F.min(DATE)).collect():
-        first_dates[cell] = date
-    reaches = near.where(F.col("match_rank") == matches).select(*DAY_KEY, F.col("distance").alias("reach"))
-    unsettled = placed.join(reaches, DAY_KEY, "left").where("reach IS NULL OR reach > 0")
-    visits = keep(_in_slices(unsettled, pivots, partial(_other_cells, first_dates=first_dates, slack=slack)))
-    return _ranked(near.drop("match_rank").unionByName(_search(visits, candidates, matches, cell_size)), matches)
-
-
-def _pivots(paths: DataFrame, cell_size: int) -> np.ndarray:
-    """Distinct paths, picked by their hash. So cells are small where paths are dense, and reruns pick the same."""
-    wanted = min(math.ceil(paths.count() / cell_size), MAX_PIVOTS)
-    if wanted <= 1:
-        return np.zeros((1, ON.periods))
-    chosen = paths.select("path").distinct().orderBy(F.xxhash64("path")).take(wanted)
-    return _finite(np.array([row["path"] for row in chosen]))
-
-
-def _own_cell(days: pd.DataFrame, pivots: np.ndarray) -> pd.DataFrame:
-    return days.assign(cell=_squared_distances(_matrix(days), pivots).argmin(axis=1))
-
-
-def _other_cells(days: pd.DataFrame, pivots: np.ndarray, first_dates: np.ndarray, slack: float) -> pd.DataFrame:
-    """Each day once for every other cell that has earlier days and is within its reach, which may be unknown."""
-    own = np.arange(len(days)), days["cell"].to_numpy()
-    to_pivots = _squared_distances(_matrix(days), pivots)
-    apart = np.sqrt(_squared_distances(pivots[own[1]], pivots))
-    reach = days["reach"].to_numpy()[:, None] / (1 + slack)
-    # The plane halfway between two pivots lies (far^2 - near^2) / (2 * apart) away from a point.
-    out_of_reach = to_pivots - to_pivots[own][:, None] >= 2 * apart * reach
-    out_of_reach[own] = True
-    day, cell = np.nonzero(~out_of_reach & (first_dates < days[DATE].to_numpy()[:, None]))
-    return days.iloc[day].drop(columns="reach").assign(cell=cell)
-
-
-def _without_surplus_copies(placed: DataFrame, matches: int) -> DataFrame:
-    """Of days with the very same path, the earliest ``matches`` serve every search as well as all of them would."""
-    place = F.row_number().over(Window.partitionBy("path").orderBy(DATE, INSTRUMENT))
-    return placed.withColumn("place", place).where(F.col("place") <= matches).drop("place")
-
-
-def _search(visits: DataFrame, candidates: DataFrame, matches: int, size: int) -> DataFrame:
-    """The best matches of each visiting day on each page of the cell that it visits."""
-
-    def parts(days: DataFrame, name: str) -> DataFrame:
-        return days.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64(*DAY_KEY), count)
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        days, page = group[group["visiting"]], group[~group["visiting"]]
-        if days.empty or page.empty:
-            return pd.DataFrame()
-        earlier = page[DATE].to_numpy() < days[DATE].to_numpy()[:, None]
-        squares = np.where(earlier, _squared_distances(_matrix(days), _matrix(page)), np.inf)
-        nearest = np.argpartition(squares, min(matches, len(page)) - 1, axis=1)[:, :matches]
-        day, place = np.nonzero(np.take_along_axis(earlier, nearest, axis=1))
-        match = nearest[day, place]
-        return days[DAY_KEY].iloc[day].assign(
-            match_instrument_id=page[INSTRUMENT].to_numpy()[match],
-            match_trading_date=page[DATE].to_numpy()[match],
-            distance=np.linalg.norm(np.stack(days["path"])[day] - np.stack(page["path"])[match], axis=1),
+    unsettled = near.where((F.col("match_rank") == matches) & (F.col("distance") > 0))
+    bounded = days.join(unsettled.selectExpr(*DAY_KEY, "distance AS bound"), DAY_KEY)
+    within_reach = _descend(bounded, levels, partial(_children_within_reach, slack=slack))
+    visits = within_reach.join(first_visits, [*DAY_KEY, "cell"], "left_anti")
+    return _ranked(near.drop("match_rank").unionByName(search(visits)), matches)
+
+
+def _divided(days: DataFrame, matches: int, cell_size: int, fan_out: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The days in their smallest cells, and a table of pivots for each level of cells.
+
+    A pivot has its ``path``, the ``cell`` that it divides and the ``child`` that it stands for, with the date of that
+    child's first day and the date on which it came to hold ``matches`` days.
+    """
+    levels = []
+    for levels_left in range(math.ceil(math.log(max(days.count() / cell_size, 1), fan_out)), 0, -1):
+        wanted = days.groupBy("cell").agg(F.ceil(F.pow(F.count("*") / cell_size, 1 / levels_left)).alias("children"))
+        pivots = keep(
+            _first(days, _MAX_CHILDREN, ["cell"], [F.xxhash64(*DAY_KEY), *DAY_KEY])
+            .join(wanted, "cell")
+            .where("place <= children")
+            .selectExpr("path", "cell", f"cell * {_MAX_CHILDREN + 1} + place AS child")
         )
+        days = _descend(days, [pivots], _nearest_child)
+        dates = (
+            _first(days.select("cell", DATE), matches, ["cell"], [DATE])
+            .groupBy(F.col("cell").alias("child"))
+            .agg(F.min(DATE).alias("first_date"), F.when(F.count("*") == matches, F.max(DATE)).alias("full_date"))
+        )
+        levels.append(keep(pivots.join(dates, "child")))
+    return days, levels
 
-    # One row per cell, so at most MAX_PIVOTS.
-    layout = F.broadcast(parts(visits, "blocks").join(parts(candidates, "pages"), "cell"))
-    visitors = visits.join(layout, "cell").withColumns({"visiting": F.lit(True), "block": one_of("blocks")})
-    hosts = candidates.join(layout, "cell").withColumns({"visiting": F.lit(False), "page": one_of("pages")})
-    return (
-        visitors.withColumn("page", each_of("pages"))
-        .unionByName(hosts.withColumn("block", each_of("blocks")))
-        .drop("blocks", "pages")
-        .repartition(visits.sparkSession.sparkContext.defaultParallelism, "cell", "block", "page")
-        .groupBy("cell", "block", "page")
-        .applyInPandas(compare, _MATCH_SCHEMA)
-        .fillna(math.nan, ["distance"])
-    )
 
+def _descend(days: DataFrame, levels: Sequence[DataFrame], choose: _Choice) -> DataFrame:
+    """Each day once for every cell that ``choose`` leads it to, level by level."""
 
-def _ranked(found: DataFrame, matches: int) -> DataFrame:
-    rank = F.row_number().over(
-        Window.partitionBy(DAY_KEY).orderBy("distance", "match_trading_date", "match_instrument_id")
-    )
-    return (
-        found.withColumn("match_rank", rank)
-        .where(F.col("match_rank") <= matches)
-        .select(*DAY_KEY, "match_rank", "match_instrument_id", "match_trading_date", "distance")
+    def step(visiting: pd.DataFrame, children: pd.DataFrame) -> pd.DataFrame:
+        children = children.sort_values("child")
+        day, child = np.nonzero(choose(visiting, children, _squared_distances(_matrix(visiting), _matrix(children))))
+        return visiting.iloc[day].assign(cell=children["child"].to_numpy()[child])
+
+    for pivots in levels:
+        days = keep(_meet(days, pivots, _MAX_CHILDREN, step, days.schema))
+    return days
+
+
+def _nearest_child(days: pd.DataFrame, children: pd.DataFrame, squares: np.ndarray) -> np.ndarray:
+    return np.arange(len(children)) == squares.argmin(axis=1)[:, None]
+
+
+def _surest_children(days: pd.DataFrame, children: pd.DataFrame, squares: np.ndarray) -> np.ndarray:
+    """The nearest child that has enough earlier days, or else all that have any."""
+    full = _earlier(days, children["full_date"])
+    nearest_full = _nearest_child(days, children, np.where(full, squares, np.inf))
+    return np.where(full.any(axis=1)[:, None], nearest_full, _earlier(days, children["first_date"]))
+
+
+def _children_within_reach(days: pd.DataFrame, children: pd.DataFrame, squares: np.ndarray, slack: float) -> np.ndarray:
+    """The children with earlier days whose pivot is within a day's ``bound``, or whose border is well within it."""
+    pivots, bound = _matrix(children), days["bound"].to_numpy()[:, None]
+    apart = np.sqrt(_squared_distances(pivots, pivots))[squares.argmin(axis=1)]
+    # The plane halfway between a day's nearest pivot and another lies (far^2 - near^2) / (2 * apart) away from it.
+    far_border = squares - squares.min(axis=1)[:, None] > 2 * apart * bound / (1 + slack)
+    return ~(far_border & (squares > bound**2)) & _earlier(days, children["first_date"])
+
+
+def _best_on_page(days: pd.DataFrame, page: pd.DataFrame, matches: int) -> pd.DataFrame:
+    """Each day's nearest earlier days of one page, as far as they are within its ``bound``."""
+    squares = _squared_distances(_matrix(days), _matrix(page))
+    useful = _earlier(days, page[DATE]) & ~(squares > days["bound"].to_numpy()[:, None] ** 2)
+    served = np.flatnonzero(useful.any(axis=1))
+    nearest = np.argpartition(np.where(useful[served], squares[served], np.inf), min(matches, len(page)) - 1)
+    row, place = np.nonzero(np.take_along_axis(useful[served], nearest[:, :matches], axis=1))
+    day, match = served[row], nearest[row, place]
+    return days.iloc[day].assign(
+        match_instrument_id=page[INSTRUMENT].to_numpy()[match],
+        match_trading_date=page[DATE].to_numpy()[match],
+        distance=np.linalg.norm(np.stack(days["path"])[day] - np.stack(page["path"])[match], axis=1),
     )
 
 
-def _in_slices(
-    days: DataFrame, pivots: Broadcast, place: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
+def _meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    size: int,
+    compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    columns: StructType,
 ) -> DataFrame:
-    """Applies ``place`` to as many days at a time as keeps their distances to all pivots small in memory."""
-    step = _DISTANCES_AT_ONCE // len(pivots.value)
+    """Within each cell, runs ``compare`` on every block of about ``size`` visitors with every such page of hosts."""
+    keys = ["cell", "block", "page"]
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
+
+    layout = keep(parts(visitors, "blocks").join(parts(hosts, "pages"), "cell"))
+
+    def grouped(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.join(layout, "cell")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.drop("path").columns), f"{own}s"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .drop("blocks", "pages")
+            .repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+            .groupBy(keys)
+        )
+
+    def run(block: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if block.empty or page.empty else compare(block, page)[columns.names]
+
+    return grouped(visitors, "block", "page").cogroup(grouped(hosts, "page", "block")).applyInPandas(run, columns)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), step):
-                yield place(batch.iloc[start : start + step], pivots.value)
 
-    return days.mapInPandas(run, _PLACED_SCHEMA)
+def _first(rows: DataFrame, count: int, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each group's first rows with their ``place``. Spark cuts a large group down before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def _ranked(found: DataFrame, matches: int) -> DataFrame:
+    best = _first(found, matches, DAY_KEY, ["distance", "match_trading_date", "match_instrument_id"])
+    return best.selectExpr(*DAY_KEY, "place AS match_rank", "match_instrument_id", "match_trading_date", "distance")
 
 
-def _finite(paths: np.ndarray) -> np.ndarray:
-    """Paths with a price that is not a number end up far from all others."""
-    return np.clip(np.nan_to_num(paths, nan=_FAR), -_FAR, _FAR)
+def _earlier(days: pd.DataFrame, dates: pd.Series) -> np.ndarray:
+    return dates.to_numpy() < days[DATE].to_numpy()[:, None]
 
 
-def _matrix(days: pd.DataFrame) -> np.ndarray:
-    return _finite(np.stack(days["path"]))
+def _matrix(rows: pd.DataFrame) -> np.ndarray:
+    """The paths as a matrix. Those with a price that is not a number end up far from all others."""
+    return np.clip(np.nan_to_num(np.stack(rows["path"]), nan=_FAR), -_FAR, _FAR)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum((left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * left @ right.T, 0)
+    squares = left @ (-2 * right.T)
+    squares += (left * left).sum(axis=1)[:, None]
+    squares += (right * right).sum(axis=1)
+    return np.maximum(squares, 0, out=squares)

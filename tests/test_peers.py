@@ -102,7 +102,9 @@ def assert_within(found, paths, factor):
             assert math.isnan(least) or distance <= factor * least + 1e-9
 
 
-def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(spark):
+@pytest.fixture(scope="module")
+def walks(spark):
+    """Random walks by day, and as a frame: two thirds on one date, with many copies and one that is not a number."""
     chance = np.random.default_rng(3)
     paths = {
         (key, 20240100 + int(chance.choice([2, 2, key % 28 + 1]))): chance.normal(size=31).cumsum() / 8
@@ -111,6 +113,11 @@ def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(spark):
     paths |= {(key, 20240101 + key % 20): np.zeros(31) for key in range(300, 450)}
     paths[500, 20240101] = np.full(31, math.nan)
     given = frame(spark, f"{DAY}, path array<double>", [(*day, path.tolist()) for day, path in paths.items()])
+    return paths, given
+
+
+def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(walks):
+    paths, given = walks
     slacks = [0, 0.2, SLACK]
     results = in_parallel(lambda slack: rows_of(nearest_earlier(given, slack=slack, cell_size=24)), slacks)
     for slack, found in zip(slacks, results):
@@ -120,6 +127,11 @@ def test_similar_days_keep_their_bound_with_copies_and_a_crowded_date(spark):
     assert default.sum() <= 1.01 * exact.sum()
 
 
+def test_the_exact_search_stays_exact_through_several_levels_of_cells(walks):
+    paths, given = walks
+    assert_within(rows_of(nearest_earlier(given, slack=0, cell_size=24, fan_out=4)), paths, 1)
+
+
 def test_similar_days_from_bars(spark, data_root, odd_dir, empty_dir):
     folders = [str(data_root / "sf0.01"), odd_dir, empty_dir]
     for folder, found in zip(
