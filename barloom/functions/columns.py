@@ -28,6 +28,11 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
     return label
 
 
+def int_array(numbers: Iterable[int]) -> Column:
+    """A literal array, sent to Spark as one text because it may be long."""
+    return F.split(F.lit(" ".join(map(str, numbers))), " ").cast("array<int>")
+
+
 def named(columns: Mapping[str, Column], prefix: str = "") -> list[Column]:
     return [column.alias(prefix + name) for name, column in columns.items()]
 

@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barloom.functions.numeric import as_column, floor_div
+from barloom.functions.numeric import as_column, clamp, floor_div
 from barloom.specs import DAY_MINUTES, EXCHANGE_ZONE, TRADING_DAY
 
 DAY_SECONDS = DAY_MINUTES * 60
@@ -68,3 +68,9 @@ def calendar_date(number: Column | str) -> Column:
     year, month, day = floor_div(number, 10_000).cast("int"), (floor_div(number, 100) % 100).cast("int"), number % 100
     midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
     return F.when(year.between(1, 9999), midnight.cast("date"))
+
+
+def likely_date(instant: Column | str, days_later: int = 0) -> Column:
+    """The UTC date of an instant as YYYYMMDD, which is its trading date or the day before. Years 1 to 9999 at most."""
+    day = clamp(floor_div(instant, DAY_SECONDS), -719_000, 2_932_000) + days_later
+    return date_number(F.date_from_unix_date(day.cast("int")))

@@ -17,6 +17,7 @@ from barloom.operators.joins import days_in_ranges
 from barloom.operators.resample import half_hour_bars, interval_bars
 from barloom.schemas import BARS_N_MINUTES, DATE, DAY_KEY, INSTRUMENT, SESSION_METRICS
 from barloom.sources.parquet import DatedTable
+from barloom.sources.reach import Reach
 from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store
 from barloom.specs import FULL_DAY
@@ -53,13 +54,13 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     be once that is written. ``ranges`` is read twice, so it should be cheap.
     """
     table = store.bars_30m
-    spans, shards = _extent(table, ranges)
-    if not spans:
+    reach = Reach.of(ranges, table)
+    if not reach.spans:
         return RebuildCounts(0, 0)
-    bars = store.bars_1m.scan_dates(spans, shards)
+    bars = reach.scan(store.bars_1m)
     if pending:
         bars = pending.applied_to(bars)
-    stored_days = table.scan_dates(spans, shards).select(DAY_KEY)
+    stored_days = reach.scan(table).select(DAY_KEY)
     ranges = ranges.select(INSTRUMENT, "td_min", "td_max", "import_id")
     with Workspace(store.spark) as workspace:
         any_days = bars.select(DAY_KEY).union(stored_days)
@@ -74,38 +75,31 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
         changes = stored_days.join(days, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, "false AS new").union(
             fresh.selectExpr(*DAY_KEY, "true AS new")
         )
-        deleted, inserted, partitions = changes.agg(
-            F.count_if(~F.col("new")), F.count_if("new"), F.collect_set(table.partition_of())
+        new, partition = F.col("new"), table.partition_of()
+        deleted, inserted, partitions, filled = changes.agg(
+            F.count_if(~new), F.count_if(new), F.collect_set(partition), F.collect_set(F.when(new, partition))
         ).first()
-        table.replace_rows(partitions, days.select(DAY_KEY), fresh)
+        table.replace_rows(partitions, days.select(DAY_KEY), fresh, filled)
     counts = RebuildCounts(deleted, inserted)
     log.info("rebuilt 30-minute bars: %s", counts)
     return counts
 
 
-def _extent(table: DatedTable, ranges: DataFrame) -> tuple[list[tuple[int, int]], set[int]]:
-    """Spans of dates that cover the ranges, at most one per month, and the shards of their instruments."""
-    months = (
-        ranges.dropna(subset=[INSTRUMENT, "td_min", "td_max"])
-        .groupBy(table.month_of("td_min"))
-        .agg(F.min("td_min"), F.max("td_max"), F.collect_set(table.shard_of()))
-        .collect()
-    )
-    return [(first, last) for _, first, last, _ in months], {shard for *_, shards in months for shard in shards}
-
-
 @dataclass(frozen=True)
 class DailyView:
     """A stored table whose rows for an instrument's trading date follow from that day's bars alone.
 
     If the table has a column ``refreshed``, it tells whether a row was recomputed since the last full build.
+    ``covers_every_day`` promises a row for every day with a bar. ``derive`` may use the scratch space that it is given.
     """
 
     table: DatedTable
-    derive: Callable[[DataFrame], DataFrame]
+    derive: Callable[[DataFrame, Workspace], DataFrame]
+    covers_every_day: bool = False
 
     def build(self, bars: DataFrame) -> None:
-        self.table.overwrite(self.derive(bars).withColumn("refreshed", F.lit(False)))
+        with Workspace(self.table.spark) as workspace:
+            self.table.overwrite(self.derive(bars, workspace).withColumn("refreshed", F.lit(False)))
 
     def refresh(self, pending: Upsert) -> None:
         """Recomputes the days that an upsert touches.
@@ -114,18 +108,22 @@ class DailyView:
         changed on, or left.
         """
         days = pending.touched_days()
-        rows = self.derive(pending.bars_afterwards().join(days, DAY_KEY, "left_semi"))
-        self.table.replace_rows(pending.day_partitions, days, rows.withColumn("refreshed", F.lit(True)))
+        filled = pending.receiving_days if self.covers_every_day else ()
+        with Workspace(self.table.spark) as workspace:
+            rows = self.derive(pending.bars_afterwards().join(days, DAY_KEY, "left_semi"), workspace)
+            # Rows that may leave a partition empty are looked at twice.
+            rows = rows if self.covers_every_day else workspace.keep(rows)
+            self.table.replace_rows(pending.day_partitions, days, rows.withColumn("refreshed", F.lit(True)), filled)
 
 
 def half_hour_view(store: Store) -> DailyView:
     """The store's own 30-minute table."""
-    return DailyView(store.bars_30m, half_hour_bars)
+    return DailyView(store.bars_30m, lambda bars, _: half_hour_bars(bars), covers_every_day=True)
 
 
 def session_view(store: Store) -> DailyView:
     """The table ``session_metrics``: one combined bar per overnight or regular session that has bars."""
-    return DailyView(store.dated_table("session_metrics", SESSION_METRICS), _session_metrics)
+    return DailyView(store.dated_table("session_metrics", SESSION_METRICS), lambda bars, _: _session_metrics(bars))
 
 
 def _session_metrics(bars: DataFrame) -> DataFrame:

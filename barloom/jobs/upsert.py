@@ -29,7 +29,8 @@ class Upsert:
     to read. ``replaces`` decides whether a winner displaces a stored bar, and may look at ``stored_stage_id``.
 
     Afterwards ``rows`` are the winners with ``stored_date``, ``was_stored`` and ``replaces``. ``moved_bars`` counts
-    those that change their date, and ``day_partitions`` are where derived tables keep the days that change.
+    those that change their date, and ``day_partitions`` are where derived tables keep the days that change; those in
+    ``receiving_days`` are sure to have bars afterwards. ``digest`` is the same whenever this batch is matched again.
     """
 
     def __init__(
@@ -44,22 +45,25 @@ class Upsert:
         self._table = table
         self._changes = self.rows.where("replaces OR NOT was_stored")
         self._replaced_keys = self.rows.where("replaces").select(BAR_KEY)
-        summary = self._changes.agg(
-            F.expr("coalesce(sum(row_count) FILTER (WHERE NOT replaces), 0) AS inserted"),
+        writes, replacing = F.expr("replaces OR NOT was_stored"), F.col("replaces")
+        summary = self.rows.agg(
+            F.expr("coalesce(sum(row_count) FILTER (WHERE NOT was_stored), 0) AS inserted"),
             F.expr("coalesce(sum(row_count) FILTER (WHERE replaces), 0) AS updated"),
-            F.expr("count_if(NOT replaces) AS new_keys"),
+            F.expr("count_if(NOT was_stored) AS new_keys"),
             F.expr("count_if(replaces) AS replaced_keys"),
-            F.expr(f"count_if(stored_date != {DATE}) AS moved"),
-            F.collect_set(table.partition_of()).alias("receiving"),
-            F.collect_set(table.day_partition_of()).alias("receiving_days"),
-            F.collect_set(F.when(F.col("replaces"), table.partition_of("stored_date"))).alias("losing"),
-            F.collect_set(F.when(F.col("replaces"), table.day_partition_of("stored_date"))).alias("losing_days"),
+            F.expr(f"count_if(replaces AND stored_date != {DATE}) AS moved"),
+            F.bit_xor(F.xxhash64(*BAR_COLUMNS)).alias("digest"),
+            F.collect_set(F.when(writes, table.partition_of())).alias("receiving"),
+            F.collect_set(F.when(writes, table.day_partition_of())).alias("receiving_days"),
+            F.collect_set(F.when(replacing, table.partition_of("stored_date"))).alias("losing"),
+            F.collect_set(F.when(replacing, table.day_partition_of("stored_date"))).alias("losing_days"),
         ).first()
         self.counts = MergeCounts(summary.inserted, summary.updated, summary.new_keys, summary.replaced_keys)
         self.moved_bars: int = summary.moved
-        self.day_partitions = {*summary.receiving_days, *summary.losing_days}
-        self._rewritten = set(summary.losing)
-        self._extended = set(summary.receiving) - self._rewritten
+        self.digest: int | None = summary.digest
+        self.receiving_days = set(summary.receiving_days)
+        self.day_partitions = self.receiving_days.union(summary.losing_days)
+        self.receiving, self._rewritten = set(summary.receiving), set(summary.losing)
 
     def touched_days(self) -> DataFrame:
         """The instrument-days that gain, change or lose a bar. A correction can move a bar to another date."""
@@ -79,6 +83,6 @@ class Upsert:
         """Rewrites only the partitions in which a bar is replaced, and appends to the others."""
         placed = self._changes.withColumn("partition", self._table.partition_of())
         rewritten = is_one_of("partition", self._rewritten)
-        self._table.replace_rows(self._rewritten, self._replaced_keys, placed.where(rewritten))
-        if self._extended:
+        self._table.replace_rows(self._rewritten, self._replaced_keys, placed.where(rewritten), self.receiving)
+        if self.receiving - self._rewritten:
             self._table.append(placed.where(~rewritten))

@@ -13,7 +13,6 @@ from barloom.schemas import INSTANT, INSTRUMENT
 from barloom.sources.scratch import keep
 
 REQUESTS_PER_LANE = 128
-MAX_BROADCAST_DAYS = 1_000_000
 
 
 def days_in_ranges(
@@ -53,11 +52,10 @@ def fanned_out(bars: DataFrame, requests: DataFrame, day_key: Sequence[str], req
 def near_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored bars that could share a key with the batch: those of its instruments and UTC days.
 
-    This filters the scan, so that a join by key need not shuffle the whole store. The days are counted first, and a
-    batch with too many to broadcast gets all bars.
+    The batch's first and last instant reach the scan. Its days are written first, so that Spark knows their size and
+    broadcasts them while they are few.
     """
     utc_day = floor_div(INSTANT, DAY_SECONDS).alias("utc_day")
-    days = keep(batch.select(INSTRUMENT, utc_day).distinct())
-    if days.count() > MAX_BROADCAST_DAYS:
-        return stored
-    return stored.select("*", utc_day).join(F.broadcast(days), days.columns, "left_semi").select(stored.columns)
+    days = keep(batch.groupBy(INSTRUMENT, utc_day).agg(F.min(INSTANT).alias("first"), F.max(INSTANT).alias("last")))
+    bounded = stored.where(F.col(INSTANT).between(*days.agg(F.min("first"), F.max("last")).first()))
+    return bounded.select("*", utc_day).join(days, [INSTRUMENT, "utc_day"], "left_semi").select(stored.columns)

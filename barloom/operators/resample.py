@@ -39,9 +39,14 @@ def buckets(bars: DataFrame, minutes: int = PERIOD_MINUTES) -> DataFrame:
 
 
 def half_hour_bars(bars: DataFrame) -> DataFrame:
-    """30-minute bars labelled with session, period and letter. Partial and out-of-session ones are kept."""
+    """30-minute bars labelled with session, period and letter, and with their ``last_bar_utc``.
+
+    Partial buckets and those outside the sessions are kept.
+    """
     labelled = with_session_labels(buckets(bars), BUCKET_MINUTE)
-    return labelled.withColumn("derived_from_import_id", F.lit(None).cast("bigint")).select(BARS_30M.fieldNames())
+    return labelled.withColumn("derived_from_import_id", F.lit(None).cast("bigint")).select(
+        *BARS_30M.fieldNames(), "last_bar_utc"
+    )
 
 
 def with_session_labels(rows: DataFrame, minute: str) -> DataFrame:

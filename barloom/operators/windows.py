@@ -13,7 +13,7 @@ from barloom.functions.columns import named
 from barloom.functions.coverage import Coverage, exclusion_reason
 from barloom.functions.ohlc import combined_bar, over_rows
 from barloom.functions.sessions import in_window, period_in
-from barloom.operators.resample import BUCKET_MINUTE, buckets, half_hour_bars, with_session_labels
+from barloom.operators.resample import BUCKET_MINUTE, half_hour_bars
 from barloom.schemas import DATE, DAY_KEY, INSTANT, INSTRUMENT, MINUTE, VALUES
 from barloom.specs import IntradayWindow
 
@@ -22,10 +22,27 @@ ONE_MINUTE, HALF_HOUR = "1m", "30m"
 
 @dataclass(frozen=True)
 class Market:
-    """The bars under study. With ``bars_30m``, a run whose windows all fit half hours reads thirty times less."""
+    """The bars under study. With ``bars_30m``, a run whose windows all fit half hours reads thirty times less.
+
+    Bars before ``first_date`` are only there to give the first days under study their day before.
+    """
 
     bars_1m: DataFrame
     bars_30m: DataFrame | None = None
+    first_date: int | None = None
+
+    def where(self, condition: Column) -> Market:
+        """This market, narrowed by a condition on instrument and trading date."""
+        half_hours = None if self.bars_30m is None else self.bars_30m.where(condition)
+        return replace(self, bars_1m=self.bars_1m.where(condition), bars_30m=half_hours)
+
+    def under_study(self, rows: DataFrame) -> DataFrame:
+        """The rows from ``first_date`` on."""
+        return rows if self.first_date is None else rows.where(F.col(DATE) >= self.first_date)
+
+    def days(self) -> DataFrame:
+        """The instruments and trading dates that have bars, from the smaller table."""
+        return (self.bars_1m if self.bars_30m is None else self.bars_30m).select(DAY_KEY).distinct()
 
     def half_hours(self) -> DataFrame:
         """The session-labelled 30-minute bars: the stored ones, or else derived on the fly."""
@@ -33,9 +50,7 @@ class Market:
 
     def with_half_hours(self) -> Market:
         """This market with 30-minute bars, derived on the fly if none are stored."""
-        if self.bars_30m is not None:
-            return self
-        return replace(self, bars_30m=with_session_labels(buckets(self.bars_1m), BUCKET_MINUTE))
+        return replace(self, bars_30m=self.half_hours())
 
     def resolution(self, windows: Iterable[IntradayWindow]) -> str:
         """The one resolution at which a run over these windows is answered."""
@@ -49,8 +64,8 @@ class Market:
         if resolution == ONE_MINUTE:
             bars, minute, first, last, count = self.bars_1m, MINUTE, INSTANT, INSTANT, "1"
         else:
-            bars, minute, first, count = self.bars_30m, BUCKET_MINUTE, "bucket_start_utc", "bar_count_1m"
-            last = "last_bar_utc" if "last_bar_utc" in bars.columns else first
+            bars, minute, count = self.bars_30m, BUCKET_MINUTE, "bar_count_1m"
+            first, last = "bucket_start_utc", "last_bar_utc"
         return bars.selectExpr(
             *DAY_KEY,
             f"{minute} AS {MINUTE}",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import merge
-from barloom.operators.joins import near_batch
 from barloom.schemas import BAR_KEY
 from barloom.sources.tables import Tables
 
@@ -42,7 +41,7 @@ def _valid_rows(tables: Tables) -> DataFrame:
 
 
 def _stored_nearby(tables: Tables) -> DataFrame:
-    return near_batch(tables["bars_1m"], tables["staged_bars"])
+    return tables.bars_near(tables["staged_bars"])
 
 
 def _keys(tables: Tables, how: str) -> DataFrame:

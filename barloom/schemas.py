@@ -57,6 +57,8 @@ IMPORTS = schema(
     status=STRING,
     error_summary=STRING,
 )
+RUN_COUNTS = ["row_count_read", "row_count_rejected", "row_count_inserted", "row_count_updated"]
+RUN_BOUNDS = ["ts_min_utc", "ts_max_utc"]
 BARS_1M = schema(**_BAR)
 BARS_30M = schema(
     **_BUCKET,
@@ -95,6 +97,16 @@ ANALYSIS_REQUESTS = schema(
     y_tol=DOUBLE,
     rolling_length_days=INT,
 )
+GAP_REQUESTS = schema(
+    gap_request_id=BIGINT,
+    instrument_id=BIGINT,
+    start_date=INT,
+    end_date=INT,
+    **{f"{window}_{bound}": INT for window in ("close", "open", "fill_a", "fill_b") for bound in ("start", "end")},
+    policy_mode=STRING,
+    x_tol=DOUBLE,
+    y_tol=DOUBLE,
+)
 CHART_REQUESTS = schema(
     chart_id=BIGINT,
     instrument_id=BIGINT,
@@ -108,19 +120,9 @@ WINDOW_SPECS = schema(window_id=BIGINT, window_name=STRING, start_minute_ct=INT,
 MARKET_CALENDAR = schema(trading_date_ct_int=INT, day_kind=STRING, last_minute_ct=INT, note=STRING)
 
 # What imports and merges keep beside the audit.
-FILE_OUTCOMES = schema(
-    file_id=BIGINT,
-    import_id=BIGINT,
-    status=STRING,
-    error_code=STRING,
-    error_summary=STRING,
-    row_count_read=BIGINT,
-    row_count_rejected=BIGINT,
-    row_count_inserted=BIGINT,
-    row_count_updated=BIGINT,
-    ts_min_utc=BIGINT,
-    ts_max_utc=BIGINT,
-)
+_OUTCOME = {"status": STRING, "error_summary": STRING} | dict.fromkeys(["import_id", *RUN_COUNTS, *RUN_BOUNDS], BIGINT)
+FILE_OUTCOMES = schema(file_id=BIGINT, source_hash=STRING, error_code=STRING, **_OUTCOME)
+BATCH_OUTCOMES = schema(rows_digest=BIGINT, **_OUTCOME)
 REJECTED_LINES = schema(file_id=BIGINT, line_no=BIGINT, reject_reason=STRING, line_text=STRING)
 REJECTED_BARS = schema(stage_id=BIGINT, **_BAR, staged_at_utc=BIGINT, reject_reason=STRING)
 

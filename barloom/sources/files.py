@@ -32,11 +32,24 @@ class Location:
         return self.file_system.makeQualified(self.path).toUri().getPath()
 
     def child_names(self) -> list[str]:
-        return [child.getPath().getName() for child in self.file_system.listStatus(self.path)]
+        """Joined within the JVM, since a folder may have thousands of entries and every call into it takes time."""
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.path))
+        if not len(paths):
+            return []
+        listed = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        folder = paths[0].toString().rpartition("/")[0]
+        return f",{listed}".split(f",{folder}/")[1:]
 
     def size_in_bytes(self) -> int:
         return self.file_system.getContentSummary(self.path).getLength()
 
+    def copy_to(self, target: Location) -> None:
+        """Streams a file or folder to a new place. Local checksum files are left out: not every name can have one."""
+        source = self.file_system.getRawFileSystem() if self.file_system.getScheme() == "file" else self.file_system
+        files, settings = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil"), source.getConf()
+        files.copy(source, self.path, target.file_system, target.path, False, settings)
+
     def read_text(self) -> str:
         stream = self.file_system.open(self.path)
         try:

@@ -1,27 +1,26 @@
-"""Parquet tables with a declared schema: plain, append-only, and partitioned by trading month."""
+"""Parquet tables with a declared schema: plain, append-only, replaced as a whole, and partitioned by trading day."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.numeric import clamp, floor_div
-from barloom.schemas import BAR_KEY, BARS_1M, BIGINT, DATE, INSTANT, INSTRUMENT, INT, schema
+from barloom.functions.trading_time import likely_date
+from barloom.schemas import BAR_KEY, BARS_1M, BIGINT, DATE, IMPORTS, INSTANT, INSTRUMENT, INT, RUN_COUNTS, schema
 from barloom.sources.files import Location
+from barloom.sources.scratch import Workspace
 
-MONTH, SHARD = "trading_month", "shard"
-MAX_SHARDS = 4096
-FIRST_MONTH, LAST_MONTH, ODD_MONTH = 190001, 219912, 0
+DAY, SHARD = "trading_day", "shard"
+MAX_SHARDS = 256
+FIRST_DAY, LAST_DAY, ODD_DAY = 19000101, 21991231, 0
 
-_MEAN_MONTH_SECONDS = 2_629_746
 _SMALL_FILE = 8 * 2**20
 _NO_COLUMNS = schema()
-_PARTITION_FOLDER = re.compile(rf"/{MONTH}=(\d+)/{SHARD}=(\d+)/[^/]+$")
+_PARTITION = f"bigint({DAY}) * {MAX_SHARDS} + {SHARD}"
 
 
 def is_one_of(expression: str, numbers: Collection[int]) -> Column:
@@ -102,21 +101,63 @@ class Log(Table):
         """The rows as first written, without a revision. For what revisions never change, this saves a shuffle."""
         return self.scan().where("revision IS NULL")
 
-    def current(self) -> DataFrame:
-        """The latest row of each key, with its bookkeeping columns."""
+    def current(self, among: DataFrame | None = None) -> DataFrame:
+        """The latest row of each key, or of the keys ``among`` some rows, with its bookkeeping columns."""
+        rows = self.scan() if among is None else self.scan().join(among, list(self._key), "left_semi")
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc_nulls_last("revision"))
-        return self.scan().withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
+        return rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
     def read(self) -> DataFrame:
         return self.current().selectExpr(self.columns.fieldNames())
 
 
+class AuditLog(Log):
+    """The import runs. Their declared 32-bit counts stop at the largest value; ``exact`` gives the true ones."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        bookkeeping = schema(file_id=BIGINT, **{f"exact_{name}": BIGINT for name in RUN_COUNTS})
+        super().__init__(spark, path, IMPORTS, ["import_id"], bookkeeping)
+
+    def exact(self, among: DataFrame | None = None) -> DataFrame:
+        """``current``, with counts of 64 bits."""
+        counts = {name: F.col(f"exact_{name}") for name in RUN_COUNTS}
+        return self.current(among).withColumns(counts).drop(*(f"exact_{name}" for name in RUN_COUNTS))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        exact = {f"exact_{name}": F.col(name) for name in RUN_COUNTS}
+        narrow = {name: F.when(F.col(name) >= 2**31, 2**31 - 1).otherwise(F.col(name)) for name in RUN_COUNTS}
+        return super()._conformed(rows.withColumns(exact | narrow))
+
+
+class Report:
+    """A table that every run replaces as a whole. Each edition is a new folder, so a reader never sees half of one."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Makes ``rows`` the current edition and returns them as stored."""
+        folder = f"{self.path}/edition={max(self._editions(), default=0) + 1}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The latest edition that was written completely."""
+        for edition in sorted(self._editions(), reverse=True):
+            if Location(self.spark, f"{self.path}/edition={edition}/_SUCCESS").exists():
+                return self.spark.read.parquet(f"{self.path}/edition={edition}")
+        raise FileNotFoundError(f"{self.path} has not been published yet")
+
+    def _editions(self) -> list[int]:
+        return _folder_numbers(Location(self.spark, self.path), "edition")
+
+
 class DatedTable(Table):
-    """Rows of instruments and trading dates, partitioned by trading month and a hash shard of the instrument.
+    """Rows of instruments and trading dates, partitioned by trading day and a hash shard of the instrument.
 
-    A partition per instrument would mean millions of tiny folders for one-day series, while months alone would make
-    the backfill of one symbol rewrite everything. Dates outside 1900-2199 share one month, so a table has at most
-    3,601 times ``shards`` partitions, and jobs may collect the numbers of those they touch.
+    A partition per instrument would mean millions of tiny folders for one-day series, while days alone would make the
+    backfill of one symbol rewrite everything. Dates that are none of 1900-2199 share one odd day, so the calendar
+    bounds the partitions, and jobs may collect the numbers of those they touch.
     """
 
     def __init__(
@@ -130,142 +171,153 @@ class DatedTable(Table):
     ) -> None:
         super().__init__(spark, path, columns, bookkeeping)
         self._shards, self._order = shards, order
-        self._scanned = StructType([*self._stored, *schema(trading_month=INT, shard=INT)])
+        self._scanned = StructType([*self._stored, *schema(trading_day=INT, shard=INT)])
 
-    def month_of(self, date: str = DATE) -> Column:
-        """The month that a row is filed under, given the column of its date."""
-        real = f"{date} div 100 BETWEEN {FIRST_MONTH} AND {LAST_MONTH} AND {date} div 100 % 100 BETWEEN 1 AND 12"
-        return F.expr(f"int(if({real}, {date} div 100, {ODD_MONTH}))")
+    def day_of(self, date: str = DATE) -> Column:
+        """The day that a row is filed under, given the column of its date."""
+        real = (
+            f"{date} BETWEEN {FIRST_DAY} AND {LAST_DAY} AND {date} div 100 % 100 BETWEEN 1 AND 12"
+            f" AND {date} % 100 BETWEEN 1 AND 31"
+        )
+        return F.expr(f"int(if({real}, {date}, {ODD_DAY}))")
 
     def shard_of(self) -> Column:
         return F.expr(f"int(pmod(xxhash64(bigint({INSTRUMENT})), {self._shards}))")
 
     def partition_of(self, date: str = DATE) -> Column:
         """The number of the partition that holds a row's instrument on the date in column ``date``."""
-        return self.month_of(date) * MAX_SHARDS + self.shard_of()
+        return self._numbered(self.day_of(date))
 
     def create(self) -> None:
         if not self.exists():
-            self._no_rows(self._stored).write.parquet(self._folder(ODD_MONTH * MAX_SHARDS))
-
-    def scan(self, months: Collection[int] | None = None) -> DataFrame:
-        """All stored columns. With ``months``, the folders of other months are not even listed."""
-        folders = [self.path] if self.exists() else []
-        if folders and months is not None:
-            wanted = {f"{MONTH}={month}" for month in months}
-            folders = [f"{self.path}/{name}" for name in self._location.child_names() if name in wanted]
+            self._no_rows(self._stored).write.parquet(self._folder(ODD_DAY * MAX_SHARDS))
+
+    def scan(self, days: Collection[int] | None = None) -> DataFrame:
+        """All stored columns. With ``days``, the folders of other days are not even listed."""
+        if days is None:
+            folders = [self.path] if self.exists() else []
+        else:
+            folders = [f"{self.path}/{DAY}={day}" for day in self._days() if day in days]
         if not folders:
             return self._no_rows(self._scanned)
         return self.spark.read.schema(self._scanned).option("basePath", self.path).parquet(*folders)
 
-    def scan_dates(
-        self, spans: Iterable[tuple[int | None, int | None]], shards: Collection[int] | None = None
-    ) -> DataFrame:
-        """The partitions of ``shards`` that can hold any of these inclusive, possibly open, spans of trading dates."""
-        months = {ODD_MONTH}
-        for first, last in spans:
-            low = FIRST_MONTH if first is None else max(first // 100, FIRST_MONTH)
-            high = LAST_MONTH if last is None else min(last // 100, LAST_MONTH)
-            months.update(range(low, high + 1))
-        rows = self.scan(months)
-        return rows if shards is None else rows.where(is_one_of(SHARD, shards))
-
     def scan_partitions(self, partitions: Collection[int]) -> DataFrame:
-        months = {partition // MAX_SHARDS for partition in partitions}
-        return self.scan(months).where(is_one_of(f"{MONTH} * {MAX_SHARDS} + {SHARD}", partitions))
+        return self.scan({partition // MAX_SHARDS for partition in partitions}).where(is_one_of(_PARTITION, partitions))
+
+    def scan_spans(self, spans: Iterable[tuple[int, int, int]]) -> DataFrame:
+        """Just the partitions that can hold rows of these spans: each a shard and its first and last trading date."""
+        days, partitions, covered = self._days(), set(), {}
+        for shard, first, last in sorted(spans):
+            begin, end = max(bisect_left(days, first), covered.get(shard, 0)), bisect_right(days, last)
+            partitions.update(day * MAX_SHARDS + shard for day in (ODD_DAY, *days[begin:end]))
+            covered[shard] = max(covered.get(shard, 0), end)
+        return self.scan_partitions(partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Makes ``rows`` the whole table. If the job fails, the old rows are still there."""
-        self.replace_partitions(self._file_counts(), rows)
+        if self._days() and (stored := _distinct_values(self.scan(), F.expr(_PARTITION))):
+            with Workspace(self.spark) as workspace:
+                self.replace_partitions(workspace.keep(rows), doubtful=stored)
+        else:
+            self.replace_partitions(rows)
 
-    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Makes ``rows`` the whole content of ``partitions``. They may be computed from those same partitions.
+    def replace_partitions(self, rows: DataFrame, doubtful: Collection[int] = ()) -> None:
+        """Makes ``rows`` the whole content of their partitions. They may be computed from those same partitions.
 
-        Spark swaps a partition in only after all tasks have succeeded, and only if it has rows. A partition that
-        still holds its old files afterwards has therefore lost its last row, and is replaced by an empty one.
+        Spark swaps a partition in only after all tasks have succeeded, and only if it has rows. So the caller names the
+        ``doubtful`` partitions, which are replaced too but may get no row, and those that get none are emptied.
         """
-        months = {partition // MAX_SHARDS for partition in partitions}
-        old_files = set(self.scan(months).inputFiles())
+        days = set(self._days()) if doubtful else ()
+        if emptied := {partition for partition in doubtful if partition // MAX_SHARDS in days}:
+            emptied -= _distinct_values(rows, self.partition_of())
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        untouched = old_files and old_files.intersection(self.scan(months).inputFiles())
-        for partition in {_partition_of_file(name) for name in untouched}.intersection(partitions):
+        for partition in emptied:
             self._no_rows(self._stored).write.mode("overwrite").parquet(self._folder(partition))
 
-    def replace_rows(self, partitions: Collection[int], outdated: DataFrame, rows: DataFrame) -> None:
-        """Within ``partitions``, drops the rows that match a row of ``outdated`` in its columns, and adds ``rows``."""
+    def replace_rows(
+        self, partitions: Collection[int], outdated: DataFrame, rows: DataFrame, filled: Collection[int] = ()
+    ) -> None:
+        """Within ``partitions``, drops the rows that match a row of ``outdated`` in its columns, and adds ``rows``.
+
+        Naming the partitions that ``rows`` are known to have ``filled`` saves looking for emptied ones.
+        """
         if partitions:
             others = self.scan_partitions(partitions).join(outdated, outdated.columns, "left_anti")
-            self.replace_partitions(partitions, self._conformed(others).union(self._conformed(rows)))
+            content = self._conformed(others).union(self._conformed(rows))
+            self.replace_partitions(content, doubtful=set(partitions).difference(filled))
 
-    def compact(self, max_files: int = 16) -> int:
+    def compact(self, max_files: int = 16, among: Collection[int] | None = None) -> int:
         """Rewrites the partitions that have more than ``max_files`` files, of small mean size; returns how many."""
-        crowded = [
-            partition
-            for partition, files in self._file_counts().items()
-            if files > max_files and Location(self.spark, self._folder(partition)).size_in_bytes() < files * _SMALL_FILE
-        ]
-        if crowded:
-            self.replace_partitions(crowded, self.scan_partitions(crowded))
+        rows = self.scan() if among is None else self.scan_partitions(among)
+        if rows.isEmpty():
+            return 0
+        files = rows.selectExpr(f"{_PARTITION} AS number", "_metadata.file_name", "_metadata.file_size").distinct()
+        sizes = files.groupBy("number").agg(F.count("*").alias("files"), F.avg("file_size").alias("size"))
+        if crowded := _distinct_values(sizes.where(f"files > {max_files} AND size < {_SMALL_FILE}"), F.col("number")):
+            self.replace_partitions(self.scan_partitions(crowded))
         return len(crowded)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # A rebalance, unlike a repartition, spreads a hot partition over many tasks and packs small ones together.
-        placed = self._conformed(rows).withColumns({MONTH: self.month_of(), SHARD: self.shard_of()})
-        ordered = placed.hint("rebalance", MONTH, SHARD).sortWithinPartitions(MONTH, SHARD, *self._order)
-        return ordered.write.partitionBy(MONTH, SHARD).option("compression", "zstd")
+        placed = self._conformed(rows).withColumns({DAY: self.day_of(), SHARD: self.shard_of()})
+        ordered = placed.hint("rebalance", DAY, SHARD).sortWithinPartitions(DAY, SHARD, *self._order)
+        return ordered.write.partitionBy(DAY, SHARD).option("compression", "zstd")
+
+    def _days(self) -> list[int]:
+        return _folder_numbers(self._location, DAY)
 
-    def _file_counts(self) -> Counter[int]:
-        return Counter(map(_partition_of_file, self.scan().inputFiles()))
+    def _numbered(self, day: Column) -> Column:
+        return day.cast("bigint") * MAX_SHARDS + self.shard_of()
 
     def _folder(self, partition: int) -> str:
-        month, shard = divmod(partition, MAX_SHARDS)
-        return f"{self.path}/{MONTH}={month}/{SHARD}={shard}"
+        day, shard = divmod(partition, MAX_SHARDS)
+        return f"{self.path}/{DAY}={day}/{SHARD}={shard}"
 
 
 class BarTable(DatedTable):
     """The 1-minute bars, which are looked up both by trading date and by key.
 
-    Nothing forces a bar's date to agree with its instant, so a key could be in any month. This table files a bar whose
-    date is more than a month off under the odd month. Either kind of lookup then needs only a few months, however long
-    the history is. A bar from the live feed also keeps its ``stage_id``, so that an older version cannot replace it.
+    Nothing forces a bar's date to agree with its instant, so a key could be on any day. This table files a bar whose
+    date is more than a day off its UTC date under the odd day. Either kind of lookup then needs only a few days,
+    however long the history is. A bar from the live feed also keeps its ``stage_id``, so that an older version cannot
+    replace it.
     """
 
     def __init__(self, spark: SparkSession, path: str, shards: int) -> None:
         super().__init__(spark, path, BARS_1M, shards, BAR_KEY, schema(stage_id=BIGINT))
+        self._plausible_dates = [likely_date(INSTANT, days_later) for days_later in (0, 1, -1)]
 
-    def month_of(self, date: str = DATE) -> Column:
-        stated = F.expr(f"{date} div 10000 * 12 + {date} div 100 % 100 - 1")
-        return F.when(F.abs(stated - _month_count_of_instant()) <= 1, super().month_of(date)).otherwise(ODD_MONTH)
+    def day_of(self, date: str = DATE) -> Column:
+        return F.when(F.col(date).isin(*self._plausible_dates), super().day_of(date)).otherwise(ODD_DAY)
 
     def day_partition_of(self, date: str = DATE) -> Column:
         """The partition that a bar's day has in the tables derived from this one."""
-        return super().month_of(date) * MAX_SHARDS + self.shard_of()
+        return self._numbered(super().day_of(date))
 
     def scan_days(self, day_partitions: Collection[int]) -> DataFrame:
         """The partitions that can hold bars of the days in ``day_partitions``."""
-        odd = {ODD_MONTH * MAX_SHARDS + partition % MAX_SHARDS for partition in day_partitions}
+        odd = {ODD_DAY * MAX_SHARDS + partition % MAX_SHARDS for partition in day_partitions}
         return self.scan_partitions(odd.union(day_partitions))
 
+    def scan_near(self, keys: DataFrame) -> DataFrame:
+        """The partitions that can hold these keys, between their first and last instant."""
+        if not self.exists():
+            return self.scan()
+        places = [F.collect_set(self._numbered(date)) for date in self._plausible_dates]
+        first, last, *partitions = keys.select(BAR_KEY).dropna().agg(F.min(INSTANT), F.max(INSTANT), *places).first()
+        return self.scan_days(set().union(*partitions)).where(F.col(INSTANT).between(first, last))
+
     def scan_keys(self, keys: DataFrame) -> DataFrame:
         """The stored bars that have one of these keys. Few keys are broadcast, and then no bar is shuffled."""
-        keys = keys.select(BAR_KEY).dropna()
-        month_count = clamp(_month_count_of_instant(), FIRST_MONTH // 100 * 12, LAST_MONTH // 100 * 12 + 12)
-        reach = keys.agg(F.collect_set(month_count * MAX_SHARDS + self.shard_of()), F.min(INSTANT), F.max(INSTANT))
-        places, first, last = reach.first() if self.exists() else ([], None, None)
-        partitions = set()
-        for place in places:
-            months, shard = divmod(place, MAX_SHARDS)
-            for year, month in (divmod(months + step, 12) for step in (-1, 0, 1)):
-                partitions.add((year * 100 + month + 1) * MAX_SHARDS + shard)
-        nearby = self.scan_days(partitions).where(F.col(INSTANT).between(first, last))
-        return nearby.join(keys.distinct(), BAR_KEY, "left_semi")
-
-
-def _month_count_of_instant() -> Column:
-    """The months from year 0 to a bar's instant. Months of mean length put each boundary within three days."""
-    return floor_div(INSTANT, _MEAN_MONTH_SECONDS) + 1970 * 12
-
-
-def _partition_of_file(name: str) -> int:
-    month, shard = _PARTITION_FOLDER.search(name).groups()
-    return int(month) * MAX_SHARDS + int(shard)
+        return self.scan_near(keys).join(keys.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
+
+
+def _folder_numbers(folder: Location, name: str) -> list[int]:
+    """The numbers N, ascending, of the subfolders ``<name>=N``."""
+    children = folder.child_names() if folder.exists() else []
+    return sorted(int(child.removeprefix(f"{name}=")) for child in children if child.startswith(f"{name}="))
+
+
+def _distinct_values(rows: DataFrame, value: Column) -> set[int]:
+    return {row[0] for row in rows.select(value).distinct().collect()}

@@ -17,18 +17,18 @@ from pyspark.sql.types import StructType
 from barloom import schemas
 from barloom.schemas import BAR_KEY, BIGINT, DAY_KEY, INSTRUMENT, schema
 from barloom.sources.files import Location
-from barloom.sources.parquet import MAX_SHARDS, BarTable, DatedTable, Log, Table
+from barloom.sources.parquet import DAY, MAX_SHARDS, AuditLog, BarTable, DatedTable, Log, Report, Table
 
-DEFAULT_SHARDS = 16
+DEFAULT_SHARDS = 4
 
 _LAYOUT_FILE = "_layout.json"
 _HALF_HOURS_FILE = "_bars_30m_state"
 _CURRENT, _BEHIND = "current", "behind"
-_BYTES_PER_SHARD = 128 * 2**30
+_BYTES_PER_SHARD = 2**40
 
 
 def shards_for(table_bytes: int) -> int:
-    """A shard count that gives partitions of about half a gigabyte for twenty years of bars of this size."""
+    """A shard count that gives partitions of about 200 MB for twenty years of bars of this size."""
     return min(max(math.ceil(table_bytes / _BYTES_PER_SHARD), 1), MAX_SHARDS)
 
 
@@ -41,11 +41,20 @@ class Store:
         self.shards = self._settle_layout(shards)
 
         self.instruments = Table(spark, self.path("instruments"), schemas.INSTRUMENTS)
-        self.imports = Log(spark, self.path("imports"), schemas.IMPORTS, ["import_id"], schema(file_id=BIGINT))
+        self.imports = AuditLog(spark, self.path("imports"))
         self.bars_1m = BarTable(spark, self.path("bars_1m"), self.shards)
-        self.bars_30m = self.dated_table("bars_30m", schemas.BARS_30M, [INSTRUMENT, "bucket_start_utc"])
+        # Buckets can overlap in time, so only their last instants tell which of them closes a window.
+        self.bars_30m = DatedTable(
+            spark,
+            self.path("bars_30m"),
+            schemas.BARS_30M,
+            self.shards,
+            order=[INSTRUMENT, "bucket_start_utc"],
+            bookkeeping=schema(last_bar_utc=BIGINT),
+        )
 
         self.file_outcomes = Table(spark, self.path("file_outcomes"), schemas.FILE_OUTCOMES)
+        self.batch_outcomes = Table(spark, self.path("batch_outcomes"), schemas.BATCH_OUTCOMES)
         self.rejected_lines = Log(spark, self.path("rejected_lines"), schemas.REJECTED_LINES, ["file_id", "line_no"])
         self.rejected_bars = Log(spark, self.path("rejected_bars"), schemas.REJECTED_BARS, schemas.REJECTED_BARS.names)
 
@@ -69,6 +78,10 @@ class Store:
         """A table of this store that is partitioned like its bars."""
         return DatedTable(self.spark, self.path(name), columns, self.shards, order)
 
+    def report(self, name: str) -> Report:
+        """A table of this store that each run replaces."""
+        return Report(self.spark, self.path(name))
+
     def create_tables(self) -> Store:
         """Creates the four core tables where they are absent. Existing ones are not touched."""
         for table in self.core_tables.values():
@@ -91,10 +104,13 @@ class Store:
         self._half_hours_state.write_text(_CURRENT if current else _BEHIND)
 
     @contextmanager
-    def half_hours_catching_up(self, job: str) -> Iterator[None]:
-        """Marks ``bars_30m`` as behind until ``job`` has written bars and rebuilt it, be it after a restart."""
+    def half_hours_catching_up(self, job: str, rebuilds: bool = True) -> Iterator[None]:
+        """Marks ``bars_30m`` as behind until ``job`` has written bars and rebuilt it, be it after a restart.
+
+        It stays behind if the job ``rebuilds`` nothing, or if another job was stopped and never finished.
+        """
         waiting = f"waiting for {job}"
-        ends_current = self._half_hours_state.read_text() in (_CURRENT, waiting)
+        ends_current = rebuilds and self._half_hours_state.read_text() in (_CURRENT, waiting)
         self._half_hours_state.write_text(waiting if ends_current else _BEHIND)
         yield
         self.mark_half_hours(current=ends_current)
@@ -102,7 +118,10 @@ class Store:
     def _settle_layout(self, shards: int) -> int:
         layout = Location(self.spark, self.path(_LAYOUT_FILE))
         if layout.exists():
-            return json.loads(layout.read_text())["shards"]
+            settled = json.loads(layout.read_text())
+            if settled.get("partitions") != DAY:
+                raise ValueError(f"{self.location} is not partitioned by day; load its tables into a new store")
+            return settled["shards"]
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"a store has 1 to {MAX_SHARDS} shards, not {shards}")
         # Jobs replace the contents of a store's tables, so a store must never adopt folders that are not its own.
@@ -110,5 +129,5 @@ class Store:
         if folder.exists() and any("." not in name and name != _HALF_HOURS_FILE for name in folder.child_names()):
             raise ValueError(f"{self.location} is no store, and holds entries that could be taken for its tables")
         self.mark_half_hours(current=True)
-        layout.write_text(json.dumps({"shards": shards}))
+        layout.write_text(json.dumps({"partitions": DAY, "shards": shards}))
         return shards

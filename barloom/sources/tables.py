@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom import schemas
+from barloom.functions.trading_time import calendar_date, date_number, likely_date
+from barloom.operators.joins import near_batch
 from barloom.operators.windows import Market
-from barloom.schemas import DATE, INSTRUMENT
+from barloom.schemas import BAR_COLUMNS, DATE, INSTANT, INSTRUMENT
 from barloom.sources.files import Location, spread
-from barloom.sources.parquet import is_one_of
-from barloom.sources.scratch import Workspace
+from barloom.sources.parquet import ODD_DAY, is_one_of
+from barloom.sources.reach import Reach
+from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store, shards_for
 from barloom.specs import EVERYTHING, Scope
 
@@ -25,11 +30,15 @@ SCHEMAS = {
     "import_files": schemas.IMPORT_FILES,
     "import_lines": schemas.IMPORT_LINES,
     "analysis_requests": schemas.ANALYSIS_REQUESTS,
+    "gap_requests": schemas.GAP_REQUESTS,
     "chart_requests": schemas.CHART_REQUESTS,
     "window_specs": schemas.WINDOW_SPECS,
     "market_calendar": schemas.MARKET_CALENDAR,
 }
 
+_NO_EARLIER, _NO_LATER = -(2**31), 2**31 - 1
+# Nearly every day's predecessor lies within this many calendar days.
+_LOOK_BACK_DAYS = 7
 
 
 class Tables:
@@ -39,6 +48,8 @@ class Tables:
         self.spark, self.folder = spark, str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._store and name == "imports":
+            return self._store.imports.exact().select(schemas.IMPORTS.fieldNames())
         if self._store and name in self._store.core_tables:
             return self._store.core_tables[name].read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
@@ -49,22 +60,71 @@ class Tables:
 
     def market(self, scope: Scope = EVERYTHING) -> Market:
         """The bars within ``scope``, at every resolution that the folder holds."""
-        ids, shards = self._look_up(scope)
-
-        def narrowed(name: str) -> DataFrame:
-            if self._store:
-                rows = self._store.core_tables[name].scan_dates([(scope.start_date, scope.end_date)], shards)
-            else:
-                rows = self[name]
-            if ids is not None:
-                rows = rows.where(is_one_of(INSTRUMENT, ids))
-            if scope.start_date is not None:
-                rows = rows.where(F.col(DATE) >= scope.start_date)
-            if scope.end_date is not None:
-                rows = rows.where(F.col(DATE) <= scope.end_date)
-            return rows
-
-        return Market(narrowed("bars_1m"), narrowed("bars_30m") if self._has_half_hours() else None)
+        first = _NO_EARLIER if scope.start_date is None else scope.start_date
+        market = self._market_of(scope, [(first, _NO_LATER if scope.end_date is None else scope.end_date)])
+        return market if scope.start_date is None else market.where(F.col(DATE) >= first)
+
+    def market_with_eve(self, scope: Scope = EVERYTHING) -> Market:
+        """``market`` plus each instrument's last earlier day, for analyses that pair a day with the one before."""
+        start = scope.start_date
+        if start is None:
+            return self.market(scope)
+        openings = self.market(scope).days().withColumns({"td_min": F.lit(start), "td_max": F.lit(start)})
+        eves = self.with_history(openings).where(F.col(DATE) < start).groupBy(INSTRUMENT).agg(F.max(DATE).alias(DATE))
+        dates = [row[0] for row in eves.select(DATE).distinct().collect()]
+        spans = [(start, _NO_LATER if scope.end_date is None else scope.end_date), *zip(dates, dates)]
+        market = self._market_of(scope, spans).where((F.col(DATE) >= start) | is_one_of(DATE, dates))
+        return replace(market, first_date=start)
+
+    def market_for(self, ranges: DataFrame) -> Market:
+        """At least the bars of ``ranges`` (``instrument_id``, ``td_min``, ``td_max``), from only their partitions."""
+        reach = Reach.of(ranges, self._store and self._store.bars_30m)
+        return self._scanned(reach.spans).where(reach.bounds)
+
+    def market_between(self, ranges: DataFrame) -> Market:
+        """At least the whole days with a bar in ``ranges`` (``instrument_id``, ``from_utc``, ``to_utc``).
+
+        Only a store knows which bars have a date far from their instant, so only there can days be left out.
+        """
+        if not self._store:
+            return self.market()
+        ranges = ranges.where("from_utc <= to_utc")
+        likely = ranges.select(INSTRUMENT, likely_date("from_utc", -1), likely_date("to_utc", 1))
+        extents = ranges.groupBy(INSTRUMENT).agg(F.min("from_utc").alias("first"), F.max("to_utc").alias("last"))
+        misdated = self._store.bars_1m.scan([ODD_DAY]).join(extents, INSTRUMENT)
+        odd = misdated.where(f"{INSTANT} BETWEEN first AND last").select(INSTRUMENT, DATE, DATE)
+        return self.market_for(likely.union(odd).toDF(INSTRUMENT, "td_min", "td_max"))
+
+    def with_history(
+        self,
+        ranges: DataFrame,
+        daily: Callable[[Market], DataFrame] = Market.days,
+        kept: Callable[[DataFrame], DataFrame] = keep,
+    ) -> DataFrame:
+        """The ``daily`` rows of each instrument of ``ranges``, without holes, from before its first range to its last.
+
+        The week before is read along with the ranges. The older history is read only for instruments with no row then.
+        """
+        week_before = date_number(F.date_sub(calendar_date("opening"), _LOOK_BACK_DAYS))
+        spans = kept(
+            ranges.groupBy(INSTRUMENT)
+            .agg(F.min("td_min").alias("opening"), F.max("td_max").alias("td_max"))
+            .withColumn("td_min", F.coalesce(week_before, "opening"))
+        )
+
+        def within(wanted: DataFrame) -> DataFrame:
+            rows = daily(self.market_for(wanted)).join(wanted, INSTRUMENT)
+            return rows.where(f"{DATE} BETWEEN td_min AND td_max").drop("td_min", "td_max")
+
+        recent = kept(within(spans))
+        unmet = spans.join(recent.where(f"{DATE} < opening"), INSTRUMENT, "left_anti")
+        earlier = unmet.withColumns({"td_min": F.lit(_NO_EARLIER), "td_max": F.col("td_min").cast("bigint") - 1})
+        return recent.union(within(earlier)).drop("opening")
+
+    def bars_near(self, batch: DataFrame) -> DataFrame:
+        """The stored 1-minute bars that could share a key with the batch."""
+        stored = self._store.bars_1m.scan_near(batch).select(BAR_COLUMNS) if self._store else self["bars_1m"]
+        return near_batch(stored, batch)
 
     def new_store(self, location: str | None = None, sized_for: str = "bars_1m") -> Store:
         """The store at ``location``, or one in scratch space, sharded to suit the size of one of these tables."""
@@ -84,15 +144,22 @@ class Tables:
             return self._store.path(name)
         return f"{self.folder}/{name}.parquet"
 
-    def _has_half_hours(self) -> bool:
-        if self._store:
-            return self._store.half_hours_are_current()
-        return Location(self.spark, self._path("bars_30m")).exists()
-
-    def _look_up(self, scope: Scope) -> tuple[set[int] | None, set[int] | None]:
-        """The ids and shards of the scope's symbols (one row per symbol), so that they can filter the scan."""
-        if scope.symbols is None:
-            return None, None
-        shard = self._store.bars_1m.shard_of() if self._store else F.lit(0)
-        found = self["instruments"].where(F.col("symbol").isin(list(scope.symbols))).select(INSTRUMENT, shard).collect()
-        return {row[0] for row in found}, {row[1] for row in found}
+    def _market_of(self, scope: Scope, dates: list[tuple[int, int]]) -> Market:
+        """The scope's symbols up to its end, on at least these spans of dates. One row per symbol is collected."""
+        shards, found = range(self._store.shards if self._store else 1), None
+        if scope.symbols is not None:
+            shard = self._store.bars_1m.shard_of() if self._store else F.lit(0)
+            named = self["instruments"].where(F.col("symbol").isin(list(scope.symbols)))
+            found = dict(named.select(INSTRUMENT, shard).collect())
+            shards = set(found.values())
+        market = self._scanned([(shard, first, last) for shard in shards for first, last in dates])
+        if found is not None:
+            market = market.where(is_one_of(INSTRUMENT, found))
+        return market if scope.end_date is None else market.where(F.col(DATE) <= scope.end_date)
+
+    def _scanned(self, spans: list[tuple[int, int, int]]) -> Market:
+        """A plain folder has no partitions to choose from, and no record of whether its 30-minute bars are current."""
+        if not self._store:
+            return Market(self["bars_1m"])
+        half_hours = self._store.bars_30m.scan_spans(spans) if self._store.half_hours_are_current() else None
+        return Market(self._store.bars_1m.scan_spans(spans), half_hours)

@@ -6,7 +6,6 @@ import random
 from collections import Counter
 from itertools import pairwise
 
-from barloom.operators import joins
 from barloom.operators.components import lowest_connected
 from barloom.operators.joins import days_in_ranges, fanned_out, near_batch
 from barloom.operators.sequences import numbered, step_histogram, with_rising_ids
@@ -65,12 +64,11 @@ def test_every_request_for_a_popular_day_gets_each_bar_once(spark):
     ]
 
 
-def test_a_batch_narrows_the_store_only_while_its_days_are_few(spark, monkeypatch):
-    stored = frame(spark, "bars_1m", [bar(60), bar(86_400), bar(60, instrument_id=2)])
-    batch = frame(spark, "bars_1m", [bar(120)])
-    assert rows_of(near_batch(stored, batch), "instrument_id", "ts_start_utc") == [(1, 60)]
-    monkeypatch.setattr(joins, "MAX_BROADCAST_DAYS", 0)
-    assert near_batch(stored, batch).count() == 3
+def test_a_batch_narrows_the_store_to_its_instruments_days_and_instants(spark):
+    stored = frame(spark, "bars_1m", [bar(0), bar(60), bar(120), bar(86_400), bar(60, instrument_id=2)])
+    batch = frame(spark, "bars_1m", [bar(60), bar(2 * 86_400)])
+    assert rows_of(near_batch(stored, batch), "instrument_id", "ts_start_utc") == [(1, 60), (1, 120)]
+    assert near_batch(stored, batch.limit(0)).isEmpty()
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom import Scope
 from barloom.jobs.derived import build_half_hours
 from barloom.jobs.registry import register_symbols
-from barloom.plans import breaks, gaps, periods, quality, requests, storage
+from barloom.plans import breaks, gaps, periods, quality, requests, staging, storage
 from barloom.sources.scratch import Workspace, checkpoint_root
 from barloom.sources.store import Store
 from barloom.sources.tables import SCHEMAS, Tables
@@ -72,7 +72,7 @@ def test_the_registry_report_tells_new_symbols_from_old(spark, odd_dir):
     assert rows_of(registry.where("NOT is_new"), "instrument_id", "previous_id") == [(n, n) for n in range(1, 9)]
 
 
-def test_keys_are_found_under_any_date_without_listing_distant_months(spark, store):
+def test_keys_are_found_under_any_date_without_listing_distant_days(spark, store):
     dates = [20250131, 20250201, 20241231, 20250315, 20190101, 99, -5]
     bars = [bar(chicago("2025-01-31 16:00") + n, trading_date_ct_int=date) for n, date in enumerate(dates)]
     month_ends = [bar(chicago(f"2024-{month:02}-01") + late) for month in (3, 4) for late in (-30_000, -60, 0)]
@@ -81,7 +81,7 @@ def test_keys_are_found_under_any_date_without_listing_distant_months(spark, sto
 
     found = store.bars_1m.scan_keys(frame(spark, "bars_1m", bars))
     assert rows_of(found, "trading_date_ct_int") == [(date,) for date in sorted(dates)]
-    assert not [name for name in found.inputFiles() if "trading_month=20240" in name]
+    assert not [name for name in found.inputFiles() if "trading_day=2024" in name]
     assert store.bars_1m.scan_keys(frame(spark, "bars_1m", month_ends + extremes)).count() == 8
 
 
@@ -123,7 +123,7 @@ def full_store(spark, sample_dir, tmp_path_factory):
     Tables(spark, sample_dir).working_copy(store.location)
     assert Tables(spark, store.location).market().bars_30m is None
     build_half_hours(store)
-    for name in ("analysis_requests", "chart_requests"):
+    for name in ("analysis_requests", "chart_requests", "gap_requests", "staged_bars"):
         pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet"), f"{store.location}/{name}.parquet")
     return store
 
@@ -136,14 +136,21 @@ def test_plans_give_the_same_from_a_stores_30_minute_bars(spark, sample_dir, ful
         quality.dataset_overview,
         requests.pair_windows,
         requests.fetch_bars_by_period,
+        requests.fetch_bars_by_instant,
+        requests.fetch_half_hours_by_instant,
+        requests.intraday_window_slice,
+        requests.gap_fill_requests,
+        staging.merge_counts,
     ]
     assert all(in_parallel(lambda plan: same_rows(plan(spark, full_store.location), plan(spark, sample_dir)), plans))
 
 
-def test_a_scoped_analysis_reads_only_its_months_of_30_minute_bars(spark, sample_dir, full_store):
+def test_a_scoped_analysis_reads_only_its_days_of_30_minute_bars(spark, sample_dir, full_store):
     symbol = Tables(spark, sample_dir)["instruments"].where("instrument_id = 1").first()["symbol"]
     scope = Scope([symbol], 20241104, 20241106)
     days = breaks.range_break_daily(spark, full_store.location, scope=scope)
-    assert {Path(name).parts[-4:-2] for name in days.inputFiles()} == {("bars_30m", "trading_month=202411")}
+    assert {Path(name).parts[-4:-2] for name in days.inputFiles()} == {
+        ("bars_30m", f"trading_day={date}") for date in (20241104, 20241105, 20241106)
+    }
     assert days.count() == 3
     assert same_rows(days, breaks.range_break_daily(spark, sample_dir, scope=scope))
