@@ -10,9 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.derived import build_half_hours
 from barloom.jobs.importing import Importer, import_file, import_report
 from barloom.jobs.merging import merge_batch
+from barloom.jobs.reconciling import reconcile_half_hours
 from barloom.plans import breaks, gaps, ingest, metrics, models, periods, quality, requests, staging
 from barloom.schemas import STAGED_BARS
 from barloom.session import build_session
@@ -58,6 +60,19 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def daily(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge a Parquet table of staged bars and publish every symbol's core statistics."""
+    staged = spark.read.schema(STAGED_BARS).parquet(options.staged)
+    publish_core_stats(_existing(spark, options.store), staged).show(truncate=False)
+    return 0
+
+
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Verify the 30-minute table against the 1-minute bars, and repair the days that disagree."""
+    reconcile_half_hours(_existing(spark, options.store), not options.dry_run).groupBy("finding").count().show()
+    return 0
+
+
 def maintain(spark: SparkSession, options: argparse.Namespace) -> int:
     """Pack small files together, and rebuild the 30-minute table if it is behind."""
     store = _existing(spark, options.store)
@@ -110,13 +125,15 @@ def _parser() -> argparse.ArgumentParser:
 
     policy = {"type": MergePolicy, "choices": list(MergePolicy), "default": MergePolicy.SKIP}
     creating = command("init", init)
-    creating.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="partitions per trading month")
+    creating.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="partitions per trading day")
     creating.add_argument("--load", metavar="FOLDER")
     importing = command("import", import_one, "file", "symbol")
     importing.add_argument("--zone", default=EXCHANGE_ZONE, help="IANA zone of the file's wall-clock times")
     importing.add_argument("--policy", **policy)
     command("import-inbox", import_many, "inbox", "deliveries")
     command("merge", merge, "staged").add_argument("--policy", **policy)
+    command("daily", daily, "staged")
+    command("reconcile", reconcile).add_argument("--dry-run", action="store_true", help="only report")
     command("maintain", maintain)
     reporting = command("report", report)
     reporting.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))

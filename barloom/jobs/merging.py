@@ -14,7 +14,6 @@ from barloom.jobs.derived import DailyView, RebuildCounts, rebuild_half_hours
 from barloom.jobs.registry import close_runs
 from barloom.jobs.upsert import MergeCounts, Upsert
 from barloom.operators.audit import backlog_outcomes
-from barloom.operators.joins import near_batch
 from barloom.operators.merge import (
     LINEAGE,
     in_run_order,
@@ -25,12 +24,14 @@ from barloom.operators.merge import (
     with_reject_reason,
 )
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, INSTRUMENT
-from barloom.sources.scratch import Workspace
+from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store
 from barloom.specs import MergePolicy
 
 log = logging.getLogger(__name__)
 
+_BATCH_KEY = ["import_id", "rows_digest"]
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -57,10 +58,10 @@ def merge_batch(
     checked = with_reject_reason(
         staged, store.instruments.read(), store.imports.originals(), require_envelope=require_envelope
     )
-    valid = set_aside_invalid(store, checked)
     with Workspace(store.spark) as workspace:
-        upsert = Upsert(store.bars_1m, staged, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
-        return _write(store, upsert, valid, rebuild_30m, views)
+        valid = set_aside_invalid(store, workspace.keep(checked))
+        upsert = Upsert(store.bars_1m, valid, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
+        return _write(store, upsert, valid, rebuild_30m, views, f"merge under {policy}")
 
 
 def merge_backlog(
@@ -73,21 +74,25 @@ def merge_backlog(
 ) -> DataFrame:
     """Merges the batches of many import runs in one pass, as if singly in the runs' order and under their policies.
 
-    The runs are then closed in the audit. Returns the final bar of every key that a batch holds, with its ``outcome``:
-    inserted, replaced or kept.
+    The runs are then closed in the audit. Their outcomes are stored before any bar, since a repeated merge would take
+    its own bars for old ones. Returns the final bar of every key that a batch holds, with its ``outcome``: inserted,
+    replaced or kept.
     """
     imports = store.imports.originals()
-    checked = with_reject_reason(staged, store.instruments.read(), imports, require_lineage=True)
-    valid = set_aside_invalid(store, checked)
-    winners = winning_versions(in_run_order(valid, imports), "stage_id")
-    upsert = Upsert(store.bars_1m, staged, winners, F.col("overwrites"), Workspace(store.spark))
-    _write(store, upsert, valid, rebuild_30m, views)
-    inserted = inserted_per_run(upsert.rows.where("NOT was_stored"))
-    close_runs(store, backlog_outcomes(checked, imports, inserted), int(clock()))
+    with Workspace(store.spark) as workspace:
+        checked = workspace.keep(with_reject_reason(staged, store.instruments.read(), imports, require_lineage=True))
+        valid = set_aside_invalid(store, checked)
+        winners = winning_versions(in_run_order(valid, imports), "stage_id")
+        upsert = Upsert(store.bars_1m, valid, winners, F.col("overwrites"), workspace)
+        inserted = inserted_per_run(upsert.rows.where("NOT was_stored"))
+        batches = workspace.keep(backlog_outcomes(checked, imports, inserted))
+        store.batch_outcomes.append_new(batches, _BATCH_KEY)
+        _write(store, upsert, valid, rebuild_30m, views, "backlog")
+        close_runs(store, store.batch_outcomes.read().join(batches, _BATCH_KEY, "left_semi"), int(clock()))
 
-    outcome = F.when(~F.col("was_stored"), "inserted").when(F.col("replaces"), "replaced").otherwise("kept")
-    outcomes = upsert.rows.select(*BAR_KEY, outcome.alias("outcome"))
-    return store.bars_1m.scan_keys(outcomes).join(outcomes, BAR_KEY).select(*BAR_COLUMNS, "outcome")
+        outcome = F.when(~F.col("was_stored"), "inserted").when(F.col("replaces"), "replaced").otherwise("kept")
+        outcomes = keep(upsert.rows.select(*BAR_KEY, outcome.alias("outcome")))
+    return store.bars_1m.scan_near(outcomes).join(outcomes, BAR_KEY).select(*BAR_COLUMNS, "outcome")
 
 
 def audit_backlog(
@@ -101,8 +106,9 @@ def audit_backlog(
     imports = store.imports.originals()
     checked = with_reject_reason(staged, instruments, imports, require_lineage=True)
     keys = winning_versions(in_run_order(valid_rows(checked), imports), "stage_id")
-    inserted = inserted_per_run(keys.join(near_batch(bars_before, staged), BAR_KEY, "left_anti"))
-    close_runs(store, backlog_outcomes(checked, imports, inserted), int(clock()))
+    inserted = inserted_per_run(keys.join(bars_before, BAR_KEY, "left_anti"))
+    with Workspace(store.spark) as workspace:
+        close_runs(store, workspace.keep(backlog_outcomes(checked, imports, inserted)), int(clock()))
 
 
 def set_aside_invalid(store: Store, checked: DataFrame) -> DataFrame:
@@ -112,18 +118,17 @@ def set_aside_invalid(store: Store, checked: DataFrame) -> DataFrame:
 
 
 def _write(
-    store: Store, upsert: Upsert, valid: DataFrame, rebuild_30m: bool, views: Sequence[DailyView]
+    store: Store, upsert: Upsert, valid: DataFrame, rebuild_30m: bool, views: Sequence[DailyView], job: str
 ) -> MergeReport:
     """Derived tables first and the bars last, so that a repeated run still sees which dates the bars had before."""
     rebuilt = None
-    if rebuild_30m:
-        with Workspace(store.spark) as workspace:
-            rebuilt = rebuild_half_hours(store, workspace.keep(_ranges_per_run(valid, upsert)), upsert)
-    else:
-        store.mark_half_hours(current=False)
-    for view in views:
-        view.refresh(upsert)
-    upsert.write()
+    with store.half_hours_catching_up(f"{job} {upsert.digest}", rebuilds=rebuild_30m):
+        if rebuild_30m:
+            with Workspace(store.spark) as workspace:
+                rebuilt = rebuild_half_hours(store, workspace.keep(_ranges_per_run(valid, upsert)), upsert)
+        for view in views:
+            view.refresh(upsert)
+        upsert.write()
     log.info("merged into %s: %s", store.location, upsert.counts)
     return MergeReport(upsert.counts, rebuilt)
 

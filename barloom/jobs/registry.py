@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.audit import RUN_BOUNDS, RUN_COUNTS, new_instruments
+from barloom.operators.audit import new_instruments
+from barloom.schemas import RUN_BOUNDS, RUN_COUNTS
 from barloom.sources.store import Store
 
-_LARGEST_COUNT = 2**31 - 1
-
 
 def register_symbols(store: Store, symbols: DataFrame) -> None:
     """Gives every unregistered ``symbol`` an instrument. Existing ids never change."""
     store.instruments.append(new_instruments(store.instruments.read(), symbols))
 
 
-def close_runs(store: Store, outcomes: DataFrame, finished_at_utc: int) -> None:
-    """Appends the final revision of each run in ``outcomes``. The audit's 32-bit counts stop at their largest value."""
-    final = ["status", "error_summary", *RUN_COUNTS, *RUN_BOUNDS]
-    runs = store.imports.current().drop(*final).join(outcomes.select("import_id", *final), "import_id")
+def close_runs(store: Store, outcomes: DataFrame, finished_at_utc: int, also: Sequence[str] = ()) -> None:
+    """Appends the final revision of each run in ``outcomes``, unless it is closed with that very outcome already.
+
+    ``outcomes`` is read twice, so it should be cheap. ``also`` names further columns of the audit that it sets.
+    """
+    final = ["status", "error_summary", *RUN_COUNTS, *RUN_BOUNDS, *also]
+    outcomes = outcomes.select("import_id", F.struct(*final).alias("outcome"))
+    runs = store.imports.exact(among=outcomes).join(outcomes, "import_id")
     store.imports.append(
-        runs.withColumns(
+        runs.where(F.isnull("finished_at_utc") | (F.struct(*final) != F.col("outcome"))).withColumns(
             {
                 "finished_at_utc": F.lit(finished_at_utc),
                 "revision": F.coalesce("revision", F.lit(0)) + 1,
-                **{name: F.least(name, F.lit(_LARGEST_COUNT)) for name in RUN_COUNTS},
+                **{name: F.col("outcome")[name] for name in final},
             }
         )
     )

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.derived import build_half_hours, build_interval_bars, session_view
 from barloom.jobs.merging import audit_backlog, merge_backlog, merge_batch
+from barloom.jobs.reconciling import reconcile_half_hours
 from barloom.jobs.registry import register_symbols
-from barloom.operators.audit import RUN_BOUNDS, RUN_COUNTS
 from barloom.operators.quality import filled_counts, stacked
 from barloom.operators.resample import half_hour_bars
-from barloom.schemas import INSTRUMENT
+from barloom.schemas import INSTRUMENT, RUN_BOUNDS, RUN_COUNTS
 from barloom.sources.tables import Tables
 from barloom.specs import MergePolicy
 
@@ -84,9 +85,8 @@ def import_audit(spark: SparkSession, data_dir: str, *, store_location: str | No
     tables = Tables(spark, data_dir)
     store = tables.new_store(store_location)
     store.imports.append_new(tables["imports"], ["import_id"])
-    audit_backlog(store, tables["staged_bars"], tables["instruments"], tables["bars_1m"])
-    counts = (F.col(name).cast("bigint") for name in RUN_COUNTS)
-    return store.imports.read().select("import_id", "status", *counts, *RUN_BOUNDS)
+    audit_backlog(store, tables["staged_bars"], tables["instruments"], tables.bars_near(tables["staged_bars"]))
+    return store.imports.exact().select("import_id", "status", *RUN_COUNTS, *RUN_BOUNDS)
 
 
 def rebuild_30m_range(spark: SparkSession, data_dir: str, *, store_location: str | None = None) -> DataFrame:
@@ -108,6 +108,23 @@ def session_metrics_refresh(spark: SparkSession, data_dir: str, *, store_locatio
     return metrics.table.read().drop("is_complete")
 
 
+def core_stats_report(spark: SparkSession, data_dir: str, *, store_location: str | None = None) -> DataFrame:
+    """The whole daily job: merges the staged bars and publishes each symbol's range, break and gap statistics."""
+    tables = Tables(spark, data_dir)
+    store = tables.working_copy(store_location)
+    build_half_hours(store)
+    return publish_core_stats(store, tables["staged_bars"])
+
+
+def reconcile_bars_30m(spark: SparkSession, data_dir: str, *, store_location: str | None = None) -> DataFrame:
+    """The 30-minute bars that a merge without a rebuild left missing, orphaned or stale. They are then repaired."""
+    tables = Tables(spark, data_dir)
+    store = tables.working_copy(store_location)
+    build_half_hours(store)
+    merge_batch(store, tables["staged_bars"], MergePolicy.OVERWRITE, rebuild_30m=False)
+    return reconcile_half_hours(store).drop("stored_date")
+
+
 def _merged(tables: Tables, policy: MergePolicy, store_location: str | None) -> DataFrame:
     store = tables.working_copy(store_location)
     merge_batch(store, tables["staged_bars"], policy, rebuild_30m=False)

@@ -12,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.jobs.derived import DailyView
 from barloom.jobs.merging import set_aside_invalid
 from barloom.jobs.upsert import MergeCounts, Upsert
-from barloom.operators.joins import near_batch
 from barloom.operators.merge import winning_rows, with_reject_reason
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, STAGED_BARS
 from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store
+from barloom.sources.tables import Tables
 from barloom.specs import MergePolicy
 
 log = logging.getLogger(__name__)
 
+BATCHES_PER_COMPACTION = 32
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of staged bars that appear in ``folder``, as a stream. Any stream of that schema will do."""
@@ -47,20 +49,29 @@ def follow_feed(
 ) -> StreamingQuery:
     """Starts merging ``feed`` into the store, batch by batch, with ``merge_live_rows``."""
     policy = MergePolicy(policy)
-    return for_each_batch(
-        feed, lambda rows, _: merge_live_rows(store, rows, policy, views=views, check_ids=check_ids), checkpoint, every
-    )
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        compact = (batch_id + 1) % BATCHES_PER_COMPACTION == 0
+        merge_live_rows(store, rows, policy, views=views, check_ids=check_ids, compact=compact)
+
+    return for_each_batch(feed, merge, checkpoint, every)
 
 
 def merge_live_rows(
-    store: Store, rows: DataFrame, policy: MergePolicy | str, *, views: Sequence[DailyView] = (), check_ids: bool = True
+    store: Store,
+    rows: DataFrame,
+    policy: MergePolicy | str,
+    *,
+    views: Sequence[DailyView] = (),
+    check_ids: bool = True,
+    compact: bool = False,
 ) -> MergeCounts:
     """Merges some rows of the feed and refreshes ``views`` on the days that change.
 
     Under ``skip`` the feed's first valid version of a bar counts, and bars stored by other means stay. Under
     ``overwrite`` its latest version counts. Stored bars remember their ``stage_id``, so the outcome does not depend on
     how the feed is cut, ordered or repeated. Invalid rows go to ``rejected_bars``; unregistered instruments and runs
-    are invalid unless ``check_ids`` is off.
+    are invalid unless ``check_ids`` is off. With ``compact``, the small files of the days written to are packed.
     """
     latest = MergePolicy(policy) is MergePolicy.OVERWRITE
     replaces = F.expr(
@@ -68,13 +79,15 @@ def merge_live_rows(
     )
     registries = (store.instruments.read(), store.imports.originals()) if check_ids else ()
     valid = set_aside_invalid(store, with_reject_reason(rows, *registries))
-    if all(view.table.path != store.bars_30m.path for view in views):
-        store.mark_half_hours(current=False)
+    rebuilds = any(view.table.path == store.bars_30m.path for view in views)
     with Workspace(store.spark) as workspace:
         upsert = Upsert(store.bars_1m, rows, winning_rows(valid, latest=latest), replaces, workspace)
-        for view in views:
-            view.refresh(upsert)
-        upsert.write()
+        with store.half_hours_catching_up(f"feed under {policy} {upsert.digest}", rebuilds):
+            for view in views:
+                view.refresh(upsert)
+            upsert.write()
+    if compact:
+        store.bars_1m.compact(among=upsert.receiving)
     log.info("feed merged into %s: %s", store.location, upsert.counts)
     return upsert.counts
 
@@ -84,8 +97,8 @@ def streamed_bars(store: Store) -> DataFrame:
     return store.bars_1m.scan().dropna(subset=["stage_id"]).select(*BAR_COLUMNS, "stage_id")
 
 
-def feed_changes(store: Store, bars_before: DataFrame) -> DataFrame:
-    """The stored bars that came from the feed, and whether each replaced one of ``bars_before`` (``was_stored``)."""
+def feed_changes(store: Store, before: Tables) -> DataFrame:
+    """The stored bars that came from the feed, and whether each replaced a bar of ``before`` (``was_stored``)."""
     streamed = streamed_bars(store).drop("stage_id")
-    earlier = near_batch(bars_before, streamed).select(*BAR_KEY, F.lit(True).alias("was_stored"))
+    earlier = before.bars_near(streamed).select(*BAR_KEY, F.lit(True).alias("was_stored"))
     return streamed.join(earlier, BAR_KEY, "left").fillna({"was_stored": False})

@@ -5,32 +5,40 @@ A touched day's rows are recomputed from its current bars, so a correction can r
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.columns import one_row_each, record
 from barloom.functions.sessions import in_window
 from barloom.jobs.derived import DailyView
+from barloom.operators.windows import Market
 from barloom.schemas import BREAK_ALERTS, DATE, DAY_KEY, INSTANT, INSTRUMENT, LIVE_GAPS
-from barloom.sources.scratch import keep
+from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store
+from barloom.sources.tables import Tables
 from barloom.specs import ON, RTH
 
 
 def break_alert_view(store: Store) -> DailyView:
     """The table ``break_alerts``: a row per day and direction in which regular hours have left the overnight range."""
-    return DailyView(store.dated_table("break_alerts", BREAK_ALERTS), break_alerts)
+    return DailyView(store.dated_table("break_alerts", BREAK_ALERTS), lambda bars, _: break_alerts(bars))
 
 
-def live_gap_view(store: Store, history: DataFrame) -> DailyView:
-    """The table ``live_gaps``: each day's gap against the last earlier regular close among the ``history`` bars.
+def live_gap_view(store: Store, history_dir: str | None = None) -> DailyView:
+    """The table ``live_gaps``: each day's gap against the last earlier regular close in a data folder.
 
-    The history is reduced to its daily closes once, when the view is made.
+    That is the store itself unless ``history_dir`` is given. Every batch looks up the closes that it needs anew.
     """
-    closes = history.where(in_window(RTH)).groupBy(DAY_KEY).agg(F.max_by("close", INSTANT).alias("close"))
-    return DailyView(store.dated_table("live_gaps", LIVE_GAPS), partial(live_gaps, closes=keep(closes)))
+
+    def regular_closes(market: Market) -> DataFrame:
+        return market.daily({"x": RTH}).where("x_bar_count > 0").selectExpr(*DAY_KEY, "x_close AS close")
+
+    def derive(bars: DataFrame, workspace: Workspace) -> DataFrame:
+        days = bars.where(in_window(RTH)).selectExpr(INSTRUMENT, f"{DATE} AS td_min", f"{DATE} AS td_max")
+        history = Tables(store.spark, history_dir or store.location)
+        return live_gaps(bars, history.with_history(days, regular_closes, workspace.keep))
+
+    return DailyView(store.dated_table("live_gaps", LIVE_GAPS), derive)
 
 
 def break_alerts(bars: DataFrame) -> DataFrame:
@@ -61,9 +69,7 @@ def live_gaps(bars: DataFrame, closes: DataFrame) -> DataFrame:
     """Each day's opening gap against the latest earlier row of ``closes``, and the first bar that fills it, if any."""
     regular = bars.where(in_window(RTH))
     days = regular.select(DAY_KEY).distinct()
-    known = closes.join(days, INSTRUMENT, "left_semi").select(
-        *DAY_KEY, record(prev_trading_date=F.col(DATE), prev_close=F.col("close")).alias("closed")
-    )
+    known = closes.select(*DAY_KEY, record(prev_trading_date=F.col(DATE), prev_close=F.col("close")).alias("closed"))
     # An as-of join on day rows: a live day sorts before the close of its own date, and so sees only earlier ones.
     before = Window.partitionBy(INSTRUMENT).orderBy(DATE, F.isnotnull("closed"))
     levels = (

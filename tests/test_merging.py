@@ -2,11 +2,18 @@ from __future__ import annotations
 
 import pytest
 
-from barloom.jobs.derived import RebuildCounts, rebuild_half_hours, session_view
+from barloom.jobs.daily import publish_core_stats
+from barloom.jobs.derived import RebuildCounts, half_hour_view, rebuild_half_hours, session_view
 from barloom.jobs.merging import merge_backlog, merge_batch, set_aside_invalid
+from barloom.jobs.reconciling import reconcile_half_hours
+from barloom.jobs.registry import close_runs
 from barloom.jobs.upsert import MergeCounts, Upsert
 from barloom.operators.merge import with_reject_reason
 from barloom.operators.resample import half_hour_bars
+from barloom.plans import metrics
+from barloom.schemas import BATCH_OUTCOMES, RUN_COUNTS
+from barloom.sources.tables import Tables
+from barloom.streaming.feed import merge_live_rows
 from tests.builders import bar, chicago, frame, instrument, minute_bars, run, staged
 from tests.support import rows_of, same_rows
 
@@ -24,6 +31,10 @@ def merge(store, bars, policy, **options):
     return merge_batch(store, frame(store.spark, "staged_bars", staged(bars)), policy, **options)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def fill(store, bars):
     store.bars_1m.append(frame(store.spark, "bars_1m", bars))
     store.bars_30m.overwrite(half_hour_bars(store.bars_1m.read()))
@@ -67,11 +78,11 @@ def test_rejects_of_different_batches_all_stay_and_a_repeated_batch_adds_none(sp
 
 
 def test_only_partitions_with_a_replaced_bar_are_rewritten(store):
-    fill(store, [bar(f"2025-0{month}-03 08:30") for month in (1, 2, 3)])
+    fill(store, [bar(f"2025-02-0{day} 08:30") for day in (3, 4, 5)])
     before = set(store.bars_1m.scan().inputFiles())
-    merge(store, [bar("2025-02-03 08:30", 5.0), bar("2025-03-03 08:31")], "overwrite", rebuild_30m=False)
+    merge(store, [bar("2025-02-04 08:30", 5.0), bar("2025-02-05 08:31")], "overwrite", rebuild_30m=False)
     (gone,) = before - set(store.bars_1m.scan().inputFiles())
-    assert "trading_month=202502" in gone
+    assert "trading_day=20250204" in gone
     assert store.bars_1m.read().count() == 4
 
 
@@ -91,9 +102,6 @@ def test_a_bar_that_changes_its_date_leaves_nothing_behind_even_after_a_stop(sto
     sessions = session_view(store)
     sessions.build(store.bars_1m.read())
 
-    def stop(_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Upsert, "write", stop)
         merge(store, [bar(OPEN)], "overwrite", views=[sessions])
@@ -142,6 +150,69 @@ def test_a_backlog_applies_in_run_order_closes_its_runs_and_can_be_repeated(spar
     ]
     assert same_rows(store.bars_30m.read().drop("derived_from_import_id"), half_hour_bars(store.bars_1m.read()))
 
-    stored = rows_of(store.bars_1m.read())
+    stored = rows_of(store.bars_1m.read()), rows_of(store.imports.read())
     merge_backlog(store, backlog, rebuild_30m=False)
-    assert rows_of(store.bars_1m.read()) == stored
+    assert (rows_of(store.bars_1m.read()), rows_of(store.imports.read())) == stored
+
+
+def test_a_backlog_that_stops_after_its_bars_still_counts_them_as_inserted(spark, store, monkeypatch):
+    backlog = frame(spark, "staged_bars", staged(minute_bars(OPEN, 3, source_import_id=2)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("barloom.jobs.merging.close_runs", stop)
+        merge_backlog(store, backlog, rebuild_30m=False)
+    merge_backlog(store, backlog, rebuild_30m=False)
+    assert rows_of(store.imports.read().where("import_id = 2"), "row_count_inserted", "row_count_updated") == [(3, 0)]
+
+
+def test_counts_beyond_32_bits_are_audited_exactly(spark, store):
+    counts = dict.fromkeys(RUN_COUNTS, 3_000_000_000)
+    outcome = frame(spark, BATCH_OUTCOMES.toDDL(), [{"import_id": 1, "status": "success", **counts}])
+    close_runs(store, outcome, 77)
+    assert rows_of(Tables(spark, store.location)["imports"].where("import_id = 1"), *counts) == [(3_000_000_000,) * 4]
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_a_stopped_merge_shows_no_phantom_bars_and_is_made_good_by_running_it_again(spark, store, monkeypatch, live):
+    rows = frame(spark, "staged_bars", staged(minute_bars(OPEN, 60)))
+
+    def attempt():
+        if live:
+            merge_live_rows(store, rows, "skip", views=[half_hour_view(store)])
+        else:
+            merge_batch(store, rows, "skip")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Upsert, "write", stop)
+        attempt()
+    assert metrics.window_metrics_daily(spark, store.location).isEmpty()
+    attempt()
+    assert store.half_hours_are_current()
+    assert rows_of(metrics.window_metrics_daily(spark, store.location), "bar_count") == [(60,)]
+
+
+def test_reconciling_finds_and_repairs_only_the_days_that_disagree(store):
+    misdated = bar("2025-01-06 08:30", trading_date_ct_int=20250107)
+    fill(store, [bar(OPEN + 60), bar(OPEN + 1800), misdated, bar("2025-01-08 08:30", float("nan"))])
+    merge(store, [bar(OPEN), bar(OPEN + 1800), bar("2025-01-06 08:30")], "overwrite", rebuild_30m=False)
+    untouched = {name for name in store.bars_30m.scan().inputFiles() if "20250108" in name}
+
+    assert rows_of(reconcile_half_hours(store), "bucket_start_utc", "trading_date_ct_int", "finding") == [
+        (OPEN, 20250102, "missing"),
+        (OPEN + 60, 20250102, "orphan"),
+        (misdated["ts_start_utc"], 20250106, "stale"),
+    ]
+    assert store.half_hours_are_current() and untouched <= set(store.bars_30m.scan().inputFiles())
+    assert same_rows(store.bars_30m.read(), half_hour_bars(store.bars_1m.read()))
+    assert reconcile_half_hours(store).isEmpty() and store.report("bars_30m_findings").read().isEmpty()
+
+
+def test_the_daily_job_replaces_its_report(spark, store):
+    days = [*minute_bars("2025-01-01 17:00", 1380), *minute_bars("2025-01-02 17:00", 1380, 103.0)]
+    batch = frame(spark, "staged_bars", staged(days))
+    first = rows_of(publish_core_stats(store, batch))
+    publish_core_stats(store, batch)
+    report = store.report("core_stats").read()
+    assert rows_of(report) == first
+    assert rows_of(report, "symbol", "last_trading_date", "total_days_evaluated", "gap_up_avg") == [
+        ("SYM1", 20250103, 2, 3)
+    ]

@@ -12,7 +12,7 @@ from barloom.streaming.feed import follow_feed, merge_live_rows, read_feed, stre
 from barloom.streaming.health import FeedMonitor, hourly_health
 from barloom.streaming.inbox import watch_inbox
 from barloom.streaming.signals import break_alert_view, live_gap_view
-from tests.builders import HEADER, bar, chicago, csv_lines, frame, instrument, staged
+from tests.builders import HEADER, bar, chicago, csv_lines, frame, instrument, staged, write_tables
 from tests.support import in_parallel, rows_of, same_rows
 
 OPEN = chicago("2025-01-03 08:30")
@@ -58,9 +58,9 @@ def test_only_overwrite_touches_bars_stored_by_other_means(spark, store, policy,
     assert not store.half_hours_are_current()
 
 
-def test_a_late_first_minute_revises_the_gap_and_the_session(spark, store):
-    history = frame(spark, "bars_1m", [bar("2025-01-02 15:59", 100.0), bar("2025-01-02 16:30", 5.0), bar(OPEN, 7.0)])
-    gaps, sessions = live_gap_view(store, history), session_view(store)
+def test_a_late_first_minute_revises_the_gap_and_the_session(spark, store, tmp_path):
+    history = [bar("2025-01-02 15:59", 100.0), bar("2025-01-02 16:30", 5.0), bar(OPEN, 7.0)]
+    gaps, sessions = live_gap_view(store, write_tables(tmp_path, bars_1m=history)), session_view(store)
     for stage_id, row, gap in ((1, bar(OPEN + 60, 102.0), (2, None)), (2, bar(OPEN, 99.0), (-1, OPEN + 60))):
         rows = frame(spark, "staged_bars", staged([row], stage_id))
         merge_live_rows(store, rows, "skip", views=[gaps, sessions], check_ids=False)
@@ -70,6 +70,15 @@ def test_a_late_first_minute_revises_the_gap_and_the_session(spark, store):
     ]
 
 
+def test_a_running_gap_view_sees_closes_stored_after_it_began(spark, store):
+    store.bars_1m.append(frame(spark, "bars_1m", [bar("2024-11-01 15:59", 100.0, instrument_id=n) for n in (1, 2)]))
+    gaps = live_gap_view(store)
+    store.bars_1m.append(frame(spark, "bars_1m", [bar("2025-01-02 15:59", 110.0)]))
+    opens = frame(spark, "staged_bars", staged(bar(OPEN, 111.0, instrument_id=n) for n in (1, 2, 3)))
+    merge_live_rows(store, opens, "skip", views=[gaps], check_ids=False)
+    assert rows_of(gaps.table.read(), "instrument_id", "gap_size") == [(1, 1), (2, 11)]
+
+
 def test_the_monitor_counts_a_replayed_batch_once(spark, odd_dir, tmp_path):
     rows, feed = Tables(spark, odd_dir)["staged_bars"], str(tmp_path / "feed")
     monitor = FeedMonitor(spark, str(tmp_path / "health"))
@@ -112,3 +121,21 @@ def test_files_are_imported_once_as_they_arrive(spark, store, tmp_path):
         (511, 3),
         (512, 3),
     ]
+
+
+def test_empty_hidden_and_early_files_each_get_their_audit_row(spark, store, tmp_path):
+    inbox, files = tmp_path / "inbox", [(1, "empty.csv", "ES", None, None, 1), (2, "_hidden.csv", "ES", None, None, 2)]
+    inbox.mkdir()
+    (inbox / "empty.csv").touch()
+    for name in ("_hidden.csv", "early.csv"):
+        (inbox / name).write_text("\n".join([HEADER, *csv_lines("2025-01-02 08:30", 2)]))
+
+    def audited():
+        watch_inbox(
+            Importer(store, str(inbox)), lambda: frame(spark, "import_files", files), str(tmp_path / "seen")
+        ).awaitTermination()
+        return rows_of(store.imports.read(), "source_name", "status")
+
+    assert audited() == [("_hidden.csv", "success"), ("empty.csv", "failed")]
+    files.append((3, "early.csv", "ES", None, None, 3))
+    assert audited() == [("_hidden.csv", "success"), ("early.csv", "success"), ("empty.csv", "failed")]
