@@ -21,7 +21,7 @@ def check_import_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each file's header has the seven required fields, and which it lacks."""
     tables = Tables(spark, data_dir)
-    return vendor_csv.file_layouts(tables["import_files"], tables["import_lines"]).drop("zone")
+    return vendor_csv.file_layouts(tables["import_files"], tables["import_lines"]).drop("zone", "lanes")
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,35 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barloom.jobs.importing import Importer, full_deliveries
-from barloom.sources.csv_files import with_delivery_path
+from barloom.jobs.importing import Importer
 from barloom.streaming.feed import for_each_batch
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def watch_inbox(
     importer: Importer, read_deliveries: Callable[[], DataFrame], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Starts importing each new file of the importer's inbox, once.
+    """Starts importing each delivery, once, as soon as both its row and its file are there. A file must appear whole.
 
-    The stream carries only the names of new files, and the import reads them, so a long file is still split over many
-    tasks. ``read_deliveries`` is called for each batch and gives the arguments of the files. A file must appear whole,
-    and after its delivery row; one without a row, or without a single byte, is passed over.
+    Every batch calls ``read_deliveries`` and imports the unfinished ones whose files have landed in the importer's
+    inbox; the audit is what remembers the finished ones. The stream only sets the pace. Spark's file source would not
+    do: it never reports empty or hidden files, and reports the others once, whether or not their row has come.
     """
-    arrivals = (
-        importer.store.spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=importer.files_per_wave)
-        .load(importer.inbox)
-        .select(F.col("_metadata.file_path").alias("uri"))
-    )
-
-    def import_arrived(files: DataFrame, _: int) -> None:
-        arrived = with_delivery_path(files, "uri", importer.inbox)
-        importer.run(full_deliveries(read_deliveries()).join(arrived, "path", "left_semi"))
-
-    return for_each_batch(arrivals, import_arrived, checkpoint, every)
+    ticks = importer.store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, lambda *_: importer.run(read_deliveries()), checkpoint, every)

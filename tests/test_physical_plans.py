@@ -12,8 +12,10 @@ from pyspark import cloudpickle
 from barloom import Scope
 from barloom.analyses.gaps import _fill_days
 from barloom.operators.merge import winning_rows, with_reject_reason
-from barloom.plans import breaks, gaps, ingest, metrics, models, periods, quality, requests
+from barloom.operators.vendor_csv import file_layouts, parsed_rows
+from barloom.plans import breaks, gaps, ingest, metrics, models, periods, quality, requests, staging
 from barloom.sources.tables import Tables
+from tests.builders import HEADER, csv_lines, frame, numbered_lines
 from tests.support import in_parallel, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -54,7 +56,7 @@ def test_a_scope_reaches_the_scan(spark, odd_dir):
     ],
 )
 def test_only_the_needed_columns_are_read(spark, odd_dir, plan, values):
-    (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", physical(plan(spark, odd_dir)))
+    (columns,) = re.findall(r"FileScan parquet \[(instrument_id.*?)\]", physical(plan(spark, odd_dir)))
     assert set(re.findall(r"(\w+)#", columns)) == {"instrument_id", "trading_date_ct_int", "ct_minute_of_day", *values}
 
 
@@ -96,6 +98,20 @@ def test_a_hot_instrument_is_split_when_the_registry_is_too_large_to_broadcast(s
     assert "skew=true" in physical(checked)
 
 
+def test_a_long_file_is_parsed_by_many_tasks_without_any_help_from_the_session(spark):
+    files = frame(spark, "import_files", [(1, "long.csv", "ES", None, None, 0)])
+    lines = frame(spark, "import_lines", numbered_lines({1: [HEADER, *csv_lines("2025-01-02 08:30", 5000)]}))
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": False}):
+        rows = parsed_rows(lines, file_layouts(files, lines))
+        per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(count for _, count in per_task) == 5000 and max(count for _, count in per_task) < 2000
+
+
+def test_a_batchs_instants_reach_the_scan_of_the_stored_bars(spark, odd_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThanOrEqual(ts_start_utc" in physical(staging.merge_counts(spark, odd_dir))
+
+
 def test_task_functions_load_where_the_package_is_not_installed(tmp_path):
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'barloom' not in sys.modules"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(_fill_days), cwd=tmp_path, check=True)
