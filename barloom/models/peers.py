@@ -4,49 +4,64 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.coverage import Coverage
 from barloom.operators.components import lowest_connected
-from barloom.operators.tiles import TILE_SIZE, Tile, compare_series, pair_sums
+from barloom.operators.tiles import MAX_TILE_SIZE, Tile, compare_series, pair_sums
 from barloom.operators.windows import Market, with_verdict
 from barloom.schemas import DAY_KEY, INSTRUMENT
 from barloom.sources.scratch import keep
 from barloom.specs import RTH
 
-_BREAK_STATES = 4
 # Below this share of its terms, a difference of sums has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
 
 
-def closest_peers(breaks: DataFrame, peers: int = 3, min_common_days: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each instrument, the others whose up and down breaks agree with its own on the largest share of days."""
+def closest_peers(
+    breaks: DataFrame, peers: int = 3, min_common_days: int = 5, tile_size: int = MAX_TILE_SIZE
+) -> DataFrame:
+    """For each instrument, the others whose up and down breaks agree with its own on the largest share of days.
+
+    Instruments with the same series share one ranking. It has one place to spare, since each may find itself in it.
+    """
+    places = peers + 1
 
     def best(ids: np.ndarray, peer_ids: np.ndarray, common: np.ndarray, agreeing: np.ndarray) -> pd.DataFrame:
-        comparable = (common >= max(min_common_days, 1)) & (ids[:, None] != peer_ids)
+        comparable = common >= max(min_common_days, 1)
         agreement = np.divide(agreeing, common, out=np.full(common.shape, -1.0), where=comparable)
-        leaders = np.lexsort((np.broadcast_to(peer_ids, common.shape), -common, -agreement))[:, :peers]
-        row, rank = np.nonzero(np.take_along_axis(comparable, leaders, axis=1))
-        at = row, leaders[row, rank]
+        last_place = max(len(peer_ids) - places, 0)
+        needed = np.maximum(np.partition(agreement, last_place)[:, last_place], 0)
+        row, column = np.nonzero(agreement >= needed[:, None])
+        order = np.lexsort((peer_ids[column], -common[row, column], -agreement[row, column], row))
+        leading = order[np.arange(len(row)) - np.searchsorted(row, row) < places]
+        at = row[leading], column[leading]
         counts = {"common_days": common[at].astype("int64"), "agreeing_days": agreeing[at].astype("int64")}
-        return pd.DataFrame({INSTRUMENT: ids[at[0]], "peer_id": peer_ids[at[1]], **counts})
+        return pd.DataFrame({"series_id": ids[at[0]], "peer_series": peer_ids[at[1]], **counts})
+
+    def states(tile: Tile) -> np.ndarray:
+        up, down = tile.values
+        return np.hstack([up & down, up & ~down, ~up & down, tile.present & ~up & ~down])
 
     def compare(left: Tile, right: Tile) -> pd.DataFrame:
-        common = pair_sums(left.present, right.present)
-        agreeing = sum(pair_sums(left.values == state, right.values == state) for state in range(1, _BREAK_STATES + 1))
+        common, agreeing = pair_sums(left.present, right.present), pair_sums(states(left), states(right))
         found = best(left.ids, right.ids, common, agreeing)
         return found if left is right else pd.concat([found, best(right.ids, left.ids, common.T, agreeing.T)])
 
-    state = F.expr("1 + int(broke_up) + 2 * int(broke_down)")
-    schema = f"{INSTRUMENT} bigint, peer_id bigint, common_days bigint, agreeing_days bigint"
-    ranking = Window.partitionBy(INSTRUMENT).orderBy(F.desc("agreement"), F.desc("common_days"), "peer_id")
-    return (
-        compare_series(breaks.where("included"), state, min_common_days, compare, schema, tile_size)
-        .withColumn("agreement", F.col("agreeing_days") / F.col("common_days"))
-        .withColumn("peer_rank", F.row_number().over(ranking))
-        .where(F.col("peer_rank") <= peers)
-        .select(INSTRUMENT, "peer_rank", "peer_id", "common_days", "agreeing_days", "agreement")
+    def first(rows: DataFrame, count: int, group: str, *order: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return rows.withColumn("peer_rank", rank).where(F.col("peer_rank") <= count)
+
+    schema = "series_id bigint, peer_series bigint, common_days bigint, agreeing_days bigint"
+    flags = ["broke_up", "broke_down"]
+    found, members = compare_series(breaks.where("included"), flags, min_common_days, compare, schema, tile_size)
+    lowest_members = first(members.toDF("peer_id", "peer_series"), places, "peer_series", "peer_id")
+    candidates = found.selectExpr("*", "agreeing_days / common_days AS agreement").join(lowest_members, "peer_series")
+    rankings = first(candidates, places, "series_id", F.desc("agreement"), F.desc("common_days"), "peer_id")
+    others = members.join(rankings, "series_id").where(f"peer_id != {INSTRUMENT}")
+    return first(others, peers, INSTRUMENT, "peer_rank").select(
+        INSTRUMENT, "peer_rank", "peer_id", "common_days", "agreeing_days", "agreement"
     )
 
 
@@ -57,31 +72,38 @@ def daily_moves(market: Market, tolerance: float) -> DataFrame:
 
 
 def correlated_groups(
-    moves: DataFrame, min_correlation: float = 0.8, min_common_days: int = 10, tile_size: int = TILE_SIZE
+    moves: DataFrame, min_correlation: float = 0.8, min_common_days: int = 10, tile_size: int = MAX_TILE_SIZE
 ) -> DataFrame:
     """Groups the instruments that chains of strongly correlated moves connect.
 
-    A market of many look-alikes has quadratically many links, so none leaves a task. Each instrument reports only its
+    A market of many look-alikes has quadratically many links, so none leaves a task. Each series reports only its
     number of links there and the lowest id that they connect it to, which keeps the same components.
     """
 
     def compare(left: Tile, right: Tile) -> pd.DataFrame:
         same = left.ids[:, None] == right.ids
-        linked = (_correlations(left, right, min_common_days) >= min_correlation) & ~same
+        linked = _correlations(left, right, min_common_days) >= min_correlation
         left_roots, right_roots = _lowest_linked(left.ids, right.ids, linked | same)
-        sides = [(left.ids, left_roots, linked.sum(axis=1)), (right.ids, right_roots, linked.sum(axis=0))]
-        found = [pd.DataFrame({INSTRUMENT: ids, "root": roots, "links": links}) for ids, roots, links in sides]
+        left_links = linked @ right.copies - (linked & same).sum(axis=1)
+        sides = [(left.ids, left_roots, left_links), (right.ids, right_roots, left.copies @ linked)]
+        found = [pd.DataFrame({"series_id": ids, "root": roots, "links": links}) for ids, roots, links in sides]
         return pd.concat(found[:1] if left is right else found).query("links > 0")
 
     moves = keep(moves)
-    schema = f"{INSTRUMENT} bigint, root bigint, links bigint"
-    partial = keep(compare_series(moves, F.col("move"), min_common_days, compare, schema, tile_size))
+    schema = "series_id bigint, root bigint, links bigint"
+    comparison = compare_series(moves, ["move"], min_common_days, compare, schema, tile_size)
+    partial = keep(comparison.found)
+    linked_series = (
+        partial.groupBy("series_id")
+        .agg(F.sum("links").alias("links"))
+        .join(lowest_connected(partial.select("series_id", "root")).toDF("series_id", "root"), "series_id", "left")
+    )
     members = (
         moves.select(INSTRUMENT)
         .distinct()
-        .join(lowest_connected(partial.select(INSTRUMENT, "root")).toDF(INSTRUMENT, "root"), INSTRUMENT, "left")
-        .join(partial.groupBy(INSTRUMENT).agg(F.sum("links").alias("links")), INSTRUMENT, "left")
-        .selectExpr(INSTRUMENT, f"coalesce(root, {INSTRUMENT}) AS group_id", "coalesce(links, 0) AS link_count")
+        .join(comparison.members.join(linked_series, "series_id"), INSTRUMENT, "left")
+        .select(INSTRUMENT, F.coalesce("root", "series_id", INSTRUMENT), F.zeroifnull("links"))
+        .toDF(INSTRUMENT, "group_id", "link_count")
     )
     sizes = keep(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select(INSTRUMENT, "group_id", "group_size", "link_count")
@@ -90,8 +112,8 @@ def correlated_groups(
 def _correlations(left: Tile, right: Tile, min_common_days: int) -> np.ndarray:
     """Pearson's correlation of each pair over its shared dates; NaN where it is undefined or they are too few."""
     days = pair_sums(left.present, right.present)
-    x_known, y_known = (tile.present & np.isfinite(tile.values) for tile in (left, right))
-    x, y = np.where(x_known, left.values, 0), np.where(y_known, right.values, 0)
+    x_known, y_known = (tile.present & np.isfinite(tile.values[0]) for tile in (left, right))
+    x, y = np.where(x_known, left.values[0], 0), np.where(y_known, right.values[0], 0)
     usable = (days >= min_common_days) & (pair_sums(x_known, y_known) == days)
     with np.errstate(all="ignore"):
         # Shifting each series by one of its own values makes a constant one exactly zero.
@@ -106,7 +128,7 @@ def _correlations(left: Tile, right: Tile, min_common_days: int) -> np.ndarray:
         doubtful = (x_spread < _CANCELLATION * x_squares) | (y_spread < _CANCELLATION * y_squares)
         for row, column in zip(*np.nonzero(usable & doubtful)):
             shared = x_known[row] & y_known[column]
-            a, b = left.values[row, shared], right.values[column, shared]
+            a, b = left.values[0, row, shared], right.values[0, column, shared]
             correlation[row, column] = np.corrcoef(a - a[0], b - b[0])[0, 1]
     return np.where(usable, correlation, np.nan)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.numeric import is_finite
+from barloom.functions.numeric import clamp, is_finite
 from barloom.operators.windows import Market
 from barloom.schemas import BIGINT, DATE, DAY_KEY, DOUBLE, INSTRUMENT, INT, schema
 from barloom.sources.scratch import keep
@@ -35,6 +35,7 @@ FAN_OUT = 400
 
 # A cell's number is its parent's followed by three digits.
 _ROOT, _MAX_CHILDREN = 1, 999
+_LOTS = 2**52
 _FAR = 1e100
 _MATCHES = schema(
     instrument_id=BIGINT, trading_date_ct_int=INT, match_instrument_id=BIGINT, match_trading_date=INT, distance=DOUBLE
@@ -63,7 +64,10 @@ def overnight_paths(market: Market) -> DataFrame:
 def nearest_earlier(
     paths: DataFrame, matches: int = 5, slack: float = SLACK, cell_size: int = CELL_SIZE, fan_out: int = FAN_OUT
 ) -> DataFrame:
-    """Each day's ``matches`` nearest days, of any instrument, with an earlier trading date."""
+    """Each day's ``matches`` nearest days, of any instrument, with an earlier trading date.
+
+    The search is the same at every size: exact if ``slack`` is 0, and approximate otherwise.
+    """
     days = keep(paths.withColumn("cell", F.lit(_ROOT).cast("bigint")))
     # Of days with the very same path, the earliest few serve every search as well as all of them would.
     candidates = keep(_first(days, matches, ["path"], [DATE, INSTRUMENT]).drop("place"))
@@ -74,11 +78,7 @@ def nearest_earlier(
         return found.fillna(math.nan, ["distance"])
 
     first_visits = _descend(days, levels, _surest_children)
-    near = _ranked(search(first_visits.withColumn("bound", F.lit(math.inf))), matches)
-    if not levels:
-        return near
-
-    near = keep(near)
+    near = keep(_ranked(search(first_visits.withColumn("bound", F.lit(math.inf))), matches))
     unsettled = near.where((F.col("match_rank") == matches) & (F.col("distance") > 0))
     bounded = days.join(unsettled.selectExpr(*DAY_KEY, "distance AS bound"), DAY_KEY)
     within_reach = _descend(bounded, levels, partial(_children_within_reach, slack=slack))
@@ -93,11 +93,15 @@ def _divided(days: DataFrame, matches: int, cell_size: int, fan_out: int) -> tup
     child's first day and the date on which it came to hold ``matches`` days.
     """
     levels = []
-    for levels_left in range(math.ceil(math.log(max(days.count() / cell_size, 1), fan_out)), 0, -1):
-        wanted = days.groupBy("cell").agg(F.ceil(F.pow(F.count("*") / cell_size, 1 / levels_left)).alias("children"))
+    lot = F.pmod(F.xxhash64(*DAY_KEY, "cell"), F.lit(_LOTS))
+    for levels_left in range(math.ceil(math.log(max(days.count() / cell_size, 2), fan_out)), 0, -1):
+        children = clamp(F.ceil(F.pow(F.count("*") / cell_size, 1 / levels_left)), 2, _MAX_CHILDREN)
+        # Only days with a low lot are ranked, about twice as many as are needed, so no cell gathers all of its days.
+        highest_lot = F.greatest(F.min(lot), (2 * children + 8) / F.count("*") * _LOTS)
+        wanted = keep(days.groupBy("cell").agg(children.alias("children"), highest_lot.alias("highest_lot")))
+        drawn = days.join(wanted, "cell").where(lot <= F.col("highest_lot"))
         pivots = keep(
-            _first(days, _MAX_CHILDREN, ["cell"], [F.xxhash64(*DAY_KEY), *DAY_KEY])
-            .join(wanted, "cell")
+            _first(drawn, _MAX_CHILDREN, ["cell"], [lot, *DAY_KEY])
             .where("place <= children")
             .selectExpr("path", "cell", f"cell * {_MAX_CHILDREN + 1} + place AS child")
         )

@@ -1,18 +1,22 @@
 """Comparing every instrument's daily series with every other's, exactly, without making a row per pair.
 
-Instruments are sorted by their first date and cut into tiles of bounded size. A task takes two tiles whose dates
-overlap, compares them as matrix products and gives back a few rows per instrument. A date on which all instruments
-trade is therefore no hot key, and series too short to qualify, such as one-day options, drop out beforehand.
+Instruments with the very same series are compared once. The distinct series are sorted by their first date and packed
+into tiles, flags as single bits. A task takes two tiles whose dates overlap, compares them as matrix products and gives
+back a few rows per series. A date on which all instruments trade is therefore no hot key, and series too short to
+qualify, such as one-day options, drop out beforehand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numeric import floor_div
@@ -20,75 +24,125 @@ from barloom.operators.sequences import with_rising_ids
 from barloom.schemas import DATE, INSTRUMENT
 from barloom.sources.scratch import keep
 
-TILE_SIZE = 512
+MAX_TILE_SIZE = 1024
+PAIRINGS_PER_TASK = 8
+
+_MIN_TILE_SIZE = 128
 
 
 @dataclass(frozen=True)
 class Tile:
-    """A row per instrument and a column per date. ``values`` is 0 where ``present`` is false."""
+    """A row per series and a column per date. ``values`` has a layer per compared column, zero where not ``present``.
+
+    A series has the lowest id of its instruments, whose number is ``copies``.
+    """
 
     ids: np.ndarray
+    copies: np.ndarray
+    dates: np.ndarray
     present: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, series: pd.DataFrame, dates: np.ndarray) -> Tile:
-        rows = np.repeat(np.arange(len(series)), series["dates"].map(len))
-        columns = np.searchsorted(dates, np.concatenate(series["dates"].to_list()))
-        present, values = np.zeros((len(series), len(dates)), bool), np.zeros((len(series), len(dates)))
-        present[rows, columns] = True
-        values[rows, columns] = np.concatenate(series["values"].to_list())
-        return cls(series[INSTRUMENT].to_numpy(), present, values)
+    def of(cls, series: pd.DataFrame, columns: Sequence[str]) -> Tile:
+        rows = np.repeat(np.arange(len(series)), series[DATE].map(len))
+        dates, places = np.unique(np.concatenate(series[DATE].to_list()), return_inverse=True)
+        given = np.array([np.concatenate(series[name].to_list()) for name in columns])
+        present = np.zeros((len(series), len(dates)), bool)
+        values = np.zeros((len(columns), *present.shape), given.dtype)
+        present[rows, places], values[:, rows, places] = True, given
+        return cls(series["series_id"].to_numpy(), series["copies"].to_numpy(), dates, present, values)
+
+    def packed(self) -> bytes:
+        buffer = io.BytesIO()
+        for part in (self.ids, self.copies, self.dates, self.present, self.values):
+            np.save(buffer, np.packbits(part, axis=-1) if part.dtype == bool else part)
+        return buffer.getvalue()
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Tile:
+        buffer = io.BytesIO(packed)
+        ids, copies, dates, *grids = (np.load(buffer) for _ in range(5))
+        present, values = (
+            np.unpackbits(grid, axis=-1, count=len(dates)).view(bool) if grid.dtype == np.uint8 else grid
+            for grid in grids
+        )
+        return cls(ids, copies, dates, present, values)
+
+    def on_dates_of(self, other: Tile) -> Tile:
+        shared = np.isin(self.dates, other.dates)
+        return Tile(self.ids, self.copies, self.dates[shared], self.present[:, shared], self.values[..., shared])
+
+
+class Comparison(NamedTuple):
+    """What the comparisons ``found`` about series, and the ``series_id`` of every instrument that has one."""
+
+    found: DataFrame
+    members: DataFrame
 
 
 def pair_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row of ``left`` and of ``right``, the sum over all dates of their products."""
-    return left.astype(float, copy=False) @ right.astype(float, copy=False).T
+    """For each row of ``left`` and of ``right``, the sum over all dates of their products.
+
+    Flags are counted in single precision, which is exact for as many dates as the calendar has.
+    """
+    kind = np.float32 if left.dtype == right.dtype == bool else float
+    return (left.astype(kind, copy=False) @ right.astype(kind, copy=False).T).astype(float, copy=False)
 
 
 def compare_series(
     days: DataFrame,
-    value: Column,
+    columns: Sequence[str],
     min_days: int,
     compare: Callable[[Tile, Tile], pd.DataFrame],
     schema: str,
-    tile_size: int = TILE_SIZE,
-) -> DataFrame:
-    """Runs ``compare`` once on each pair of overlapping tiles. A tile paired with itself is passed twice."""
-    points = F.sort_array(F.collect_list(F.struct(DATE, value.cast("double").alias("value"))))
-    series = (
+    max_tile_size: int = MAX_TILE_SIZE,
+) -> Comparison:
+    """Runs ``compare`` once on each two tiles that share dates. A tile paired with itself is passed twice.
+
+    Every tile is shuffled once per pairing, so tiles are as large as they can be while all cores have work.
+    """
+    points = F.sort_array(F.collect_list(F.struct(DATE, *columns)))
+    series = keep(
         days.groupBy(INSTRUMENT)
-        .agg(
-            points[DATE].alias("dates"),
-            points["value"].alias("values"),
-            F.min(DATE).alias("first"),
-            F.max(DATE).alias("last"),
-        )
-        .where(F.size("dates") >= min_days)
+        .agg(points.alias("points"))
+        .where(F.size("points") >= min_days)
+        .withColumn("digest", F.struct(F.xxhash64("points"), F.xxhash64(F.lit(1), "points")))
     )
-    placed = with_rising_ids(series, ["first", "last", INSTRUMENT], "place", above=-1)
-    tiled = keep(placed.withColumn("tile", floor_div("place", tile_size)))
+    distinct = series.groupBy("digest").agg(
+        F.min(INSTRUMENT).alias("series_id"), F.count("*").alias("copies"), F.first("points").alias("points")
+    )
+    dated = distinct.withColumns({"first": F.array_min(f"points.{DATE}"), "last": F.array_max(f"points.{DATE}")})
+    placed = keep(with_rising_ids(dated, ["first", "last", "series_id"], "place", above=-1))
+    cores = days.sparkSession.sparkContext.defaultParallelism
+    tile_size = min(max(math.ceil(placed.count() / math.sqrt(4 * cores)), _MIN_TILE_SIZE), max_tile_size)
+    tiled = placed.withColumn("tile", floor_div("place", tile_size))
 
     spans = tiled.groupBy("tile").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     years = F.explode(F.sequence(floor_div("first", 10_000), floor_div("last", 10_000)))
     earlier = spans.select(F.col("tile").alias("left_tile"), "last", years.alias("year"))
     later = spans.select(F.col("tile").alias("right_tile"), "first", floor_div("first", 10_000).alias("year"))
-    pairings = (
-        earlier.join(later, "year")
-        .where("left_tile <= right_tile AND first <= last")
-        .selectExpr("left_tile", "right_tile", "explode(array_distinct(array(left_tile, right_tile))) AS tile")
-    )
+    pairings = earlier.join(later, "year").where("left_tile <= right_tile AND first <= last")
+
+    def pack(members: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"tile": members["tile"][:1], "packed": [Tile.of(members, columns).packed()]})
 
-    def compare_group(group: pd.DataFrame) -> pd.DataFrame:
-        dates = np.unique(np.concatenate(group["dates"].to_list()))
-        tiles = [Tile.of(members, dates) for _, members in group.groupby("tile")]
-        return compare(tiles[0], tiles[-1])
+    def compare_pairing(pairing: pd.DataFrame) -> pd.DataFrame:
+        left, *others = map(Tile.unpacked, pairing.sort_values("tile")["packed"])
+        if not others:
+            return compare(left, left)
+        left, right = left.on_dates_of(others[0]), others[0].on_dates_of(left)
+        return compare(left, right) if len(left.dates) else pd.DataFrame()
 
     # Spark sizes tasks by their bytes, which says little about this work, so the number of tasks is set here.
-    return (
-        tiled.select("tile", INSTRUMENT, "dates", "values")
-        .join(pairings, "tile")
-        .repartition(days.sparkSession.sparkContext.defaultParallelism, "left_tile", "right_tile")
+    count = pairings.count()
+    found = (
+        tiled.select("tile", "series_id", "copies", *(f"points.{name}" for name in (DATE, *columns)))
+        .groupBy("tile")
+        .applyInPandas(pack, "tile bigint, packed binary")
+        .join(pairings.withColumn("tile", F.expr("explode(array_distinct(array(left_tile, right_tile)))")), "tile")
+        .repartition(max(min(count, cores), math.ceil(count / PAIRINGS_PER_TASK), 1), "left_tile", "right_tile")
         .groupBy("left_tile", "right_tile")
-        .applyInPandas(compare_group, schema)
+        .applyInPandas(compare_pairing, schema)
     )
+    return Comparison(found, series.join(placed.drop("points"), "digest").select(INSTRUMENT, "series_id"))

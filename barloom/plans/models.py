@@ -64,7 +64,10 @@ def similar_overnight_days(
     matches: int = 5,
     slack: float = similar_days.SLACK,
 ) -> DataFrame:
-    """For each day, the earlier days of any instrument whose overnight path looked most alike."""
+    """For each day, the earlier days of any instrument whose overnight path looked most alike.
+
+    A match may be up to ``1 + slack`` times as far away as the true one; pass 0 for an exact search.
+    """
     paths = similar_days.overnight_paths(Tables(spark, data_dir).market(scope))
     return similar_days.nearest_earlier(paths, matches, slack)
 

@@ -11,6 +11,7 @@ import pytest
 
 from barloom.models.peers import closest_peers, correlated_groups
 from barloom.models.similar_days import SLACK, nearest_earlier
+from barloom.operators.tiles import PAIRINGS_PER_TASK, compare_series
 from barloom.plans.models import similar_overnight_days
 from tests.builders import frame
 from tests.support import in_parallel, rows_of
@@ -66,6 +67,7 @@ def test_groups_are_exact_across_tiles(spark):
     moves |= {key: {20100000 + key: 1e9} | dict.fromkeys(dates, 0.1) for key in (72, 73)}
     moves[74] = {20190101: -1e9} | {date: factors[date][0] for date in dates}
     moves[75] = {date: factors[date][0] for date in dates} | {dates[20]: math.nan}
+    moves |= dict.fromkeys((80, 81), moves[74]) | dict.fromkeys((82, 83), moves[75])
 
     links = {key: set() for key in moves}
     for one, other in permutations(moves, 2):
@@ -132,10 +134,33 @@ def test_the_exact_search_stays_exact_through_several_levels_of_cells(walks):
     assert_within(rows_of(nearest_earlier(given, slack=0, cell_size=24, fan_out=4)), paths, 1)
 
 
+def test_the_default_search_stays_close_to_exact_over_several_full_cells(spark):
+    chance = np.random.default_rng(4)
+    walked, dates = chance.normal(size=(3000, 31)).cumsum(axis=1) / 8, 20240101 + np.arange(3000) % 28
+    rows = [(key, int(date), path.tolist()) for key, (date, path) in enumerate(zip(dates, walked))]
+    found = nearest_earlier(frame(spark, f"{DAY}, path array<double>", rows)).groupBy("instrument_id").sum("distance")
+    ratios = [
+        total / np.sort(np.linalg.norm(walked[dates < dates[key]] - walked[key], axis=1))[:5].sum()
+        for key, total in found.collect()
+    ]
+    assert len(ratios) == (dates > dates.min()).sum() and max(ratios) <= 1.2 and np.mean(ratios) <= 1.01
+
+
+def test_the_number_of_tasks_grows_with_the_pairings_but_not_with_copies(spark):
+    def tasks(series, copies):
+        days = spark.range(series * copies).selectExpr(
+            "id AS instrument_id", "20240102 AS trading_date_ct_int", f"double(id % {series}) AS value"
+        )
+        found, _ = compare_series(days, ["value"], 1, lambda left, right: pd.DataFrame(), "id long", max_tile_size=2)
+        return found.rdd.getNumPartitions()
+
+    assert tasks(64, 3) == tasks(64, 1) == math.ceil(32 * 33 / 2 / PAIRINGS_PER_TASK) < tasks(128, 1)
+
+
 def test_similar_days_from_bars(spark, data_root, odd_dir, empty_dir):
     folders = [str(data_root / "sf0.01"), odd_dir, empty_dir]
     for folder, found in zip(
-        folders, in_parallel(lambda folder: rows_of(similar_overnight_days(spark, folder)), folders)
+        folders, in_parallel(lambda folder: rows_of(similar_overnight_days(spark, folder, slack=0)), folders)
     ):
         bars = (
             pd.read_parquet(f"{folder}/bars_1m.parquet")
