@@ -125,7 +125,8 @@ def breakout_summary(
     )
     every_side = one_row_each(record(reference_range=name, direction=way) for name in ranges for way in _DIRECTIONS)
     return (
-        market.bars_1m.select(INSTRUMENT)
+        market.under_study(market.days())
+        .select(INSTRUMENT)
         .distinct()
         .select(INSTRUMENT, every_side)
         .join(totals, key, "left")
@@ -146,7 +147,7 @@ def _levels(
         return (F.lag(price).over(history()) if price_range.prior_day else price).alias(side.name("level"))
 
     return (
-        days.select(*DAY_KEY, "x_bar_count", *map(level, sides))
+        market.under_study(days.select(*DAY_KEY, "x_bar_count", *map(level, sides)))
         .where(exclusion_reason(Coverage.of("x", x, x_tolerance)).isNull())
         .where(any_of(side["level"].isNotNull() for side in sides))
         .drop("x_bar_count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.analyses.range_break import break_counts, with_breaks
 from barloom.functions.columns import first_true
-from barloom.functions.coverage import Coverage, excluded_counts
+from barloom.functions.coverage import Coverage, excluded_counts, leading_reason
 from barloom.functions.numeric import count_and_percent, percent
 from barloom.functions.sessions import in_window
 from barloom.operators.windows import Market, history, with_verdict
@@ -21,6 +22,7 @@ from barloom.specs import BreakStudy, GapStudy
 
 GAP_COLUMNS = ["prev_close", "next_open", "gap_size", "gap_direction", "filled_in_rth", "filled_in_first_hour"]
 
+_FILLS = {"fill_rth": "filled_in_rth", "fill_first_hour": "filled_in_first_hour"}
 _FILL_EXTENT = ["fill_high", "fill_low", "fill_first_utc", "fill_last_utc"]
 _BANDS_PER_RANGE = 4
 _LAST_BAND = 8
@@ -28,7 +30,12 @@ _LAST_BAND = 8
 
 def daily_gaps(market: Market, study: GapStudy) -> DataFrame:
     """One row per pair of an instrument's consecutive dates with bars, under the later date."""
-    return with_gaps(market.daily(study.windows), study).where("prev_trading_date IS NOT NULL")
+    return _gap_days(market, study).where("prev_trading_date IS NOT NULL")
+
+
+def _gap_days(market: Market, study: GapStudy) -> DataFrame:
+    """Days are paired first and cut to the dates under study afterwards, so the first of those keeps its gap."""
+    return market.under_study(with_gaps(market.daily(study.windows), study))
 
 
 def with_gaps(days: DataFrame, study: GapStudy) -> DataFrame:
@@ -51,19 +58,20 @@ def with_gaps(days: DataFrame, study: GapStudy) -> DataFrame:
         Coverage.of("prev", study.close_window, study.policy.y_tolerance),
         *(Coverage.of(name, window, study.policy.x_tolerance) for window, name in later.items()),
     )
+    return (
+        with_gap_size(judged, "prev_close", "opening_open")
+        .withColumn("filled_in_rth", fills_gap("fill_high", "fill_low"))
+        .withColumn("filled_in_first_hour", fills_gap("early_high", "early_low"))
+    )
+
+
+def with_gap_size(pairs: DataFrame, close: str, opening: str) -> DataFrame:
+    """Adds ``prev_close``, ``next_open``, ``gap_size`` and ``gap_direction``, which are null unless ``included``."""
     included, gap = F.col("included"), F.col("gap_size")
     return (
-        judged.withColumns(
-            {"prev_close": F.when(included, F.col("prev_close")), "next_open": F.when(included, F.col("opening_open"))}
-        )
+        pairs.withColumns({"prev_close": F.when(included, F.col(close)), "next_open": F.when(included, F.col(opening))})
         .withColumn("gap_size", F.col("next_open") - F.col("prev_close"))
-        .withColumns(
-            {
-                "gap_direction": first_true({"up": gap > 0, "down": gap < 0, "flat": gap == 0}),
-                "filled_in_rth": fills_gap("fill_high", "fill_low"),
-                "filled_in_first_hour": fills_gap("early_high", "early_low"),
-            }
-        )
+        .withColumn("gap_direction", first_true({"up": gap > 0, "down": gap < 0, "flat": gap == 0}))
     )
 
 
@@ -75,22 +83,32 @@ def fills_gap(high: str = "high", low: str = "low") -> Column:
 
 def gap_summary(market: Market, study: GapStudy) -> DataFrame:
     """Per instrument with bars: its pairs, how their gaps open and fill, and the signed sizes in each direction."""
-    days = with_gaps(market.daily(study.windows), study)
-    pairs = days.withColumn("exclusion_reason", F.when(F.isnotnull("prev_trading_date"), F.col("exclusion_reason")))
-    evaluated = F.count_if("included")
+    reason = F.when(F.isnotnull("prev_trading_date"), F.col("exclusion_reason"))
+    return (
+        _gap_days(market, study)
+        .withColumn("exclusion_reason", reason)
+        .groupBy(INSTRUMENT)
+        .agg(
+            F.count("gap_size").alias("total_pairs_evaluated"),
+            F.count("exclusion_reason").alias("excluded_pairs"),
+            leading_reason().alias("exclusion_reason"),
+            *excluded_counts(),
+            *gap_totals(),
+        )
+    )
+
+
+def gap_totals(fills: Mapping[str, str] = _FILLS) -> list[Column]:
+    """Aggregates: how many gaps have each named flag in ``fills`` and each direction, and their signed sizes."""
     opens = {f"gap_{way}": F.col("gap_direction") == way for way in ("up", "down", "flat")}
-    fills = {"fill_rth": F.col("filled_in_rth"), "fill_first_hour": F.col("filled_in_first_hour")}
-    return pairs.groupBy(INSTRUMENT).agg(
-        evaluated.alias("total_pairs_evaluated"),
-        F.count("exclusion_reason").alias("excluded_pairs"),
-        *excluded_counts(),
-        *count_and_percent(fills | opens, evaluated),
+    return [
+        *count_and_percent({name: F.col(flag) for name, flag in fills.items()} | opens, F.count("gap_size")),
         *(
             measure(F.when(opens[name], F.col("gap_size"))).alias(f"{name}_{label}")
             for name in ("gap_up", "gap_down")
             for label, measure in (("min", F.min), ("max", F.max), ("avg", F.avg))
         ),
-    )
+    ]
 
 
 def fills_by_size(gaps: DataFrame) -> DataFrame:
@@ -115,7 +133,7 @@ def gaps_and_breaks(market: Market, gap_study: GapStudy, break_study: BreakStudy
     ``gap_included`` and ``break_included`` are their verdicts.
     """
     days = market.daily(gap_study.windows | break_study.windows, *further)
-    gaps = with_gaps(days, gap_study).withColumnRenamed("included", "gap_included")
+    gaps = market.under_study(with_gaps(days, gap_study)).withColumnRenamed("included", "gap_included")
     return with_breaks(gaps, break_study).withColumnRenamed("included", "break_included").drop("exclusion_reason")
 
 
@@ -164,7 +182,7 @@ def eventual_fills(market: Market, study: GapStudy) -> DataFrame:
     the calendar bounds) finds the day of each fill, and only that day's bars are joined to find the minute.
     """
     days = keep(
-        with_gaps(market.daily(study.windows), study)
+        _gap_days(market, study)
         .withColumn("day_no", F.row_number().over(history()))
         .withColumn("gaps_so_far", F.count_if(F.col("gap_size") != 0).over(history()))
         .where("gaps_so_far > 0 AND fill_bar_count > 0")

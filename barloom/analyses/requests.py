@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.analyses.range_break import ROLLING, break_counts, with_outcomes
@@ -23,52 +23,70 @@ ROLES = ("x", "y")
 PAIR_COLUMNS = [f"{role}_{name}" for role in ROLES for name in (*PRICES, "bar_count")]
 
 
-def checked_requests(requests: DataFrame) -> DataFrame:
-    """Adds the ``error_code`` of each invalid request, and the window lengths and resolution of each valid one."""
+def common_errors(required: Sequence[str], windows: Sequence[str]) -> dict[str, Column]:
+    """What can be wrong with any kind of request, in the order in which it is reported."""
     strict = F.col("policy_mode") == "STRICT"
-    ordered = F.col("order_rule") == OrderRule.Y_ENDS_BEFORE_X_START.value
-    errors = {
-        "MISSING_VALUE": any_null(name for name in ANALYSIS_REQUESTS.fieldNames() if name != "min_break_size"),
-        "BAD_WINDOW": any_of(~is_minute_of_day(f"{role}_{bound}") for role in ROLES for bound in ("start", "end")),
+    return {
+        "MISSING_VALUE": any_null(required),
+        "BAD_WINDOW": any_of(~is_minute_of_day(f"{name}_{bound}") for name in windows for bound in ("start", "end")),
         "BAD_POLICY": ~F.col("policy_mode").isin("STRICT", "ALLOW_MISSING_UP_TO")
         | any_of(~F.col(f"{role}_tol").between(0, F.when(strict, 0).otherwise(1)) for role in ROLES),
-        "BAD_OPTION": ~F.col("direction").isin([way.value for way in Direction])
-        | ~(ordered | (F.col("order_rule") == OrderRule.ANY.value))
-        | F.expr("rolling_length_days < 1 OR start_date > end_date"),
-        "OVERLAP": ordered
-        & (between_minutes("x_start", "x_end", "y_start") | between_minutes("y_start", "y_end", "x_start")),
-        "BAD_ORDER": ordered & F.expr("y_end >= x_start OR x_start > x_end"),
     }
+
+
+def with_error_code(requests: DataFrame, errors: Mapping[str, Column], windows: Sequence[str]) -> DataFrame:
+    """Adds the ``error_code`` of each invalid request, and the window lengths and resolution of each valid one."""
     valid = F.isnull("error_code")
     off_half_hour = any_of(
-        F.col(f"{role}_{part}") % PERIOD_MINUTES != 0 for role in ROLES for part in ("start", "minutes")
+        F.col(f"{name}_{part}") % PERIOD_MINUTES != 0 for name in windows for part in ("start", "minutes")
     )
     return (
         requests.withColumn("error_code", first_true(errors))
         .withColumns(
-            {f"{role}_minutes": F.when(valid, window_minutes(f"{role}_start", f"{role}_end")) for role in ROLES}
+            {f"{name}_minutes": F.when(valid, window_minutes(f"{name}_start", f"{name}_end")) for name in windows}
         )
         .withColumn("resolution", first_true({ONE_MINUTE: valid & off_half_hour, HALF_HOUR: valid}))
     )
 
 
-def paired_windows(valid: DataFrame, market: Market, prices: Sequence[str] = PRICES) -> DataFrame:
-    """One row per valid request and trading date with bars: the request, its windows' ``prices`` and the verdict.
+def with_measures(days: DataFrame, market: Market, dates: Mapping[str, str], prices: Sequence[str]) -> DataFrame:
+    """Adds ``<window>_<price>`` and ``<window>_bar_count`` for each window, on the date in the column named for it.
 
     Requests never meet bars directly, or a popular instrument would multiply its bars by its requests. They are reduced
     to the distinct windows wanted on each day, each of which is measured once, at the request's resolution.
     """
-    request_days = keep(days_in_ranges(valid, market.bars_1m, INSTRUMENT, DATE, "start_date", "end_date"))
-    bounds = one_row_each(record(start=F.col(f"{role}_start"), end=F.col(f"{role}_end")) for role in ROLES)
-    wanted, columns = request_days.select(*DAY_KEY, "resolution", bounds), ["start", "end", *prices, "bar_count"]
+    bounds = one_row_each(
+        record(**{DATE: F.col(date)}, start=F.col(f"{name}_start"), end=F.col(f"{name}_end"))
+        for name, date in dates.items()
+    )
+    wanted, columns = days.select(INSTRUMENT, "resolution", bounds), ["start", "end", *prices, "bar_count"]
     measured = keep(measured_windows(wanted, market).select(*DAY_KEY, "resolution", *columns))
-    pairs = request_days
-    for role in ROLES:
-        own = [f"{name} AS {role}_{name}" for name in columns]
-        key = [*DAY_KEY, "resolution", f"{role}_start", f"{role}_end"]
-        pairs = pairs.join(measured.selectExpr(*DAY_KEY, "resolution", *own), key, "left")
+    for name, date in dates.items():
+        own = measured.toDF(INSTRUMENT, date, "resolution", *(f"{name}_{column}" for column in columns))
+        days = days.join(own, [INSTRUMENT, date, "resolution", f"{name}_start", f"{name}_end"], "left")
+    return days.fillna(0, [f"{name}_bar_count" for name in dates])
+
+
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """``with_error_code`` for requests of range-break analyses."""
+    ordered = F.col("order_rule") == OrderRule.Y_ENDS_BEFORE_X_START.value
+    errors = {
+        **common_errors([name for name in ANALYSIS_REQUESTS.fieldNames() if name != "min_break_size"], ROLES),
+        "BAD_OPTION": ~F.col("direction").isin([way.value for way in Direction])
+        | ~(ordered | (F.col("order_rule") == OrderRule.ANY.value))
+        | F.expr("rolling_length_days < 1 OR start_date > end_date"),
+        "OVERLAP": ordered
+        & (between_minutes("x_start", "x_end", "y_start") | between_minutes("y_start", "y_end", "x_start")),
+        "BAD_ORDER": ordered & F.expr("y_end >= x_start OR x_start > x_end"),
+    }
+    return with_error_code(requests, errors, ROLES)
+
+
+def paired_windows(valid: DataFrame, market: Market, prices: Sequence[str] = PRICES) -> DataFrame:
+    """One row per valid request and trading date with bars: the request, its windows' ``prices`` and the verdict."""
+    request_days = keep(days_in_ranges(valid, market.days(), INSTRUMENT, DATE, "start_date", "end_date"))
     return with_verdict(
-        pairs.fillna(0, [f"{role}_bar_count" for role in ROLES]),
+        with_measures(request_days, market, dict.fromkeys(ROLES, DATE), prices),
         *(Coverage(F.col(f"{role}_bar_count"), F.col(f"{role}_minutes"), F.col(f"{role}_tol")) for role in ROLES),
     )
 

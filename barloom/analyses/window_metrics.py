@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.columns import one_row_each, record
+from barloom.functions.columns import int_array, named, one_row_each, record
 from barloom.functions.coverage import TOO_MANY_MISSING, Coverage, exclusion_reason, leading_reason
-from barloom.functions.sessions import is_minute_of_day
-from barloom.operators.windows import Market
-from barloom.schemas import COUNTS, DAY_KEY, INSTRUMENT, PRICES
-from barloom.specs import FULL_DAY, SESSIONS, IntradayWindow, MissingPolicy
+from barloom.functions.sessions import between_minutes, is_minute_of_day, window_minutes
+from barloom.operators.windows import Market, window_measures
+from barloom.schemas import COUNTS, DAY_KEY, INSTRUMENT, MINUTE, PRICES
+from barloom.specs import DAY_MINUTES, FULL_DAY, SESSIONS, IntradayWindow, MissingPolicy
 
 STANDARD_SESSIONS = {**SESSIONS, "FULL_DAY": FULL_DAY}
 PERCENTILES = (25, 75, 90)
 SUMMARY_METRICS = ("range", *COUNTS)
 ALL_METRICS = (*PRICES, *SUMMARY_METRICS)
 
-MAX_SAVED_WINDOWS = 10_000
-# More aggregates than this would exceed the width up to which Spark generates code for a stage.
-_AGGREGATES_PER_SCAN = 80
+_BOUNDS = ["start_minute_ct", "end_minute_ct"]
 
 
 def daily_metrics(
@@ -71,29 +69,20 @@ def metric_summary(
     )
 
 
-def saved_windows(window_specs: DataFrame) -> dict[int, IntradayWindow]:
-    """The valid saved windows by id. They are settings that shape the query, so a runaway table is refused."""
-    valid = window_specs.where(is_minute_of_day("start_minute_ct") & is_minute_of_day("end_minute_ct"))
-    rows = valid.select("window_id", "start_minute_ct", "end_minute_ct").take(MAX_SAVED_WINDOWS + 1)
-    if len(rows) > MAX_SAVED_WINDOWS:
-        raise ValueError(f"more than {MAX_SAVED_WINDOWS} saved windows; run them in several parts")
-    return {window_id: IntradayWindow(start, end) for window_id, start, end in sorted(rows)}
-
-
-def metrics_per_window(market: Market, windows: Mapping[int, IntradayWindow]) -> DataFrame:
-    """Daily metrics of many windows, each a run of its own with its own ``resolution``."""
-    if not windows:
+def metrics_per_window(market: Market, window_specs: DataFrame) -> DataFrame:
+    """Daily metrics of all valid saved windows, each a run of its own with its own ``resolution``."""
+    if not (windows := _distinct_windows(window_specs)):
         raise ValueError("a run needs at least one window")
-    rows = _per_window(market, windows, ALL_METRICS)
+    rows = _per_window(market, window_specs, windows).withColumn("range", F.col("high") - F.col("low"))
     return rows.select("window_id", *DAY_KEY, "resolution", *ALL_METRICS, "bar_count")
 
 
-def coverage_per_window(market: Market, windows: Mapping[int, IntradayWindow], policy: MissingPolicy) -> DataFrame:
-    """The missing-data verdict on each window and day, once in the role of X and once in that of Y."""
-    if not windows:
-        return coverage_per_window(market, {0: FULL_DAY}, policy).limit(0)
+def coverage_per_window(market: Market, window_specs: DataFrame, policy: MissingPolicy) -> DataFrame:
+    """The missing-data verdict on each valid saved window and day, once in the role of X and once in that of Y."""
     roles = one_row_each(record(role=role, tolerance_used=tolerance) for role, tolerance in policy.by_role.items())
-    counts = _per_window(market, windows, metrics=()).select("*", roles)
+    expected = window_minutes(*_BOUNDS).cast("bigint").alias("expected_bar_count")
+    windows = _distinct_windows(window_specs) or [FULL_DAY]
+    counts = _per_window(market, window_specs, windows).select("*", expected, roles)
     coverage = Coverage(F.col("bar_count"), F.col("expected_bar_count"), F.col("tolerance_used"))
     return counts.withColumn("is_complete", coverage.is_complete).select(
         "window_id",
@@ -109,24 +98,38 @@ def coverage_per_window(market: Market, windows: Mapping[int, IntradayWindow], p
     )
 
 
-def _per_window(market: Market, windows: Mapping[int, IntradayWindow], metrics: Sequence[str]) -> DataFrame:
-    """A row per window and day. Equal windows are computed once, and those of one resolution share their scans."""
-    runs: dict[str, dict[IntradayWindow, list[int]]] = {}
-    for window_id, window in windows.items():
-        runs.setdefault(market.resolution([window]), {}).setdefault(window, []).append(window_id)
+def _distinct_windows(window_specs: DataFrame) -> list[IntradayWindow]:
+    """However many windows are saved, there are at most 1,440 times 1,440 different ones."""
+    valid = window_specs.where(is_minute_of_day(_BOUNDS[0]) & is_minute_of_day(_BOUNDS[1]))
+    return [IntradayWindow(*bounds) for bounds in sorted(valid.select(_BOUNDS).distinct().collect())]
+
+
+def _per_window(market: Market, window_specs: DataFrame, windows: Sequence[IntradayWindow]) -> DataFrame:
+    """A row per saved window and day, from one scan per resolution.
+
+    The windows' edges cut the day into segments that lie wholly inside or outside each of them. Bars are combined per
+    segment before the shuffle, and each distinct window is put together from its segments.
+    """
+    runs: dict[str, list[IntradayWindow]] = {}
+    for window in windows:
+        runs.setdefault(market.resolution([window]), []).append(window)
 
     def one_scan(resolution: str, shared: Sequence[IntradayWindow]) -> DataFrame:
-        rows = one_row_each(
-            record(window_id=_bigint(window_id), **_metrics(place, metrics), expected_bar_count=_bigint(window.minutes))
-            for place, window in enumerate(shared)
-            for window_id in runs[resolution][window]
+        edges = sorted({0, *(edge for window in shared for edge in (window.start, window.end + 1))})
+        segment = F.get(int_array(edges[bisect_right(edges, minute) - 1] for minute in range(DAY_MINUTES)), MINUTE)
+        codes = int_array(window.start * DAY_MINUTES + window.end for window in shared)
+        return (
+            market.at(resolution)
+            .groupBy(*DAY_KEY, segment.alias(MINUTE))
+            .agg(*named(window_measures()))
+            .withColumn("code", F.explode(codes))
+            .withColumns(dict(zip(_BOUNDS, [F.expr(f"int(code div {DAY_MINUTES})"), F.col("code") % DAY_MINUTES])))
+            .withColumn("inside", between_minutes(*_BOUNDS))
+            .groupBy(*DAY_KEY, *_BOUNDS)
+            .agg(*named(window_measures("inside")), F.lit(resolution).alias("resolution"))
         )
-        days = market.daily({f"w{place}": window for place, window in enumerate(shared)})
-        return days.select(*DAY_KEY, F.lit(resolution).alias("resolution"), rows)
 
-    per_scan = _AGGREGATES_PER_SCAN // (len(metrics) + 1)
-    scans = [one_scan(resolution, shared) for resolution in runs for shared in batched(runs[resolution], per_scan)]
-    return reduce(DataFrame.union, scans)
+    return reduce(DataFrame.union, (one_scan(*run) for run in runs.items())).join(window_specs, _BOUNDS)
 
 
 def _metrics(place: int, names: Sequence[str]) -> dict[str, Column]:

@@ -107,7 +107,7 @@ def breakout_retrace_summary(
     x_tolerance: float = 0.1,
 ) -> DataFrame:
     """Breakouts and retraces per instrument against the overnight, prior regular and prior full-day ranges."""
-    return breakouts.breakout_summary(Tables(spark, data_dir).market(scope), ranges, x_tolerance)
+    return breakouts.breakout_summary(Tables(spark, data_dir).market_with_eve(scope), ranges, x_tolerance)
 
 
 def _with_symbol(tables: Tables, rows: DataFrame) -> DataFrame:

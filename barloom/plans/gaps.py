@@ -1,6 +1,7 @@
 """Opening gaps. By default: the first regular open against the last regular close of the date before.
 
-``scope`` picks symbols and dates. ``study`` sets the windows and the missing-data policy.
+``scope`` picks symbols and dates; its first date is still paired with the one before.
+``study`` sets the windows and the missing-data policy.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ def gap_fill_daily(
     spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
 ) -> DataFrame:
     """Each opening gap, and whether it filled in regular hours and in their first hour."""
-    pairs = gaps.daily_gaps(Tables(spark, data_dir).market(scope), study)
+    pairs = gaps.daily_gaps(Tables(spark, data_dir).market_with_eve(scope), study)
     return pairs.select(*DAY_KEY, "prev_trading_date", *gaps.GAP_COLUMNS, "included", "exclusion_reason")
 
 
@@ -34,7 +35,7 @@ def gap_fill_summary(
 
     ``by_reason`` splits the excluded pairs into ``excluded_missing`` and ``excluded_no_data``.
     """
-    summary = gaps.gap_summary(Tables(spark, data_dir).market(scope), study)
+    summary = gaps.gap_summary(Tables(spark, data_dir).market_with_eve(scope), study)
     return summary if by_reason else summary.drop("excluded_missing", "excluded_no_data")
 
 
@@ -42,7 +43,7 @@ def gap_exclusion_reasons(
     spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
 ) -> DataFrame:
     """The pairs of dates that the gap analysis excludes, per instrument and reason."""
-    excluded = gaps.daily_gaps(Tables(spark, data_dir).market(scope), study).where("NOT included")
+    excluded = gaps.daily_gaps(Tables(spark, data_dir).market_with_eve(scope), study).where("NOT included")
     return excluded.groupBy(INSTRUMENT, "exclusion_reason").agg(F.count("*").alias("excluded_pairs"))
 
 
@@ -50,21 +51,21 @@ def gap_fill_by_size(
     spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
 ) -> DataFrame:
     """How the chance of a fill falls with the gap's size relative to the earlier day's range."""
-    return gaps.fills_by_size(gaps.daily_gaps(Tables(spark, data_dir).market(scope), study))
+    return gaps.fills_by_size(gaps.daily_gaps(Tables(spark, data_dir).market_with_eve(scope), study))
 
 
 def gap_stats_1m(
     spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
 ) -> DataFrame:
     """The minute at which each gap filled on its own day, and the largest move away before that."""
-    return gaps.intraday_fills(Tables(spark, data_dir).market(scope), study)
+    return gaps.intraday_fills(Tables(spark, data_dir).market_with_eve(scope), study)
 
 
 def gap_days_to_fill(
     spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING, study: GapStudy = OPENING_GAP
 ) -> DataFrame:
     """Every gap followed through all later history to the minute it fills; nulls if it is still open."""
-    return gaps.eventual_fills(Tables(spark, data_dir).market(scope), study)
+    return gaps.eventual_fills(Tables(spark, data_dir).market_with_eve(scope), study)
 
 
 def range_break_by_gap(
@@ -76,4 +77,4 @@ def range_break_by_gap(
     break_study: BreakStudy = OVERNIGHT_BREAK,
 ) -> DataFrame:
     """How often the overnight range breaks after each kind of opening gap."""
-    return gaps.breaks_by_gap(Tables(spark, data_dir).market(scope), gap_study, break_study)
+    return gaps.breaks_by_gap(Tables(spark, data_dir).market_with_eve(scope), gap_study, break_study)

@@ -65,12 +65,10 @@ def window_coverage(
 ) -> DataFrame:
     """Every saved window on every trading date, judged by the missing-data policy as X and as Y."""
     tables = Tables(spark, data_dir)
-    windows = window_metrics.saved_windows(tables["window_specs"])
-    return window_metrics.coverage_per_window(tables.market(scope), windows, policy)
+    return window_metrics.coverage_per_window(tables.market(scope), tables["window_specs"], policy)
 
 
 def window_metrics_auto_resolution(spark: SparkSession, data_dir: str, *, scope: Scope = EVERYTHING) -> DataFrame:
     """Daily metrics of every saved window: from 30-minute bars if it fits them, else from 1-minute bars."""
     tables = Tables(spark, data_dir)
-    windows = window_metrics.saved_windows(tables["window_specs"])
-    return window_metrics.metrics_per_window(tables.market(scope).with_half_hours(), windows)
+    return window_metrics.metrics_per_window(tables.market(scope).with_half_hours(), tables["window_specs"])

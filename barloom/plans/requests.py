@@ -1,14 +1,19 @@
-"""Answers to the tables of analyses (``analysis_requests``) and charts (``chart_requests``) that users asked for."""
+"""Answers to the tables of charts (``chart_requests``) and analyses (``analysis_requests``, ``gap_requests``).
+
+Each plan first works out which instruments and dates its requests reach, and reads only those partitions.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barloom.analyses import requests
+from barloom.analyses import gap_requests, requests
 from barloom.operators import lookups
-from barloom.schemas import BAR_KEY, BARS_30M, DATE, VALUES
+from barloom.operators.windows import Market
+from barloom.schemas import BAR_KEY, BARS_30M, DATE, INSTANT, INSTRUMENT, VALUES
 from barloom.sources.scratch import keep
 from barloom.sources.tables import Tables
 
@@ -18,28 +23,32 @@ log = logging.getLogger(__name__)
 def fetch_bars_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart with a range of instants, its instrument's 1-minute bars, numbered in time order."""
     tables = Tables(spark, data_dir)
-    return lookups.bars_by_instant(
-        tables.spread("chart_requests", "chart_id"), tables["bars_1m"].select(*BAR_KEY, *VALUES)
-    )
+    charts = tables["chart_requests"].where("from_utc <= to_utc")
+    reached = F.col(INSTANT).between(*charts.agg(F.min("from_utc"), F.max("to_utc")).first())
+    bars = tables.market_between(charts).bars_1m.where(reached).select(*BAR_KEY, *VALUES)
+    return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), bars)
 
 
 def fetch_half_hours_by_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart with a range of instants, the 30-minute bars that start within it, numbered in time order."""
     tables = Tables(spark, data_dir)
-    half_hours = tables.market().half_hours().select(BARS_30M.fieldNames()).drop("derived_from_import_id")
+    market = tables.market_between(tables["chart_requests"])
+    half_hours = market.half_hours().select(BARS_30M.fieldNames()).drop("derived_from_import_id")
     return lookups.bars_by_instant(tables.spread("chart_requests", "chart_id"), half_hours, "bucket_start_utc")
 
 
 def fetch_bars_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each chart with a trading date, its instrument's 30-minute bars of that date, session and period."""
     tables = Tables(spark, data_dir)
-    return lookups.half_hours_by_period(tables["chart_requests"], tables.market())
+    charts = tables["chart_requests"]
+    return lookups.half_hours_by_period(charts, tables.market_for(_ranges(charts, DATE, DATE)))
 
 
 def intraday_window_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars behind each requested analysis: its instrument, its dates and its X window."""
     tables = Tables(spark, data_dir)
-    return lookups.window_slices(tables.spread("analysis_requests", "request_id"), tables["bars_1m"])
+    market = tables.market_for(_ranges(tables["analysis_requests"]))
+    return lookups.window_slices(tables.spread("analysis_requests", "request_id"), market.bars_1m)
 
 
 def check_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,26 +59,44 @@ def check_analysis_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The X and Y windows of every valid request side by side, per trading date, with the verdict on their coverage."""
-    tables = Tables(spark, data_dir)
-    pairs = requests.paired_windows(_valid_requests(tables), tables.market())
+    pairs = requests.paired_windows(*_valid_requests(Tables(spark, data_dir)))
     return pairs.select("request_id", DATE, *requests.PAIR_COLUMNS, "included", "exclusion_reason")
 
 
 def range_break_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The break counts of every valid request, by its own windows, direction, minimum size and policy."""
-    tables = Tables(spark, data_dir)
-    return requests.request_summaries(_valid_requests(tables), tables.market())
+    return requests.request_summaries(*_valid_requests(Tables(spark, data_dir)))
 
 
 def rolling_breach_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling breach curve of every valid request, over its own rolling length."""
+    return requests.request_curves(*_valid_requests(Tables(spark, data_dir)))
+
+
+def gap_fill_requests(spark: SparkSession, data_dir: str, *, daily: bool = False) -> DataFrame:
+    """For every gap request, what is wrong with it or else how its gaps open and fill.
+
+    With ``daily``, the pairs of dates behind those figures: close, open, gap, fills and exclusion reason of each.
+    """
     tables = Tables(spark, data_dir)
-    return requests.request_curves(_valid_requests(tables), tables.market())
+    checked = keep(gap_requests.checked_requests(tables.spread("gap_requests", "gap_request_id")))
+    valid = checked.where("error_code IS NULL")
+    pairs = keep(gap_requests.requested_pairs(valid, tables.with_history(_ranges(valid))))
+    needed = _ranges(pairs, DATE, DATE).union(_ranges(pairs, "prev_trading_date", "prev_trading_date"))
+    gaps = gap_requests.with_request_gaps(pairs, tables.market_for(needed))
+    if daily:
+        return gaps.select("gap_request_id", DATE, *gap_requests.PAIR_COLUMNS, "included", "exclusion_reason")
+    return gap_requests.request_summaries(checked, gaps)
+
+
+def _ranges(rows: DataFrame, first: str = "start_date", last: str = "end_date") -> DataFrame:
+    return rows.selectExpr(INSTRUMENT, f"{first} AS td_min", f"{last} AS td_max")
 
 
-def _valid_requests(tables: Tables) -> DataFrame:
-    """Logs how many requests have each of the six error codes, and returns the others."""
+def _valid_requests(tables: Tables) -> tuple[DataFrame, Market]:
+    """Logs how many requests have each of the six error codes, and returns the others with the bars that they need."""
     checked = keep(requests.checked_requests(tables.spread("analysis_requests", "request_id")))
     if invalid := dict(checked.dropna(subset=["error_code"]).groupBy("error_code").count().collect()):
         log.warning("passing over invalid requests, which check_analysis_requests lists: %s", invalid)
-    return checked.where("error_code IS NULL")
+    valid = checked.where("error_code IS NULL")
+    return valid, tables.market_for(_ranges(valid))

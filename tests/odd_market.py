@@ -47,6 +47,7 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         ]
         + [(2, 2**40, "far beyond the others")],
         "analysis_requests": _requests(chance),
+        "gap_requests": _gap_requests(random.Random(seed)),
         "chart_requests": [
             (1, 1, -(2**63), 2**63 - 1, None, None, None),
             (2, 1, chicago("2024-11-03 00:30"), chicago("2024-11-03 03:00"), 20241103, "ON", 16),
@@ -272,3 +273,33 @@ def _requests(chance: random.Random) -> list[dict]:
             {"request_id": request_id} | bounds | {name: chance.choice(each) for name, each in choices.items()} | flaw
         )
     return requests
+
+
+def _gap_requests(chance: random.Random) -> list[dict]:
+    windows = [(510, 959), (510, 569), (1020, 509), (930, 1049), (959, 959), (1385, 94), (0, 1439)]
+    flaws = [
+        {"instrument_id": None},
+        {"instrument_id": 404},
+        {"fill_b_end": 1440, "x_tol": 2.0},
+        {"policy_mode": "STRICT", "x_tol": 0.5},
+        {"y_tol": math.nan},
+        {"start_date": 20241105, "end_date": 20241104},
+    ]
+    requests = []
+    for number in range(80):
+        choice = windows[: chance.choice([3, len(windows)])]
+        request = {
+            "gap_request_id": number,
+            "instrument_id": chance.randint(1, 6),
+            "start_date": chance.choice([-(2**31), 20241030, 20241103, 20241107, 20241107]),
+            "end_date": chance.choice([20241107, 2**31 - 1]),
+            "policy_mode": "ALLOW_MISSING_UP_TO",
+            "x_tol": chance.choice([0.0, 0.1, 1.0]),
+            "y_tol": chance.choice([0.0, 0.1, 1.0]),
+        }
+        if request["instrument_id"] == 4:
+            request["start_date"] = 20241107
+        for name in ("close", "open", "fill_a", "fill_b"):
+            request[f"{name}_start"], request[f"{name}_end"] = chance.choice(choice)
+        requests.append(request | (flaws[number] if number < len(flaws) else {}))
+    return requests

@@ -141,17 +141,35 @@ def test_half_hours_serve_only_runs_whose_windows_all_fit_them(spark, windows, r
 
 def test_a_run_needs_a_window(spark):
     with pytest.raises(ValueError, match="at least one window"):
-        window_metrics.metrics_per_window(Market(frame(spark, "bars_1m", [])), {})
+        window_metrics.metrics_per_window(Market(frame(spark, "bars_1m", [])), frame(spark, "window_specs", []))
 
 
 def test_both_resolutions_agree_on_many_windows(spark, odd_dir):
     market = Tables(spark, odd_dir).market()
-    windows = {place: IntradayWindow(120 * place, (120 * place + 689) % 1440) for place in range(12)}
+    windows = frame(spark, "window_specs", [(n, None, 120 * n, (120 * n + 689) % 1440) for n in range(12)])
     fine, coarse = (window_metrics.metrics_per_window(source, windows) for source in (market, market.with_half_hours()))
     assert rows_of(coarse.select("resolution").distinct()) == [("30m",)]
     assert same_rows(fine.drop("resolution"), coarse)
 
 
+def test_any_number_of_saved_windows_takes_one_scan(spark, tmp_path):
+    specs = [(n, None, n % 1440, n * 7 // 11 % 1440) for n in range(10_001)]
+    folder = write_tables(tmp_path, window_specs=specs, bars_1m=minute_bars("2025-01-06 08:30", 20))
+    coverage = metrics.window_coverage(spark, folder).where("role = 'X'")
+    assert coverage._jdf.queryExecution().executedPlan().toString().count("FileScan parquet [instrument_id") == 1
+    assert rows_of(coverage, "window_id", "observed_bar_count") == [
+        (n, sum((minute - start) % 1440 <= (end - start) % 1440 for minute in range(510, 530)))
+        for n, _, start, end in specs
+    ]
+
+
+@pytest.mark.parametrize("plan", [gaps.gap_fill_daily, gaps.gap_stats_1m])
+def test_a_date_range_keeps_its_first_gap_however_long_ago_the_last_close_was(spark, odd_dir, plan):
+    scoped = plan(spark, odd_dir, scope=Scope(None, 20241107, 20241108))
+    assert (4, 20241108) in rows_of(scoped, "instrument_id", DATE) and scoped.where(f"{DATE} = 20241107").count()
+    assert same_rows(scoped, plan(spark, odd_dir).where(f"{DATE} BETWEEN 20241107 AND 20241108"))
+
+
 def test_a_value_area_crosses_a_huge_spike_and_untouched_levels_at_once(spark):
     bars = [bar("2025-01-06 08:30", 0.0, high=1e9), bar("2025-01-06 09:00", 5e8)]
     bars += [bar("2025-01-07 08:30", -1.1), bar("2025-01-07 09:00", 1e9)]
