@@ -11,6 +11,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
+# "in_article" and "beside_title" are 1 or -1, or 0 on a page that marks no article or has no title.
 FEATURES = (
     "words",
     "link_density",
@@ -24,14 +25,15 @@ FEATURES = (
     "is_prose",
     "container_weight",
     "beside_title",
+    "before_title",
     "has_copyright",
 )
 
 # Element names of the HTML standard, by the part that they play here.
 _BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot "
-    "th thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
+    "td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
@@ -99,13 +101,15 @@ def blocks_of(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
         element.grade = max(element.grade, element.parent.grade)
 
     # A block's container is the block element around its own. Weight and title then pass down to all inside it.
-    best_grade = 0
-    for block in blocks:
+    best_grade, titles = 0, []
+    for place, block in enumerate(blocks):
         if not block.element.furniture:
             container = (block.element.parent or block.element).block
             container.weight += block.words * (1 - block.link_density)
-            container.has_title |= block.element.tag == "h1"
             best_grade = max(best_grade, block.element.grade)
+            if block.element.tag == "h1" and block.link_density < 1:
+                container.has_title = True
+                titles.append(place)
     heaviest = max(element.weight for element in elements) or 1
     for element in elements[1:]:
         element.weight = max(element.weight, element.parent.weight)
@@ -125,10 +129,11 @@ def blocks_of(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
             _HEADING_RANKS.get(block.element.tag, 0),
             block.element.tag in _PROSE,
             block.element.weight / heaviest,
-            block.element.has_title,
+            0 if not titles else 1 if block.element.has_title else -1,
+            bool(titles) and place < titles[0],
             "©" in block.text,
         )
-        for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])
+        for place, (before, block, after) in enumerate(zip([edge, *blocks], blocks, [*blocks[1:], edge]))
     ]
     return [block.text for block in blocks], features
 

@@ -59,7 +59,7 @@ def default_extractor() -> Extractor:
 
 
 def train_extractor(labelled: DataFrame, html: str = "html", text: str = "text", sample_size: int = 1000) -> Extractor:
-    """Trained on at most ``sample_size`` labelled pages. Nulls are empty; with nothing to learn, nothing is main text."""
+    """Trained on at most ``sample_size`` labelled pages. Nulls are empty; without a page, nothing is main text."""
     pages = labelled.select(F.col(html).alias("html"), F.col(text).alias("text")).fillna("")
     sample = text_sample(pages, "html", sample_size / max(pages.count(), 1), sample_size, "html", "text")
     return fit_extractor(sample.collect())

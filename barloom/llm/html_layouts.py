@@ -23,7 +23,7 @@ _PARTS = {
 }
 
 
-def labelled_layouts(count: int = 360, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_layouts(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and its main text."""
     chance = random.Random(seed)
     return [_Layout(chance, ("landmarks", "classes", "bare")[number % 3]).page() for number in range(count)]
@@ -92,10 +92,11 @@ class _Layout:
     def _form(self) -> str:
         return f"<form>{self._blurb(3, 25)}<input></form>"
 
-    def _comments(self) -> str:
+    def _comments(self, always_marked: bool = False) -> str:
         authors = [self._chance.choice([self._link(2), self._words(1, 4)]) for _ in range(self._chance.randint(1, 4))]
-        entries = "".join(f"<div><div>{author}</div><p>{self._words(3, 70)}</p></div>" for author in authors)
-        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{entries}")
+        tag = self._chance.choice(["div", "article"]) if self._style == "landmarks" else "div"
+        entries = "".join(f"<{tag}><div>{author}</div><p>{self._words(3, 70)}</p></{tag}>" for author in authors)
+        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{entries}", always_marked or tag == "article")
 
     def _footer(self) -> str:
         sign = self._chance.choice(["", "&copy; ", "&copy; "])
@@ -129,4 +130,9 @@ class _Layout:
                     lambda: self._links(8),
                 )
             )
+        if self._chance.random() < 0.3:
+            cut = self._chance.randrange(1, len(parts))
+            parts = [parts[0], *(f"<div>{''.join(section)}</div>" for section in (parts[1:cut], parts[cut:]))]
+        if marked:
+            parts.append(self._some(0.15, lambda: self._comments(always_marked=True)))
         return self._part("article", "".join(parts), always_marked=True)

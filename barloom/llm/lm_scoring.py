@@ -41,8 +41,8 @@ def score_documents(
     """Scores every row by models learned from the rows for which ``training`` is true (null counts as false).
 
     Gives ``key``, ``n_tokens`` (words and the end), ``n_known`` (those seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability under add-0.1 unigrams), ``score`` (log10 probability under PPM with contexts of up
-    to ``order`` bytes), ``n_bytes`` (as coded, with the end) and ``bits_per_byte``. A null or empty text is the end
+    ``base_score`` (log10 probability under add-0.1 unigrams), ``score`` (log10 probability under PPM with contexts of
+    up to ``order`` bytes), ``n_bytes`` (as coded, with the end) and ``bits_per_byte``. A null or empty text is the end
     alone. Repeated rows are each counted and scored. Without training rows all bytes are equally likely.
     ``broadcast_bytes`` bounds each of two broadcasts and has no effect on the result.
     """

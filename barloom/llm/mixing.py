@@ -28,9 +28,9 @@ _KEYWORD_BYTES = 6
 class Margin:
     """The target shares of one column's values, which are compared as text. Null is a value like any other.
 
-    With ``weights``, the shares are in proportion to them, and values without a weight are left out. Otherwise a value's
-    share is in proportion to its tokens raised to ``exponent``: 1 keeps the corpus's own shares and 0 makes all equal.
-    The values beyond the ``named_levels`` largest then share one factor and the sum of their targets.
+    With ``weights``, the shares are in proportion to them, and values without a weight are left out. Otherwise a
+    value's share is in proportion to its tokens raised to ``exponent``: 1 keeps the corpus's own shares and 0 makes all
+    equal. The values beyond the ``named_levels`` largest then share one factor and the sum of their targets.
     """
 
     column: str
@@ -47,7 +47,8 @@ class Margin:
 class FittedMargin:
     """Each array has an entry for each of ``levels`` and a last one for all other values.
 
-    ``expected`` tokens differ from the ``target`` only where the margins contradict each other.
+    ``expected`` tokens differ from the ``target`` only where the margins contradict each other. Factors then drift
+    apart without end, which is why they are held as logarithms.
     """
 
     column: str
@@ -55,7 +56,7 @@ class FittedMargin:
     available: np.ndarray
     target: np.ndarray
     expected: np.ndarray
-    factors: np.ndarray
+    log_factors: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ class Mixture:
 
     def rate(self) -> Column:
         """How often a row is expected in the sample; up to one epoch, the probability that it is drawn."""
-        factors = [F.lit(m.factors.tolist())[_level_number(F.col(m.column), m.levels)] for m in self.margins]
-        return F.least(math.prod(factors), F.lit(float(self.max_epochs)))
+        logs = [F.lit(m.log_factors.tolist())[_level_number(F.col(m.column), m.levels)] for m in self.margins]
+        return F.least(F.exp(sum(logs)), F.lit(float(self.max_epochs)))
 
     def sample(self, docs: DataFrame, key: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
         """The drawn rows, unchanged, and repeated where their rate exceeds one.
@@ -114,22 +115,21 @@ def fit_mixture(
     reachable = min(max_epochs * there[weight > 0].sum() for there, weight in zip(available, weights))
     budget = min(token_share * amounts.sum(), reachable)
     targets = [_fill(budget, weight, max_epochs * there) for there, weight in zip(available, weights)]
-    factors = [(target > 0).astype(float) for target in targets]
+    logs = [np.where(target > 0, 0.0, -np.inf) for target in targets]
 
     def drawn() -> np.ndarray:
-        return amounts * np.minimum(math.prod(factor[code] for factor, code in zip(factors, codes)), max_epochs)
+        return amounts * np.exp(np.minimum(sum(log[code] for log, code in zip(logs, codes)), math.log(max_epochs)))
 
     for _ in range(max_sweeps):
         worst = 0.0
         for i, target in enumerate(targets):
             current = totals(i, drawn())
             worst = max(worst, np.abs(current - target).max())
-            step = np.divide(target, current, out=np.ones_like(target), where=current > 0)
-            factors[i] = np.clip(factors[i] * step, 1e-30, 1e30) * (target > 0)
+            logs[i][current > 0] += np.log(target[current > 0]) - np.log(current[current > 0])
         if worst <= tolerance * budget:
             break
     fitted = (
-        FittedMargin(margin.column, levels[i], available[i], targets[i], totals(i, drawn()), factors[i])
+        FittedMargin(margin.column, levels[i], available[i], targets[i], totals(i, drawn()), logs[i])
         for i, margin in enumerate(margins)
     )
     return Mixture(tuple(fitted), max_epochs)

@@ -33,9 +33,9 @@ _CELLS_AT_ONCE = 2**21
 class PivotIndex:
     """The defaults find about 99 of 100 pairs at a cosine of exactly 0.95, and more of the closer ones.
 
-    The pivots are a sample of ``8 * sqrt(rows)`` vectors, but at most ``max_pivot_values`` numbers, thinned until no two
-    have a cosine above ``separation``. Otherwise a large group of near copies would supply many pivots and its members
-    would disagree on their order. ``block_size`` bounds a task's memory and has no effect on the result.
+    The pivots are a sample of ``8 * sqrt(rows)`` vectors, but at most ``max_pivot_values`` numbers, thinned until no
+    two have a cosine above ``separation``. Otherwise a large group of near copies would supply many pivots and its
+    members would disagree on their order. ``block_size`` bounds a task's memory and has no effect on the result.
     """
 
     threshold: float = 0.95

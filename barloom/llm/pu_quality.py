@@ -1,9 +1,10 @@
 """A quality classifier that needs no bad examples: it learns from trusted texts and unlabelled ones.
 
 Unlabelled text is a mixture of good text, with share ``prior``, and bad text. So the loss on bad text can be estimated
-as the loss on unlabelled text minus ``prior`` times the loss on trusted text. That estimate is kept from going negative,
-where a model would only overfit (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", 2017).
-The prior comes from best-bin estimation (Garg et al., "Mixture proportion estimation and PU learning", 2021).
+as the loss on unlabelled text minus ``prior`` times the loss on trusted text. That estimate is kept from going
+negative, where a model would only overfit (Kiryo et al., "Positive-unlabeled learning with non-negative risk
+estimator", 2017). The prior comes from best-bin estimation (Garg et al., "Mixture proportion estimation and PU
+learning", 2021).
 
 The features are statistics of the whole text that do not depend on its language. The model is linear in how far each
 lies above or below what is usual in trusted text.
@@ -123,9 +124,10 @@ def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) ->
 
 
 def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Ranks texts by a trusted-or-not model. Above a cut that only good text passes, the pass rates' ratio is the prior.
+    """Ranks texts by a trusted-or-not model.
 
-    The cut is the one with the lowest upper confidence bound on that ratio.
+    Above a cut that only good text passes, the ratio of the two pass rates is the prior. The cut is the one with the
+    lowest upper confidence bound on that ratio.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:

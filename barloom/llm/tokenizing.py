@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from barloom.llm.batches import binary_runs, bytes_of, offsets_of
+from barloom.llm.batches import binary_runs, bytes_of
 
 TOKENIZER_SLICE_BYTES = 4 * 2**20
 _MEMO_PIECES = 1_350_000
