@@ -6,13 +6,14 @@ negative, where a model would only overfit (Kiryo et al., "Positive-unlabeled le
 estimator", 2017). The prior comes from best-bin estimation (Garg et al., "Mixture proportion estimation and PU
 learning", 2021).
 
-The features are statistics of the whole text that do not depend on its language. The model is linear in how far each
-lies above or below what is usual in trusted text.
+The model is linear in two kinds of features of the whole text: how far some statistics lie above or below what is usual
+in trusted text, and the frequencies of its words, hashed to a fixed number of buckets.
 """
 
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -25,7 +26,10 @@ from barloom.llm.batches import Words, bytes_of, owners_of, run_sums
 from barloom.llm.frames import draw, per_text, text_sample
 
 _BYTE_CLASSES = [string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|<>", "=+^~@\\/_{}[]`", "\n"]
-_FEATURES = len(_BYTE_CLASSES) + 6
+_STATISTICS = len(_BYTE_CLASSES) + 6
+_WORD_BUCKETS = 256
+_FEATURES = _STATISTICS + _WORD_BUCKETS
+_RIDGE, _WORD_RIDGE = 2e-4, 0.5
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class QualityModel:
         return per_text(lambda texts: pa.array(self.score_features(text_features(texts))), "double")(text)
 
     def score_features(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(_deviations(features, self.centre, self.spread) @ self.weights)
+        return _sigmoid((_inputs(features, self.centre, self.spread) * self.weights).sum(axis=1))
 
 
 def train_quality_model(
@@ -58,7 +62,7 @@ def train_quality_model(
         return pa.FixedSizeListArray.from_arrays(text_features(texts).ravel(), _FEATURES)
 
     def sampled(rows: DataFrame, share: float) -> np.ndarray:
-        features = per_text(as_lists, "array<double>")(text).alias("features")
+        features = per_text(as_lists, "array<float>")(text).alias("features")
         table = text_sample(rows, text, share, sample_size, features).toArrow()
         return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
 
@@ -70,13 +74,17 @@ def train_quality_model(
 
 def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
     """Minimises the non-negative risk under the sigmoid loss, given one row of features per text."""
-    width = positives.shape[1]
     if not len(positives) or not len(unlabelled):
-        return QualityModel(0.5 if prior is None else prior, np.zeros(width), np.ones(width), np.zeros(2 * width + 1))
-    low, centre, high = np.quantile(positives, [0.05, 0.5, 0.95], axis=0)
+        unit = np.ones(positives.shape[1])
+        no_weights = np.zeros(_inputs(positives, unit, unit).shape[1])
+        return QualityModel(0.5 if prior is None else prior, unit, unit, no_weights)
+    low, centre, high = np.quantile(positives, [0.05, 0.5, 0.95], axis=0).astype(np.float32)
     spread = (high - low) / 2 + 0.02
-    good, mixed = _deviations(positives, centre, spread), _deviations(unlabelled, centre, spread)
-    prior = _estimate_prior(good, mixed) if prior is None else prior
+    good, mixed = _inputs(positives, centre, spread), _inputs(unlabelled, centre, spread)
+    # Words can tell any two small samples apart, so their penalty eases only as the samples grow.
+    is_word = np.arange(good.shape[1]) > 2 * _STATISTICS
+    penalties = _RIDGE + is_word * _WORD_RIDGE / min(len(good), len(mixed))
+    prior = _estimate_prior(good, mixed, penalties) if prior is None else prior
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_good, on_mixed = _sigmoid(good @ weights), _sigmoid(mixed @ weights)
@@ -85,11 +93,14 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = Non
         negative_risk = on_mixed.mean() - prior * on_good.mean()
         return negative_slope - good_slope if negative_risk >= 0 else -good_slope
 
-    return QualityModel(prior, centre, spread, _descend(gradient, good.shape[1]))
+    return QualityModel(prior, centre, spread, _descend(gradient, penalties * prior))
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text: the shares of some classes of bytes, its length, its word lengths, and three measures of repetition."""
+    """Per text: the shares of some classes of bytes, its length, its word lengths and three measures of repetition.
+
+    The roots of its hashed word frequencies follow.
+    """
     data, offsets = bytes_of(texts)
     classes = np.zeros(256, np.uint8)
     for number, members in enumerate(_BYTE_CLASSES, 1):
@@ -105,6 +116,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     pairs = (codes[:-1] * len(distinct) + codes[1:])[owners[:-1] == owners[1:]]
     pairs.sort()
     repeated = pairs[1:][pairs[1:] == pairs[:-1]] // max(len(distinct), 1)
+    buckets = np.fromiter(map(zlib.crc32, vocabulary.to_numpy(zero_copy_only=False)), int) % _WORD_BUCKETS
+    bag = np.bincount(owners * _WORD_BUCKETS + buckets[places], minlength=len(texts) * _WORD_BUCKETS)
     return np.column_stack(
         [
             np.sqrt(byte_shares),
@@ -114,27 +127,39 @@ def text_features(texts: pa.Array) -> np.ndarray:
             np.log1p(np.bincount(distinct // base, minlength=len(texts))) / np.log1p(total),
             np.sqrt(np.bincount(distinct // base, counts * (counts - 1.0), len(texts))) / total,
             np.bincount(distinct[repeated] // base, minlength=len(texts)) / total,
+            np.sqrt(bag.reshape(-1, _WORD_BUCKETS) / total[:, None]),
         ]
-    )
+    ).astype(np.float32)
 
 
-def _deviations(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    scaled = (features - centre) / spread
-    return np.column_stack([np.log1p(np.maximum(np.hstack([scaled, -scaled]) - 1, 0)), np.ones(len(features))])
+def _inputs(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """A constant, each statistic's excess above and below its usual range, and the centred word frequencies."""
+    statistics, words = np.split(features - centre, [_STATISTICS], axis=1)
+    scaled = statistics / spread[:_STATISTICS]
+    excess = np.log1p(np.maximum(np.hstack([scaled, -scaled]) - 1, 0))
+    return np.hstack([np.ones((len(features), 1)), excess, words], dtype=np.float32)
 
 
-def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Ranks texts by a trusted-or-not model.
+def _estimate_prior(good: np.ndarray, mixed: np.ndarray, penalties: np.ndarray) -> float:
+    """Ranks each half of the texts by a trusted-or-not model of the other half. Equal texts fall in the same half.
 
     Above a cut that only good text passes, the ratio of the two pass rates is the prior. The cut is the one with the
     lowest upper confidence bound on that ratio.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        return _sigmoid(mixed @ weights) @ mixed / len(mixed) - _sigmoid(-good @ weights) @ good / len(good)
+    def contrast(trusted: np.ndarray, other: np.ndarray) -> np.ndarray:
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            pull = _sigmoid(-(trusted @ weights)) @ trusted / max(len(trusted), 1)
+            return _sigmoid(other @ weights) @ other / max(len(other), 1) - pull
+
+        return _descend(gradient, penalties)
+
+    def halves(rows: np.ndarray) -> list[np.ndarray]:
+        odd = np.array([zlib.crc32(row) % 2 for row in rows], bool)
+        return [rows[odd], rows[~odd]]
 
-    weights = _descend(gradient, good.shape[1])
-    cuts, scores = np.sort(good @ weights), np.sort(mixed @ weights)
+    models = list(map(contrast, halves(good), halves(mixed)))[::-1]
+    cuts, scores = (np.sort(np.concatenate(list(map(np.matmul, halves(rows), models)))) for rows in (good, mixed))
     good_passing = 1 - np.searchsorted(cuts, cuts) / len(cuts)
     mixed_passing = 1 - np.searchsorted(scores, cuts) / len(scores)
     margin = sum(np.sqrt(np.log(40) / (2 * len(sample))) for sample in (good, mixed))
@@ -142,11 +167,11 @@ def _estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(mixed_passing[best] / good_passing[best], 0.01, 1))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int, steps: int = 400) -> np.ndarray:
-    """Full-batch Adam with a slight ridge penalty."""
-    weights, mean, square = np.zeros((3, size))
+def _descend(gradient: Callable[[np.ndarray], np.ndarray], penalties: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Full-batch Adam with a ridge penalty for each weight."""
+    weights, mean, square = np.zeros((3, len(penalties)))
     for step in range(1, steps + 1):
-        slope = gradient(weights) + 2e-4 * weights
+        slope = gradient(weights.astype(np.float32)) + penalties * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         weights = weights - 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return weights

@@ -48,6 +48,17 @@ def test_the_class_prior_is_recovered_without_a_single_negative_label(prior):
     assert np.mean((model.score_features(unlabelled) >= 0.7) == good) >= 0.98
 
 
+def test_texts_that_differ_only_in_their_words_are_told_apart():
+    chance = random.Random(1)
+
+    def features(count, vocabulary):
+        words = [f"{vocabulary}{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+        return pu_quality.text_features(pa.array([" ".join(chance.choices(words, k=40)) for _ in range(count)]))
+
+    model = pu_quality.fit(features(400, "good"), np.vstack([features(300, "good"), features(300, "spam")]))
+    assert model.score_features(features(50, "spam")).max() < 0.7 <= model.score_features(features(50, "good")).min()
+
+
 def test_features_do_not_depend_on_the_other_texts_of_a_batch():
     given = [text for _, text, *_ in odd_documents(long_words=100)]
     singly = np.vstack([pu_quality.text_features(pa.array([text], pa.string())) for text in given])
