@@ -50,6 +50,7 @@ _FURNITURE_WORDS = frozenset(
     "side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 _ARTICLE_GRADES = {"article": 2, "entry": 2, "post": 2, "story": 2, "content": 1, "main": 1}
+_LONGEST_MASTHEAD = 40
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -67,7 +68,10 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``block`` is the nearest block element around this one, or itself; ``weight`` the unlinked words it holds."""
+    """``block`` is the nearest block element around this one, or itself. ``grade`` is how surely it marks an article.
+
+    ``words_inside`` are all unlinked words within it, and ``weight`` those of the blocks whose container it is.
+    """
 
     tag: str
     parent: _Element | None
@@ -79,6 +83,8 @@ class _Element:
     grade: int = 0
     weight: float = 0
     has_title: bool = False
+    holds_h1: bool = False
+    words_inside: float = 0
     wraps_article: bool = False
 
 
@@ -94,11 +100,7 @@ def blocks_of(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The page's visible blocks in order, with references decoded and white space collapsed, and their ``FEATURES``."""
     page = _Page(html)
     blocks, elements = page.blocks, page.elements
-    for element in reversed(elements[1:]):
-        element.parent.wraps_article |= element.wraps_article
-    for element in elements[1:]:
-        element.furniture = (element.furniture and not element.wraps_article) or element.parent.furniture
-        element.grade = max(element.grade, element.parent.grade)
+    _settle_roles(blocks, elements)
 
     # A block's container is the block element around its own. Weight and title then pass down to all inside it.
     best_grade, titles = 0, []
@@ -138,6 +140,21 @@ def blocks_of(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     return [block.text for block in blocks], features
 
 
+def _settle_roles(blocks: list[_Block], elements: list[_Element]) -> None:
+    """Passes roles down. Whatever its name, an element around the article, or the title and most text, is layout."""
+    for block in blocks:
+        block.element.words_inside += block.words * (1 - block.link_density)
+    for element in reversed(elements[1:]):
+        element.parent.words_inside += element.words_inside
+        element.parent.holds_h1 |= element.holds_h1 or element.tag == "h1"
+        element.parent.wraps_article |= element.wraps_article
+    most = max(elements[0].words_inside / 2, _LONGEST_MASTHEAD)
+    for element in elements[1:]:
+        layout = element.wraps_article or (element.holds_h1 and element.words_inside > most)
+        element.furniture = (element.furniture and not layout) or element.parent.furniture
+        element.grade = max(element.grade, element.parent.grade)
+
+
 class _Page:
     """Reads a page into its ``blocks`` and its ``elements``, parents first."""
 

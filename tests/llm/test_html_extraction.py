@@ -31,6 +31,7 @@ LAYOUTS = {
     "classes": f'<body class="sidebar"><div id="cookieBar">{REMARK}</div><div class="wrap has-sidebar">'
     f'<div class="post-body">{ARTICLE}</div><div class="side_bar"><p>{REMARK}</p></div></div><form><p>{REMARK}</form>',
     "form around all": f"<form><div>{MENU}</div><article>{ARTICLE}</article></form>",
+    "misleading wrapper": f'<div class="page sidebar-left"><div>{ARTICLE}</div><aside>{REMARK}</aside></div>',
     "no hints": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>&copy; 2024 Someone</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td><a href=/>Imprint</a></table>",
 }
