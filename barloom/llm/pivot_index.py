@@ -5,9 +5,10 @@ order (Tellez et al., "Succinct nearest neighbor search", 2013). Every vector is
 first few pivots. Two members of a list are candidates if their signatures share enough pivots, and candidates are
 verified by their cosine in double precision. So a link may be missed, but none is false.
 
-Equal vectors are collapsed first. A long list is cut into blocks and every two blocks meet in a task, so nothing is
-capped. A pair belongs to the lowest list that holds both, which counts it once; only counts and spanning forests
-leave a task.
+Equal vectors are collapsed first. Where the sample of pivots shows a crowd of near copies, the vectors within half the
+threshold's angle of its centre form a *ball*. By the triangle inequality they are all linked, so they are counted, and
+compared only with vectors outside it. A long list is cut into blocks that meet two at a time, so nothing is capped. A
+pair belongs to the lowest list that holds both, which counts it once; only counts and spanning forests leave a task.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.frames import draw, lane
+from barloom.llm.frames import draw, lane, with_fields
 from barloom.llm.graph import Forest, with_component_ids
 from barloom.sources.scratch import keep
 
+_NO_BALL = -1
+_CROWD_IN_SAMPLE = 4
 _STRIP_ROWS = 256
 _CELLS_AT_ONCE = 2**21
 
@@ -49,8 +52,8 @@ class PivotIndex:
     def __post_init__(self) -> None:
         if not (1 <= self.posted <= self.signature_length < 256 and self.min_shared <= self.signature_length):
             raise ValueError("posted and shared pivots must fit a signature, which has fewer than 256")
-        if self.threshold > 1:
-            raise ValueError("no cosine exceeds 1")
+        if not -1 <= self.threshold <= 1:
+            raise ValueError("a cosine lies from -1 to 1")
 
     def components(self, vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
         """Per row: ``key``, ``n_links`` (other rows at ``threshold`` or closer) and ``component_id``.
@@ -86,45 +89,74 @@ class PivotIndex:
         return linked.union(alone).toDF(key, "n_links", "component_id")
 
     def _search(self, vectors: DataFrame) -> DataFrame:
-        """For each task in which a ``node`` has links: how many rows those reach, and its ``root`` there."""
-        signed = keep(vectors.withColumn("signature", self._signature(vectors)))
+        """For each ball or task in which a ``node`` has links: how many rows those reach, and its ``root`` there."""
+        count, usual = vectors.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
+        signed = keep(with_fields(vectors, self._description(vectors, count, usual or 1), ["signature", "ball"]))
+
+        # At most one ball per pivot.
+        crowds = signed.where(F.col("ball") != _NO_BALL)
+        balls = crowds.groupBy("ball").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+        within_balls = crowds.join(F.broadcast(balls), "ball").selectExpr("node", "root", "rows - copies AS neighbours")
+
         postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, self.posted)))
-        # One row per pivot.
-        blocks = postings.groupBy("pivot").agg(F.ceil(F.count("*") / self.block_size).alias("blocks"))
-        tiles = (
-            postings.join(F.broadcast(blocks), "pivot")
-            .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"), "size": F.size("vector")})
-            .drop("blocks", "other")
-        )
-        return tiles.groupBy("pivot", "low", "high", "size").applyInArrow(
+        tiles = self._tiles(postings, ball_block_size=min(math.isqrt(count) + 1, self.block_size))
+        across = tiles.groupBy("pivot", "low", "high", "size").applyInArrow(
             lambda tile: self._link_tile(tile), "node long, root long, neighbours long"
         )
+        return across.union(within_balls)
 
-    def _signature(self, vectors: DataFrame) -> Column:
-        """Vectors of an unusual length are cut or padded to that of the pivots, for their signature only."""
-        count, usual = vectors.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
-        size = usual or 1
+    def _tiles(self, postings: DataFrame, ball_block_size: int) -> DataFrame:
+        """Each posting once for every block of its list that its ``own`` block has to meet.
+
+        A ball's blocks never meet each other, so they can be as short as an ordinary list at no extra cost.
+        """
+        in_ball = F.col("ball") != _NO_BALL
+        blocks = F.ceil(F.count("*") / F.when(in_ball, ball_block_size).otherwise(self.block_size))
+        of_list = Window.partitionBy("pivot")
+        layout = keep(
+            postings.groupBy("pivot", "ball")
+            .agg(blocks.alias("blocks"))
+            .withColumn("first", F.sum("blocks").over(of_list.orderBy("ball")) - F.col("blocks"))
+            .withColumn("skipped", F.when(in_ball, F.col("blocks")).otherwise(0))
+            .withColumn("partners", F.sum("blocks").over(of_list) - F.col("skipped"))
+            .where("partners > 0")
+        )
+        return (
+            postings.join(layout, ["pivot", "ball"])
+            .withColumn("own", F.expr("first + pmod(xxhash64(node), blocks)"))
+            .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
+            .withColumn("other", F.expr("if(other < first, other, other + skipped)"))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other"), "size": F.size("vector")})
+            .select("pivot", "low", "high", "size", "own", "node", "copies", "vector", "signature")
+        )
+
+    def _description(self, vectors: DataFrame, count: int, size: int) -> Column:
+        """A vector's ``signature`` and ``ball``. One of another ``size`` is cut or padded for that, and has no ball."""
         resized = F.slice(F.concat(F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), size)), 1, size)
         wanted = max(min(8 * math.isqrt(count), self.max_pivot_values // size), 1)
         sample = vectors.where(draw("vector") * count < 2 * wanted).orderBy(draw("vector")).limit(wanted)
         candidates = _unit_rows(sample.select(resized).toArrow()[0].combine_chunks(), size).astype(np.float32)
-        pivots = vectors.sparkSession.sparkContext.broadcast(_thinned(candidates, self.separation))
-        length = min(self.signature_length, len(pivots.value))
-
-        @F.arrow_udf("array<int>")
-        def nearest(batch):
-            step = max(_CELLS_AT_ONCE // len(pivots.value), 1)
-            signatures = np.empty((len(batch), length), np.int32)
-            for start in range(0, len(batch), step):
-                distances = -_unit_rows(batch[start : start + step], size).astype(np.float32) @ pivots.value.T
-                closest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-                order = np.argsort(np.take_along_axis(distances, closest, axis=1), axis=1)
-                signatures[start : start + step] = np.take_along_axis(closest, order, axis=1)
-            return pa.FixedSizeListArray.from_arrays(signatures.ravel(), length).cast(pa.list_(pa.int32()))
-
-        return nearest(resized)
+        chosen = _thinned(candidates, self.separation)
+        shared = vectors.sparkSession.sparkContext.broadcast((chosen, _centres(chosen, candidates, self.threshold)))
+        length = min(self.signature_length, len(chosen))
+        half_angle_cosine = math.sqrt((1 + self.threshold) / 2) + 1e-9
+
+        @F.arrow_udf("signature array<int>, ball int")
+        def describe(batch):
+            pivots, centres = shared.value
+            step = max(_CELLS_AT_ONCE // len(pivots), 1)
+            signatures, inside = np.empty((len(batch), length), np.int32), np.empty(len(batch), bool)
+            for rows in (slice(start, start + step) for start in range(0, len(batch), step)):
+                units = _unit_rows(batch[rows], size)
+                signatures[rows] = _lowest_in_order(-units.astype(np.float32) @ pivots.T, length)
+                centre = centres[signatures[rows, 0]].astype(np.float64)
+                inside[rows] = np.vecdot(units, centre) > half_angle_cosine * np.linalg.norm(centre, axis=1)
+            lists = pa.FixedSizeListArray.from_arrays(signatures.ravel(), length).cast(pa.list_(pa.int32()))
+            balls = np.where(inside, signatures[:, 0], _NO_BALL)
+            return pa.StructArray.from_arrays([lists, balls], ["signature", "ball"])
+
+        found = describe(resized)
+        return found.withField("ball", F.when(F.size("vector") == size, found.ball).otherwise(_NO_BALL))
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
@@ -176,6 +208,20 @@ def _thinned(candidates: np.ndarray, separation: float) -> np.ndarray:
     return pivots[:count]
 
 
+def _centres(pivots: np.ndarray, sample: np.ndarray, threshold: float) -> np.ndarray:
+    """For each pivot, the mean of the sampled vectors that it links with; zero unless they are a crowd."""
+    centres = np.zeros_like(pivots)
+    for centre, pivot in zip(centres, pivots):
+        if len(linked := sample[sample @ pivot >= threshold]) >= _CROWD_IN_SAMPLE:
+            centre[:] = linked.mean(axis=0)
+    return centres
+
+
+def _lowest_in_order(values: np.ndarray, count: int) -> np.ndarray:
+    lowest = np.argpartition(values, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(lowest, np.argsort(np.take_along_axis(values, lowest, axis=1), axis=1), axis=1)
+
+
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many pivots each left signature shares with each right one, by adding up inverted lists held as bitmaps."""
     pivots, places = np.unique(left, return_inverse=True)

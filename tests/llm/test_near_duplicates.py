@@ -130,6 +130,16 @@ def test_a_third_of_all_rows_in_one_group_is_counted_exactly_across_blocks(spark
     assert rows_of(PivotIndex(block_size=64).components(embeddings(spark, vectors))) == list(expected)
 
 
+def test_a_crowd_that_spills_over_its_ball_is_never_overcounted(spark):
+    chance = np.random.default_rng(2)
+    centres = np.repeat(unit_vectors(chance, 2), 100, axis=0)
+    crowds = [at_cosine(chance, centres, cosine) for cosine in (0.995, 0.987, 0.97)]
+    vectors = np.vstack([unit_vectors(chance, 400), *crowds])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    found = np.array(rows_of(PivotIndex(block_size=32).components(embeddings(spark, vectors))))[:, 1]
+    assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()
+
+
 def test_unusable_vectors_link_with_nothing(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1e30]), (None, [1e-40, 0.0])]
