@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.analyses.gaps import fills_gap, gap_totals, with_gap_size
 from barloom.analyses.requests import common_errors, with_error_code, with_measures
 from barloom.functions.coverage import Coverage, excluded_counts
-from barloom.operators.joins import days_in_ranges
+from barloom.operators.joins import days_in_ranges, looked_up
 from barloom.operators.windows import Market, history, with_verdict
 from barloom.schemas import DATE, DAY_KEY, GAP_REQUESTS, INSTRUMENT, PRICES
 
@@ -28,7 +28,7 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 def requested_pairs(valid: DataFrame, days: DataFrame) -> DataFrame:
     """Each request once for every one of its ``days`` that has a day before, even if that precedes its range."""
     pairs = days.withColumn("prev_trading_date", F.lag(DATE).over(history())).dropna()
-    return days_in_ranges(valid, days, INSTRUMENT, DATE, "start_date", "end_date").join(pairs, DAY_KEY)
+    return looked_up(days_in_ranges(valid, days, INSTRUMENT, DATE, "start_date", "end_date"), pairs, DAY_KEY)
 
 
 def with_request_gaps(pairs: DataFrame, market: Market) -> DataFrame:

@@ -13,6 +13,22 @@ from barloom.schemas import INSTANT, INSTRUMENT
 from barloom.sources.scratch import keep
 
 REQUESTS_PER_LANE = 128
+SALTS = 4096
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which one key may hold a large share of ``rows``.
+
+    A table whose estimated size allows it is broadcast. Otherwise the rows are salted by their content, and the table's
+    rows for a key are copied to just the salts under which it occurs, which takes a second look at ``rows``.
+    """
+    spark = rows.sparkSession
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(table), list(key), how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+    copies = salted.select(*key, "salt").distinct().join(table, list(key))
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
 def days_in_ranges(
@@ -28,12 +44,11 @@ def days_in_ranges(
 
     This turns a range join into an equi-join on (key, day), which spreads a hot key over its days and never compares
     a range with the bars outside it. A key's list of days is bounded by the calendar, and an open-ended range costs
-    no more than the days that exist. The lists are ``kept`` as a table first, because Spark can split the ranges of a
-    hot key over several tasks only in a join with a plain table, not with an aggregate.
+    no more than the days that exist. The lists are ``kept`` as a table first, so that their size is known.
     """
     known = kept(rows.select(key, day).distinct().groupBy(key).agg(F.collect_list(day).alias("known_days")))
     covered = F.filter("known_days", lambda value: value.between(as_column(first), as_column(last)))
-    return ranges.join(known, key).withColumn(day, F.explode(covered)).drop("known_days")
+    return looked_up(ranges, known, [key]).withColumn(day, F.explode(covered)).drop("known_days")
 
 
 def fanned_out(bars: DataFrame, requests: DataFrame, day_key: Sequence[str], request_id: str) -> DataFrame:

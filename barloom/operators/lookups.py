@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numeric import floor_div
 from barloom.functions.sessions import between_minutes, is_minute_of_day, minutes_after
 from barloom.functions.trading_time import DAY_SECONDS
-from barloom.operators.joins import days_in_ranges, fanned_out
+from barloom.operators.joins import days_in_ranges, fanned_out, looked_up
 from barloom.operators.resample import half_hour_bars
 from barloom.operators.sequences import numbered
 from barloom.operators.windows import Market
@@ -32,10 +32,10 @@ def half_hours_by_period(charts: DataFrame, market: Market) -> DataFrame:
     wanted = charts.selectExpr("chart_id", *DAY_KEY, "session AS wanted_session", "period_index AS wanted_period")
     half_hours = market.bars_30m
     if half_hours is None:
-        half_hours = half_hour_bars(market.bars_1m.join(wanted, DAY_KEY, "left_semi"))
+        half_hours = half_hour_bars(market.bars_1m.join(wanted.select(DAY_KEY).distinct(), DAY_KEY, "left_semi"))
     bar_no = F.row_number().over(Window.partitionBy("chart_id").orderBy("bucket_start_utc"))
     return (
-        half_hours.join(wanted, DAY_KEY)
+        looked_up(wanted, half_hours, DAY_KEY)
         .where("wanted_session IS NULL OR wanted_session = session")
         .where("wanted_period IS NULL OR wanted_period = period_index")
         .select("chart_id", bar_no.cast("bigint").alias("bar_no"), *BARS_30M.fieldNames())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.columns import any_null, first_true, one_row_each, record
 from barloom.functions.sessions import is_minute_of_day
+from barloom.operators.joins import looked_up
 from barloom.operators.sequences import with_rising_ids
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_PAYLOAD, DATE, INSTRUMENT, MINUTE, VALUES
 from barloom.specs import MergePolicy
@@ -56,7 +57,8 @@ def with_reject_reason(
     }
     for rule, (column, registry, registry_id) in registries.items():
         if registry is not None:
-            rows = rows.join(registry.select(F.col(registry_id).alias(rule)), F.col(column) == F.col(rule), "left")
+            known = registry.selectExpr(f"{registry_id} AS {column}", f"true AS {rule}")
+            rows = looked_up(rows, known, [column], "left")
             rules[rule] = F.isnotnull(column) & F.isnull(rule)
     return rows.select(*staged.columns, first_true(rules).alias("reject_reason"))
 
@@ -83,7 +85,7 @@ def in_run_order(valid: DataFrame, imports: DataFrame) -> DataFrame:
         "turn",
         (F.col("merge_policy") == MergePolicy.OVERWRITE.value).alias("overwrites"),
     )
-    return valid.join(turns, LINEAGE)
+    return looked_up(valid, turns, [LINEAGE])
 
 
 def winning_versions(rows: DataFrame, place: str) -> DataFrame:

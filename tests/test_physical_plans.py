@@ -16,9 +16,10 @@ from barloom.operators.vendor_csv import file_layouts, parsed_rows
 from barloom.plans import breaks, gaps, ingest, metrics, models, periods, quality, requests, staging
 from barloom.sources.tables import Tables
 from tests.builders import HEADER, csv_lines, frame, numbered_lines
-from tests.support import in_parallel, settings
+from tests.support import in_parallel, same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_HELP = NO_BROADCASTS | {"spark.sql.adaptive.enabled": False}
 
 
 def physical(frame) -> str:
@@ -85,26 +86,26 @@ def test_copies_of_a_key_are_combined_before_the_shuffle(spark, odd_dir):
     assert "partial_min_by" in text and not re.search("Sort|Window", text)
 
 
-def test_a_hot_instrument_is_split_when_the_registry_is_too_large_to_broadcast(spark, odd_dir, tmp_path):
+def rows_per_task(rows) -> list[int]:
+    return [count for _, count in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+
+
+def test_a_hot_instrument_is_split_when_the_registry_is_too_large_to_broadcast(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    tables["staged_bars"].repartition(8).write.parquet(str(tmp_path / "staged"))
-    tiny_partitions = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    }
-    with settings(spark, NO_BROADCASTS | tiny_partitions):
-        checked = with_reject_reason(spark.read.parquet(str(tmp_path / "staged")), tables["instruments"])
-        checked.collect()
-    assert "skew=true" in physical(checked)
+    given = tables["staged_bars"].where("instrument_id = 1"), tables["instruments"], tables["imports"]
+    broadcast = with_reject_reason(*given)
+    with settings(spark, NO_HELP):
+        salted = with_reject_reason(*given)
+        per_task = rows_per_task(salted.where("reject_reason IS NULL"))
+        assert max(per_task) < sum(per_task) / 4 and same_rows(salted, broadcast)
 
 
 def test_a_long_file_is_parsed_by_many_tasks_without_any_help_from_the_session(spark):
     files = frame(spark, "import_files", [(1, "long.csv", "ES", None, None, 0)])
     lines = frame(spark, "import_lines", numbered_lines({1: [HEADER, *csv_lines("2025-01-02 08:30", 5000)]}))
-    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": False}):
-        rows = parsed_rows(lines, file_layouts(files, lines))
-        per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert sum(count for _, count in per_task) == 5000 and max(count for _, count in per_task) < 2000
+    with settings(spark, NO_HELP):
+        per_task = rows_per_task(parsed_rows(lines, file_layouts(files, lines)))
+    assert sum(per_task) == 5000 and max(per_task) < 2000
 
 
 def test_a_batchs_instants_reach_the_scan_of_the_stored_bars(spark, odd_dir):
