@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.batches import binary_runs, offsets_of, slices
+from barloom.llm.batches import SLICE_BYTES, binary_runs, offsets_of, slices
 from barloom.llm.bit_packing import TokenFile, width_for, write_ids
-from barloom.llm.tokenizing import TOKENIZER_SLICE_BYTES, SharedTokenizer
+from barloom.llm.tokenizing import SharedTokenizer
 from barloom.sources.files import Location
 
 _READ_TOKENS = 2**18
@@ -123,18 +123,22 @@ def _file_loads(
     batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer, end_id: int, file_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The keys, ids and lengths of the documents of one file after another."""
-    keys, ids, lengths = [], [], []
+
+    def joined(parts: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        keys, ids, lengths = zip(*parts)
+        return pa.concat_arrays(keys), np.concatenate(ids), np.concatenate(lengths)
+
+    load, size = [], 0
     for batch in batches:
-        for rows in slices(batch["text"], min(TOKENIZER_SLICE_BYTES, file_tokens)):
-            encoded, offsets = tokenizer.encode(batch["text"][rows], end_id)
-            keys.append(batch["key"][rows].to_pylist())
-            ids.append(encoded)
-            lengths.append(np.diff(offsets))
-            if sum(map(len, ids)) >= file_tokens:
-                yield pa.chunked_array(keys, batch["key"].type).combine_chunks(), np.hstack(ids), np.hstack(lengths)
-                keys, ids, lengths = [], [], []
-    if keys:
-        yield pa.chunked_array(keys, batch["key"].type).combine_chunks(), np.hstack(ids), np.hstack(lengths)
+        for rows in slices(batch["text"], min(SLICE_BYTES, file_tokens)):
+            ids, offsets = tokenizer.encode(batch["text"][rows], end_id)
+            # The keys are copied, since a slice would keep its whole batch of texts in memory.
+            load.append((pa.concat_arrays([batch["key"][rows]]), ids, np.diff(offsets)))
+            if (size := size + len(ids)) >= file_tokens:
+                yield joined(load)
+                load, size = [], 0
+    if load:
+        yield joined(load)
 
 
 def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

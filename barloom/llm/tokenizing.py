@@ -1,26 +1,30 @@
 """Token ids of whole texts, from a ``tokenizers`` definition file.
 
 Most of a tokenizer's time goes into words that it has seen before. So texts are cut where no token can span the cut,
-and the library encodes each distinct piece once per worker. The ids are those of the uncut text.
+and the library encodes only the pieces that a worker does not remember. The ids are those of the uncut text.
 """
 
 from __future__ import annotations
 
 import os
 import string
-from array import array
+from collections.abc import Callable
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from barloom.llm.batches import binary_runs, bytes_of
+from barloom.llm.batches import binary_runs, bytes_of, offsets_of
 
-TOKENIZER_SLICE_BYTES = 4 * 2**20
-_MEMO_PIECES = 1_350_000
-_MEMO_BYTES = 64 * 2**20
+# The memo of a worker takes about 90 MB.
+_SLOT_BITS = 21
+_KEY_WORDS = 3
+_MEMO_IDS = 2**23
+_ENCODED_AT_ONCE = 256
 
 _SPACES = b" \t\n\v\f\r"
 # The bytes in which the UTF-8 form of some other white space ends.
@@ -60,8 +64,7 @@ class _PieceEncoder:
         self._tokenizer.encode_special_tokens = plain_specials
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _Memo()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._cuts = _cut_table(added)
         probe = " a ".join([_PROBE, *added, _PROBE])
@@ -75,22 +78,68 @@ class _PieceEncoder:
         begins[text_offsets] = True
         bounds = np.flatnonzero(begins)
         pieces = binary_runs(data, bounds).dictionary_encode()
-        distinct = pa.array(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, piece_offsets = bytes_of(distinct.take(pieces.indices))
+        ids, piece_offsets = bytes_of(self._memo.ids_of(pieces.dictionary, self._encode_anew).take(pieces.indices))
         return ids.view(np.uint32), piece_offsets[np.searchsorted(bounds, text_offsets)] // 4
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._memo.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 256):
-            if len(self._memo) > _MEMO_PIECES or self._memo_bytes > _MEMO_BYTES:
-                self._memo, self._memo_bytes = {}, 0
-            places = missing[start : start + 256]
-            spelled = [pieces[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                found[place] = self._memo[pieces[place]] = array("I", encoding.ids).tobytes()
-                self._memo_bytes += len(pieces[place]) + len(found[place])
-        return found
+    def _encode_anew(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelled = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        lists = [
+            encoding.ids
+            for some in batched(spelled, _ENCODED_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+
+class _Memo:
+    """The ids of short pieces, in arrays of fixed size. A piece has one slot, which it takes over from any other.
+
+    A key is a piece's bytes with its length in the last byte, so pieces are compared exactly.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(2**_SLOT_BITS, [("key", "<u8", _KEY_WORDS), ("start", "<u4"), ("count", "<u2")])
+        self._ids, self._used = np.empty(_MEMO_IDS, np.uint32), 0
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+        """The ids of each of some distinct pieces, as bytes. ``encode`` gives the ids and counts of unknown ones."""
+        keys, short = _keys_of(pieces)
+        mixed = np.zeros(len(keys), np.uint64)
+        for word in keys.T:
+            mixed = (mixed ^ mixed >> 29 ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        places = (mixed >> 64 - _SLOT_BITS).astype(np.intp)
+        slots = self._slots.take(places)
+        known = short & (slots["key"] == keys).all(axis=1)
+
+        old_offsets = offsets_of(old_counts := slots["count"][known])
+        shifts = np.repeat(slots["start"][known] - old_offsets[:-1], old_counts)
+        new_ids, new_counts = encode(pieces.filter(~known))
+        ids = np.concatenate([self._ids[shifts + np.arange(len(shifts))], new_ids])
+        worth = short[~known]
+        self._remember(places[~known][worth], keys[~known][worth], new_ids[worth.repeat(new_counts)], new_counts[worth])
+        order = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        return binary_runs(ids, offsets_of(np.concatenate([old_counts, new_counts]))).take(order)
+
+    def _remember(self, places: np.ndarray, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        if len(ids) > len(self._ids):
+            return
+        if self._used + len(ids) > len(self._ids):
+            self._slots["key"], self._used = 0, 0
+        entries = np.empty(len(places), self._slots.dtype)
+        entries["key"], entries["start"], entries["count"] = keys, self._used + offsets_of(counts)[:-1], counts
+        self._slots[places] = entries
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+
+
+def _keys_of(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every piece, and which pieces are short enough for it to be whole."""
+    data, offsets = bytes_of(pieces)
+    width, lengths = 8 * _KEY_WORDS, np.diff(offsets)
+    keys = sliding_window_view(np.pad(data, (0, width)), width)[offsets[:-1]]
+    keys *= np.tri(width + 1, width, -1, np.uint8)[np.minimum(lengths, width)]
+    keys[:, -1] = np.minimum(lengths, width)
+    return keys.view("<u8"), lengths < width
 
 
 def _cut_table(added_tokens: list[str]) -> np.ndarray:

@@ -55,6 +55,15 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_text(shared, name, batch)
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [whole_ids(name, text, 2) for text in batch]
 
 
+def test_a_memo_that_is_always_full_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr("barloom.llm.tokenizing._SLOT_BITS", 4)
+    monkeypatch.setattr("barloom.llm.tokenizing._MEMO_IDS", 300)
+    tokenizer = SharedTokenizer(spark, BYTES)
+    lookalikes = [f"{'a' * length}{end}" for length in (21, 22, 23, 24) for end in ("", "\0", "b", "c")]
+    for text in [text for _, text, *_ in odd_documents(long_words=500)] + lookalikes * 2:
+        assert tokenizer.encode(pa.array([text], pa.string()), end_id=1)[0].tolist() == whole_ids(BYTES, text, 1)
+
+
 def test_a_tokenizer_that_minds_the_cuts_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_str(library(BYTES).to_str())
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
