@@ -10,6 +10,7 @@ first, so that the stages that shuffle or tokenize see less text.
 from __future__ import annotations
 
 import argparse
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from barloom.llm.mixing import with_tokens_and_topic
 from barloom.llm.plans import NEAR_DUPLICATES, read_table, standard_mixture, standard_packing
 from barloom.llm.quality_rules import plan_cascade
 from barloom.session import build_session
-from barloom.sources.scratch import keep
+from barloom.sources.scratch import Workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,10 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packed pieces of the folder's ``documents``. Each stage reads the Parquet table that the last one wrote."""
-    docs = read_table(spark, data_dir, "documents")
+    """The packed pieces of the folder's ``documents``.
+
+    Each stage reads the Parquet table that the one before it wrote, which is removed once it has been used.
+    """
+    docs, spent = read_table(spark, data_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = keep(stage(spark, docs, data_dir))
+        workspace = Workspace(spark)
+        with spent:
+            docs = workspace.keep(stage(spark, docs, data_dir))
+        spent = workspace
     return docs
 
 
