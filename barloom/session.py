@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bars compress to under ten bytes each, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # A task that writes many days pays per file, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a wave of small files would otherwise take one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # An import or a stream repeats a few hundred generated classes per batch; the default cache holds one hundred.

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date as Date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barloom.functions.trading_time import likely_date
+from barloom.functions.trading_time import DAY_SECONDS
 from barloom.schemas import BAR_KEY, BARS_1M, BIGINT, DATE, IMPORTS, INSTANT, INSTRUMENT, INT, RUN_COUNTS, schema
 from barloom.sources.files import Location
 from barloom.sources.scratch import Workspace
@@ -21,6 +23,8 @@ FIRST_DAY, LAST_DAY, ODD_DAY = 19000101, 21991231, 0
 _SMALL_FILE = 8 * 2**20
 _NO_COLUMNS = schema()
 _PARTITION = f"bigint({DAY}) * {MAX_SHARDS} + {SHARD}"
+# Days since 1970, cut off well outside the years that have partitions.
+_UTC_DAY = f"least(greatest(floor({INSTANT} / {DAY_SECONDS}D), -30000), 90000)"
 
 
 def is_one_of(expression: str, numbers: Collection[int]) -> Column:
@@ -203,7 +207,11 @@ class DatedTable(Table):
         return self.spark.read.schema(self._scanned).option("basePath", self.path).parquet(*folders)
 
     def scan_partitions(self, partitions: Collection[int]) -> DataFrame:
-        return self.scan({partition // MAX_SHARDS for partition in partitions}).where(is_one_of(_PARTITION, partitions))
+        shards_per_day = Counter(partition // MAX_SHARDS for partition in partitions)
+        whole = {day for day, shards in shards_per_day.items() if shards == self._shards}
+        others = [partition for partition in partitions if partition // MAX_SHARDS not in whole]
+        rows = self.scan(shards_per_day)
+        return rows.where(is_one_of(DAY, whole) | is_one_of(_PARTITION, others)) if others else rows
 
     def scan_spans(self, spans: Iterable[tuple[int, int, int]]) -> DataFrame:
         """Just the partitions that can hold rows of these spans: each a shard and its first and last trading date."""
@@ -286,10 +294,11 @@ class BarTable(DatedTable):
 
     def __init__(self, spark: SparkSession, path: str, shards: int) -> None:
         super().__init__(spark, path, BARS_1M, shards, BAR_KEY, schema(stage_id=BIGINT))
-        self._plausible_dates = [likely_date(INSTANT, days_later) for days_later in (0, 1, -1)]
 
     def day_of(self, date: str = DATE) -> Column:
-        return F.when(F.col(date).isin(*self._plausible_dates), super().day_of(date)).otherwise(ODD_DAY)
+        stated = f"unix_date(make_date(int({date} div 10000), int({date} div 100 % 100), 1)) + {date} % 100 - 1"
+        plausible = F.expr(f"if(abs({stated} - {_UTC_DAY}) <= 1, {date}, {ODD_DAY})")
+        return F.when(super().day_of(date) != ODD_DAY, plausible).otherwise(ODD_DAY)
 
     def day_partition_of(self, date: str = DATE) -> Column:
         """The partition that a bar's day has in the tables derived from this one."""
@@ -304,15 +313,27 @@ class BarTable(DatedTable):
         """The partitions that can hold these keys, between their first and last instant."""
         if not self.exists():
             return self.scan()
-        places = [F.collect_set(self._numbered(date)) for date in self._plausible_dates]
-        first, last, *partitions = keys.select(BAR_KEY).dropna().agg(F.min(INSTANT), F.max(INSTANT), *places).first()
-        return self.scan_days(set().union(*partitions)).where(F.col(INSTANT).between(first, last))
+        place = F.expr(_UTC_DAY) * MAX_SHARDS + self.shard_of()
+        reach = keys.select(BAR_KEY).dropna().groupBy(place).agg(F.min(INSTANT), F.max(INSTANT)).collect()
+        shards = defaultdict(set)
+        for utc_day, shard in (divmod(row[0], MAX_SHARDS) for row in reach):
+            for step in (-1, 0, 1):
+                shards[utc_day + step].add(shard)
+        partitions = {day * MAX_SHARDS + shard for day in self._days() if day for shard in shards[_day_count(day)]}
+        partitions.update(ODD_DAY * MAX_SHARDS + row[0] % MAX_SHARDS for row in reach)
+        first, last = min((row[1] for row in reach), default=0), max((row[2] for row in reach), default=0)
+        return self.scan_partitions(partitions).where(F.col(INSTANT).between(first, last))
 
     def scan_keys(self, keys: DataFrame) -> DataFrame:
         """The stored bars that have one of these keys. Few keys are broadcast, and then no bar is shuffled."""
         return self.scan_near(keys).join(keys.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
 
 
+def _day_count(day: int) -> int:
+    """The days from 1970 to a partition's day, which may lie beyond the end of its month."""
+    return (Date(day // 10_000, day // 100 % 100, 1) - Date(1970, 1, 1)).days + day % 100 - 1
+
+
 def _folder_numbers(folder: Location, name: str) -> list[int]:
     """The numbers N, ascending, of the subfolders ``<name>=N``."""
     children = folder.child_names() if folder.exists() else []
