@@ -71,7 +71,8 @@ def traced_breakouts(
     """One row per evaluated day, range and direction. ``breach_ts_utc`` and the rest are null if the level held.
 
     The bars of X are shuffled and sorted once, by instrument and date, for the join and the windows alike. All levels
-    are tracked side by side in that one pass.
+    are tracked side by side in that one pass. Where the days are few enough to broadcast, the bars of excluded days are
+    dropped before the shuffle.
     """
     sides = [_Side(place, name, direction) for place, name in enumerate(ranges) for direction in _DIRECTIONS]
     day, instant = Window.partitionBy(DAY_KEY), F.col(INSTANT)
@@ -95,7 +96,7 @@ def traced_breakouts(
     return (
         market.bars_1m.where(in_window(x))
         .select(*DAY_KEY, INSTANT, "high", "low")
-        .join(_levels(market, ranges, sides, x_tolerance, x).hint("merge"), DAY_KEY)
+        .join(_levels(market, ranges, sides, x_tolerance, x), DAY_KEY)
         .withColumns({side.name("breach"): first_bar(side.beyond) for side in sides})
         .withColumns({side.name("retrace"): first_bar(side.back & (instant > side["breach"])) for side in sides})
         .groupBy(DAY_KEY)

@@ -158,14 +158,15 @@ def breaks_by_gap(market: Market, gap_study: GapStudy, break_study: BreakStudy)
 def intraday_fills(market: Market, study: GapStudy) -> DataFrame:
     """The minute at which each gap fills on its own day, and the largest move away from the open before that.
 
-    The bars are shuffled and sorted once, by instrument and date, for the join and the window alike.
+    The bars are shuffled and sorted once, by instrument and date, for the join and the window alike. Where the gaps are
+    few enough to broadcast, the bars of other days are dropped before the shuffle.
     """
     gaps = daily_gaps(market, study).where("gap_size != 0").select(*DAY_KEY, "prev_close", "next_open", "gap_size")
     instant, fill, opened = F.col(INSTANT), F.col("fill_ts_utc"), F.col("next_open")
     move_away = F.when(F.col("gap_size") > 0, F.col("high") - opened).otherwise(opened - F.col("low"))
     return (
         market.bars_1m.where(in_window(study.fill_window))
-        .join(gaps.hint("merge"), DAY_KEY)
+        .join(gaps, DAY_KEY)
         .withColumn("fill_ts_utc", F.min(F.when(fills_gap(), instant)).over(Window.partitionBy(DAY_KEY)))
         .groupBy(*DAY_KEY, "gap_size", "fill_ts_utc")
         .agg(

@@ -1,8 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
-logarithm of a component's size, not with its diameter. Each step is an aggregate and a join, so the neighbours of a
-hub are never gathered in one task.
+logarithm of a component's size, not with its diameter. Each step is an aggregate and a salted lookup, so the links of
+a hub stay spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.sources.scratch import keep
+from barloom.operators.joins import looked_up
+from barloom.sources.scratch import Workspace, keep
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     """
     edges = keep(_downward(links))
     while not _only_stars(edges):
-        edges = keep(_small_star(_large_star(edges)))
+        with Workspace(links.sparkSession) as workspace:
+            edges = keep(_small_star(workspace.keep(_large_star(edges))))
     return edges
 
 
@@ -37,10 +39,10 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links every node's higher neighbours to the lowest id in its neighbourhood."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+    return looked_up(edges, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Links every node and its lower neighbours to the lowest of those."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return _downward(edges.join(lowest, "node").selectExpr("explode(array(node, root))", "lowest"))
+    return _downward(looked_up(edges, lowest, ["node"]).selectExpr("explode(array(node, root))", "lowest"))
