@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.jobs.derived import DailyView, RebuildCounts, rebuild_half_hours
@@ -24,6 +24,7 @@ from barloom.operators.merge import (
     with_reject_reason,
 )
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, INSTRUMENT
+from barloom.sources.actions import side_by_side
 from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store
 from barloom.specs import MergePolicy
@@ -59,8 +60,9 @@ def merge_batch(
         staged, store.instruments.read(), store.imports.originals(), require_envelope=require_envelope
     )
     with Workspace(store.spark) as workspace:
-        valid = set_aside_invalid(store, workspace.keep(checked))
-        upsert = Upsert(store.bars_1m, valid, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
+        checked = workspace.keep(checked)
+        valid = valid_rows(checked)
+        upsert = match_batch(store, checked, valid, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
         return _write(store, upsert, valid, rebuild_30m, views, f"merge under {policy}")
 
 
@@ -81,9 +83,9 @@ def merge_backlog(
     imports = store.imports.originals()
     with Workspace(store.spark) as workspace:
         checked = workspace.keep(with_reject_reason(staged, store.instruments.read(), imports, require_lineage=True))
-        valid = set_aside_invalid(store, checked)
+        valid = valid_rows(checked)
         winners = winning_versions(in_run_order(valid, imports), "stage_id")
-        upsert = Upsert(store.bars_1m, valid, winners, F.col("overwrites"), workspace)
+        upsert = match_batch(store, checked, valid, winners, F.col("overwrites"), workspace)
         inserted = inserted_per_run(upsert.rows.where("NOT was_stored"))
         batches = workspace.keep(backlog_outcomes(checked, imports, inserted))
         store.batch_outcomes.append_new(batches, _BATCH_KEY)
@@ -111,10 +113,21 @@ def audit_backlog(
         close_runs(store, workspace.keep(backlog_outcomes(checked, imports, inserted)), int(clock()))
 
 
-def set_aside_invalid(store: Store, checked: DataFrame) -> DataFrame:
-    """Stores the rejected rows with their reason, and returns the others."""
+def match_batch(
+    store: Store, checked: DataFrame, keys: DataFrame, winners: DataFrame, replaces: Column, workspace: Workspace
+) -> Upsert:
+    """The ``Upsert`` of a batch's winners. Meanwhile the rejected rows of ``checked`` are set aside."""
+    upsert, _ = side_by_side(
+        store.spark,
+        lambda: Upsert(store.bars_1m, keys, winners, replaces, workspace),
+        lambda: set_aside_invalid(store, checked),
+    )
+    return upsert
+
+
+def set_aside_invalid(store: Store, checked: DataFrame) -> None:
+    """Stores the rejected rows with their reason."""
     store.rejected_bars.append(checked.where("reject_reason IS NOT NULL").hint("rebalance"))
-    return valid_rows(checked)
 
 
 def _write(

@@ -24,6 +24,12 @@ class Location:
     def file_system(self) -> JavaObject:
         return self.path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> Location:
+        """A path within this folder. It shares the file system, which saves calls into the JVM."""
+        entry = Location(self._spark, f"{self._name}/{name}")
+        entry.file_system = self.file_system
+        return entry
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 

@@ -67,7 +67,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Appends the rows whose key is not stored yet, so it can be repeated."""
-        self.append(rows.join(self.scan().select(*key), list(key), "left_anti"))
+        self.append(rows.join(self.scan().select(*key), list(key), "left_anti") if self.exists() else rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._conformed(rows).write
@@ -228,7 +228,7 @@ class DatedTable(Table):
             with Workspace(self.spark) as workspace:
                 self.replace_partitions(workspace.keep(rows), doubtful=stored)
         else:
-            self.replace_partitions(rows)
+            self.append(rows)
 
     def replace_partitions(self, rows: DataFrame, doubtful: Collection[int] = ()) -> None:
         """Makes ``rows`` the whole content of their partitions. They may be computed from those same partitions.
@@ -248,9 +248,14 @@ class DatedTable(Table):
     ) -> None:
         """Within ``partitions``, drops the rows that match a row of ``outdated`` in its columns, and adds ``rows``.
 
-        Naming the partitions that ``rows`` are known to have ``filled`` saves looking for emptied ones.
+        Naming the partitions that ``rows`` are known to have ``filled`` saves looking for emptied ones. If all their
+        days are new, there is nothing to read or swap, and the rows are appended.
         """
-        if partitions:
+        if not partitions:
+            return
+        if {partition // MAX_SHARDS for partition in partitions}.isdisjoint(self._days()):
+            self.append(rows)
+        else:
             others = self.scan_partitions(partitions).join(outdated, outdated.columns, "left_anti")
             content = self._conformed(others).union(self._conformed(rows))
             self.replace_partitions(content, doubtful=set(partitions).difference(filled))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barloom.jobs.derived import DailyView
-from barloom.jobs.merging import set_aside_invalid
-from barloom.jobs.upsert import MergeCounts, Upsert
-from barloom.operators.merge import winning_rows, with_reject_reason
+from barloom.jobs.merging import match_batch
+from barloom.jobs.upsert import MergeCounts
+from barloom.operators.merge import valid_rows, winning_rows, with_reject_reason
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, STAGED_BARS
 from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store
@@ -78,10 +78,11 @@ def merge_live_rows(
         "stored_stage_id IS NULL OR stage_id > stored_stage_id" if latest else "stage_id < stored_stage_id"
     )
     registries = (store.instruments.read(), store.imports.originals()) if check_ids else ()
-    valid = set_aside_invalid(store, with_reject_reason(rows, *registries))
+    checked = with_reject_reason(rows, *registries)
+    winners = winning_rows(valid_rows(checked), latest=latest)
     rebuilds = any(view.table.path == store.bars_30m.path for view in views)
     with Workspace(store.spark) as workspace:
-        upsert = Upsert(store.bars_1m, rows, winning_rows(valid, latest=latest), replaces, workspace)
+        upsert = match_batch(store, checked, rows, winners, replaces, workspace)
         with store.half_hours_catching_up(f"feed under {policy} {upsert.digest}", rebuilds):
             for view in views:
                 view.refresh(upsert)

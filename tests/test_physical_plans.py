@@ -11,12 +11,14 @@ from pyspark import cloudpickle
 
 from barloom import Scope
 from barloom.analyses.gaps import _fill_days
+from barloom.jobs.importing import with_origin
+from barloom.operators.components import _large_star, _small_star, lowest_connected
 from barloom.operators.merge import winning_rows, with_reject_reason
 from barloom.operators.vendor_csv import file_layouts, parsed_rows
 from barloom.plans import breaks, gaps, ingest, metrics, models, periods, quality, requests, staging
 from barloom.sources.tables import Tables
 from tests.builders import HEADER, csv_lines, frame, numbered_lines
-from tests.support import in_parallel, same_rows, settings
+from tests.support import in_parallel, rows_of, same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_HELP = NO_BROADCASTS | {"spark.sql.adaptive.enabled": False}
@@ -100,6 +102,33 @@ def test_a_hot_instrument_is_split_when_the_registry_is_too_large_to_broadcast(s
         assert max(per_task) < sum(per_task) / 4 and same_rows(salted, broadcast)
 
 
+def test_the_bars_of_one_instrument_and_run_get_their_origin_in_many_tasks(spark, odd_dir):
+    store = Tables(spark, odd_dir).working_copy()
+    bars = store.bars_1m.read().where("instrument_id = 1")
+    broadcast = with_origin(store, bars)
+    with settings(spark, NO_HELP):
+        salted = with_origin(store, bars)
+        per_task = rows_per_task(salted)
+        assert max(per_task) < sum(per_task) / 4 and same_rows(salted, broadcast)
+
+
+def test_the_links_of_a_hub_are_salted_whether_its_id_is_high_or_low(spark):
+    hub = 1000
+    edges = frame(spark, "node bigint, root bigint", [(max(n, hub), min(n, hub)) for n in range(2000) if n != hub])
+    with settings(spark, NO_HELP):
+        for step in (_large_star, _small_star):
+            assert "salt" in re.search(r"Join \[.*?\]", physical(step(edges)))[0]
+        assert rows_of(lowest_connected(edges)) == [(node, 0) for node in range(1, 2000)]
+
+
+@pytest.mark.parametrize("plan", [breaks.breakout_retrace, gaps.gap_stats_1m])
+def test_the_bars_of_excluded_days_are_dropped_before_the_shuffle_where_days_are_few(spark, odd_dir, plan):
+    assert "SortMergeJoin" not in physical(plan(spark, odd_dir))
+    with settings(spark, NO_BROADCASTS):
+        above_the_join, join, _ = physical(plan(spark, odd_dir)).partition("SortMergeJoin")
+    assert join and "Exchange" not in above_the_join
+
+
 def test_a_long_file_is_parsed_by_many_tasks_without_any_help_from_the_session(spark):
     files = frame(spark, "import_files", [(1, "long.csv", "ES", None, None, 0)])
     lines = frame(spark, "import_lines", numbered_lines({1: [HEADER, *csv_lines("2025-01-02 08:30", 5000)]}))
