@@ -1,9 +1,9 @@
 """Mixing a corpus to target token shares on several margins at once, by iterative proportional fitting.
 
-Tokens are summed per cell, such as one source, language and topic. Each level of each margin has a factor, and a cell's
-sampling rate is the product of its factors, capped at the allowed number of epochs. The factors of one margin after
-another are rescaled until all margins meet their targets (Deming and Stephan, 1940). Documents are then drawn by a hash
-at their cell's rate. That is one column expression, so no text is shuffled and a dominant source is no hot key.
+Tokens are summed per cell, such as one source, language and topic. Every level of every margin gets its own target,
+however many levels there are, and ``raking`` finds the sampling rates of the cells that meet them all. Documents are
+then drawn by a hash at their cell's rate. While the cells are few enough to broadcast, no text is shuffled; beyond that
+the lookup is salted, so a dominant source is never a hot key.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import Words, owners_of
-from barloom.llm.frames import draw, per_text, with_fields
-from barloom.sources.scratch import Workspace
+from barloom.llm.frames import draw, per_text, private_name, with_fields
+from barloom.llm.raking import Raking
+from barloom.operators.joins import looked_up
+from barloom.sources.scratch import Workspace, keep
 
 _KEYWORD_BYTES = 6
 
@@ -30,56 +32,77 @@ class Margin:
 
     With ``weights``, the shares are in proportion to them, and values without a weight are left out. Otherwise a
     value's share is in proportion to its tokens raised to ``exponent``: 1 keeps the corpus's own shares and 0 makes all
-    equal. The values beyond the ``named_levels`` largest then share one factor and the sum of their targets.
+    equal.
     """
 
     column: str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    named_levels: int = 100
 
     def __post_init__(self) -> None:
         if self.weights is not None and not all(0 <= weight < math.inf for weight in self.weights.values()):
             raise ValueError(f"the weights of {self.column} must be finite and not negative")
 
-
-@dataclass(frozen=True)
-class FittedMargin:
-    """Each array has an entry for each of ``levels`` and a last one for all other values.
-
-    ``expected`` tokens differ from the ``target`` only where the margins contradict each other. Factors then drift
-    apart without end, which is why they are held as logarithms.
-    """
-
-    column: str
-    levels: tuple[str | None, ...]
-    available: np.ndarray
-    target: np.ndarray
-    expected: np.ndarray
-    log_factors: np.ndarray
+    def weight(self, level: Column, tokens: Column) -> Column:
+        """The weight of a level that has so many tokens."""
+        if self.weights is None:
+            return F.pow(tokens, self.exponent)
+        entries = [part for value, weight in self.weights.items() for part in (_level(F.lit(value)), F.lit(weight))]
+        return F.try_element_at(F.create_map(*entries).cast("map<string, double>"), level)
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling rates."""
+    """Calibrated sampling rates: ``cells`` is the table that ``raking`` describes, over the margins ``columns``."""
 
-    margins: tuple[FittedMargin, ...]
+    columns: tuple[str, ...]
+    cells: DataFrame
     max_epochs: float
 
-    def rate(self) -> Column:
-        """How often a row is expected in the sample; up to one epoch, the probability that it is drawn."""
-        logs = [F.lit(m.log_factors.tolist())[_level_number(F.col(m.column), m.levels)] for m in self.margins]
-        return F.least(F.exp(sum(logs)), F.lit(float(self.max_epochs)))
+    def with_rate(self, docs: DataFrame, name: str = "rate") -> DataFrame:
+        """Adds how often a row is expected in the sample; up to one epoch, the probability that it is drawn.
+
+        It is zero for a combination of values that the mixture was not fitted on.
+        """
+        levels = _levels(self.columns)
+        rows = docs.select(F.struct("*"), *levels.values()).toDF("row", *levels)
+        rated = looked_up(rows, self.cells.select(*levels, "rate"), list(levels), "left")
+        rate, held = F.least(F.zeroifnull("rate"), F.lit(float(self.max_epochs))), private_name()
+        return rated.select("row.*", rate.alias(held)).drop(name).withColumnRenamed(held, name)
 
-    def sample(self, docs: DataFrame, key: Sequence[str] = ("doc_id",), seed: int = 0) -> DataFrame:
-        """The drawn rows, unchanged, and repeated where their rate exceeds one.
+    def sample(
+        self, docs: DataFrame, key: Sequence[str] = ("doc_id",), seed: int = 0, rate_as: str | None = None
+    ) -> DataFrame:
+        """The drawn rows, repeated where their rate exceeds one. They are unchanged unless ``rate_as`` names a column.
 
         A draw depends only on ``key`` and ``seed``, so rows that agree on them and on their cell fare alike.
         """
-        copies = F.ceil(self.rate() - draw(*key, seed=seed)).cast("int")
-        if self.max_epochs <= 1:
-            return docs.where(copies > 0)
-        return docs.select(F.inline(F.array_repeat(F.struct("*"), copies)))
+        rate = rate_as or private_name()
+        copies = F.ceil(F.col(rate) - draw(*key, seed=seed)).cast("int")
+        drawn = self.with_rate(docs, rate).where(copies > 0)
+        if self.max_epochs > 1:
+            drawn = drawn.select(F.inline(F.array_repeat(F.struct("*"), copies)))
+        return drawn if rate_as else drawn.drop(rate)
+
+    def report(self) -> DataFrame:
+        """Per ``column`` and ``value``: the tokens ``available``, their ``target``, and those ``expected``.
+
+        The last two differ only where the margins contradict each other.
+        """
+        margins = (
+            F.struct(F.lit(column).alias("column"), F.col(f"level{i}").alias("level"), F.col(f"target{i}").alias("aim"))
+            for i, column in enumerate(self.columns)
+        )
+        value = F.when(F.col("level") != "", F.substr("level", F.lit(2))).alias("value")
+        return (
+            self.cells.select(F.inline(F.array(*margins)), "tokens", "rate")
+            .groupBy("column", value)
+            .agg(
+                F.sum("tokens").alias("available"),
+                F.max("aim").alias("target"),
+                F.sum(F.col("tokens") * F.col("rate")).alias("expected"),
+            )
+        )
 
 
 def fit_mixture(
@@ -88,51 +111,33 @@ def fit_mixture(
     token_share: float,
     tokens: str = "n_tokens",
     max_epochs: float = 1.0,
-    tolerance: float = 1e-9,
-    max_sweeps: int = 2000,
+    raking: Raking = Raking(),
 ) -> Mixture:
     """Finds rates at which the sample is expected to hold ``token_share`` of all tokens, in the target shares.
 
     A level that is too small for its target is taken ``max_epochs`` times, and the other levels of its margin make up
-    for it in proportion. Null and negative token counts are zero. One row per combination of levels is collected, so
-    the margins bound that, not the data.
+    for it in proportion. Null and negative token counts are zero. The documents are scanned once.
     """
     if not margins or token_share <= 0 or max_epochs <= 0:
         raise ValueError("a mixture needs a margin, and a positive share and number of epochs")
-    values = [F.col(margin.column).cast("string").alias(f"value{i}") for i, margin in enumerate(margins)]
-    amount = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double").alias("tokens")
+    columns = tuple(margin.column for margin in margins)
+    keys = _levels(columns)
+    amount = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double")
+    weight = F.array(*(margin.weight(F.col("level"), F.col("tokens")) for margin in margins))[F.col("margin")]
     with Workspace(docs.sparkSession) as workspace:
-        fine = workspace.keep(docs.groupBy(*values).agg(amount))
-        levels, weights = zip(*(_levels(fine, f"value{i}", margin) for i, margin in enumerate(margins)))
-        numbers = [_level_number(F.col(f"value{i}"), named).alias(f"level{i}") for i, named in enumerate(levels)]
-        cells = fine.groupBy(*numbers).agg(F.sum("tokens").alias("tokens"))
-        *codes, amounts = (column.to_numpy() for column in cells.toArrow().sort_by(_ascending(cells)).columns)
-
-    def totals(margin: int, of: np.ndarray) -> np.ndarray:
-        return np.bincount(codes[margin], of, len(weights[margin])).astype(float)
-
-    available = [totals(i, amounts) for i in range(len(margins))]
-    reachable = min(max_epochs * there[weight > 0].sum() for there, weight in zip(available, weights))
-    budget = min(token_share * amounts.sum(), reachable)
-    targets = [_fill(budget, weight, max_epochs * there) for there, weight in zip(available, weights)]
-    logs = [np.where(target > 0, 0.0, -np.inf) for target in targets]
-
-    def drawn() -> np.ndarray:
-        return amounts * np.exp(np.minimum(sum(log[code] for log, code in zip(logs, codes)), math.log(max_epochs)))
-
-    for _ in range(max_sweeps):
-        worst = 0.0
-        for i, target in enumerate(targets):
-            current = totals(i, drawn())
-            worst = max(worst, np.abs(current - target).max())
-            logs[i][current > 0] += np.log(target[current > 0]) - np.log(current[current > 0])
-        if worst <= tolerance * budget:
-            break
-    fitted = (
-        FittedMargin(margin.column, levels[i], available[i], targets[i], totals(i, drawn()), logs[i])
-        for i, margin in enumerate(margins)
-    )
-    return Mixture(tuple(fitted), max_epochs)
+        cells = workspace.keep(docs.groupBy(*keys.values()).agg(amount).toDF(*keys, "tokens"))
+        levels = workspace.keep(
+            cells.select(F.posexplode(F.array(*keys)).alias("margin", "level"), "tokens")
+            .groupBy("margin", "level")
+            .agg(F.sum("tokens").alias("tokens"))
+            .withColumn("weight", F.zeroifnull(F.when(F.col("tokens") > 0, weight)))
+        )
+        budget, target = _share_out(levels, len(margins), token_share, max_epochs)
+        for i, key in enumerate(keys):
+            targets = levels.where(F.col("margin") == i).select("level", target).toDF(key, f"target{i}")
+            cells = looked_up(cells, targets, [key])
+        rated = raking.rates(workspace.keep(cells), len(margins), budget, max_epochs)
+        return Mixture(columns, keep(rated), max_epochs)
 
 
 def with_tokens_and_topic(docs: DataFrame, text: str = "text", topics: int = 8) -> DataFrame:
@@ -161,37 +166,32 @@ def _profile(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([words.counts + 1, keywords], ["n_tokens", "topic"])
 
 
-def _levels(cells: DataFrame, column: str, margin: Margin) -> tuple[tuple[str | None, ...], np.ndarray]:
-    """A margin's named levels, and the weights of those and of the rest."""
-    if margin.weights is not None:
-        return tuple(margin.weights), np.array([*margin.weights.values(), 0.0])
-    sizes = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    sizes = sizes.withColumn("weight", F.pow("tokens", margin.exponent))
-    largest = sizes.orderBy(F.desc("tokens"), column).limit(margin.named_levels).collect()
-    levels = tuple(row[column] for row in largest)
-    rest = sizes.where(_level_number(F.col(column), levels) == len(levels)).agg(F.zeroifnull(F.sum("weight")))
-    rest_weight = rest.first()[0] if len(levels) == margin.named_levels else 0.0
-    return levels, np.array([*(row.weight for row in largest), rest_weight])
-
-
-def _level_number(value: Column, levels: tuple[str | None, ...]) -> Column:
-    place = F.array_position(F.lit(list(levels)).cast("array<string>"), value.cast("string"))
-    for_null = levels.index(None) if None in levels else len(levels)
-    return F.when(value.isNull(), for_null).when(place > 0, place - 1).otherwise(len(levels)).cast("int")
-
-
-def _ascending(rows: DataFrame) -> list[tuple[str, str]]:
-    return [(name, "ascending") for name in rows.columns]
-
-
-def _fill(budget: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Shares out the budget in proportion to the weights, passing on whatever a level has no room for."""
-    shares, open_levels = np.zeros(len(weights)), weights > 0
-    while open_levels.any():
-        left = budget - shares[~open_levels].sum()
-        shares[open_levels] = left * weights[open_levels] / weights[open_levels].sum()
-        full = open_levels & (shares >= limits)
-        if not full.any():
-            break
-        shares[full], open_levels = limits[full], open_levels & ~full
-    return shares
+def _level(value: Column) -> Column:
+    """A value as a join key: its text behind an equals sign, or the empty text for null."""
+    return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
+
+
+def _levels(columns: Sequence[str]) -> dict[str, Column]:
+    return {f"level{i}": _level(F.col(column)) for i, column in enumerate(columns)}
+
+
+def _share_out(levels: DataFrame, margins: int, token_share: float, max_epochs: float) -> tuple[float, Column]:
+    """The sample's tokens, and each level's part: in proportion to its weight, as far as the level has room.
+
+    Each pass hands what the full levels cannot take to the others, until none fills up. It collects a row per margin.
+    """
+    room, scales = max_epochs * F.col("tokens"), [0.0] * margins
+    while True:
+        claim = F.col("weight") * F.lit(scales)[F.col("margin")]
+        totals = levels.groupBy("margin").agg(
+            F.least(token_share * F.sum("tokens"), F.sum(room * F.sign("weight"))).alias("reachable"),
+            F.sum(F.when(claim >= room, room).otherwise(0)).alias("filled"),
+            F.sum(F.when(claim < room, F.col("weight"))).alias("open_weight"),
+        )
+        rows, before = totals.collect(), list(scales)
+        budget = min((row.reachable for row in rows), default=0.0)
+        for row in rows:
+            if row.open_weight:
+                scales[row.margin] = max(scales[row.margin], (budget - row.filled) / row.open_weight)
+        if np.allclose(scales, before, rtol=1e-12, atol=0):
+            return budget, F.least(claim, room)

@@ -77,8 +77,7 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a sample that is balanced by source, language and topic, with their chances of being drawn."""
     docs = read_table(spark, data_dir, "documents")
     profiles = keep(with_tokens_and_topic(docs).select("doc_id", "source", "lang", "topic", "n_tokens"))
-    mixture = standard_mixture(profiles)
-    return mixture.sample(profiles).withColumn("probability", mixture.rate())
+    return standard_mixture(profiles).sample(profiles, rate_as="probability")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ TABLES = {
 # Names that the operators use for results or along the way.
 CLASHING = (
     "key row lane node root part first digest bucket score kept held_out n_words n_tokens topic fingerprint ids start "
-    "component_id rejected_by lang_pred document training vector tokens value0 count a.b"
+    "component_id rejected_by lang_pred document training vector tokens value0 level0 rate salt count a.b"
 ).split()
 
 _SYLLABLES = {"aa": "ka lo mi ta ri no su ve", "bb": "sch ber ung ein ach tz pf ü", "cc": "да ко ми ст ра по ле ж"}

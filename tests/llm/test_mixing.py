@@ -2,14 +2,14 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 import pytest
 
 from barloom.llm.mixing import Margin, fit_mixture, with_tokens_and_topic
 from barloom.llm.plans import raked_mixture
+from barloom.llm.raking import Raking
 from tests.builders import frame
 from tests.llm.corpus import odd_documents, texts, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 TARGETS = {
     "source": {"hot": 0.4, "small": 0.4, None: 0.2},
@@ -34,38 +34,66 @@ def shares(rows, column, amount="greatest(n_tokens, 0)"):
     return {level: total / sum(totals.values()) for level, total in totals.items() if total}
 
 
+def reported(mixture, measure, column="source"):
+    return dict(mixture.report().where(f"column = '{column}'").select("value", measure).collect())
+
+
+def share_drawn(mixture):
+    return sum(reported(mixture, "expected").values()) / sum(reported(mixture, "available").values())
+
+
 def test_all_margins_are_met_at_once(docs):
     mixture = fit_mixture(docs, [Margin(name, weights) for name, weights in TARGETS.items()], token_share=0.3)
-    rated, sample = docs.withColumn("rate", mixture.rate()), mixture.sample(docs)
+    rated, sample = mixture.with_rate(docs), mixture.sample(docs)
     for name, weights in TARGETS.items():
         assert shares(rated, name, "greatest(n_tokens, 0) * rate") == pytest.approx(weights, abs=1e-6)
         assert shares(sample, name) == pytest.approx(weights, abs=0.02)
-    assert mixture.margins[0].expected.sum() == pytest.approx(0.3 * mixture.margins[0].available.sum())
+    assert share_drawn(mixture) == pytest.approx(0.3)
     assert rows_of(sample) == rows_of(mixture.sample(docs.repartition(3))) != rows_of(mixture.sample(docs, seed=1))
 
 
 def test_a_small_source_is_repeated_up_to_the_allowed_epochs_and_the_others_make_up_the_rest(docs):
     mixture = fit_mixture(docs, [Margin("source", {"hot": 1, "unwanted": 1})], token_share=0.5, max_epochs=3)
-    (margin,) = mixture.margins
-    assert margin.expected[1] == pytest.approx(3 * margin.available[1])
-    assert margin.expected.sum() == pytest.approx(0.5 * margin.available.sum())
+    assert reported(mixture, "expected")["unwanted"] == pytest.approx(3 * reported(mixture, "available")["unwanted"])
+    assert share_drawn(mixture) == pytest.approx(0.5)
     clashing = with_clashing_columns(docs)
     sample = mixture.sample(clashing)
     assert sample.columns == clashing.columns
     assert rows_of(sample.where("source = 'unwanted'").groupBy("doc_id").count().select("count").distinct()) == [(3,)]
 
 
-def test_the_tail_of_many_levels_keeps_the_sum_of_its_targets(docs):
-    (margin,) = fit_mixture(docs, [Margin("source", exponent=0, named_levels=2)], token_share=0.1).margins
-    assert margin.levels == ("hot", "small")
-    assert margin.expected / margin.expected.sum() == pytest.approx([0.25, 0.25, 0.5])
+def test_each_of_thousands_of_sources_meets_its_own_target(spark):
+    sources = [None, "", *map(str, range(3000))]
+    rows = [(name, lang, 1000 + n * size) for n, name in enumerate(sources) for lang, size in (("aa", 1), ("bb", 3))]
+    docs = frame(spark, "source string, lang string, n_tokens int", rows)
+    mixture = fit_mixture(docs, [Margin("source", exponent=0), Margin("lang", exponent=0)], token_share=0.1)
+    rated = mixture.with_rate(docs)
+    assert shares(rated, "source", "n_tokens * rate") == pytest.approx(dict.fromkeys(sources, 1 / 3002), abs=1e-9)
+    assert shares(rated, "lang", "n_tokens * rate") == pytest.approx({"aa": 0.5, "bb": 0.5})
+    assert reported(mixture, "target").keys() == set(sources)
+
+
+def test_cells_too_many_to_collect_or_broadcast_give_the_same_sample(spark, docs):
+    margins = [Margin("source", TARGETS["source"]), Margin("lang", exponent=0.5)]
+    clashing = with_clashing_columns(docs)
+    in_memory = fit_mixture(docs, margins, 0.6, raking=Raking(max_sweeps=2))
+    expected = rows_of(in_memory.sample(docs, rate_as="rate"), "doc_id", "rate")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        distributed = fit_mixture(docs, margins, 0.6, raking=Raking(max_sweeps=2, collected_cells=0))
+        found = rows_of(distributed.sample(clashing, rate_as="rate"), "doc_id", "rate")
+    assert len(found) == len(expected) and dict(found) == pytest.approx(dict(expected), rel=1e-12)
+
+
+def test_rows_of_unknown_cells_are_not_drawn(docs):
+    mixture = fit_mixture(docs.where("source = 'hot'"), [Margin("source")], token_share=1)
+    assert rows_of(mixture.sample(docs)) == rows_of(docs.where("source = 'hot'"))
 
 
 def test_contradicting_margins_end_with_finite_rates_and_show_the_miss(spark):
     docs = frame(spark, "source string, lang string, n_tokens int", [("a", "x", 100), ("b", "y", 100)])
     mixture = fit_mixture(docs, [Margin("source", {"a": 9, "b": 1}), Margin("lang", {"x": 1, "y": 9})], 0.5)
-    assert not np.allclose(mixture.margins[0].expected, mixture.margins[0].target)
-    assert sum(rate for (rate,) in docs.select(mixture.rate()).collect()) == pytest.approx(1)
+    assert reported(mixture, "expected") != pytest.approx(reported(mixture, "target"), rel=1e-5)
+    assert sum(rate for (rate,) in rows_of(mixture.with_rate(docs), "rate")) == pytest.approx(1)
 
 
 def test_texts_on_the_same_keyword_share_a_topic(spark):
