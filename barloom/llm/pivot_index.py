@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from barloom.llm.frames import draw, lane, with_fields
 from barloom.llm.graph import Forest, with_component_ids
+from barloom.operators.joins import looked_up
 from barloom.sources.scratch import keep
 
 _NO_BALL = -1
@@ -60,38 +61,43 @@ class PivotIndex:
 
         That is the lowest key reachable by links. A vector that is null, empty or zero, or has a null or non-finite
         component, links with nothing, nor do vectors of different lengths link. Every row is a vector of its own, so a
-        repeated row links with its copy. Null keys are never the lowest.
+        repeated row links with its copy. Null keys are never the lowest. ``vectors`` is scanned three times rather than
+        copied, so it must give the same rows each time.
         """
         usable = F.when(_is_usable(F.col(vector)), F.col(vector))
-        rows = vectors.select(F.col(key).alias("key"), usable.alias("vector"), lane().alias("lane"))
-        rows = keep(rows.withColumns({"digest": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")}))
+        hashed = vectors.select(F.col(key).alias("key"), usable.alias("vector")).withColumns(
+            {"digest": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector"), "size": F.array_size("vector")}
+        )
+        rows = keep(hashed.drop("vector").withColumn("lane", lane()))
         distinct = keep(
-            rows.dropna(subset="vector")
+            rows.dropna(subset="size")
             .groupBy("digest", "check")
             .agg(
-                F.first("vector").alias("vector"),
+                F.first("size").alias("size"),
                 F.count("*").alias("copies"),
                 F.min("key").alias("lowest_id"),
                 F.collect_set("lane").alias("lanes"),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        found = keep(self._search(distinct.select("node", "copies", "vector")))
+        found = keep(self._search(distinct, hashed.select("digest", "check", "vector").dropna()))
 
         neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
-        classes = distinct.drop("vector").join(neighbours, "node", "left")
+        classes = distinct.join(neighbours, "node", "left")
         labels = with_component_ids(classes, found.where("node != root").select("node", "root"))
-        labelled = rows.dropna(subset="vector").join(
+        labelled = rows.dropna(subset="size").join(
             labels.withColumn("lane", F.explode("lanes")), ["digest", "check", "lane"]
         )
         linked = labelled.selectExpr("key", "zeroifnull(neighbours) + copies - 1", "component_id")
-        alone = rows.where("vector IS NULL").selectExpr("key", "0L", "key")
+        alone = rows.where("size IS NULL").selectExpr("key", "0L", "key")
         return linked.union(alone).toDF(key, "n_links", "component_id")
 
-    def _search(self, vectors: DataFrame) -> DataFrame:
+    def _search(self, distinct: DataFrame, vectors: DataFrame) -> DataFrame:
         """For each ball or task in which a ``node`` has links: how many rows those reach, and its ``root`` there."""
-        count, usual = vectors.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
-        signed = keep(with_fields(vectors, self._description(vectors, count, usual or 1), ["signature", "ball"]))
+        count, usual = distinct.agg(F.count("*"), F.mode("size", deterministic=True)).first()
+        identity = ["digest", "check"]
+        nodes = vectors.dropDuplicates(identity).join(distinct, identity).select("node", "copies", "vector")
+        signed = keep(with_fields(nodes, self._description(vectors, count, usual or 1), ["signature", "ball"]))
 
         # At most one ball per pivot.
         crowds = signed.where(F.col("ball") != _NO_BALL)
@@ -122,7 +128,7 @@ class PivotIndex:
             .where("partners > 0")
         )
         return (
-            postings.join(layout, ["pivot", "ball"])
+            looked_up(postings, layout, ["pivot", "ball"])
             .withColumn("own", F.expr("first + pmod(xxhash64(node), blocks)"))
             .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
             .withColumn("other", F.expr("if(other < first, other, other + skipped)"))
@@ -134,7 +140,7 @@ class PivotIndex:
         """A vector's ``signature`` and ``ball``. One of another ``size`` is cut or padded for that, and has no ball."""
         resized = F.slice(F.concat(F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), size)), 1, size)
         wanted = max(min(8 * math.isqrt(count), self.max_pivot_values // size), 1)
-        sample = vectors.where(draw("vector") * count < 2 * wanted).orderBy(draw("vector")).limit(wanted)
+        sample = vectors.where(draw("vector") * count < 2 * wanted).distinct().orderBy(draw("vector")).limit(wanted)
         candidates = _unit_rows(sample.select(resized).toArrow()[0].combine_chunks(), size).astype(np.float32)
         chosen = _thinned(candidates, self.separation)
         shared = vectors.sparkSession.sparkContext.broadcast((chosen, _centres(chosen, candidates, self.threshold)))
