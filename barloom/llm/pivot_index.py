@@ -27,6 +27,8 @@ from barloom.llm.graph import Forest, with_component_ids
 from barloom.operators.joins import looked_up
 from barloom.sources.scratch import keep
 
+# Two hashes tell vectors apart. They skip null components, which the size makes up for.
+_IDENTITY = ["digest", "check", "size"]
 _NO_BALL = -1
 _CROWD_IN_SAMPLE = 4
 _STRIP_ROWS = 256
@@ -64,39 +66,34 @@ class PivotIndex:
         repeated row links with its copy. Null keys are never the lowest. ``vectors`` is scanned three times rather than
         copied, so it must give the same rows each time.
         """
-        usable = F.when(_is_usable(F.col(vector)), F.col(vector))
-        hashed = vectors.select(F.col(key).alias("key"), usable.alias("vector")).withColumns(
+        hashed = vectors.select(F.col(key).alias("key"), F.col(vector).alias("vector")).withColumns(
             {"digest": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector"), "size": F.array_size("vector")}
         )
-        rows = keep(hashed.drop("vector").withColumn("lane", lane()))
+        rows = keep(hashed.withColumns({"usable": _is_usable(F.col("vector")), "lane": lane()}).drop("vector"))
         distinct = keep(
-            rows.dropna(subset="size")
-            .groupBy("digest", "check")
+            rows.where("usable")
+            .groupBy(_IDENTITY)
             .agg(
-                F.first("size").alias("size"),
                 F.count("*").alias("copies"),
                 F.min("key").alias("lowest_id"),
                 F.collect_set("lane").alias("lanes"),
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        found = keep(self._search(distinct, hashed.select("digest", "check", "vector").dropna()))
+        found = keep(self._search(distinct, hashed.drop("key")))
 
         neighbours = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
         classes = distinct.join(neighbours, "node", "left")
         labels = with_component_ids(classes, found.where("node != root").select("node", "root"))
-        labelled = rows.dropna(subset="size").join(
-            labels.withColumn("lane", F.explode("lanes")), ["digest", "check", "lane"]
-        )
+        labelled = rows.where("usable").join(labels.withColumn("lane", F.explode("lanes")), [*_IDENTITY, "lane"])
         linked = labelled.selectExpr("key", "zeroifnull(neighbours) + copies - 1", "component_id")
-        alone = rows.where("size IS NULL").selectExpr("key", "0L", "key")
+        alone = rows.where("NOT usable").selectExpr("key", "0L", "key")
         return linked.union(alone).toDF(key, "n_links", "component_id")
 
     def _search(self, distinct: DataFrame, vectors: DataFrame) -> DataFrame:
         """For each ball or task in which a ``node`` has links: how many rows those reach, and its ``root`` there."""
         count, usual = distinct.agg(F.count("*"), F.mode("size", deterministic=True)).first()
-        identity = ["digest", "check"]
-        nodes = vectors.dropDuplicates(identity).join(distinct, identity).select("node", "copies", "vector")
+        nodes = vectors.dropDuplicates(_IDENTITY).join(distinct, _IDENTITY).select("node", "copies", "vector")
         signed = keep(with_fields(nodes, self._description(vectors, count, usual or 1), ["signature", "ball"]))
 
         # At most one ball per pivot.
@@ -140,7 +137,8 @@ class PivotIndex:
         """A vector's ``signature`` and ``ball``. One of another ``size`` is cut or padded for that, and has no ball."""
         resized = F.slice(F.concat(F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), size)), 1, size)
         wanted = max(min(8 * math.isqrt(count), self.max_pivot_values // size), 1)
-        sample = vectors.where(draw("vector") * count < 2 * wanted).distinct().orderBy(draw("vector")).limit(wanted)
+        drawn = vectors.where((draw("vector") * count < 2 * wanted) & _is_usable(F.col("vector")))
+        sample = drawn.select("vector").distinct().orderBy(draw("vector")).limit(wanted)
         candidates = _unit_rows(sample.select(resized).toArrow()[0].combine_chunks(), size).astype(np.float32)
         chosen = _thinned(candidates, self.separation)
         shared = vectors.sparkSession.sparkContext.broadcast((chosen, _centres(chosen, candidates, self.threshold)))
@@ -195,7 +193,7 @@ class PivotIndex:
 
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    return finite & F.exists(vector, lambda value: value != 0)
+    return vector.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
 
 
 def _unit_rows(vectors: pa.Array, size: int) -> np.ndarray:

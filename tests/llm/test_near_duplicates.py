@@ -154,3 +154,9 @@ def test_unusable_vectors_link_with_nothing(spark, tmp_path):
         (24, 1, 24, True),
         (25, 1, 24, False),
     ]
+
+
+def test_a_vector_with_a_null_component_is_no_copy_of_the_one_without_it(spark):
+    rows = enumerate([[1.0, None, 2.0], [1.0, 2.0], [1.0, 2.01], [None, 1.0, 2.0]])
+    vectors = frame(spark, "vec_id bigint, embedding array<double>", rows)
+    assert rows_of(PivotIndex().components(vectors)) == [(0, 0, 0), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
