@@ -57,10 +57,11 @@ def draw(*key: Column | str, seed: int = 0) -> Column:
 def text_sample(rows: DataFrame, text: str, share: Column | float, size: int, *values: Column | str) -> DataFrame:
     """``values`` of about ``share`` of the rows and at most ``size``, in an order that the texts alone decide.
 
-    Copies of a text are drawn together and, if their values agree, count once, so that none can fill the sample.
+    Copies of a text are drawn together and, if their values agree, count once, so that none can fill the sample. If
+    more than ``size`` are drawn, all shares shrink by the same factor, so no kind of row bears the whole cut.
     """
     rank = private_name()
-    drawn = rows.where(draw(text) < share).select(draw(text).alias(rank), *values).distinct()
+    drawn = rows.where(draw(text) < share).select((draw(text) / share).alias(rank), *values).distinct()
     return drawn.orderBy(*drawn.columns).limit(size).drop(rank)
 
 

@@ -111,12 +111,13 @@ def train_language_model(
     """Learns from the rows whose ``language`` is neither null nor ``und``.
 
     Document frequencies are counted over all of them. The weights are fitted on at most ``sample_size`` distinct texts,
-    drawn about equally from the ``max_languages`` most frequent languages. A fifth of those is set aside for the
-    temperature.
+    drawn about equally from the ``max_languages`` languages that have the most. Copies do not count, so they cannot
+    thin out their language's sample. A fifth of the sample is set aside for the temperature.
     """
     rows = labelled.select(text, F.col(language).cast("string")).toDF("text", "lang")
     rows = rows.where(F.col("lang") != UNDETERMINED)
-    sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
+    counted = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = dict(counted.orderBy(F.desc("texts"), "lang").limit(max_languages).collect())
     idf = _inverse_frequencies(rows)
     if not sizes:
         return LanguageModel((), idf, np.empty(0, int), np.empty((0, 0)))

@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm import pu_quality
+from barloom.llm.frames import text_sample
 from barloom.llm.language_id import Ftrl, train_language_model
 from barloom.llm.plans import language_predictions, quality_scores
 from tests.llm.corpus import documents, odd_documents, prose, texts, with_clashing_columns, write_corpus
@@ -100,6 +102,19 @@ def test_a_rare_language_is_learned_and_an_unknown_script_is_rejected(spark, lab
     assert rows_of(model.filter(docs, languages=["cc"])) == rows_of(docs.where("doc_id = 0"))
 
 
+def test_a_language_that_is_mostly_copies_of_one_text_is_still_learned(spark, labelled):
+    chance = random.Random(6)
+    copies = documents(spark, [(1000, prose(chance, 5, "cc"), "cc", None)] * 20_000)
+    model = train_language_model(labelled.union(copies), sample_size=150)
+    assert rows_of(model.identify(texts(spark, [prose(chance, 30, "cc")])), "lang_pred") == [("cc",)]
+
+
+def test_an_overfull_sample_is_cut_evenly_among_common_and_rare_rows(spark):
+    rows = spark.range(20_000).selectExpr("string(id) AS text", "id < 200 AS rare")
+    sample = text_sample(rows, "text", F.expr("if(rare, 1, 0.01D)"), 200, "text", "rare")
+    assert sample.count() == 200 and 70 <= sample.where("rare").count() <= 130
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(labelled):
     dense, sparse = (train_language_model(labelled, optimiser=Ftrl(l1=l1)) for l1 in (0.0, 1.0))
     assert 0 < len(sparse.active) < len(dense.active) / 2
