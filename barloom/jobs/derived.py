@@ -52,6 +52,8 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     rebuilt bucket is stamped with the greatest import whose range covers it. Whole days are replaced, never single
     keys, because a backfilled first minute changes a bucket's key. With ``pending``, the bars are taken as they will
     be once that is written. ``ranges`` is read twice, so it should be cheap.
+
+    The bars of the partitions within reach are scanned once and combined at once. Only their buckets meet the ranges.
     """
     table = store.bars_30m
     reach = Reach.of(ranges, table)
@@ -60,26 +62,29 @@ def rebuild_half_hours(store: Store, ranges: DataFrame, pending: Upsert | None =
     bars = reach.scan(store.bars_1m)
     if pending:
         bars = pending.applied_to(bars)
-    stored_days = reach.scan(table).select(DAY_KEY)
+    stored = reach.scan(table).selectExpr(*DAY_KEY, "false AS new")
     ranges = ranges.select(INSTRUMENT, "td_min", "td_max", "import_id")
     with Workspace(store.spark) as workspace:
-        any_days = bars.select(DAY_KEY).union(stored_days)
+        buckets = workspace.keep(half_hour_bars(bars).drop("derived_from_import_id"))
+        tallies = (
+            stored.union(buckets.selectExpr(*DAY_KEY, "true AS new"))
+            .groupBy(DAY_KEY)
+            .agg(F.expr("count_if(NOT new) AS deleted"), F.expr("count_if(new) AS inserted"))
+        )
+        tallies = workspace.keep(tallies)
         days = workspace.keep(
-            days_in_ranges(ranges, any_days, INSTRUMENT, DATE, "td_min", "td_max", workspace.keep)
+            days_in_ranges(ranges, tallies, INSTRUMENT, DATE, "td_min", "td_max", workspace.keep)
             .groupBy(DAY_KEY)
             .agg(F.max("import_id").alias("derived_from_import_id"))
+            .join(tallies, DAY_KEY)
         )
-        fresh = workspace.keep(
-            half_hour_bars(bars.join(days, DAY_KEY, "left_semi")).drop("derived_from_import_id").join(days, DAY_KEY)
-        )
-        changes = stored_days.join(days, DAY_KEY, "left_semi").selectExpr(*DAY_KEY, "false AS new").union(
-            fresh.selectExpr(*DAY_KEY, "true AS new")
-        )
-        new, partition = F.col("new"), table.partition_of()
-        deleted, inserted, partitions, filled = changes.agg(
-            F.count_if(~new), F.count_if(new), F.collect_set(partition), F.collect_set(F.when(new, partition))
+        partition = table.partition_of()
+        deleted, inserted, partitions, filled = days.agg(
+            *(F.zeroifnull(F.sum(name)) for name in ("deleted", "inserted")),
+            F.collect_set(partition),
+            F.collect_set(F.when(F.col("inserted") > 0, partition)),
         ).first()
-        table.replace_rows(partitions, days.select(DAY_KEY), fresh, filled)
+        table.replace_rows(partitions, days.select(DAY_KEY), buckets.join(days, DAY_KEY), filled)
     counts = RebuildCounts(deleted, inserted)
     log.info("rebuilt 30-minute bars: %s", counts)
     return counts

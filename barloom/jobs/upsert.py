@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, INSTRUMENT
+from barloom.functions.numeric import floor_div
+from barloom.functions.trading_time import DAY_SECONDS
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, DAY_KEY, INSTANT, INSTRUMENT
 from barloom.sources.parquet import BarTable, is_one_of
 from barloom.sources.scratch import Workspace
 
@@ -46,13 +48,13 @@ class Upsert:
         self._changes = self.rows.where("replaces OR NOT was_stored")
         self._replaced_keys = self.rows.where("replaces").select(BAR_KEY)
         writes, replacing = F.expr("replaces OR NOT was_stored"), F.col("replaces")
-        summary = self.rows.agg(
+        summary = _tallied(self.rows).agg(
             F.expr("coalesce(sum(row_count) FILTER (WHERE NOT was_stored), 0) AS inserted"),
             F.expr("coalesce(sum(row_count) FILTER (WHERE replaces), 0) AS updated"),
-            F.expr("count_if(NOT was_stored) AS new_keys"),
-            F.expr("count_if(replaces) AS replaced_keys"),
-            F.expr(f"count_if(replaces AND stored_date != {DATE}) AS moved"),
-            F.bit_xor(F.xxhash64(*BAR_COLUMNS)).alias("digest"),
+            F.expr("coalesce(sum(keys) FILTER (WHERE NOT was_stored), 0) AS new_keys"),
+            F.expr("coalesce(sum(keys) FILTER (WHERE replaces), 0) AS replaced_keys"),
+            F.expr(f"coalesce(sum(keys) FILTER (WHERE replaces AND stored_date != {DATE}), 0) AS moved"),
+            F.bit_xor("digest").alias("digest"),
             F.collect_set(F.when(writes, table.partition_of())).alias("receiving"),
             F.collect_set(F.when(writes, table.day_partition_of())).alias("receiving_days"),
             F.collect_set(F.when(replacing, table.partition_of("stored_date"))).alias("losing"),
@@ -86,3 +88,13 @@ class Upsert:
         self._table.replace_rows(self._rewritten, self._replaced_keys, placed.where(rewritten), self.receiving)
         if self.receiving - self._rewritten:
             self._table.append(placed.where(~rewritten))
+
+
+def _tallied(matched: DataFrame) -> DataFrame:
+    """One row for the bars that fare alike and share their partitions, which are costly to work out bar by bar."""
+    return matched.groupBy(*DAY_KEY, "stored_date", floor_div(INSTANT, DAY_SECONDS), "was_stored", "replaces").agg(
+        F.min(INSTANT).alias(INSTANT),
+        F.sum("row_count").alias("row_count"),
+        F.count("*").alias("keys"),
+        F.bit_xor(F.xxhash64(*BAR_COLUMNS)).alias("digest"),
+    )
