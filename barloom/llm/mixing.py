@@ -2,8 +2,9 @@
 
 Tokens are summed per cell, such as one source, language and topic. Every level of every margin gets its own target,
 however many levels there are, and ``raking`` finds the sampling rates of the cells that meet them all. Documents are
-then drawn by a hash at their cell's rate. While the cells are few enough to broadcast, no text is shuffled; beyond that
-the lookup is salted, so a dominant source is never a hot key.
+then drawn by a hash at their cell's rate. The rates of the most populous cells are broadcast, so their texts stay where
+they are. Only the texts of the remaining cells are joined by a shuffle, and none of those cells is large enough to be a
+hot key.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from barloom.llm.raking import Raking
 from barloom.operators.joins import looked_up
 from barloom.sources.scratch import Workspace, keep
 
+BROADCAST_CELLS = 2**18
 _KEYWORD_BYTES = 6
 
 
@@ -53,11 +55,16 @@ class Margin:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling rates: ``cells`` is the table that ``raking`` describes, over the margins ``columns``."""
+    """Calibrated sampling rates: ``cells`` is the table that ``raking`` describes, over the margins ``columns``.
+
+    Up to ``broadcast_cells`` cells, those with the most ``documents``, are broadcast as two hashes and a rate each.
+    That bound has no effect on the result.
+    """
 
     columns: tuple[str, ...]
     cells: DataFrame
     max_epochs: float
+    broadcast_cells: int = BROADCAST_CELLS
 
     def with_rate(self, docs: DataFrame, name: str = "rate") -> DataFrame:
         """Adds how often a row is expected in the sample; up to one epoch, the probability that it is drawn.
@@ -65,8 +72,14 @@ class Mixture:
         It is zero for a combination of values that the mixture was not fitted on.
         """
         levels = _levels(self.columns)
-        rows = docs.select(F.struct("*"), *levels.values()).toDF("row", *levels)
-        rated = looked_up(rows, self.cells.select(*levels, "rate"), list(levels), "left")
+        hashes = {"digest": F.xxhash64(*levels), "check": F.xxhash64(F.lit(1), *levels)}
+        rows = docs.select(F.struct("*"), *levels.values()).toDF("row", *levels).withColumns(hashes)
+        cells = self.cells.withColumns(hashes).select(*hashes, "documents", "rate")
+        populous = cells.orderBy(F.desc("documents"), *hashes).limit(self.broadcast_cells)
+        rated = rows.join(F.broadcast(populous.drop("documents")), list(hashes), "left")
+        if cells.count() > self.broadcast_cells:
+            remaining = rated.where("rate IS NULL").drop("rate").join(cells.drop("documents"), list(hashes), "left")
+            rated = rated.where("rate IS NOT NULL").unionByName(remaining)
         rate, held = F.least(F.zeroifnull("rate"), F.lit(float(self.max_epochs))), private_name()
         return rated.select("row.*", rate.alias(held)).drop(name).withColumnRenamed(held, name)
 
@@ -125,7 +138,8 @@ def fit_mixture(
     amount = F.sum(F.greatest(F.col(tokens), F.lit(0))).cast("double")
     weight = F.array(*(margin.weight(F.col("level"), F.col("tokens")) for margin in margins))[F.col("margin")]
     with Workspace(docs.sparkSession) as workspace:
-        cells = workspace.keep(docs.groupBy(*keys.values()).agg(amount).toDF(*keys, "tokens"))
+        sums = docs.groupBy(*keys.values()).agg(amount, F.count("*"))
+        cells = workspace.keep(sums.toDF(*keys, "tokens", "documents"))
         levels = workspace.keep(
             cells.select(F.posexplode(F.array(*keys)).alias("margin", "level"), "tokens")
             .groupBy("margin", "level")

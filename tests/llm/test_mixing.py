@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm.mixing import Margin, fit_mixture, with_tokens_and_topic
 from barloom.llm.plans import raked_mixture
@@ -84,6 +86,26 @@ def test_cells_too_many_to_collect_or_broadcast_give_the_same_sample(spark, docs
     assert len(found) == len(expected) and dict(found) == pytest.approx(dict(expected), rel=1e-12)
 
 
+def test_the_rows_of_populous_cells_are_not_shuffled_whatever_the_broadcast_threshold(spark, docs):
+    mixture = fit_mixture(docs, [Margin("source", exponent=0.5)], 0.5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = mixture.sample(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_the_sample_does_not_depend_on_how_many_cells_are_broadcast(spark, docs):
+    mixture = fit_mixture(docs, [Margin("source", exponent=0.5), Margin("lang", exponent=0.5)], 0.5)
+    unknown = docs.where("doc_id <= 3").withColumn("source", F.lit("unknown"))
+    given = with_clashing_columns(docs.union(unknown)).withColumn("headers", F.create_map("lang", "source"))
+    expected = rows_of(mixture.sample(given, rate_as="rate"), "doc_id", "source", "rate")
+    assert expected and all(source != "unknown" for _, source, _ in expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for bound in (0, 5):
+            drawn = replace(mixture, broadcast_cells=bound).sample(given, rate_as="rate")
+            assert rows_of(drawn, "doc_id", "source", "rate") == expected
+            assert all(row.headers == {row.lang: row.source} for row in drawn.collect())
+
+
 def test_rows_of_unknown_cells_are_not_drawn(docs):
     mixture = fit_mixture(docs.where("source = 'hot'"), [Margin("source")], token_share=1)
     assert rows_of(mixture.sample(docs)) == rows_of(docs.where("source = 'hot'"))
