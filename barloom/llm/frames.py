@@ -60,9 +60,10 @@ def text_sample(rows: DataFrame, text: str, share: Column | float, size: int, *v
     Copies of a text are drawn together and, if their values agree, count once, so that none can fill the sample. If
     more than ``size`` are drawn, all shares shrink by the same factor, so no kind of row bears the whole cut.
     """
-    rank = private_name()
-    drawn = rows.where(draw(text) < share).select((draw(text) / share).alias(rank), *values).distinct()
-    return drawn.orderBy(*drawn.columns).limit(size).drop(rank)
+    turn, rank = private_name(), private_name()
+    drawn = rows.where(draw(text) < share).select((draw(text) / share).alias(turn), draw(text).alias(rank), *values)
+    taken = drawn.distinct().orderBy(*drawn.columns).limit(size).drop(turn)
+    return taken.orderBy(*taken.columns).drop(rank)
 
 
 def lane() -> Column:
