@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
+from barloom.jobs import derived
+from barloom.jobs.merging import merge_batch
+from barloom.sources import key_sets, parquet
 from barloom.sources.csv_files import DeliveredFiles
 from barloom.sources.files import Location
-from barloom.sources.scratch import Workspace
+from barloom.sources.scratch import Workspace, keep
 from barloom.sources.tuning import bounded_tasks
-from tests.builders import frame
-from tests.support import rows_of
+from tests.builders import bar, frame, instrument, minute_bars, run, staged, write_tables
+from tests.support import rows_of, same_rows
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -37,3 +40,53 @@ def test_overlapping_jobs_leave_the_sessions_settings_as_they_were(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(SPLIT) == "1000"
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_bar_keys_are_exact_whether_broadcast_or_not(spark, monkeypatch, most):
+    monkeypatch.setattr(key_sets, "MAX_BROADCAST_ROWS", most)
+    instants = [-(2**63), 1 - 2**63, *range(-70_000, 70_000, 20), 2**63 - 2, 2**63 - 1]
+    every, columns = [(key, at) for key in (1, 2) for at in instants], "instrument_id bigint, ts_start_utc bigint"
+    chosen = [*every[::7], every[-1]]
+    keys = key_sets.BarKeys(frame(spark, columns, [*chosen, *chosen, (None, 0), (1, None)]), keep)
+    assert rows_of(keys.matching(frame(spark, columns, every))) == sorted(set(chosen))
+    assert rows_of(keys.others(frame(spark, columns, every))) == sorted(set(every) - set(chosen))
+
+
+def test_a_history_that_moves_compressed_arrives_whole(spark, store, monkeypatch, tmp_path):
+    monkeypatch.setattr(parquet, "_BULK_BYTES", 1)
+    bars = [*minute_bars("2025-01-02 08:30", 3000), bar(0, float("nan"), trading_date_ct_int=-5, source_import_id=7)]
+    given = spark.read.parquet(f"{write_tables(tmp_path, bars_1m=bars)}/bars_1m.parquet")
+    store.load(frame(spark, "instruments", []), frame(spark, "imports", []), given)
+    assert same_rows(store.bars_1m.read(), given) and len(store.bars_1m.scan().inputFiles()) == 4
+
+
+@pytest.fixture
+def filled(spark, store):
+    bars = [row for key in (1, 2, 3) for row in minute_bars("2025-01-02 08:30", 40, instrument_id=key)]
+    registry = frame(spark, "instruments", map(instrument, (1, 2, 3)))
+    derived.build_half_hours(store.load(registry, frame(spark, "imports", [run(1)]), frame(spark, "bars_1m", bars)))
+    return store
+
+
+@pytest.fixture
+def correction(spark):
+    return frame(spark, "staged_bars", staged([bar("2025-01-02 08:31", 5.0, source_import_id=1)]))
+
+
+def test_untouched_bars_stay_with_their_task_and_a_repeat_rewrites_nothing(filled, correction, monkeypatch):
+    monkeypatch.setattr(parquet, "_TINY_FILE", 0)
+    before = filled.bars_1m.scan().inputFiles()
+    merge_batch(filled, correction, "overwrite", rebuild_30m=False)
+    files = set(filled.bars_1m.scan().inputFiles())
+    assert len(files) == len(before) + 1
+    assert merge_batch(filled, correction, "overwrite", rebuild_30m=False).bars_1m.updated == 1
+    assert set(filled.bars_1m.scan().inputFiles()) == files
+    assert rows_of(filled.bars_1m.read().groupBy("close").count()) == [(5, 1), (100, 119)]
+
+
+def test_a_day_that_loses_a_bar_and_gains_none_keeps_its_others(spark, filled, monkeypatch):
+    monkeypatch.setattr(parquet, "_TINY_FILE", 0)
+    moved = staged([bar("2025-01-02 08:31", trading_date_ct_int=20250103)])
+    merge_batch(filled, frame(spark, "staged_bars", moved), "overwrite", rebuild_30m=False)
+    assert rows_of(filled.bars_1m.read().groupBy("trading_date_ct_int").count()) == [(20250102, 119), (20250103, 1)]
