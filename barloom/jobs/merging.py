@@ -27,6 +27,7 @@ from barloom.schemas import BAR_COLUMNS, BAR_KEY, DATE, INSTRUMENT
 from barloom.sources.actions import side_by_side
 from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store
+from barloom.sources.tuning import bounded_tasks
 from barloom.specs import MergePolicy
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def merge_batch(
     checked = with_reject_reason(
         staged, store.instruments.read(), store.imports.originals(), require_envelope=require_envelope
     )
-    with Workspace(store.spark) as workspace:
+    with bounded_tasks(store.spark, staged), Workspace(store.spark) as workspace:
         checked = workspace.keep(checked)
         valid = valid_rows(checked)
         upsert = match_batch(store, checked, valid, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)

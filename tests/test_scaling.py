@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from barloom.jobs import derived
+from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.merging import merge_batch
 from barloom.sources import key_sets, parquet
 from barloom.sources.csv_files import DeliveredFiles
 from barloom.sources.files import Location
 from barloom.sources.scratch import Workspace, keep
-from barloom.sources.tuning import bounded_tasks
+from barloom.sources.tuning import SPLIT_BYTES, bounded_tasks
 from tests.builders import bar, frame, instrument, minute_bars, run, staged, write_tables
-from tests.support import rows_of, same_rows
+from tests.support import rows_of, same_rows, settings
+from tests.test_physical_plans import NO_BROADCASTS, physical
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -90,3 +95,28 @@ def test_a_day_that_loses_a_bar_and_gains_none_keeps_its_others(spark, filled, m
     moved = staged([bar("2025-01-02 08:31", trading_date_ct_int=20250103)])
     merge_batch(filled, frame(spark, "staged_bars", moved), "overwrite", rebuild_30m=False)
     assert rows_of(filled.bars_1m.read().groupBy("trading_date_ct_int").count()) == [(20250102, 119), (20250103, 1)]
+
+
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """The path, plan and session settings of every table that is written."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        seen.append((path, physical(writer._df), spark.conf.getAll))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return seen
+
+
+def shuffled_filters(writes):
+    """The joins that shuffle bars or buckets only to pick some of them."""
+    return re.findall(r"SortMergeJoin \[instrument_id.*Left(?:Semi|Anti)", "".join(plan for _, plan, _ in writes))
+
+
+def test_the_daily_job_rewrites_bars_in_small_tasks_without_shuffling_them(spark, filled, correction, writes):
+    with settings(spark, NO_BROADCASTS):
+        assert publish_core_stats(filled, correction).count() == 3
+    assert {conf.get(SPLIT) for path, _, conf in writes if "core_stats" not in path} == {str(SPLIT_BYTES)}
+    assert not shuffled_filters(writes)
