@@ -14,6 +14,7 @@ from barloom.sources import key_sets, parquet
 from barloom.sources.csv_files import DeliveredFiles
 from barloom.sources.files import Location
 from barloom.sources.scratch import Workspace, keep
+from barloom.sources.store import Store
 from barloom.sources.tuning import SPLIT_BYTES, bounded_tasks
 from tests.builders import bar, frame, instrument, minute_bars, run, staged, write_tables
 from tests.support import rows_of, same_rows, settings
@@ -120,3 +121,13 @@ def test_the_daily_job_rewrites_bars_in_small_tasks_without_shuffling_them(spark
         assert publish_core_stats(filled, correction).count() == 3
     assert {conf.get(SPLIT) for path, _, conf in writes if "core_stats" not in path} == {str(SPLIT_BYTES)}
     assert not shuffled_filters(writes)
+
+
+def test_a_rebuild_combines_only_the_bars_of_its_instruments(spark, tmp_path, monkeypatch):
+    store, combined, combine = Store(spark, str(tmp_path), shards=1), [], derived.half_hour_bars
+    store.bars_1m.append(frame(spark, "bars_1m", [bar("2025-01-02 08:30", instrument_id=key) for key in (1, 2, 3)]))
+    monkeypatch.setattr(derived, "half_hour_bars", lambda bars: combined.extend(bars.collect()) or combine(bars))
+    columns = "instrument_id bigint, td_min int, td_max int, import_id bigint"
+    derived.rebuild_half_hours(store, frame(spark, columns, [(key, 20250101, 20250103, 1) for key in (1, 3)]))
+    assert sorted(row.instrument_id for row in combined) == [1, 3]
+    assert rows_of(store.bars_30m.read(), "instrument_id") == [(1,), (3,)]
