@@ -131,3 +131,12 @@ def test_a_rebuild_combines_only_the_bars_of_its_instruments(spark, tmp_path, mo
     derived.rebuild_half_hours(store, frame(spark, columns, [(key, 20250101, 20250103, 1) for key in (1, 3)]))
     assert sorted(row.instrument_id for row in combined) == [1, 3]
     assert rows_of(store.bars_30m.read(), "instrument_id") == [(1,), (3,)]
+
+
+def test_a_view_gets_the_bars_of_its_days_without_a_shuffle(spark, filled, correction, writes):
+    view = derived.session_view(filled)
+    view.build(filled.bars_1m.read())
+    with settings(spark, NO_BROADCASTS):
+        merge_batch(filled, correction, "overwrite", rebuild_30m=False, views=[view])
+    assert rows_of(view.table.read(), "low", "refreshed") == [(5, True), (100, False), (100, False)]
+    assert not shuffled_filters(writes)
