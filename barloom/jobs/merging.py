@@ -16,6 +16,7 @@ from barloom.jobs.upsert import MergeCounts, Upsert
 from barloom.operators.audit import backlog_outcomes
 from barloom.operators.merge import (
     LINEAGE,
+    gathered,
     in_run_order,
     inserted_per_run,
     valid_rows,
@@ -63,7 +64,8 @@ def merge_batch(
     with bounded_tasks(store.spark, staged), Workspace(store.spark) as workspace:
         checked = workspace.keep(checked)
         valid = valid_rows(checked)
-        upsert = match_batch(store, checked, valid, winning_rows(valid).drop("stage_id"), F.lit(overwrites), workspace)
+        winners = winning_rows(gathered(valid)).drop("stage_id")
+        upsert = match_batch(store, checked, valid, winners, F.lit(overwrites), workspace)
         return _write(store, upsert, valid, rebuild_30m, views, f"merge under {policy}")
 
 
@@ -82,10 +84,10 @@ def merge_backlog(
     replaced or kept.
     """
     imports = store.imports.originals()
-    with Workspace(store.spark) as workspace:
+    with bounded_tasks(store.spark, staged), Workspace(store.spark) as workspace:
         checked = workspace.keep(with_reject_reason(staged, store.instruments.read(), imports, require_lineage=True))
         valid = valid_rows(checked)
-        winners = winning_versions(in_run_order(valid, imports), "stage_id")
+        winners = winning_versions(gathered(in_run_order(valid, imports)), "stage_id")
         upsert = match_batch(store, checked, valid, winners, F.col("overwrites"), workspace)
         inserted = inserted_per_run(upsert.rows.where("NOT was_stored"))
         batches = workspace.keep(backlog_outcomes(checked, imports, inserted))
@@ -95,7 +97,7 @@ def merge_backlog(
 
         outcome = F.when(~F.col("was_stored"), "inserted").when(F.col("replaces"), "replaced").otherwise("kept")
         outcomes = keep(upsert.rows.select(*BAR_KEY, outcome.alias("outcome")))
-    return store.bars_1m.scan_near(outcomes).join(outcomes, BAR_KEY).select(*BAR_COLUMNS, "outcome")
+        return store.bars_1m.scan_keys(outcomes).join(outcomes, BAR_KEY).select(*BAR_COLUMNS, "outcome")
 
 
 def audit_backlog(

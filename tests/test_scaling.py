@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from barloom.jobs import derived
 from barloom.jobs.daily import publish_core_stats
-from barloom.jobs.merging import merge_batch
+from barloom.jobs.merging import merge_backlog, merge_batch
+from barloom.operators import merge
 from barloom.sources import key_sets, parquet
 from barloom.sources.csv_files import DeliveredFiles
 from barloom.sources.files import Location
@@ -140,3 +141,21 @@ def test_a_view_gets_the_bars_of_its_days_without_a_shuffle(spark, filled, corre
         merge_batch(filled, correction, "overwrite", rebuild_30m=False, views=[view])
     assert rows_of(view.table.read(), "low", "refreshed") == [(5, True), (100, False), (100, False)]
     assert not shuffled_filters(writes)
+
+
+def test_versions_meet_in_one_shuffle_unless_a_stretch_is_crowded(spark, monkeypatch):
+    bars = staged(row for turn in (1, 2, 3) for row in minute_bars(0, 300, float(turn), source_import_id=turn))
+    rows = frame(spark, "staged_bars", bars).selectExpr("*", "source_import_id AS turn", "close = 2 AS overwrites")
+    together = merge.winning_versions(merge.gathered(rows), "stage_id")
+    assert physical(together).count("Exchange") == 1
+    assert same_rows(merge.winning_versions(rows, "stage_id"), together)
+    monkeypatch.setattr(merge, "MAX_STRETCH_ROWS", 500)
+    assert merge.gathered(rows) is rows
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_a_backlog_reads_back_only_its_own_bars(filled, correction, monkeypatch, most):
+    monkeypatch.setattr(merge, "MAX_STRETCH_ROWS", most)
+    outcomes = merge_backlog(filled, correction, rebuild_30m=False)
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical(outcomes))
+    assert rows_of(outcomes, "close", "outcome") == [(100, "kept")]
