@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from barloom.jobs import derived
+from barloom.jobs import derived, importing
 from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.merging import merge_backlog, merge_batch
 from barloom.operators import merge
@@ -159,3 +159,11 @@ def test_a_backlog_reads_back_only_its_own_bars(filled, correction, monkeypatch,
     outcomes = merge_backlog(filled, correction, rebuild_30m=False)
     assert re.search("BroadcastHashJoin.*LeftSemi", physical(outcomes))
     assert rows_of(outcomes, "close", "outcome") == [(100, "kept")]
+
+
+def test_a_wordy_audit_does_not_make_bars_shuffle_for_their_origin(spark, filled):
+    runs = frame(spark, "imports", map(run, range(2, 202))).drop("error_summary")
+    noise = "array_join(transform(sequence(1, 100), n -> md5(concat(import_id, '-', n))), '') AS error_summary"
+    filled.imports.append(runs.selectExpr("*", "import_id AS file_id", noise).coalesce(1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
+        assert "SortMergeJoin" not in physical(importing.with_origin(filled, filled.bars_1m.read()))
