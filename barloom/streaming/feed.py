@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from barloom.jobs.derived import DailyView
 from barloom.jobs.merging import match_batch
 from barloom.jobs.upsert import MergeCounts
-from barloom.operators.merge import valid_rows, winning_rows, with_reject_reason
+from barloom.operators.merge import gathered, valid_rows, winning_rows, with_reject_reason
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, STAGED_BARS
 from barloom.sources.scratch import Workspace
 from barloom.sources.store import Store
 from barloom.sources.tables import Tables
+from barloom.sources.tuning import bounded_tasks
 from barloom.specs import MergePolicy
 
 log = logging.getLogger(__name__)
@@ -79,9 +80,10 @@ def merge_live_rows(
     )
     registries = (store.instruments.read(), store.imports.originals()) if check_ids else ()
     checked = with_reject_reason(rows, *registries)
-    winners = winning_rows(valid_rows(checked), latest=latest)
     rebuilds = any(view.table.path == store.bars_30m.path for view in views)
-    with Workspace(store.spark) as workspace:
+    # A stream's rows belong to a session of their own.
+    with bounded_tasks(store.spark, rows), bounded_tasks(rows.sparkSession, rows), Workspace(store.spark) as workspace:
+        winners = winning_rows(gathered(valid_rows(checked)), latest=latest)
         upsert = match_batch(store, checked, rows, winners, replaces, workspace)
         with store.half_hours_catching_up(f"feed under {policy} {upsert.digest}", rebuilds):
             for view in views:

@@ -17,6 +17,7 @@ from barloom.sources.files import Location
 from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store
 from barloom.sources.tuning import SPLIT_BYTES, bounded_tasks
+from barloom.streaming.feed import merge_live_rows
 from tests.builders import bar, frame, instrument, minute_bars, run, staged, write_tables
 from tests.support import rows_of, same_rows, settings
 from tests.test_physical_plans import NO_BROADCASTS, physical
@@ -167,3 +168,9 @@ def test_a_wordy_audit_does_not_make_bars_shuffle_for_their_origin(spark, filled
     filled.imports.append(runs.selectExpr("*", "import_id AS file_id", noise).coalesce(1))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 20_000}):
         assert "SortMergeJoin" not in physical(importing.with_origin(filled, filled.bars_1m.read()))
+
+
+def test_a_batch_of_the_feed_is_merged_in_small_tasks_without_shuffling_the_store(spark, filled, correction, writes):
+    with settings(spark, NO_BROADCASTS):
+        assert merge_live_rows(filled, correction, "overwrite").updated == 1
+    assert {conf.get(SPLIT) for *_, conf in writes} == {str(SPLIT_BYTES)} and not shuffled_filters(writes)
