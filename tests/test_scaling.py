@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from barloom.jobs import derived, importing
 from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.merging import merge_backlog, merge_batch
 from barloom.operators import merge
+from barloom.operators.hashing import content_hashes
 from barloom.sources import key_sets, parquet
 from barloom.sources.csv_files import DeliveredFiles
 from barloom.sources.files import Location
@@ -174,3 +176,12 @@ def test_a_batch_of_the_feed_is_merged_in_small_tasks_without_shuffling_the_stor
     with settings(spark, NO_BROADCASTS):
         assert merge_live_rows(filled, correction, "overwrite").updated == 1
     assert {conf.get(SPLIT) for *_, conf in writes} == {str(SPLIT_BYTES)} and not shuffled_filters(writes)
+
+
+def test_lines_as_read_are_hashed_in_one_shuffle_however_they_are_cut(spark):
+    order = [(1, 4), (1, 5), (2, 6), (1, 1), (1, 2), (2, 1), (1, 3)]
+    lines = frame(spark, "import_lines", [(file, line, "é" * (line - 1)) for file, line in order]).coalesce(2)
+    hashed = content_hashes(frame(spark, "file_id bigint", [(1,), (2,), (3,)]), lines, as_read=True)
+    assert "collect_list" not in physical(hashed)
+    texts = {key: "".join("é" * (n - 1) + "\n" for file, n in sorted(order) if file == key) for key in (1, 2, 3)}
+    assert rows_of(hashed) == [(key, hashlib.sha256(text.encode()).hexdigest()) for key, text in texts.items()]
