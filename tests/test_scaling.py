@@ -20,7 +20,7 @@ from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store
 from barloom.sources.tuning import SPLIT_BYTES, bounded_tasks
 from barloom.streaming.feed import merge_live_rows
-from tests.builders import bar, frame, instrument, minute_bars, run, staged, write_tables
+from tests.builders import HEADER, bar, csv_lines, frame, instrument, minute_bars, run, staged, write_tables
 from tests.support import rows_of, same_rows, settings
 from tests.test_physical_plans import NO_BROADCASTS, physical
 
@@ -185,3 +185,16 @@ def test_lines_as_read_are_hashed_in_one_shuffle_however_they_are_cut(spark):
     assert "collect_list" not in physical(hashed)
     texts = {key: "".join("é" * (n - 1) + "\n" for file, n in sorted(order) if file == key) for key in (1, 2, 3)}
     assert rows_of(hashed) == [(key, hashlib.sha256(text.encode()).hexdigest()) for key, text in texts.items()]
+
+
+@pytest.fixture
+def delivery(spark, tmp_path):
+    (tmp_path / "fix.csv").write_text("\n".join([HEADER, *csv_lines("2025-01-02 08:30", 3, 7)]))
+    return frame(spark, "import_files", [(1, "fix.csv", "SYM1", None, "overwrite", 0)])
+
+
+def test_an_import_replaces_bars_and_buckets_without_shuffling_the_store(spark, filled, delivery, tmp_path, writes):
+    with settings(spark, NO_BROADCASTS):
+        importing.Importer(filled, str(tmp_path)).run(delivery)
+    assert rows_of(filled.bars_30m.read().where("derived_from_import_id = 2"), "open") == [(7,), (100,)]
+    assert not shuffled_filters(writes)
