@@ -14,7 +14,7 @@ from barloom.jobs.merging import merge_backlog, merge_batch
 from barloom.operators import merge
 from barloom.operators.hashing import content_hashes
 from barloom.sources import key_sets, parquet
-from barloom.sources.csv_files import DeliveredFiles
+from barloom.sources.csv_files import DeliveredFiles, read_lines
 from barloom.sources.files import Location
 from barloom.sources.scratch import Workspace, keep
 from barloom.sources.store import Store
@@ -198,3 +198,9 @@ def test_an_import_replaces_bars_and_buckets_without_shuffling_the_store(spark,
         importing.Importer(filled, str(tmp_path)).run(delivery)
     assert rows_of(filled.bars_30m.read().where("derived_from_import_id = 2"), "open") == [(7,), (100,)]
     assert not shuffled_filters(writes)
+
+
+def test_lines_get_their_numbers_without_a_shuffle(spark, delivery, tmp_path):
+    with settings(spark, NO_BROADCASTS), Workspace(spark) as workspace:
+        lines = read_lines(str(tmp_path), importing.full_deliveries(delivery), workspace)
+        assert "hashpartitioning" not in physical(lines) and rows_of(lines, "line_no") == [(1,), (2,), (3,), (4,)]
