@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from barloom.jobs import derived, importing
 from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.merging import merge_backlog, merge_batch
+from barloom.jobs.reconciling import reconcile_half_hours
 from barloom.operators import merge
 from barloom.operators.hashing import content_hashes
 from barloom.sources import key_sets, parquet
@@ -204,3 +205,10 @@ def test_lines_get_their_numbers_without_a_shuffle(spark, delivery, tmp_path):
     with settings(spark, NO_BROADCASTS), Workspace(spark) as workspace:
         lines = read_lines(str(tmp_path), importing.full_deliveries(delivery), workspace)
         assert "hashpartitioning" not in physical(lines) and rows_of(lines, "line_no") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_repair_picks_the_outdated_buckets_without_a_shuffle(spark, filled, correction, writes):
+    with settings(spark, NO_BROADCASTS):
+        merge_batch(filled, correction, "overwrite", rebuild_30m=False)
+        assert rows_of(reconcile_half_hours(filled), "instrument_id", "finding") == [(1, "stale")]
+    assert reconcile_half_hours(filled, repair=False).isEmpty() and not shuffled_filters(writes)
