@@ -212,3 +212,8 @@ def test_a_repair_picks_the_outdated_buckets_without_a_shuffle(spark, filled, co
         merge_batch(filled, correction, "overwrite", rebuild_30m=False)
         assert rows_of(reconcile_half_hours(filled), "instrument_id", "finding") == [(1, "stale")]
     assert reconcile_half_hours(filled, repair=False).isEmpty() and not shuffled_filters(writes)
+
+
+def test_a_merge_compresses_its_scratch_tables_like_the_store(filled, correction, writes):
+    merge_batch(filled, correction, "overwrite", rebuild_30m=False)
+    assert {conf.get("spark.sql.parquet.compression.codec") for *_, conf in writes} == {"zstd"}
