@@ -217,3 +217,9 @@ def test_a_repair_picks_the_outdated_buckets_without_a_shuffle(spark, filled, co
 def test_a_merge_compresses_its_scratch_tables_like_the_store(filled, correction, writes):
     merge_batch(filled, correction, "overwrite", rebuild_30m=False)
     assert {conf.get("spark.sql.parquet.compression.codec") for *_, conf in writes} == {"zstd"}
+
+
+def test_lines_that_fill_all_cores_are_scanned_without_a_shuffle(delivery, tmp_path, monkeypatch):
+    monkeypatch.setattr(importing, "SPLIT_BYTES", 2)
+    records = importing.scan_inbox(str(tmp_path), delivery).records
+    assert "hashpartitioning" not in physical(records) and rows_of(records, "open_text") == [("7",), ("8",), ("9",)]
