@@ -10,7 +10,9 @@ from barloom.operators.merge import LINEAGE, bar_violations
 from barloom.operators.resample import buckets
 from barloom.operators.sequences import step_histogram
 from barloom.schemas import BAR_KEY, DATE, INSTANT, INSTRUMENT
+from barloom.sources.scratch import keep
 from barloom.sources.tables import Tables
+from barloom.sources.tuning import SPLIT_BYTES, bounded_tasks
 from barloom.specs import EVERYTHING, Scope
 
 _BAR_TABLES = ("staged_bars", "bars_1m")
@@ -60,7 +62,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         ("imports", "import_id", ["import_id"]),
         *((name, "bar_key", BAR_KEY) for name in _BAR_TABLES),
     ]
-    return quality.stacked(quality.repeat_counts(name, tables[name], key_name, key) for name, key_name, key in keys)
+    counts = quality.stacked(quality.repeat_counts(name, tables[name], key_name, key) for name, key_name, key in keys)
+    # A task holds every distinct key that it meets, before the shuffle and after it.
+    with bounded_tasks(spark, *(tables[name] for name in _BAR_TABLES), split_bytes=SPLIT_BYTES // 2):
+        return keep(counts)
 
 
 def check_calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:

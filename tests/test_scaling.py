@@ -14,6 +14,7 @@ from barloom.jobs.merging import merge_backlog, merge_batch
 from barloom.jobs.reconciling import reconcile_half_hours
 from barloom.operators import merge
 from barloom.operators.hashing import content_hashes
+from barloom.plans import quality
 from barloom.sources import key_sets, parquet
 from barloom.sources.csv_files import DeliveredFiles, read_lines
 from barloom.sources.files import Location
@@ -223,3 +224,14 @@ def test_lines_that_fill_all_cores_are_scanned_without_a_shuffle(delivery, tmp_p
     monkeypatch.setattr(importing, "SPLIT_BYTES", 2)
     records = importing.scan_inbox(str(tmp_path), delivery).records
     assert "hashpartitioning" not in physical(records) and rows_of(records, "open_text") == [("7",), ("8",), ("9",)]
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, tmp_path_factory, monkeypatch, writes):
+    monkeypatch.setattr(quality, "SPLIT_BYTES", 16_000)
+    for count in (3000, 12_000):
+        bars = minute_bars(0, count)
+        folder = write_tables(tmp_path_factory.mktemp("keys"), bars_1m=bars, staged_bars=staged(bars[:2] * 3))
+        counts = quality.check_unique_keys(spark, folder).where("key_name = 'bar_key'").drop("key_name")
+        assert rows_of(counts) == [("bars_1m", count, count, 0, 1), ("staged_bars", 6, 2, 2, 3)]
+    few, many = (int(conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) for *_, conf in writes)
+    assert many > 2 * few and {conf[SPLIT] for *_, conf in writes} == {"8000"}
