@@ -10,6 +10,7 @@ from barloom.jobs.derived import rebuild_half_hours
 from barloom.operators.resample import half_hour_bars
 from barloom.schemas import BARS_30M, DATE, INSTRUMENT
 from barloom.sources.store import Store
+from barloom.sources.tuning import bounded_tasks
 
 _BUCKET_KEY = [INSTRUMENT, "bucket_start_utc"]
 _COMPARED = [name for name in BARS_30M.fieldNames() if name not in (*_BUCKET_KEY, "derived_from_import_id")]
@@ -54,8 +55,11 @@ def reconcile_half_hours(store: Store, repair: bool = True) -> DataFrame:
 
     With ``repair``, just the instruments and dates that disagree are rebuilt, and the table is then current.
     """
-    differences = half_hour_differences(store.bars_30m.scan(), store.bars_1m.read())
-    found = store.report("bars_30m_findings").publish(differences)
+    with bounded_tasks(store.spark):
+        stored, bars = store.bars_30m.scan(), store.bars_1m.read()
+    # Both sides are sorted whole, which spills unless the number of tasks follows the size of the store.
+    with bounded_tasks(store.spark, stored, bars):
+        found = store.report("bars_30m_findings").publish(half_hour_differences(stored, bars))
     if repair:
         days = found.select(INSTRUMENT, F.explode(F.array(DATE, "stored_date")).alias("td_min")).distinct()
         rebuild_half_hours(store, days.selectExpr("*", "td_min AS td_max", "bigint(NULL) AS import_id"))

@@ -15,7 +15,7 @@ from barloom.jobs.reconciling import reconcile_half_hours
 from barloom.operators import merge
 from barloom.operators.hashing import content_hashes
 from barloom.plans import quality
-from barloom.sources import key_sets, parquet
+from barloom.sources import key_sets, parquet, tuning
 from barloom.sources.csv_files import DeliveredFiles, read_lines
 from barloom.sources.files import Location
 from barloom.sources.scratch import Workspace, keep
@@ -215,6 +215,17 @@ def test_a_repair_picks_the_outdated_buckets_without_a_shuffle(spark, filled, co
     assert reconcile_half_hours(filled, repair=False).isEmpty() and not shuffled_filters(writes)
 
 
+def test_a_larger_store_is_compared_repaired_and_resampled_in_more_tasks(filled, correction, writes, monkeypatch):
+    merge_batch(filled, correction, "overwrite", rebuild_30m=False)
+    writes.clear()
+    monkeypatch.setattr(tuning, "known_bytes", lambda _: 10 * SPLIT_BYTES)
+    assert rows_of(reconcile_half_hours(filled), "instrument_id", "finding") == [(1, "stale")]
+    derived.build_half_hours(filled)
+    used = [conf for path, _, conf in writes if path.startswith(filled.location)]
+    assert [conf.get(SPLIT) for conf in used] == [str(SPLIT_BYTES)] * 3
+    assert min(int(conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) for conf in used) >= 40
+
+
 def test_a_merge_compresses_its_scratch_tables_like_the_store(filled, correction, writes):
     merge_batch(filled, correction, "overwrite", rebuild_30m=False)
     assert {conf.get("spark.sql.parquet.compression.codec") for *_, conf in writes} == {"zstd"}
