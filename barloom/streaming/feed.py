@@ -97,7 +97,8 @@ def merge_live_rows(
 
 def streamed_bars(store: Store) -> DataFrame:
     """The stored bars that came from the feed, with their ``stage_id``."""
-    return store.bars_1m.scan().dropna(subset=["stage_id"]).select(*BAR_COLUMNS, "stage_id")
+    # Unlike ``dropna``, this filter reaches Parquet, which then skips the row groups without such a bar.
+    return store.bars_1m.scan().where("stage_id IS NOT NULL").select(*BAR_COLUMNS, "stage_id")
 
 
 def feed_changes(store: Store, before: Tables) -> DataFrame:

@@ -8,12 +8,13 @@ from barloom.operators.merge import valid_rows, winning_rows, with_reject_reason
 from barloom.operators.resample import half_hour_bars
 from barloom.sources.store import Store
 from barloom.sources.tables import Tables
-from barloom.streaming.feed import follow_feed, merge_live_rows, read_feed, streamed_bars
+from barloom.streaming.feed import feed_changes, follow_feed, merge_live_rows, read_feed, streamed_bars
 from barloom.streaming.health import FeedMonitor, hourly_health
 from barloom.streaming.inbox import watch_inbox
 from barloom.streaming.signals import break_alert_view, live_gap_view
 from tests.builders import HEADER, bar, chicago, csv_lines, frame, instrument, staged, write_tables
 from tests.support import in_parallel, rows_of, same_rows
+from tests.test_physical_plans import physical
 
 OPEN = chicago("2025-01-03 08:30")
 
@@ -58,6 +59,16 @@ def test_only_overwrite_touches_bars_stored_by_other_means(spark, store, policy,
     assert not store.half_hours_are_current()
 
 
+def test_the_scan_for_the_feeds_bars_skips_those_stored_by_other_means(spark, store, tmp_path):
+    history = [bar(OPEN, 1.0), bar(OPEN + 60, 2.0)]
+    store.bars_1m.append(frame(spark, "bars_1m", history))
+    rows = staged([bar(OPEN, 3.0), bar(OPEN + 120, 4.0), bar(OPEN, instrument_id=None)], first_id=0)
+    merge_live_rows(store, frame(spark, "staged_bars", rows * 2), "overwrite", check_ids=False)
+    changes = feed_changes(store, Tables(spark, write_tables(tmp_path, bars_1m=history)))
+    assert rows_of(changes, "close", "source_import_id", "was_stored") == [(3, None, True), (4, None, False)]
+    assert "PushedFilters: [IsNotNull(stage_id)]" in physical(streamed_bars(store))
+
+
 def test_a_late_first_minute_revises_the_gap_and_the_session(spark, store, tmp_path):
     history = [bar("2025-01-02 15:59", 100.0), bar("2025-01-02 16:30", 5.0), bar(OPEN, 7.0)]
     gaps, sessions = live_gap_view(store, write_tables(tmp_path, bars_1m=history)), session_view(store)
