@@ -150,15 +150,17 @@ def _write(
 
 
 def _ranges_per_run(valid: DataFrame, upsert: Upsert) -> DataFrame:
-    """The trading dates that each run's rows span per instrument, with those of the stored bars that they match."""
-    versions = valid.groupBy(*BAR_KEY, F.col(LINEAGE).alias("import_id")).agg(
-        F.min(DATE).alias("td_min"), F.max(DATE).alias("td_max")
-    )
+    """The trading dates that each run's rows span per instrument, with those of the stored bars that they match.
+
+    A stored bar can widen a range only if a row gives its key another date, so keys whose only row agrees are left
+    out. The rows go straight to the join, which lets Spark split the partition of a key with many copies.
+    """
+    widening = upsert.rows.where(f"was_stored AND (row_count > 1 OR stored_date != {DATE})")
     return (
-        versions.join(upsert.rows.select(*BAR_KEY, "stored_date"), BAR_KEY)
-        .groupBy(INSTRUMENT, "import_id")
+        valid.join(widening.select(*BAR_KEY, "stored_date"), BAR_KEY, "left")
+        .groupBy(INSTRUMENT, F.col(LINEAGE).alias("import_id"))
         .agg(
-            F.min(F.least("td_min", "stored_date")).alias("td_min"),
-            F.max(F.greatest("td_max", "stored_date")).alias("td_max"),
+            F.min(F.least(DATE, "stored_date")).alias("td_min"),
+            F.max(F.greatest(DATE, "stored_date")).alias("td_max"),
         )
     )

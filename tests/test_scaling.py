@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from barloom.jobs import derived, importing
+from barloom.jobs import derived, importing, merging
 from barloom.jobs.daily import publish_core_stats
 from barloom.jobs.merging import merge_backlog, merge_batch
 from barloom.jobs.reconciling import reconcile_half_hours
@@ -139,6 +139,37 @@ def test_a_rebuild_combines_only_the_bars_of_its_instruments(spark, tmp_path, mo
     assert rows_of(store.bars_30m.read(), "instrument_id") == [(1,), (3,)]
 
 
+def test_the_ranges_of_a_batch_take_one_shuffle_of_its_rows(spark, filled, monkeypatch):
+    later = {"trading_date_ct_int": 20250106}
+    bars = [
+        bar("2025-01-02 08:31", source_import_id=1),
+        bar("2025-01-02 08:31", **later),
+        bar("2025-01-02 08:31", instrument_id=2, source_import_id=1, **later),
+        bar("2025-01-02 08:31", instrument_id=3),
+        bar("2025-01-03 08:31", instrument_id=3, source_import_id=1),
+        bar("2025-01-07 08:31", instrument_id=None),
+    ]
+    seen, ranges_of = [], merging._ranges_per_run
+
+    def recorded(*given):
+        ranges = ranges_of(*given)
+        seen.extend([physical(ranges), rows_of(ranges)])
+        return ranges
+
+    monkeypatch.setattr(merging, "_ranges_per_run", recorded)
+    with settings(spark, NO_BROADCASTS):
+        merge_batch(filled, frame(spark, "staged_bars", [*staged(bars), *staged(bars)[:2]]), "overwrite")
+    plan, ranges = seen
+    assert ranges == [
+        (1, None, 20250102, 20250106),
+        (1, 1, 20250102, 20250102),
+        (2, 1, 20250102, 20250106),
+        (3, None, 20250102, 20250102),
+        (3, 1, 20250103, 20250103),
+    ]
+    assert plan.count("Exchange") == 3
+
+
 def test_a_view_gets_the_bars_of_its_days_without_a_shuffle(spark, filled, correction, writes):
     view = derived.session_view(filled)
     view.build(filled.bars_1m.read())
